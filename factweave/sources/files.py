@@ -1,0 +1,47 @@
+"""Small metadata files on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The files under one folder, addressed by relative path."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = root.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, relative: str):
+        return self._hadoop_path(f"{self.root}/{relative}")
+
+    def exists(self, relative: str) -> bool:
+        return self._system.exists(self._path(relative))
+
+    def read_text(self, relative: str) -> str:
+        stream = self._system.open(self._path(relative))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, relative: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is an error."""
+        draft = self._path(f"{relative}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(relative) or not self._system.rename(draft, self._path(relative)):
+            raise FileExistsError(f"{self.root}/{relative}")
+
+    def temporary_folder(self) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application exits."""
+        name = f"factweave-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
+        self._system.deleteOnExit(self._path(name))
+        return f"{self.root}/{name}"
