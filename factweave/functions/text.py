@@ -16,8 +16,8 @@ _URL = rf"{_HOST}(?:{_URL_PATH})?"
 _PATH_OR_VERSION = rf"/?{_LABEL}(?:[./]{_LABEL})++(?![\p{{L}}\p{{N}}])"
 _HYPHEN_PART = r"\p{N}*+\p{L}[\p{L}\p{N}]*+"
 _HYPHENATED = rf"{_HYPHEN_PART}(?:-{_HYPHEN_PART})++"
-_COMPOUND = "|".join((_EMAIL, _URL, _PATH_OR_VERSION, _HYPHENATED, _WORD))
-_PROTOCOL = r"\b[a-z]++://"
+COMPOUND_TOKEN = "|".join((_EMAIL, _URL, _PATH_OR_VERSION, _HYPHENATED, _WORD))
+PROTOCOL = r"\b[a-z]++://"
 
 
 def word_tokens(text: Column | str) -> Column:
@@ -31,7 +31,7 @@ def compound_tokens(text: Column | str) -> Column:
     A hyphenated compound gives itself and its parts. A URL loses its protocol and gives itself, its
     host and its path.
     """
-    plain = F.regexp_replace(F.coalesce(F.lower(text), F.lit("")), _PROTOCOL, " ")
+    plain = F.regexp_replace(F.coalesce(F.lower(text), F.lit("")), PROTOCOL, " ")
 
     def with_parts(token: Column) -> Column:
         parts = (
@@ -41,7 +41,7 @@ def compound_tokens(text: Column | str) -> Column:
         )
         return F.concat(F.array(token), parts)
 
-    return F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(_COMPOUND), 0), with_parts))
+    return F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(COMPOUND_TOKEN), 0), with_parts))
 
 
 def fold_name(name: Column | str) -> Column:

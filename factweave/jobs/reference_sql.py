@@ -1,0 +1,26 @@
+"""Plain DuckDB statements of what the jobs return with their default options.
+
+They are written for clarity rather than speed, and the tests hold each job to its statement.
+``sql/<job>.sql`` may include a fragment of ``sql/shared/`` as ``{{fragment}}``.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_FOLDER = files(__package__) / "sql"
+
+
+def stated_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.is_file())
+
+
+def reference_sql(job: str) -> str:
+    """A job's statement, over views named like the dataset's tables."""
+    return re.sub(
+        r"\{\{(\w+)\}\}",
+        lambda include: (_FOLDER / "shared" / f"{include[1]}.sql").read_text("utf-8").strip(),
+        (_FOLDER / f"{job}.sql").read_text("utf-8"),
+    )
