@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factweave.model import Snapshot
 from factweave.plans.lineage import scratch_path
 from factweave.sources.dataset import Dataset
+from factweave.sources.relational import to_snapshot
 from factweave.sources.store import GraphStore, TableStore
 
 
@@ -22,6 +24,12 @@ def open_store(data: Dataset, output_dir: str | None) -> GraphStore:
     return store
 
 
+def open_snapshot(data: Dataset, output_dir: str | None) -> tuple[GraphStore, Snapshot]:
+    """The graph store at ``output_dir`` and its graph keyed by id; on first use, the dataset's."""
+    store = GraphStore(data.spark, output_path(data.spark, output_dir))
+    return store, to_snapshot(store.load()) if store.version().number else data.snapshot()
+
+
 def publish(output_dir: str | None, **tables: DataFrame) -> DataFrame:
     """Write the tables as one change, and return the first of them as it was written."""
     name, rows = next(iter(tables.items()))

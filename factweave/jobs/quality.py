@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factweave.jobs.outputs import open_store, output_path
+from factweave.jobs.outputs import open_snapshot
 from factweave.operators import audit, cleanup, mentions, spelling, validation
-from factweave.operators.delete import delete_entities
 from factweave.operators.read import read_graph
 from factweave.plans.lineage import materialize
 from factweave.sources.dataset import Dataset
-from factweave.sources.store import save_graph
 
 
 def audit_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +52,9 @@ def compact_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the graph with only the oldest copy of each fact, and return those copies."""
-    compacted = cleanup.compact_observations(Dataset(spark, data_dir).snapshot())
-    save_graph(compacted.named(), output_path(spark, output_dir))
+    store, snapshot = open_snapshot(Dataset(spark, data_dir), output_dir)
+    compacted = cleanup.compact_observations(snapshot)
+    store.save(compacted.named())
     return compacted.name_facts(compacted.observations).selectExpr(
         "id", "entity_name AS name", "content", "created_at", "n_copies", "last_seen"
     )
@@ -65,17 +64,18 @@ def merge_duplicate_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the graph with duplicates merged; ``merged_names`` says what became what."""
-    merged, renames = cleanup.merge_duplicate_entities(Dataset(spark, data_dir).snapshot())
-    store = save_graph(merged.named(), output_path(spark, output_dir), merged_names=renames)
+    store, snapshot = open_snapshot(Dataset(spark, data_dir), output_dir)
+    merged, renames = cleanup.merge_duplicate_entities(snapshot)
+    store.save(merged.named(), {"merged_names": renames})
     return read_graph(store.load()).rows()
 
 
 def delete_subtrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested entities and all that belongs to them, and return what was deleted."""
     data = Dataset(spark, data_dir)
-    doomed = materialize(cleanup.subtrees(data.snapshot(), data.requests("delete_entities")))
-    store = open_store(data, output_dir)
-    store.apply(delete_entities(store.load(), doomed))
+    store, snapshot = open_snapshot(data, output_dir)
+    doomed = materialize(cleanup.subtrees(snapshot, data.requests("delete_entities")))
+    store.save(cleanup.without_entities(snapshot, doomed).named())
     return doomed
 
 
@@ -85,6 +85,7 @@ def erase_entities_and_mentions(
     """Store the graph without any trace of the requested entities, and return the receipt."""
     data = Dataset(spark, data_dir)
     names = data.requests("delete_entities")
-    remaining, receipt = cleanup.erase_entities_and_mentions(data.snapshot(), names)
-    save_graph(remaining.named(), output_path(spark, output_dir))
+    store, snapshot = open_snapshot(data, output_dir)
+    remaining, receipt = cleanup.erase_entities_and_mentions(snapshot, names)
+    store.save(remaining.named())
     return receipt

@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +34,14 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
 
 
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Select and cast the columns of ``schema``; those that ``rows`` lacks become null."""
-    present = set(rows.columns)
+def conform(rows: DataFrame, schema: Schema, defaults: Mapping[str, str] | None = None) -> DataFrame:
+    """Select and cast the columns of ``schema``.
+
+    A column that ``rows`` lacks takes its SQL expression from ``defaults``, or else is null.
+    """
+    sources = {**(defaults or {}), **{name: name for name in rows.columns}}
     return rows.selectExpr(
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
-            for name, data_type in schema.items()
-        )
+        *(f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in schema.items())
     )
 
 
@@ -81,6 +81,9 @@ class GraphTables(ABC):
         """Give edges their ``from_name`` and ``to_name``, dropping orphans."""
 
 
+G = TypeVar("G", bound=GraphTables)
+
+
 @dataclass(frozen=True)
 class Change:
     """What one batch of calls does to a graph. Its size follows the batch, not the graph.
@@ -225,12 +228,7 @@ class Snapshot(GraphTables):
         return self.with_name(sourced, self.TARGET, "to_name", how)
 
     def named(self) -> Graph:
-        """The same graph keyed by name, without orphans."""
-        imported = dict.fromkeys(("batch", *ITEM_ORDER, "list_ord"), F.lit(0))
+        """The same graph keyed by name, without orphans. Rows without an origin count as imported."""
         tables = (self.entities, self.name_facts(self.observations), self.name_edges(self.relations))
-        return Graph(
-            *(
-                conform(rows.withColumns(imported), Graph.SCHEMAS[name])
-                for name, rows in zip(TABLES, tables)
-            )
-        )
+        imported = dict.fromkeys(("batch", *ITEM_ORDER, "list_ord"), "0")
+        return Graph(*(conform(rows, Graph.SCHEMAS[name], imported) for name, rows in zip(TABLES, tables)))

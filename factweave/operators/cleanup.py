@@ -11,7 +11,7 @@ from factweave.analytics.components import smallest_connected
 from factweave.analytics.links import directed_links, reverse
 from factweave.analytics.traversal import breadth_first
 from factweave.functions.text import fold_name
-from factweave.model import TABLES, Snapshot
+from factweave.model import TABLES, G, Snapshot
 from factweave.operators.mentions import name_phrases, phrase_occurrences
 from factweave.operators.read import lookup_entities, with_fact_counts
 from factweave.plans.joins import lookup, union_all
@@ -19,22 +19,20 @@ from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows
 
 
-def compact_observations(snapshot: Snapshot) -> Snapshot:
+def compact_observations(graph: G) -> G:
     """Keep only the oldest copy of each fact within an entity.
 
     The kept facts gain ``n_copies`` and ``last_seen``, the time of the newest copy.
     """
-    oldest = F.expr("min(struct(created_at IS NULL AS undated, created_at, id))")
-    kept = (
-        snapshot.observations.groupBy("entity_id", "content")
-        .agg(
-            oldest.alias("oldest"),
-            F.count("*").alias("n_copies"),
-            F.max("created_at").alias("last_seen"),
-        )
-        .select("oldest.id", "entity_id", "content", "oldest.created_at", "n_copies", "last_seen")
+    keys = (graph.OWNER, "content")
+    details, order = ", ".join(graph.observations.drop(*keys).columns), ", ".join(graph.FACT_ORDER)
+    kept = graph.observations.groupBy(*keys).agg(
+        F.expr(f"min_by(struct({details}), struct({order})) AS oldest"),
+        F.count("*").alias("n_copies"),
+        F.max("created_at").alias("last_seen"),
     )
-    return replace(snapshot, observations=materialize(kept))
+    facts = kept.select(*keys, "oldest.*", "n_copies", "last_seen")
+    return replace(graph, observations=materialize(facts))
 
 
 def merge_duplicate_entities(
@@ -70,10 +68,7 @@ def merge_duplicate_entities(
 
 
 def subtrees(snapshot: Snapshot, roots: DataFrame, parent_type: str = "belongs_to") -> DataFrame:
-    """The named roots and everything that belongs to them, with ``depth`` and ``n_facts``.
-
-    Pass the result to ``delete_entities`` to remove them.
-    """
+    """The named roots and everything that belongs to them, with ``depth`` and ``n_facts``."""
     to_children = reverse(directed_links(snapshot, parent_type))
     reached = breadth_first(lookup_entities(snapshot, roots), to_children)
     return with_fact_counts(snapshot, reached.join(snapshot.entities, "id")).selectExpr(
@@ -81,6 +76,11 @@ def subtrees(snapshot: Snapshot, roots: DataFrame, parent_type: str = "belongs_t
     )
 
 
+def without_entities(snapshot: Snapshot, names: DataFrame) -> Snapshot:
+    """The snapshot without the named entities, which turns their facts and edges into orphans."""
+    return replace(snapshot, entities=snapshot.entities.join(names, "name", "left_anti"))
+
+
 def erase_entities_and_mentions(snapshot: Snapshot, names: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Forget the named entities: their facts, their edges and every other fact that names them.
 

@@ -73,14 +73,9 @@ def resolve_endpoints(graph: Graph, items: DataFrame) -> DataFrame:
 def append_rows(graph: Graph, **accepted: DataFrame) -> Change:
     """The change that adds accepted items to the named tables, stamped with their call's time."""
     batch = graph.batch + 1
-    stamps = {"batch": F.lit(batch), **dict.fromkeys(("created_at", "updated_at"), F.col("called_at"))}
-    return Change(
-        batch,
-        added={
-            table: conform(rows.withColumns(stamps), Graph.SCHEMAS[table])
-            for table, rows in accepted.items()
-        },
-    )
+    stamps = {"batch": str(batch), "created_at": "called_at", "updated_at": "called_at"}
+    added = {table: conform(rows, Graph.SCHEMAS[table], stamps) for table, rows in accepted.items()}
+    return Change(batch, added)
 
 
 def without_calls(items: DataFrame, calls: DataFrame) -> DataFrame:

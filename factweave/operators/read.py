@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factweave.model import TRIPLE, GraphTables
+from factweave.model import TRIPLE, G, GraphTables
 from factweave.plans.joins import edges_within_groups, held_keys, lookup, union_all
 from factweave.plans.lineage import concurrently, materialize
 from factweave.plans.ordering import assign_ids, number_within
 
-G = TypeVar("G", bound=GraphTables)
-
 FACTS_PER_PAGE = 1_000
 THING = ("kind", "name", "value", "target")
 

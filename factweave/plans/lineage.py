@@ -31,11 +31,12 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     application = spark.sparkContext.applicationId
     with _scratch_lock:
         if application not in _scratch_roots:
-            _scratch_roots[application] = Files(spark, _shared_folder(spark)).temporary_folder()
+            _scratch_roots[application] = Files(spark, shared_folder(spark)).temporary_folder()
     return f"{_scratch_roots[application]}/{label}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session can do without."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder

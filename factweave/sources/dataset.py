@@ -66,7 +66,7 @@ class Dataset:
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")
+        return read_table(self.spark, f"{self.folder}/{name}.parquet", name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files."""
@@ -93,6 +93,11 @@ class Dataset:
         return Analyzer(frozenset(row.word for row in words))
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet files at ``path``, with the schema of ``table``."""
+    return spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
+
+
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -45,7 +45,10 @@ def import_relational(snapshot: Snapshot, store: GraphStore) -> Version:
 
 
 def to_snapshot(graph: Graph) -> Snapshot:
-    """``graph`` keyed by ids that run from 1 without gaps, in the order the rows were inserted."""
+    """``graph`` keyed by ids that run from 1 without gaps, in the order the rows were inserted.
+
+    The rows keep their origin columns, so ``named`` restores the order of facts exactly.
+    """
 
     def numbered(rows: DataFrame) -> DataFrame:
         return assign_ids(rows, [column for column in _INSERTION_ORDER if column in rows.columns])
@@ -59,12 +62,7 @@ def to_snapshot(graph: Graph) -> Snapshot:
 
     facts = with_id(facts, "entity_name", "entity_id")
     edges = with_id(with_id(edges, "from_name", "from_entity_id"), "to_name", "to_entity_id")
-    return Snapshot(
-        *(
-            conform(rows, Snapshot.SCHEMAS[name])
-            for name, rows in zip(TABLES, (entities, facts, edges))
-        )
-    )
+    return Snapshot(entities, facts.drop("entity_name"), edges.drop("from_name", "to_name"))
 
 
 def export_relational(graph: Graph, path: str) -> Snapshot:
@@ -73,7 +71,8 @@ def export_relational(graph: Graph, path: str) -> Snapshot:
     The written files are audited, and are published only if they meet every constraint.
     """
     store = TableStore(graph.spark, path)
-    staged = store.stage(replace=to_snapshot(graph).tables())
+    tables = to_snapshot(graph).tables().items()
+    staged = store.stage({name: conform(rows, Snapshot.SCHEMAS[name]) for name, rows in tables})
     written = Snapshot(*(store.read(name, staged) for name in TABLES))
     audit = audit_graph(written).where(F.col("rule").isin(*_CONSTRAINTS)).where("violations > 0")
     if broken := dict(audit.collect()):

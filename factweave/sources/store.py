@@ -156,10 +156,11 @@ class GraphStore(TableStore):
 
     def save(self, graph: Graph, reports: Mapping[str, DataFrame] | None = None) -> Version:
         """Publish ``graph`` as the next version, replacing the given report tables too."""
+        latest = self.version()
         return self.commit(
             replace={**graph.tables(), **(reports or {})},
-            notes={"batch": graph.batch, "origin": None},
-            base=self.version().emptied(*_GRAPH_TABLES),
+            notes={"batch": max(graph.batch, latest.notes.get("batch", -1) + 1), "origin": None},
+            base=latest.emptied(*_GRAPH_TABLES),
         )
 
     def apply(

@@ -6,6 +6,7 @@ import pytest
 from factweave.plans.ordering import HOT_GROUP_ROWS_SETTING
 from factweave.search.matching import BROADCAST_BYTES_SETTING
 from factweave.session import configure, get_session
+from tests.support.graphs import snapshot_of
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,11 @@ def large_scale_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def graph(spark):
+    return snapshot_of(spark).named()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -128,6 +128,13 @@ class _Inventor(random.Random):
         weights, bodies = zip(*calls)
         return self.choices(bodies, weights)[0]
 
+    def newcomer_calls(self, name):
+        edges = [{**self.edge(), "to": name}, {**self.edge(), "from": name, "to": name}]
+        return [
+            call_body("create_entities", entities=[{**self.entity(), "name": name}]),
+            call_body("create_relations", relations=edges),
+        ]
+
     def request_item(self):
         return {
             **{key: self.maybe(self.name(), 0.03) for key in ("entity_name", "from_name", "to_name")},
@@ -167,6 +174,9 @@ class _Inventor(random.Random):
     def call_log(self):
         bodies = BROKEN_BODIES + [self.body() for _ in range(200)]
         self.shuffle(bodies)
+        for place in range(0, len(bodies), 20):
+            for body in self.newcomer_calls(f"newcomer {place}") * 2:
+                bodies.insert(place + self.randrange(8), body)
         log = []
         for number, body in enumerate(bodies):
             called_at = datetime(2025, 3, 7, 18) + timedelta(minutes=10 * (number + self.randint(-2, 2)))
