@@ -5,80 +5,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factweave.analytics.components import every_entity, name_by_smallest
+from factweave.analytics.components import compose_labels, every_entity, name_by_smallest
 from factweave.analytics.links import both_ways, neighbor_links, relabel, stored_edges, undirected
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 
-_MOVES_PER_LEVEL = 4
 _WORTH_ANOTHER_LEVEL = 0.05
 
 
-def louvain(links: DataFrame, max_levels: int | None = None) -> DataFrame:
+def louvain(links: DataFrame, max_levels: int | None = None, refinements: int = 1) -> DataFrame:
     """A community ``label`` for each ``id`` of symmetric ``links``, by the Louvain method.
 
-    Nodes move to the neighboring community that raises modularity most. Communities then become the
-    nodes of the next level, until a level gains little (Blondel et al., 2008). Counts are integers
-    and ties are broken by hash, so the same links always give the same labels.
+    Nodes join the neighbors that raise modularity most. Communities then become the nodes of the
+    next level, until a level gains little (Blondel et al., 2008). Weights are integers and ties are
+    broken by hash, so the same links always give the same labels.
     """
     weighted = materialize(links.selectExpr("src", "dst", "1L AS weight"))
-    total = weighted.count()
-    levels, modularity = [], _modularity(weighted, total)
+    nodes = _nodes(weighted)
+    total, modularity = _size_and_modularity(nodes)
+    levels = []
     while total and len(levels) != max_levels:
-        labels = _move_nodes(weighted, total)
-        merged = relabel(weighted, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        weighted = materialize(merged)
-        gain = _modularity(weighted, total) - modularity
+        labels = _find_communities(weighted, nodes, total, refinements)
+        merged = relabel(weighted, labels).groupBy("src", "dst")
+        weighted = materialize(merged.agg(F.sum("weight").alias("weight")))
+        nodes = _nodes(weighted)
+        gain = _size_and_modularity(nodes)[1] - modularity
         if gain > 0:
             levels.append(labels)
         if gain < _WORTH_ANOTHER_LEVEL:
             break
         modularity += gain
-    if not levels:
-        return links.selectExpr("src AS id", "src AS label").distinct()
-    labels = levels.pop()
-    for finer in reversed(levels):
-        labels = lookup(finer.toDF("id", "group"), labels.toDF("group", "label"), "group").drop("group")
-    return materialize(labels)
-
-
-def _modularity(weighted: DataFrame, total: int) -> float:
-    """The modularity of taking each node of a weighted graph as a community."""
-    shares = weighted.groupBy("src").agg(
-        F.expr(f"sum(if(src = dst, weight, 0)) / {total} - pow(sum(weight) / {total}, 2) AS share")
+    return compose_labels(levels or [links.selectExpr("src AS id", "src AS label").distinct()])
+
+
+def _nodes(weighted: DataFrame) -> DataFrame:
+    """Each node as a community of its own, with its ``degree`` and the weight ``inside`` it."""
+    return materialize(
+        weighted.groupBy(F.col("src").alias("id"), F.col("src").alias("label")).agg(
+            F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+        )
     )
-    # Rounding hides the order in which Spark happened to add the shares.
-    return round(shares.agg(F.sum("share")).first()[0] or 0.0, 9)
 
 
-def _move_nodes(weighted: DataFrame, total: int) -> DataFrame:
-    """Start each node on its own and let nodes move a few times.
+def _size_and_modularity(nodes: DataFrame) -> tuple[int, float]:
+    total, inside, squares = nodes.selectExpr(
+        "sum(degree)", "sum(inside)", "sum(CAST(degree AS decimal(18)) * degree)"
+    ).first()
+    return (total, inside / total - int(squares) / total**2) if total else (0, 0.0)
 
-    Only half of the nodes may move at a time, or neighbors would keep trading places.
-    """
-    nodes = weighted.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    nodes = nodes.withColumn("label", F.col("id"))
-    gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {total})"
-    for move in range(_MOVES_PER_LEVEL):
-        volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-        placed = lookup(nodes, volumes, "label")
-        mobile = weighted.where(f"src <> dst AND pmod(xxhash64({move // 2}, src), 2) = {move % 2}")
-        neighboring = lookup(mobile, placed.selectExpr("id AS dst", "label", "volume"), "dst")
-        options = (
-            neighboring.selectExpr("src AS id", "label", "volume", "weight", "false AS is_own")
-            .unionByName(placed.selectExpr("id", "label", "volume", "0L AS weight", "true AS is_own"))
-            .groupBy("id", "label", "volume")
-            .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
-        )
-        nodes = materialize(
-            lookup(options, nodes.select("id", "degree"), "id")
-            .groupBy("id", "degree")
-            .agg(F.expr(f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"))
-        )
+
+def _find_communities(weighted: DataFrame, nodes: DataFrame, total: int, refinements: int):
+    """Group single nodes around their best partners, then let each reconsider."""
+    choices = _best_moves(weighted, nodes, total)
+    # All nodes choose at once, so two that choose each other would merely trade places.
+    onward = choices.selectExpr("id AS label", "label AS onward")
+    nodes = lookup(choices, onward, "label").withColumn("label", F.least("label", "onward"))
+    for _ in range(refinements):
+        nodes = _best_moves(weighted, nodes, total)
     return nodes.select("id", "label")
 
 
+def _best_moves(weighted: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """Each node under the ``label``, its own or a neighbor's, that is best for modularity."""
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    placed = lookup(nodes, volumes, "label").select("id", "degree", "label", "volume")
+    nearby = lookup(weighted.where("src <> dst"), placed.withColumnRenamed("id", "dst"), "dst")
+    options = (
+        nearby.selectExpr("src AS id", "label", "volume", "weight", "false AS is_own")
+        .unionByName(placed.selectExpr("id", "label", "volume", "0L AS weight", "true AS is_own"))
+        .groupBy("id", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+    )
+    gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {total})"
+    return materialize(
+        lookup(options, nodes.select("id", "degree"), "id")
+        .groupBy("id", "degree")
+        .agg(F.expr(f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"))
+    )
+
+
 def entity_communities(snapshot: Snapshot) -> DataFrame:
     """Each entity's ``community``, named by its smallest id, and that community's ``n_members``."""
     communities = name_by_smallest(louvain(neighbor_links(snapshot)), "community")
@@ -116,6 +122,6 @@ def triangle_counts(snapshot: Snapshot) -> DataFrame:
             "name",
             "n_neighbors",
             "n_triangles",
-            "if(n_neighbors < 2, 0D, 2 * n_triangles / n_neighbors / (n_neighbors - 1)) AS clustering",
+            "n_triangles / greatest(1, n_neighbors / 2 * (n_neighbors - 1)) AS clustering",
         )
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factweave.analytics.links import directed_links, relabel, stored_edges, undirected
+from factweave.analytics.links import both_ways, directed_links, relabel, stored_edges, undirected
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
@@ -34,26 +35,35 @@ def every_entity(snapshot: Snapshot, groups: DataFrame, column: str) -> DataFram
     )
 
 
+def compose_labels(levels: Sequence[DataFrame]) -> DataFrame:
+    """The final ``label`` of each ``id``; each level relabels some labels of the one before."""
+    labels = levels[-1]
+    for finer in reversed(levels[:-1]):
+        relabelled = lookup(finer, labels.toDF("label", "final"), "label", "left")
+        labels = relabelled.selectExpr("id", "coalesce(final, label) AS label")
+    return materialize(labels)
+
+
 def smallest_connected(links: DataFrame) -> DataFrame:
     """For each ``id`` linked to another node: ``component``, the smallest id it is connected to.
 
-    Every node merges into the first of itself and its neighbors in a random order, and the shrunken
-    graph is treated alike until no link is left (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The number of passes is logarithmic even for a long chain.
+    With the nodes in a random order, each goes to its first neighbor and on to that one's first,
+    and merges into the earlier of the two. The shrunken graph is treated alike until no link is
+    left (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A star
+    collapses at once, and even a long chain needs only a logarithmic number of passes.
     """
     links = materialize(undirected(links))
     merges = []
     while not merges or not links.isEmpty():
-        options = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, label)")
-        first = F.min_by("label", _shuffled("label", len(merges)))
-        merges.append(materialize(options.groupBy("id").agg(first.alias("label"))))
-        links = materialize(undirected(relabel(links, merges[-1])))
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = lookup(merge, labels.toDF("label", "final"), "label", "left").selectExpr(
-            "id", "coalesce(final, label) AS label"
+        first = F.min_by("dst", _shuffled("dst", len(merges))).alias("label")
+        steps = both_ways(links).groupBy(F.col("src").alias("id")).agg(first)
+        goes_on = _shuffled("onward", len(merges)) < _shuffled("label", len(merges))
+        merge = lookup(steps, steps.toDF("label", "onward"), "label").select(
+            "id", F.when(goes_on, F.col("onward")).otherwise(F.col("label")).alias("label")
         )
-    return name_by_smallest(materialize(labels), "component")
+        merges.append(materialize(merge))
+        links = materialize(undirected(relabel(links, merges[-1])))
+    return name_by_smallest(compose_labels(merges), "component")
 
 
 def connected_components(snapshot: Snapshot) -> DataFrame:
@@ -84,7 +94,7 @@ def dependency_cycles(snapshot: Snapshot, relation_type: str = "depends_on") ->
         links = lookup(links, unsettled.withColumnRenamed("id", "dst"), same_labels, "left_semi")
         links = materialize(links.select("src", "dst"))
     members = materialize(union_all(found).groupBy("id").agg(F.min("label").alias("label")))
-    groups = snapshot.with_name(name_by_smallest(members, "cycle_group"), "id", "name")
+    groups = snapshot.with_names(name_by_smallest(members, "cycle_group"), name="id")
     return groups.select("name", "cycle_group", "n_members")
 
 

@@ -44,8 +44,8 @@ def reverse(links: DataFrame) -> DataFrame:
 
 def undirected(links: DataFrame) -> DataFrame:
     """Each linked pair of different nodes once, with ``src`` < ``dst``."""
-    pairs = links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return pairs.distinct()
+    ordered = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return ordered.where("src < dst").distinct()
 
 
 def both_ways(links: DataFrame) -> DataFrame:

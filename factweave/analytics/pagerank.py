@@ -23,9 +23,9 @@ def pagerank(
 
     A node without links hands its score back to the seeds. Nodes that score 0 may be left out.
 
-    The scores are a weighted sum of where a walk from the seeds is after 0, 1, 2, ... steps, and the
-    weights depend only on how much of the walk is still under way. So an iteration is one join and
-    one sum; it needs no total from the iteration before.
+    The scores are a weighted sum of where a walk from the seeds is after 0, 1, 2, ... steps, and
+    the weights depend only on how much of the walk is still under way. So an iteration is one join
+    and one sum; it needs no total from the iteration before.
     """
     links = materialize(links)
     fanout = materialize(
@@ -77,4 +77,4 @@ def entity_pagerank(snapshot: Snapshot, steps: int = 20) -> DataFrame:
     """Each entity's importance, counting one link per ordered pair of different entities."""
     links = stored_edges(snapshot).where("src <> dst").select("src", "dst").distinct()
     scores = pagerank(links, snapshot.entities.select("id"), steps)
-    return snapshot.with_name(scores, "id", "name").select("name", "score")
+    return snapshot.with_names(scores, name="id").select("name", "score")

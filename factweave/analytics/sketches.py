@@ -15,9 +15,9 @@ from factweave.operators.read import with_fact_counts
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 
-# HyperLogLog sizes as powers of two, for standard errors of 0.8% per type and 6.5% per entity.
+# HyperLogLog sizes as powers of two, for standard errors of 0.8% per type and 4.6% per entity.
 _TYPE_SKETCH_BITS = 14
-_ENTITY_SKETCH_BITS = 8
+_ENTITY_SKETCH_BITS = 9
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1_000
 
@@ -49,10 +49,10 @@ def approx_distinct_by_type(snapshot: Snapshot) -> DataFrame:
 
 def approx_size_quantiles(snapshot: Snapshot, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per entity type, percentiles of fact length and of the numbers of facts and edges."""
-    degrees = stored_edges(snapshot).selectExpr("explode(array(src, dst)) AS id").groupBy("id").count()
+    ends = stored_edges(snapshot).selectExpr("explode(array(src, dst)) AS id")
     sizes = (
         with_fact_counts(snapshot, snapshot.entities)
-        .join(degrees, "id", "left")
+        .join(ends.groupBy("id").count(), "id", "left")
         .selectExpr(
             "entity_type",
             "stack(2, 'facts', n_facts, 'edges', coalesce(count, 0L)) AS (measure, value)",
@@ -106,12 +106,13 @@ def approx_reach(snapshot: Snapshot) -> DataFrame:
         )
     )
     within_2 = materialize(one_step_further(within_1))
+    within_3 = one_step_further(within_2)
     sizes = (
         within_1.select("src", "n_neighbors")
         .join(within_2.selectExpr("src", "hll_sketch_estimate(ball) AS two"), "src")
-        .join(one_step_further(within_2).selectExpr("src", "hll_sketch_estimate(ball) AS three"), "src")
+        .join(within_3.selectExpr("src", "hll_sketch_estimate(ball) AS three"), "src")
     )
-    return snapshot.with_name(sizes, "src", "name").selectExpr(
+    return snapshot.with_names(sizes, name="src").selectExpr(
         "name",
         "n_neighbors",
         "greatest(n_neighbors + 1, two) AS reach_2",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factweave.analytics.links import stored_edges, stored_facts, typed_edges
-from factweave.model import GraphTables, Snapshot
+from factweave.model import ID_TRIPLE, GraphTables, Snapshot
 from factweave.plans.joins import union_all
 
 
@@ -52,7 +52,7 @@ def graph_schema_summary(snapshot: Snapshot) -> DataFrame:
     )
     return (
         typed_edges(snapshot)
-        .join(reversed_edges.distinct(), ["from_entity_id", "to_entity_id", "relation_type"], "left")
+        .join(reversed_edges.distinct(), list(ID_TRIPLE), "left")
         .groupBy("from_type", "relation_type", "to_type")
         .agg(
             F.count("*").alias("n_edges"),

@@ -1,4 +1,8 @@
-"""Following chains of edges, to any depth."""
+"""Following chains of edges, to any depth.
+
+A pass that follows one link at a time needs as many passes as the chain is long. So paths are also
+joined to each other, which doubles the stride, whenever that join is counted to be small.
+"""
 
 from __future__ import annotations
 
@@ -13,85 +17,124 @@ from factweave.operators.read import lookup_entities
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import GrowingTable, materialize
 
+# Within this many hops a search has passed the hubs, and only thin chains are left.
+_SHALLOW_HOPS = 12
+_ALWAYS_AFFORDABLE_ROWS = 5_000_000
+
+
+def _can_afford_joining(heads: DataFrame, tails: DataFrame, n_links: int) -> bool:
+    """Whether continuing ``heads`` by ``tails`` yields at most a few times the original links."""
+    ends = heads.selectExpr("dst AS node", "1 AS arrives").unionByName(
+        tails.selectExpr("src AS node", "0 AS arrives")
+    )
+    pairs = ends.groupBy("node").agg(F.expr("double(sum(arrives)) * sum(1 - arrives) AS n"))
+    return (pairs.agg(F.sum("n")).first()[0] or 0) <= max(_ALWAYS_AFFORDABLE_ROWS, 4 * n_links)
+
+
+class _ShortestPaths:
+    """Every shortest path of at most ``reach`` links: its ``length``, and its last stop ``via``."""
+
+    def __init__(self, links: DataFrame) -> None:
+        self._paths = GrowingTable(
+            links.where("src <> dst").selectExpr("src", "dst", "1 AS length", "src AS via")
+        )
+        self.reach = 1
+
+    def all(self) -> DataFrame:
+        return self._paths.rows()
+
+    def longest(self) -> DataFrame:
+        return self._paths.latest.where(F.col("length") == self.reach)
+
+    def double(self) -> None:
+        """Any longer shortest path starts with one of exactly ``reach`` links."""
+        self._paths.add(
+            self.longest()
+            .selectExpr("src", "dst AS middle", "length AS head")
+            .join(self.all().withColumnRenamed("src", "middle"), "middle")
+            .where("src <> dst")
+            .groupBy("src", "dst")
+            .agg(F.expr("min(struct(head + length AS length, via)) AS best"))
+            .join(self.all(), ["src", "dst"], "left_anti")
+            .select("src", "dst", "best.*")
+        )
+        self.reach *= 2
+
 
 def breadth_first(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``id`` that the seeds reach, its least ``hops``, and its smallest predecessor ``via``."""
-    links = materialize(links)
-    levels = GrowingTable(seeds.selectExpr("id", "0 AS hops", "CAST(NULL AS bigint) AS via"))
-    while not levels.latest.isEmpty():
-        levels.add(
-            lookup(links, levels.latest.selectExpr("id AS src", "hops"), "src")
+    """Each ``id`` that the seeds reach, its least ``hops`` and its smallest predecessor ``via``."""
+    paths = _ShortestPaths(links)
+    reached = GrowingTable(seeds.selectExpr("id", "0 AS hops", "CAST(NULL AS bigint) AS via"))
+    depth = 0
+    while not (frontier := reached.latest.where(F.col("hops") == depth)).isEmpty():
+        if depth == _SHALLOW_HOPS:
+            behind = reached.rows().selectExpr("id AS dst")
+            paths = _ShortestPaths(lookup(paths.all(), behind, "dst", "left_anti"))
+            n_links = paths.all().count()
+        if depth >= _SHALLOW_HOPS and _can_afford_joining(paths.longest(), paths.all(), n_links):
+            paths.double()
+        reached.add(
+            lookup(paths.all(), frontier.selectExpr("id AS src", "hops"), "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
-            .join(levels.rows(), "id", "left_anti")
+            .agg(F.expr("min(struct(hops + length AS hops, via)) AS best"))
+            .join(reached.rows(), "id", "left_anti")
+            .select("id", "best.*")
         )
-    return levels.rows()
+        depth += paths.reach
+    return reached.rows()
 
 
 def hop_distances(snapshot: Snapshot, start: str) -> DataFrame:
     """How many ``hops`` each entity is from ``start``, and the neighbor to go back through."""
     reached = breadth_first(lookup_entities(snapshot, [start]), neighbor_links(snapshot))
-    named = snapshot.with_name(snapshot.with_name(reached, "id", "name"), "via", "via_name", "left")
+    named = snapshot.with_names(reached, "left", name="id", via_name="via")
     return named.select("name", "hops", "via_name")
 
 
 def hierarchy_closure(snapshot: Snapshot, parent_type: str = "belongs_to") -> DataFrame:
-    """Every entity with each of its ancestors, and the ``depth`` of the shortest chain to it.
-
-    Each pass doubles the known depth: a longer shortest chain starts with one of exactly that depth.
-    """
-    parents = directed_links(snapshot, parent_type).where("src <> dst").distinct()
-    closure = GrowingTable(parents.withColumn("depth", F.lit(1)))
-    depth, longest = 1, closure.latest
-    while not longest.isEmpty():
-        known = closure.rows()
-        closure.add(
-            longest.selectExpr("src", "dst AS middle", "depth AS head")
-            .join(known.selectExpr("src AS middle", "dst", "depth AS tail"), "middle")
-            .where("src <> dst")
-            .groupBy("src", "dst")
-            .agg(F.expr("min(head + tail) AS depth"))
-            .join(known, ["src", "dst"], "left_anti")
-        )
-        depth *= 2
-        longest = closure.latest.where(F.col("depth") == depth)
-    named = snapshot.with_name(closure.rows(), "src", "name")
-    return snapshot.with_name(named, "dst", "ancestor_name").select("name", "ancestor_name", "depth")
+    """Every entity with each of its ancestors, and the ``depth`` of the shortest chain to it."""
+    paths = _ShortestPaths(directed_links(snapshot, parent_type).distinct())
+    while not paths.longest().isEmpty():
+        paths.double()
+    named = snapshot.with_names(paths.all(), name="src", ancestor_name="dst")
+    return named.selectExpr("name", "ancestor_name", "length AS depth")
 
 
 def dependency_levels(snapshot: Snapshot, relation_type: str = "depends_on") -> DataFrame:
     """Each dependent or prerequisite with its ``level``, or as ``blocked`` if it leads to a cycle.
 
-    Level by level, links to entities that wait for nothing more are dropped. Whatever still waits
-    when nothing can be dropped is blocked.
+    The level is the length of the longest walk from an entity, worked out up to a rising ceiling.
+    Once raising the ceiling frees no entity from it, those that still touch it can walk forever.
     """
-    links = materialize(directed_links(snapshot, relation_type))
-    passes = GrowingTable(links.selectExpr("src", "dst", "0 AS level", "true AS waits"))
+    walks = materialize(directed_links(snapshot, relation_type))
+    levels = _highest(walks.selectExpr("stack(2, src, 1, dst, 0) AS (id, level)"))
+    n_links, stride, ceiling, n_capped = walks.count(), 1, 1, None
     while True:
-        waiting = passes.latest.where("waits")
-        dependents = waiting.selectExpr("src AS dst", "true AS waits").distinct()
-        passes.add(
-            lookup(waiting.drop("waits"), dependents, "dst", "left").selectExpr(
-                "src", "dst", "level + 1 AS level", "waits IS NOT NULL AS waits"
-            )
-        )
-        if passes.latest.where("NOT waits").isEmpty():
+        further = lookup(walks, levels.toDF("dst", "level"), "dst")
+        levels = _highest(levels.union(further.select("src", F.col("level") + stride)))
+        ceiling += stride
+        n_before, n_capped = n_capped, levels.where(F.col("level") == ceiling).count()
+        if n_capped in (0, n_before):
             break
-    evidence = (
-        passes.rows()
-        .where("NOT waits")
-        .unionByName(passes.latest)
-        .selectExpr("src AS id", "level", "waits")
-        .unionByName(links.selectExpr("dst AS id", "0 AS level", "false AS waits"))
-    )
-    levels = evidence.groupBy("id").agg(
-        F.bool_or("waits").alias("blocked"), F.max("level").alias("level")
-    )
-    return snapshot.with_name(levels, "id", "name").selectExpr(
-        "name", "blocked", "if(blocked, NULL, level) AS level"
+        heads = _starting_from(walks, levels, ceiling)
+        tails = _starting_from(walks, levels, ceiling - stride)
+        if _can_afford_joining(heads, tails, n_links):
+            doubled = heads.toDF("src", "middle").join(tails.toDF("middle", "dst"), "middle")
+            walks, stride = materialize(doubled.select("src", "dst").distinct()), 2 * stride
+    return snapshot.with_names(levels, name="id").selectExpr(
+        "name", f"level = {ceiling} AS blocked", f"nullif(level, {ceiling}) AS level"
     )
 
 
+def _highest(levels: DataFrame) -> DataFrame:
+    return materialize(levels.groupBy("id").agg(F.max("level").alias("level")))
+
+
+def _starting_from(walks: DataFrame, levels: DataFrame, lowest_level: int) -> DataFrame:
+    starts = levels.where(F.col("level") >= lowest_level).selectExpr("id AS src")
+    return lookup(walks, starts, "src", "left_semi")
+
+
 def match_relation_path(snapshot: Snapshot, relation_types: Sequence[str]) -> DataFrame:
     """The pairs of entities that a chain of edges of these types connects, in this order.
 
@@ -106,6 +149,5 @@ def match_relation_path(snapshot: Snapshot, relation_types: Sequence[str]) -> Da
             .groupBy("origin", F.col("dst").alias("src"))
             .agg(F.sum("n_paths").alias("n_paths"), F.min("via").alias("via"))
         )
-    for key, name in (("origin", "from_name"), ("src", "to_name"), ("via", "via_name")):
-        paths = snapshot.with_name(paths, key, name)
-    return paths.select("from_name", "to_name", "n_paths", "via_name")
+    named = snapshot.with_names(paths, from_name="origin", to_name="src", via_name="via")
+    return named.select("from_name", "to_name", "n_paths", "via_name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factweave.functions import json_shapes
 from factweave.functions.json_shapes import ENTITY, RELATION, Shape, typed, with_parsed_json
 from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import spread
 
 ITEM_FIELDS = {
     "name": "string",
@@ -88,9 +89,9 @@ def _items(tool: Tool) -> str:
 def decode_calls(log: DataFrame) -> DataFrame:
     """Decode the ``body`` of each row of a log, batch or streaming, without any shuffle.
 
-    ``status`` is ``ok`` for a well-formed call, ``handshake`` for a client's greeting, and otherwise
-    says why the request is rejected. A call's arguments become ``items`` or ``query``. Only rejected
-    requests keep their ``body``.
+    ``status`` is ``ok`` for a well-formed call, ``handshake`` for a client's greeting, and
+    otherwise says why the request is rejected. A call's arguments become ``items`` or ``query``.
+    Only rejected requests keep their ``body``.
     """
     lists = " ".join(
         f"WHEN '{name}' THEN {_items(tool)}" for name, tool in TOOLS.items() if tool.item_fields
@@ -126,7 +127,7 @@ def decode_calls(log: DataFrame) -> DataFrame:
 
 def read_calls(log: DataFrame) -> DataFrame:
     """The decoded requests of a batch log, once per ``call_seq``, computed once for all users."""
-    return materialize(decode_calls(log.dropDuplicates(["call_seq"])))
+    return materialize(decode_calls(spread(log, "call_seq").dropDuplicates(["call_seq"])))
 
 
 def call_items(calls: DataFrame, *tools: str) -> DataFrame:

@@ -10,8 +10,8 @@ has the same size for any length of log.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,165 +19,153 @@ from pyspark.sql import functions as F
 from factweave.changelog.calls import WRITE_TOOLS, call_items, read_calls, rejected_calls
 from factweave.model import FACT_KEY, ITEM_ORDER, TABLES, TRIPLE, Change, Graph
 from factweave.operators.delete import remove_keys
-from factweave.operators.insert import (
-    append_rows,
-    first_item_wins,
-    first_wins,
-    listed_facts,
-    without_calls,
-)
+from factweave.operators.insert import append_rows, first_item_wins, listed_facts, without_calls
 from factweave.operators.validation import failed_calls, not_found
-from factweave.plans.joins import flag_held, union_all
-from factweave.plans.lineage import concurrently, materialize
+from factweave.plans.joins import held_keys, lookup, union_all
+from factweave.plans.lineage import materialize
 from factweave.plans.ordering import max_before, min_after, with_running
+from factweave.plans.parallelism import concurrently
 from factweave.sources.store import GraphStore, Version
 
+_KEYS = {"observations": list(FACT_KEY), "relations": list(TRIPLE)}
 
-def entity_presence(entities: DataFrame, uses: DataFrame) -> DataFrame:
-    """Add to each use of a ``name`` by a call (``call_seq``, ``tool``) its state before that call.
 
-    ``present`` says whether the entity exists, ``was_deleted`` whether an earlier call deleted the
-    name, and ``deleted_seq`` is the next call that will. ``entities`` are those stored at the start.
+def entity_presence(entities: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to call items the state of their ``name`` just before the item.
+
+    ``present`` says whether the entity exists, ``was_deleted`` whether an earlier item deleted the
+    name, and ``deleted_seq`` is the next call that will. ``entities`` are those stored at the
+    start.
     """
     deletion = "CASE tool WHEN 'delete_entities' THEN call_seq END"
-    return with_running(
-        materialize(flag_held(uses, entities, ["name"], "stored")),
+    placed = with_running(
+        items,
         ["name"],
-        ["call_seq"],
+        ITEM_ORDER,
         last_create=max_before("CASE tool WHEN 'create_entities' THEN call_seq END"),
         last_delete=max_before(deletion),
         deleted_seq=min_after(deletion),
-    ).selectExpr(
-        *uses.columns,
-        """if(last_delete IS NULL,
-              stored OR last_create IS NOT NULL,
-              coalesce(last_create > last_delete, false)) AS present""",
+    )
+    stored = held_keys(items, entities, ["name"]).withColumn("stored", F.lit(True))
+    return lookup(placed, stored, "name", "left").selectExpr(
+        *items.columns,
+        """(CASE WHEN last_delete IS NULL THEN stored OR last_create IS NOT NULL
+                 ELSE last_create > last_delete END) IS TRUE AS present""",
         "last_delete IS NOT NULL AS was_deleted",
         "deleted_seq",
     )
 
 
-@dataclass(frozen=True)
 class Replay:
-    """What the ``items`` of a log (see ``call_items``) do to ``graph``.
-
-    The ``new_*`` tables hold every row that a call inserts, with the ``deleted_seq`` of the call
-    that removes it again, if any.
-    """
-
-    graph: Graph
-    items: DataFrame
-
-    def items_of(self, tool: str) -> DataFrame:
-        return self.items.where(F.col("tool") == tool)
-
-    def edge_items(self, tool: str) -> DataFrame:
-        return self.items_of(tool).selectExpr(
-            *ITEM_ORDER, "called_at", "name AS from_name", "to_name", "relation_type"
-        )
-
-    def with_presence(self, tool: str) -> DataFrame:
-        return self.items_of(tool).join(self.presence, ["name", "call_seq"])
-
-    @cached_property
-    def presence(self) -> DataFrame:
-        names = F.explode(F.array("name", "to_name")).alias("name")
-        uses = self.items.select("call_seq", "tool", names).where("name IS NOT NULL").distinct()
-        return materialize(entity_presence(self.graph.entities, uses).drop("tool"))
-
-    @cached_property
-    def deletions(self) -> dict[str, DataFrame]:
-        """By table, the ``call_seq`` and key of every requested deletion."""
-        return {
-            "entities": self.items_of("delete_entities").select("call_seq", "name"),
-            "observations": self.items_of("delete_observations").selectExpr(
-                "call_seq", "name AS entity_name", "explode(contents) AS content"
-            ),
-            "relations": self.edge_items("delete_relations").select("call_seq", *TRIPLE),
+    """What the ``items`` of a log (see ``call_items``) do to ``graph``."""
+
+    def __init__(self, graph: Graph, items: DataFrame) -> None:
+        self.graph = graph
+        self.items = items
+        # An edge is looked up once for each end. Deleting a fact or an edge needs no lookup.
+        uses = items.where("tool NOT IN ('delete_observations', 'delete_relations')")
+        names = F.expr("if(to_name IS NULL, array(from_name), array(from_name, to_name))")
+        uses = uses.withColumnRenamed("name", "from_name").withColumn("name", F.explode(names))
+        self._uses = materialize(entity_presence(graph.entities, uses))
+
+    def uses(self, tool: str) -> DataFrame:
+        """A tool's items with their ``entity_presence``."""
+        return self._uses.where(F.col("tool") == tool)
+
+    def deletions(self, table: str) -> DataFrame:
+        """The ``call_seq`` and the key of every requested deletion from a table."""
+        key = {
+            "entities": ["name"],
+            "observations": ["name AS entity_name", "explode(contents) AS content"],
+            "relations": ["name AS from_name", "to_name", "relation_type"],
         }
+        return self.items.where(f"tool = 'delete_{table}'").selectExpr("call_seq", *key[table])
 
-    @cached_property
     def unknown_owners(self) -> DataFrame:
         """The items that add facts to an entity that is absent at the time."""
-        return self.with_presence("add_observations").where("NOT present")
+        return self.uses("add_observations").where("NOT present")
 
-    @cached_property
     def failed_calls(self) -> DataFrame:
-        faulty = self.unknown_owners.withColumn("reason", not_found("name"))
+        faulty = self.unknown_owners().withColumn("reason", not_found("name"))
         return failed_calls(faulty, "add_observations")
 
-    @cached_property
-    def new_entities(self) -> DataFrame:
-        absent = self.with_presence("create_entities").where("NOT present")
-        return first_wins(absent, ["name", "call_seq"])
-
-    @cached_property
-    def new_observations(self) -> DataFrame:
-        additions = without_calls(self.with_presence("add_observations"), self.failed_calls)
-        offers = listed_facts(
-            self.new_entities.unionByName(additions), "name", "contents", "was_deleted", "deleted_seq"
-        )
-        return self._taking_effect(materialize(offers), "observations", FACT_KEY)
+    def skipped_relations(self) -> DataFrame:
+        absent_ends = self.uses("create_relations").where("NOT present")
+        return absent_ends.select(*ITEM_ORDER, *TRIPLE).distinct()
 
-    @cached_property
-    def new_relations(self) -> DataFrame:
-        return self._taking_effect(self._edge_offers.where("present"), "relations", TRIPLE)
+    def change(self, tables: Sequence[str] = TABLES) -> Change:
+        """The net effect: stored rows go if ever deleted, and new rows stay if never deleted."""
+        deleted = {table: self.deletions(table).drop("call_seq") for table in tables}
+        lasting = {table: self._lasting(table) for table in tables}
+        return remove_keys(self.graph, **deleted).then(append_rows(self.graph, **lasting))
 
-    @cached_property
-    def skipped_relations(self) -> DataFrame:
-        return self._edge_offers.where("NOT present").select(*ITEM_ORDER, *TRIPLE)
-
-    @cached_property
-    def _edge_offers(self) -> DataFrame:
-        edges = self.edge_items("create_relations")
-        for end in ("from", "to"):
-            states = self.presence.selectExpr("call_seq", f"name AS {end}_name", f"struct(*) AS {end}_end")
-            edges = edges.join(states, [f"{end}_name", "call_seq"])
-        return materialize(
-            edges.selectExpr(
-                *ITEM_ORDER,
-                "called_at",
-                *TRIPLE,
-                "from_end.present AND to_end.present AS present",
-                "from_end.was_deleted OR to_end.was_deleted AS was_deleted",
-                "least(from_end.deleted_seq, to_end.deleted_seq) AS deleted_seq",
+    def insertions(self, tables: Sequence[str] = TABLES) -> dict[str, DataFrame]:
+        """By table, every row that a call inserts, with any ``deleted_seq`` that ends it."""
+        builds = (partial(self._inserted, table) for table in tables)
+        return dict(zip(tables, concurrently(*builds)))
+
+    def _offers(self, table: str) -> DataFrame:
+        """The rows that calls would insert, were there no equal fact or edge at the time."""
+        created = self.uses("create_entities").where("NOT present")
+        if table == "entities":
+            return created
+        if table == "observations":
+            additions = without_calls(self.uses("add_observations"), self.unknown_owners())
+            items = created.unionByName(additions)
+            return listed_facts(items, "name", "contents", "was_deleted", "deleted_seq")
+        return (
+            self.uses("create_relations")
+            .groupBy(*ITEM_ORDER, "called_at", *TRIPLE)
+            .agg(
+                F.bool_and("present").alias("present"),
+                F.bool_or("was_deleted").alias("was_deleted"),
+                F.min("deleted_seq").alias("deleted_seq"),
             )
+            .where("present")
         )
 
-    def _taking_effect(self, offers: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-        """The offered facts or edges that are not there already when they are offered."""
-        deletions = self.deletions[table].withColumn("deletion", F.col("call_seq"))
+    def _lasting(self, table: str) -> DataFrame:
+        """The inserted rows that nothing deletes. For those only a key's last deletion matters."""
+        offers = self._offers(table).where("deleted_seq IS NULL")
+        if table == "entities":
+            return offers
+        keys = _KEYS[table]
+        last = self.deletions(table).groupBy(*keys).agg(F.max("call_seq").alias("last_delete"))
+        placed = lookup(offers, last, keys, "left").where("(last_delete > call_seq) IS NOT TRUE")
+        return first_item_wins(self._unless_still_stored(placed, table), keys)
+
+    def _inserted(self, table: str) -> DataFrame:
+        offers = self._offers(table)
+        if table == "entities":
+            return offers
         placed = with_running(
-            union_all([flag_held(offers, getattr(self.graph, table), keys, "stored"), deletions]),
-            keys,
+            union_all([offers, self.deletions(table).withColumn("deletion", F.col("call_seq"))]),
+            _KEYS[table],
             ["call_seq"],
             last_delete=max_before("deletion"),
             next_delete=min_after("deletion"),
         )
-        still_stored = "stored AND NOT was_deleted AND last_delete IS NULL"
-        fresh = placed.where(f"deletion IS NULL AND NOT ({still_stored})").withColumn(
-            "deleted_seq", F.least("deleted_seq", "next_delete")
+        fresh = self._unless_still_stored(placed.where("deletion IS NULL"), table)
+        ended = fresh.withColumn("deleted_seq", F.least("deleted_seq", "next_delete"))
+        return first_item_wins(ended.select(*offers.columns), [*_KEYS[table], "deleted_seq"])
+
+    def _unless_still_stored(self, placed: DataFrame, table: str) -> DataFrame:
+        """Drop the offers of a stored row that no earlier call has deleted."""
+        keys = _KEYS[table]
+        stored = held_keys(self._offers(table), getattr(self.graph, table), keys)
+        return lookup(
+            placed.withColumn("untouched", F.expr("NOT was_deleted AND last_delete IS NULL")),
+            stored.withColumn("untouched", F.lit(True)),
+            [*keys, "untouched"],
+            "left_anti",
         )
-        return first_item_wins(fresh.select(*offers.columns), [*keys, "deleted_seq"])
-
-    def new_rows(self, tables: Sequence[str] = TABLES) -> dict[str, DataFrame]:
-        """The ``new_*`` tables by name. All that they share is the presence of entities."""
-        builds = (partial(getattr, self, f"new_{table}") for table in tables)
-        return dict(zip(tables, concurrently(self.presence.sparkSession, *builds)))
-
-    def change(self, tables: Sequence[str] = TABLES) -> Change:
-        """The net effect: a stored row goes if it is ever deleted, a new one stays if it never is."""
-        inserted = self.new_rows(tables)
-        lasting = {table: inserted[table].where("deleted_seq IS NULL") for table in tables}
-        deleted = {table: self.deletions[table].drop("call_seq") for table in tables}
-        return remove_keys(self.graph, **deleted).then(append_rows(self.graph, **lasting))
 
 
 def replay_calls(graph: Graph, calls: DataFrame) -> Change:
     """The change that decoded ``calls`` make to ``graph`` when applied in ``call_seq`` order."""
     replay = Replay(graph, call_items(calls, *WRITE_TOOLS))
     return replay.change().reporting(
-        failed_calls=replay.failed_calls, skipped_relations=replay.skipped_relations
+        failed_calls=replay.failed_calls(), skipped_relations=replay.skipped_relations()
     )
 
 
@@ -185,8 +173,8 @@ def apply_log(store: GraphStore, log: DataFrame) -> Version:
     """Apply the calls of a raw log that the store has not seen, and publish the result.
 
     The decoded calls are kept in the store's ``journal``. If a call arrives late, the journal is
-    replayed from the last version that lies wholly before it, so that it counts at its proper place.
-    Changes made by other jobs are never undone; a call older than one of those follows it.
+    replayed from the last version that lies wholly before it, so that it counts at its proper
+    place. Changes made by other jobs are never undone; a call older than one of those follows it.
     """
     latest = store.version()
     if "journal" in latest.schemas:

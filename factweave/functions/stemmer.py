@@ -51,6 +51,9 @@ _STEP_4 = {
     "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|(?<=[st])ion": "",
 }
 
+# Every suffix that some step changes ends in one of these.
+_ANY_ENDING = tuple("s e i y ed ing al ll ful er ator ion ism ic ant ent".split())
+
 _VOWEL = re.compile("[aeiouy]")
 _CONSONANT_Y = re.compile("(^|[aeiouy])y")
 _SYLLABLE = re.compile("[aeiouy][^aeiouy]|$")
@@ -111,7 +114,7 @@ def _drop_last_letter(word: str, r1: int, r2: int) -> str:
 
 def stem(word: str) -> str:
     """The stem of a lower-case word without apostrophes."""
-    if len(word) <= 2 or word in _IRREGULAR:
+    if len(word) <= 2 or word in _IRREGULAR or not word.endswith(_ANY_ENDING):
         return _IRREGULAR.get(word, word)
     word = _CONSONANT_Y.sub(r"\1Y", word)
     r1 = _FIRST_SYLLABLE.search(word).end()

@@ -16,7 +16,9 @@ _URL = rf"{_HOST}(?:{_URL_PATH})?"
 _PATH_OR_VERSION = rf"/?{_LABEL}(?:[./]{_LABEL})++(?![\p{{L}}\p{{N}}])"
 _HYPHEN_PART = r"\p{N}*+\p{L}[\p{L}\p{N}]*+"
 _HYPHENATED = rf"{_HYPHEN_PART}(?:-{_HYPHEN_PART})++"
-COMPOUND_TOKEN = "|".join((_EMAIL, _URL, _PATH_OR_VERSION, _HYPHENATED, _WORD))
+# Most words are followed by no joining sign, and need not be tried as any of the above.
+_LONE_WORD = rf"{_WORD}(?![-_./@])"
+COMPOUND_TOKEN = "|".join((_LONE_WORD, _EMAIL, _URL, _PATH_OR_VERSION, _HYPHENATED, _WORD))
 PROTOCOL = r"\b[a-z]++://"
 
 
@@ -31,17 +33,19 @@ def compound_tokens(text: Column | str) -> Column:
     A hyphenated compound gives itself and its parts. A URL loses its protocol and gives itself, its
     host and its path.
     """
-    plain = F.regexp_replace(F.coalesce(F.lower(text), F.lit("")), PROTOCOL, " ")
+    plain = F.regexp_replace(F.lower(text), PROTOCOL, " ")
+    tokens = F.regexp_extract_all(plain, F.lit(COMPOUND_TOKEN), 0)
 
     def with_parts(token: Column) -> Column:
         parts = (
-            F.when(token.rlike(f"^{_HYPHENATED}$"), F.split(token, "-"))
-            .when(token.rlike(f"^{_HOST}/"), F.split(token, "(?=/)", 2))
+            F.when(token.contains("-") & token.rlike(f"^{_HYPHENATED}$"), F.split(token, "-"))
+            .when(token.contains("/") & token.rlike(f"^{_HOST}/"), F.split(token, "(?=/)", 2))
             .otherwise(F.array())
         )
         return F.concat(F.array(token), parts)
 
-    return F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(COMPOUND_TOKEN), 0), with_parts))
+    compounds = F.flatten(F.transform(tokens, with_parts))
+    return F.when(F.rlike(text, F.lit(r"[-./]\S")), compounds).otherwise(word_tokens(text))
 
 
 def fold_name(name: Column | str) -> Column:

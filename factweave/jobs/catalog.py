@@ -19,9 +19,11 @@ from factweave.jobs import (
     writes,
 )
 
+_MODULES = (reads, writes, previews, quality, exchange, searches, call_logs, streams, analyses)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (reads, writes, previews, quality, exchange, searches, call_logs, streams, analyses)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

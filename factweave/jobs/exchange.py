@@ -26,7 +26,7 @@ def _row_counts(store: stores.TableStore) -> DataFrame:
 
 
 def init_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create the id-keyed tables, load them and start up again, counting their rows at each phase."""
+    """Create the id-keyed tables, load them and start up again, counting rows at each phase."""
     path = output_path(spark, output_dir)
     store = stores.init_snapshot(spark, path)
     phases = {"created": _row_counts(store)}
@@ -62,7 +62,11 @@ def import_relational(
     written += [(f"orphan_{name}", name, "orphan") for name in ("observations", "relations")]
     return union_all(
         store.read(table).selectExpr(
-            f"'{source}' AS source_table", "id", *shapes[source], "created_at", f"'{status}' AS status"
+            f"'{source}' AS source_table",
+            "id",
+            *shapes[source],
+            "created_at",
+            f"'{status}' AS status",
         )
         for table, source, status in written
     ).select("source_table", "id", "name", "target", "value", "created_at", "status")

@@ -61,7 +61,7 @@ def added_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edge table with the acceptable requests appended, stamped with their call and its time."""
+    """The edge table with the acceptable requests appended and stamped with their call."""
     graph, items = _pending(spark, data_dir, "create_relations")
     extended = graph.apply(insert.create_relations(graph, items))
     return extended.relations.select(*TRIPLE, "created_at", "batch", *ITEM_ORDER)

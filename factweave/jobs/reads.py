@@ -54,8 +54,8 @@ def induced_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges whose two ends open requests name."""
     data = Dataset(spark, data_dir)
     snapshot = data.snapshot()
-    edges = read.induced_edges(snapshot, read.lookup_entities(snapshot, data.requests("open_nodes")))
-    return snapshot.name_edges(edges).select("id", *TRIPLE)
+    opened = read.lookup_entities(snapshot, data.requests("open_nodes"))
+    return snapshot.name_edges(read.induced_edges(snapshot, opened)).select("id", *TRIPLE)
 
 
 def name_edges(spark: SparkSession, data_dir: str) -> DataFrame:

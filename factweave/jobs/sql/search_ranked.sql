@@ -10,7 +10,8 @@ scores AS (
         ln(1 + (n_facts - n + 0.5) / (n + 0.5))
         * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / (total_size / n_facts)))
     ) AS score
-    FROM fulltext_matches JOIN query_lexemes USING (query_id) JOIN frequencies USING (text_id, lexeme)
+    FROM fulltext_matches JOIN query_lexemes USING (query_id)
+    JOIN frequencies USING (text_id, lexeme)
     WHERE field = 'observation' GROUP BY ALL
 )
 SELECT query_id,

@@ -40,7 +40,8 @@ calls AS (
         WHEN (request->>'$.method') IS DISTINCT FROM 'tools/call' THEN 'unknown_method'
         WHEN tool IS NULL THEN 'unknown_tool'
         WHEN tool = 'read_graph'
-            OR (tool = 'search_nodes' AND json_type(request, '$.params.arguments.query') = 'VARCHAR')
+            OR (tool = 'search_nodes'
+                AND json_type(request, '$.params.arguments.query') = 'VARCHAR')
             OR (json_type(list) = 'ARRAY' AND call_seq NOT IN (FROM misshapen)) THEN 'ok'
         ELSE 'bad_arguments' END AS status
     FROM addressed

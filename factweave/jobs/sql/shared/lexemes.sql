@@ -48,7 +48,8 @@ step_2 AS MATERIALIZED (
             'alism': 'al', 'aliti': 'al', 'alli': 'al', 'fulness': 'ful', 'ousli': 'ous',
             'ousness': 'ous', 'iveness': 'ive', 'iviti': 'ive', 'biliti': 'ble', 'bli': 'ble',
             'ogi': 'og', 'fulli': 'ful', 'lessli': 'less', 'li': ''
-        } AS rules, regexp_extract(w, '(' || array_to_string(map_keys(rules), '|') || ')$') AS ending
+        } AS rules,
+            regexp_extract(w, '(' || array_to_string(map_keys(rules), '|') || ')$') AS ending
         FROM step_1c
     )
 ),
@@ -60,7 +61,8 @@ step_3 AS MATERIALIZED (
         SELECT *, MAP {
             'tional': 'tion', 'ational': 'ate', 'alize': 'al', 'icate': 'ic', 'iciti': 'ic',
             'ical': 'ic', 'ful': '', 'ness': '', 'ative': ''
-        } AS rules, regexp_extract(w, '(' || array_to_string(map_keys(rules), '|') || ')$') AS ending
+        } AS rules,
+            regexp_extract(w, '(' || array_to_string(map_keys(rules), '|') || ')$') AS ending
         FROM step_2
     )
 ),

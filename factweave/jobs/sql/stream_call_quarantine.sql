@@ -1,2 +1,3 @@
 WITH {{calls}}
-SELECT call_seq, called_at, status AS reason, body FROM calls WHERE status NOT IN ('ok', 'handshake')
+SELECT call_seq, called_at, status AS reason, body
+FROM calls WHERE status NOT IN ('ok', 'handshake')

@@ -1,5 +1,7 @@
 WITH {{calls}},
-edits AS (SELECT DISTINCT name, call_seq, called_at, tool FROM items WHERE tool LIKE '%observations'),
+edits AS (
+    SELECT DISTINCT name, call_seq, called_at, tool FROM items WHERE tool LIKE '%observations'
+),
 gaps AS (
     SELECT *, called_at - INTERVAL 30 MINUTE
         > lag(called_at) OVER (PARTITION BY name ORDER BY called_at) AS after_pause

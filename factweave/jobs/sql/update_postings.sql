@@ -5,7 +5,8 @@ remaining AS (
 ),
 texts AS MATERIALIZED (
     SELECT field, row_number() OVER () AS text_id, name, content AS text FROM (
-        SELECT 'before' AS field, name, content FROM facts UNION ALL SELECT 'after', * FROM remaining
+        SELECT 'before' AS field, name, content FROM facts
+        UNION ALL SELECT 'after', * FROM remaining
     )
 ), {{lexemes}}
 SELECT lexeme, name,

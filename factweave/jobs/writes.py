@@ -44,7 +44,7 @@ def add_observations(
 
 
 def delete_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the requested entities with their facts and edges, and return the graph that remains."""
+    """Delete the requested entities with their facts and edges, and return what remains."""
     store, _ = _apply_tool("delete_entities", Dataset(spark, data_dir), output_dir)
     return read_graph(store.load()).rows()
 

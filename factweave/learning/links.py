@@ -56,7 +56,6 @@ def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> Data
         .selectExpr("src", "dst", f"dst_degree * ({chance}) AS score")
         .join(links, ["src", "dst"], "left_anti")
     )
-    best = snapshot.with_name(top_rows(scored, ["src"], [F.desc("score"), "dst"], limit), "src", "name")
-    return snapshot.with_name(best, "dst", "suggested_name").select(
-        "name", "rank", "suggested_name", "score"
-    )
+    best = top_rows(scored, ["src"], [F.desc("score"), "dst"], limit)
+    named = snapshot.with_names(best, name="src", suggested_name="dst")
+    return named.select("name", "rank", "suggested_name", "score")

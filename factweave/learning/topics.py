@@ -15,6 +15,7 @@ from factweave.operators.read import ordered_list
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows
+from factweave.plans.parallelism import spread
 
 _DIMENSIONS = 1 << 13
 _TELLING_WORDS = 10
@@ -28,7 +29,7 @@ def cluster_entities(
     Returns each entity's ``topic``, and each topic's size and most telling words.
     """
     counts = materialize(
-        stored_facts(snapshot)
+        spread(stored_facts(snapshot))
         .select(F.col("entity_id").alias("id"), F.explode(analyzer.tokens("content")).alias("word"))
         .where(~F.col("word").isin(sorted(analyzer.stop_words)))
         .groupBy("id", "word")
@@ -36,7 +37,9 @@ def cluster_entities(
     )
     n_entities = counts.select("id").distinct().count()
     rarity = counts.groupBy("word").agg(F.log1p(n_entities / F.count("*")).alias("rarity"))
-    weights = lookup(counts, materialize(rarity), "word").selectExpr("*", "count * rarity AS weight")
+    weights = lookup(counts, materialize(rarity), "word").selectExpr(
+        "*", "count * rarity AS weight"
+    )
 
     vectors = materialize(_hashed_vectors(weights))
     if n_entities > 1:
@@ -45,7 +48,7 @@ def cluster_entities(
     else:
         assigned = vectors.withColumn("topic", F.lit(0))
     assigned = materialize(assigned.select("id", "n_words", "topic"))
-    named = snapshot.with_name(assigned, "id", "name").select("name", "n_words", "topic")
+    named = snapshot.with_names(assigned, name="id").select("name", "n_words", "topic")
     return named, _describe_topics(assigned, weights)
 
 

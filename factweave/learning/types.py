@@ -62,11 +62,12 @@ def _entity_clues(snapshot: Snapshot) -> DataFrame:
     # The outline of "Dr. Ada-2" is "Aa. Aa-2".
     outline = F.regexp_replace(F.regexp_replace("name", r"\p{Ll}+", "a"), r"\p{Lu}+", "A")
     name_clue = F.explode(F.array_append(word_tokens("name"), outline))
+    fact_clue = F.explode(word_tokens("content"))
     clues = union_all(
         part.toDF("id", "source", "clue")
         for part in (
             snapshot.entities.select("id", F.lit("name"), name_clue),
-            snapshot.observations.select("entity_id", F.lit("fact"), F.explode(word_tokens("content"))),
+            snapshot.observations.select("entity_id", F.lit("fact"), fact_clue),
             stored_edges(snapshot).selectExpr(
                 "stack(2, src, 'out', relation_type, dst, 'in', relation_type)"
             ),
@@ -116,6 +117,6 @@ def predict_relation_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
         .groupBy("from_type", "to_type")
         .agg(F.expr("min_by(struct(predicted_type, confidence), vagueness) AS answer"))
     )
-    return lookup(held_out, answers, ["from_type", "to_type"]).selectExpr(
+    return lookup(held_out, answers, ["from_type", "to_type"], "left").selectExpr(
         "id", "from_name", "to_name", "relation_type AS actual_type", "answer.*"
     )

@@ -10,20 +10,35 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factweave.plans.joins import lookup, union_all, without_removed
+from factweave.plans.joins import lookup, match_removals, union_all
+from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import concurrently
 
 Schema = Mapping[str, str]
 
 TABLES = ("entities", "observations", "relations")
 FACT_KEY = ("entity_name", "content")
 TRIPLE = ("from_name", "to_name", "relation_type")
+ID_TRIPLE = ("from_entity_id", "to_entity_id", "relation_type")
 ITEM_ORDER = ("call_seq", "item_ord")
 
+# Which removals reach which rows: the rows' table, the table that the removal is aimed at, and the
+# columns in which the rows hold that table's key.
+CASCADE = (
+    ("entities", "entities", ("name",)),
+    ("observations", "entities", ("entity_name",)),
+    ("observations", "observations", FACT_KEY),
+    ("relations", "entities", ("from_name",)),
+    ("relations", "entities", ("to_name",)),
+    ("relations", "relations", TRIPLE),
+)
+
 # Where a row came from. An imported row keeps its relational ``id`` and has 0 elsewhere. An
 # inserted row has no id; it records the batch of calls, the call and the item that added it.
 _ORIGIN = {"id": "bigint", "batch": "bigint", "call_seq": "bigint", "item_ord": "bigint"}
@@ -34,7 +49,9 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
 
 
-def conform(rows: DataFrame, schema: Schema, defaults: Mapping[str, str] | None = None) -> DataFrame:
+def conform(
+    rows: DataFrame, schema: Schema, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
     """Select and cast the columns of ``schema``.
 
     A column that ``rows`` lacks takes its SQL expression from ``defaults``, or else is null.
@@ -112,6 +129,11 @@ class Change:
         """This change with further side outputs."""
         return replace(self, reports=_merge_tables(self.reports, reports))
 
+    def materialized(self) -> Change:
+        """This change with its new rows computed once, for plans that refer to them repeatedly."""
+        writes = (partial(materialize, rows) for rows in self.added.values())
+        return replace(self, added=dict(zip(self.added, concurrently(*writes))))
+
     def returning(self, result: DataFrame) -> Change:
         """This change with an answer for the caller."""
         return replace(self, result=result)
@@ -169,15 +191,25 @@ class Graph(GraphTables):
 
     def apply(self, change: Change) -> Graph:
         """The graph after ``change``. Removing an entity also removes its facts and edges."""
-        entities, facts, edges = _merge_tables(self.tables(), change.added).values()
-        names, contents, triples = (change.removed.get(name) for name in TABLES)
-        entities = without_removed(entities, names, name="name")
-        facts = without_removed(facts, names, entity_name="name")
-        facts = without_removed(facts, contents, **{key: key for key in FACT_KEY})
-        edges = without_removed(edges, names, from_name="name")
-        edges = without_removed(edges, names, to_name="name")
-        edges = without_removed(edges, triples, **{key: key for key in TRIPLE})
-        return Graph(entities, facts, edges, change.batch)
+        tables = _merge_tables(self.tables(), change.added)
+        for table, target, keys in CASCADE:
+            if target in change.removed:
+                tables[table] = match_removals(tables[table], change.removed[target], keys, "anti")
+        return Graph(**tables, batch=change.batch)
+
+    def removed_by(self, change: Change) -> Graph:
+        """The rows of this graph that ``change`` removes."""
+        tables = {name: getattr(self, name).withColumn("gone", F.lit(False)) for name in TABLES}
+        for table, target, keys in CASCADE:
+            if target in change.removed:
+                matched = match_removals(tables[table], change.removed[target], keys, "left")
+                gone = "gone OR removed_in IS NOT NULL AS gone"
+                tables[table] = matched.selectExpr(*self.SCHEMAS[table], gone)
+        return Graph(*(rows.where("gone").drop("gone") for rows in tables.values()))
+
+    def added_by(self, change: Change) -> Graph:
+        """The rows that ``change`` adds to this graph and does not remove again."""
+        return Graph.empty(self.spark).apply(change)
 
 
 @dataclass(frozen=True)
@@ -216,19 +248,24 @@ class Snapshot(GraphTables):
     TARGET = "to_entity_id"
     FACT_ORDER = ("created_at IS NULL", "created_at", "id")
 
-    def with_name(self, rows: DataFrame, key: str, name: str, how: str = "inner") -> DataFrame:
-        """Add the column ``name``: the name of the entity whose id is in the column ``key``."""
-        return lookup(rows, self.entities.selectExpr(f"id AS {key}", f"name AS {name}"), key, how)
+    def with_names(self, rows: DataFrame, how: str = "inner", **id_columns: str) -> DataFrame:
+        """Add columns of entity names; each keyword names a new column and the ids to look up."""
+        for name, key in id_columns.items():
+            names = self.entities.selectExpr(f"id AS {key}", f"name AS {name}")
+            rows = lookup(rows, names, key, how)
+        return rows
 
     def name_facts(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        return self.with_name(facts, self.OWNER, "entity_name", how)
+        return self.with_names(facts, how, entity_name=self.OWNER)
 
     def name_edges(self, edges: DataFrame, how: str = "inner") -> DataFrame:
-        sourced = self.with_name(edges, self.SOURCE, "from_name", how)
-        return self.with_name(sourced, self.TARGET, "to_name", how)
+        return self.with_names(edges, how, from_name=self.SOURCE, to_name=self.TARGET)
 
     def named(self) -> Graph:
-        """The same graph keyed by name, without orphans. Rows without an origin count as imported."""
-        tables = (self.entities, self.name_facts(self.observations), self.name_edges(self.relations))
+        """This graph keyed by name, without orphans. Rows without an origin count as imported."""
         imported = dict.fromkeys(("batch", *ITEM_ORDER, "list_ord"), "0")
-        return Graph(*(conform(rows, Graph.SCHEMAS[name], imported) for name, rows in zip(TABLES, tables)))
+        return Graph(
+            conform(self.entities, Graph.SCHEMAS["entities"], imported),
+            conform(self.name_facts(self.observations), Graph.SCHEMAS["observations"], imported),
+            conform(self.name_edges(self.relations), Graph.SCHEMAS["relations"], imported),
+        )

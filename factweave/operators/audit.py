@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factweave.model import Snapshot
+from factweave.model import ID_TRIPLE, Snapshot
 from factweave.plans.joins import lookup, union_all
 
 RULES = (
@@ -39,13 +39,7 @@ def audit_graph(snapshot: Snapshot) -> DataFrame:
     names = copies(snapshot.entities, "name", required="name, entity_type")
     facts = copies(snapshot.observations, "entity_id", "content", required="content")
     facts = flag_unknown(facts, "entity_id", "no_owner")
-    edges = copies(
-        snapshot.relations,
-        "from_entity_id",
-        "to_entity_id",
-        "relation_type",
-        required="relation_type",
-    )
+    edges = copies(snapshot.relations, *ID_TRIPLE, required="relation_type")
     edges = flag_unknown(edges, "from_entity_id", "no_source")
     edges = flag_unknown(edges, "to_entity_id", "no_target")
     edges = edges.withColumn("open_ended", F.expr("from_entity_id IS NULL OR to_entity_id IS NULL"))

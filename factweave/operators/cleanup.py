@@ -11,7 +11,7 @@ from factweave.analytics.components import smallest_connected
 from factweave.analytics.links import directed_links, reverse
 from factweave.analytics.traversal import breadth_first
 from factweave.functions.text import fold_name
-from factweave.model import TABLES, G, Snapshot
+from factweave.model import ID_TRIPLE, TABLES, G, Snapshot
 from factweave.operators.mentions import name_phrases, phrase_occurrences
 from factweave.operators.read import lookup_entities, with_fact_counts
 from factweave.plans.joins import lookup, union_all
@@ -61,9 +61,9 @@ def merge_duplicate_entities(
     merged = Snapshot(
         snapshot.entities.join(moves, "id", "left_anti"),
         moved(snapshot.observations, "entity_id"),
-        top_rows(edges, ["from_entity_id", "to_entity_id", "relation_type"], ["id"], 1).drop("rank"),
+        top_rows(edges, ID_TRIPLE, ["id"], 1).drop("rank"),
     )
-    renames = snapshot.with_name(snapshot.with_name(moves, "id", "name"), "component", "survivor_name")
+    renames = snapshot.with_names(moves, name="id", survivor_name="component")
     return merged, renames.select("name", "survivor_name")
 
 

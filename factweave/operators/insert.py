@@ -80,7 +80,7 @@ def append_rows(graph: Graph, **accepted: DataFrame) -> Change:
 
 def without_calls(items: DataFrame, calls: DataFrame) -> DataFrame:
     """The items that belong to none of ``calls``."""
-    return lookup(items, calls.select("call_seq"), "call_seq", "left_anti")
+    return lookup(items, calls.select("call_seq").distinct(), "call_seq", "left_anti")
 
 
 def create_entities(graph: Graph, requests: DataFrame) -> Change:

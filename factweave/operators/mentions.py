@@ -13,6 +13,7 @@ from factweave.functions.text import word_tokens
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import spread
 
 
 def name_phrases(entities: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def phrase_occurrences(facts: DataFrame, phrases: DataFrame) -> DataFrame:
     longest = phrases.agg(F.max("n_tokens")).first()[0] or 1
     openings = phrases.groupBy("first_token").agg(F.collect_set("n_tokens").alias("lengths"))
     starts = (
-        facts.select("id", "entity_id", word_tokens("content").alias("tokens"))
+        spread(facts)
+        .select("id", "entity_id", word_tokens("content").alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("offset", "first_token"))
         .selectExpr(
             "id", "entity_id", "first_token", f"slice(tokens, offset + 1, {longest}) AS onward"
@@ -65,7 +67,9 @@ def entity_mentions(snapshot: Snapshot) -> DataFrame:
         .join(mentioned, "phrase")
         .where("entity_id <> mentioned_id")
         .selectExpr(
-            "*", "least(entity_id, mentioned_id) AS low", "greatest(entity_id, mentioned_id) AS high"
+            "*",
+            "least(entity_id, mentioned_id) AS low",
+            "greatest(entity_id, mentioned_id) AS high",
         )
     )
     links = snapshot.relations.dropna(subset=["from_entity_id", "to_entity_id"]).selectExpr(

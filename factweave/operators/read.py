@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from factweave.model import TRIPLE, G, GraphTables
 from factweave.plans.joins import edges_within_groups, held_keys, lookup, union_all
-from factweave.plans.lineage import concurrently, materialize
+from factweave.plans.lineage import materialize
 from factweave.plans.ordering import assign_ids, number_within
+from factweave.plans.parallelism import concurrently
 
 FACTS_PER_PAGE = 1_000
 THING = ("kind", "name", "value", "target")
@@ -167,7 +168,6 @@ class GraphView:
         edges = self._edges().selectExpr(*EDGE_ROW)
         return union_all(
             concurrently(
-                self.graph.spark,
                 lambda: assign_ids(entities, ["name"], "pos"),
                 self._fact_rows,
                 lambda: assign_ids(edges, ["name", "target", "value"], "pos"),

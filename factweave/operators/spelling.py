@@ -11,6 +11,7 @@ from factweave.functions.text import fold_name
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import spread
 
 _HASHES_PER_BAND = 6
 _MISS_RATE = 0.001
@@ -23,24 +24,27 @@ def suggest_entity_names(snapshot: Snapshot, unknown: DataFrame) -> DataFrame:
     Both sides spell out their one-edit variants, with ``*`` for an arbitrary letter, and meet on
     equal variants. Entities are reduced to the best one per variant first, so no pairs are formed.
     """
-    unknown = unknown.select("name").distinct()
+    unknown = materialize(unknown.select("name").distinct())
     stored = _variants(snapshot.entities.select("id", "name"), ("*", 1))
     best_stored = stored.groupBy("variant").agg(F.min("id").alias("id"))
+    # Spark sizes exploded rows like their source, and without the hint might broadcast them.
     best = (
-        lookup(_variants(unknown, ("*", 1), ("*", 0), ("", 1)), best_stored, "variant")
+        _variants(unknown, ("*", 1), ("*", 0), ("", 1))
+        .join(best_stored.hint("merge"), "variant")
         .groupBy("name")
         .agg(F.min(F.struct("distance", "id")).alias("best"))
         .select("name", "best.*")
     )
-    suggestions = snapshot.with_name(best, "id", "suggestion")
+    suggestions = snapshot.with_names(best, suggestion="id")
     return unknown.join(suggestions, "name", "left").select("name", "suggestion", "distance")
 
 
 def _variants(names: DataFrame, *edits: tuple[str, int]) -> DataFrame:
     """Each folded name, and what each edit (new text, letters replaced) makes of it at any place.
 
-    A variant is kept as a digest, so the shuffle grows with a name's length, not with its square.
+    A long variant is kept as a digest, so the shuffle does not grow with the square of a length.
     """
+    variant = "if(octet_length(spelling) < 32, spelling, md5(spelling))"
     edited = ", ".join(
         f"CASE WHEN place + {width} <= length(folded) + 1 "
         f"THEN overlay(folded, '{text}', place, {width}) END"
@@ -52,7 +56,7 @@ def _variants(names: DataFrame, *edits: tuple[str, int]) -> DataFrame:
         .withColumn("place", F.expr("explode(sequence(0, length(folded) + 1))"))
         .withColumn("spelling", F.expr(f"explode(if(place = 0, array(folded), array({edited})))"))
         .where("spelling IS NOT NULL")
-        .selectExpr(*names.columns, "least(place, 1) AS distance", "unhex(md5(spelling)) AS variant")
+        .selectExpr(*names.columns, "least(place, 1) AS distance", f"{variant} AS variant")
     )
 
 
@@ -105,7 +109,8 @@ def _candidate_pairs(spellings: DataFrame, threshold: float) -> DataFrame:
     n_bands = math.ceil(math.log(_MISS_RATE, 1 - hit_rate))
     minima = (F.min(F.xxhash64("hash", "band", F.lit(index))) for index in range(_HASHES_PER_BAND))
     buckets = materialize(
-        spellings.select("spelling", F.explode("trigrams").alias("trigram"))
+        spread(spellings, "spelling")
+        .select("spelling", F.explode("trigrams").alias("trigram"))
         .select("spelling", F.xxhash64("trigram").alias("hash"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .groupBy("spelling", "band")

@@ -50,18 +50,17 @@ def flag_held(rows: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str
     return lookup(rows, held, list(keys), "left").fillna(False, flag)
 
 
-def without_removed(rows: DataFrame, removals: DataFrame | None, **keys: str) -> DataFrame:
-    """Drop the ``rows`` that a removal from a later ``batch`` names.
+def match_removals(
+    rows: DataFrame, removals: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join ``rows`` to the removals of their key from a later ``batch``, which is ``removed_in``.
 
-    ``keys`` maps each key column of ``rows`` to its counterpart in ``removals``.
+    ``removals`` has ``batch`` and one column for each of ``keys``, in the same order.
     """
-    if removals is None:
-        return rows
-    latest = removals.groupBy(
-        *(F.col(theirs).alias(f"_removed_{ours}") for ours, theirs in keys.items())
-    ).agg(F.max("batch").alias("_removed_in"))
-    same_key = " AND ".join(f"{key} = _removed_{key}" for key in keys)
-    return lookup(rows, latest, F.expr(f"{same_key} AND batch < _removed_in"), "left_anti")
+    theirs = zip(removals.drop("batch").columns, keys, strict=True)
+    latest = removals.groupBy(*(F.expr(f"{column} AS removed_{key}") for column, key in theirs))
+    condition = " AND ".join([*(f"{key} = removed_{key}" for key in keys), "batch < removed_in"])
+    return lookup(rows, latest.agg(F.expr("max(batch) AS removed_in")), F.expr(condition), how)
 
 
 def with_range(rows: DataFrame, column: str, first: str, last: str) -> DataFrame:

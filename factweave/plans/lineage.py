@@ -5,17 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from factweave.sources.files import Files
 
-T = TypeVar("T")
-
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -78,12 +72,3 @@ class GrowingTable:
         """The rows of all steps so far."""
         reader = self.latest.sparkSession.read.schema(self.latest.schema)
         return reader.option("recursiveFileLookup", True).parquet(self._folder)
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that one's last tasks leave no cores idle."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

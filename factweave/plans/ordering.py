@@ -98,7 +98,8 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def _run_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    # Range boundaries come from a random sample, so the slices are fixed before they are used twice.
+    # Range boundaries come from a random sample, so the slices are fixed before they are used
+    # twice.
     sliced = materialize(
         rows.repartitionByRange(*keys, *map(F.expr, order)).withColumn(
             "_slice", F.spark_partition_id()

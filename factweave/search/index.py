@@ -10,30 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factweave.functions.lexemes import Analyzer
-from factweave.model import FACT_KEY, Change, Graph, GraphTables, conform
+from factweave.model import Change, Graph, GraphTables, conform
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import spread
 from factweave.search.matching import Query
 from factweave.search.nodes import searchable_texts
 from factweave.sources.store import MAX_FOLDERS, TableStore, Version
 
+# An imported text is known by its ``text_id``. An inserted one has none, and is known by its
+# ``origin``: batch, call, item and place in the item's list.
 POSTINGS = {
     "lexeme": "string",
     "field": "string",
     "text_id": "bigint",
     "name": "string",
-    "created_at": "timestamp_ntz",
-    "batch": "bigint",
-    "call_seq": "bigint",
-    "item_ord": "bigint",
-    "list_ord": "int",
+    "origin": "string",
 }
-# Together these tell a text from all others, whether it was imported with an id or inserted.
 _TEXT = [column for column in POSTINGS if column != "lexeme"]
 
 
 def _owned_texts(graph: GraphTables) -> DataFrame:
-    return searchable_texts(replace(graph, observations=graph.name_facts(graph.observations)))
+    owned = replace(graph, observations=graph.name_facts(graph.observations))
+    return spread(searchable_texts(owned))
 
 
 def build_lexicon(graph: GraphTables, analyzer: Analyzer = Analyzer()) -> DataFrame:
@@ -64,22 +63,24 @@ def lexeme_vectors(
 
 def build_postings(graph: Graph, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """One row per name or fact and distinct lexeme in it."""
-    origin = ("id AS text_id", "created_at", "batch", "call_seq", "item_ord")
-    texts = graph.entities.selectExpr(
-        "'name' AS field", "name", "name AS text", *origin, "0 AS list_ord"
-    ).unionByName(
-        graph.observations.selectExpr(
-            "'observation' AS field", "entity_name AS name", "content AS text", *origin, "list_ord"
-        )
-    )
+    origin = "CASE WHEN id IS NULL THEN concat_ws('.', batch, call_seq, item_ord, list_ord) END"
+    texts = union_all(
+        [
+            graph.entities.selectExpr("*", "'name' AS field", "name AS text"),
+            graph.observations.selectExpr(
+                "*", "'observation' AS field", "entity_name AS name", "content AS text"
+            ),
+        ]
+    ).selectExpr("field", "id AS text_id", "name", f"{origin} AS origin", "text")
     lexeme = F.explode(F.array_distinct(analyzer.lexemes("text")))
-    return conform(texts.withColumn("lexeme", lexeme), POSTINGS)
+    return conform(spread(texts).withColumn("lexeme", lexeme), POSTINGS)
 
 
 def clustered(postings: DataFrame) -> DataFrame:
     """Postings in the order to write them in, which lets a lookup skip row groups and pages.
 
-    Sorting each task's own rows is enough for that, and keeps a common lexeme spread over all files.
+    Sorting each task's own rows is enough for that, and keeps a common lexeme spread over all
+    files.
     """
     return postings.sortWithinPartitions("lexeme")
 
@@ -130,8 +131,8 @@ class TextIndex(TableStore):
         )
 
     def _take_in(self, graph: Graph, change: Change, analyzer: Analyzer, base: Version) -> Version:
-        arriving = build_postings(Graph.empty(self.spark).apply(change), analyzer)
-        leaving = build_postings(_removed_part(graph, change), analyzer)
+        arriving = build_postings(graph.added_by(change), analyzer)
+        leaving = build_postings(graph.removed_by(change), analyzer)
         moves = materialize(
             arriving.withColumn("step", F.lit(1)).unionByName(leaving.withColumn("step", F.lit(-1)))
         )
@@ -157,18 +158,3 @@ class TextIndex(TableStore):
     def _rewrite(self, postings: DataFrame, notes: Mapping[str, Any]) -> Version:
         base = self.version().emptied("removed_texts")
         return self.commit(replace={"postings": clustered(postings)}, notes=notes, base=base)
-
-
-def _removed_part(graph: Graph, change: Change) -> Graph:
-    """The entities and facts of ``graph`` that ``change`` removes."""
-    nothing = Graph.empty(graph.spark)
-    names = change.removed.get("entities", nothing.entities).select("name").distinct()
-    facts = change.removed.get("observations", nothing.observations).select(*FACT_KEY).distinct()
-    owners = names.toDF("entity_name")
-    by_owner = lookup(graph.observations, owners, "entity_name", "left_semi")
-    by_text = lookup(graph.observations, facts, list(FACT_KEY), "left_semi")
-    return replace(
-        nothing,
-        entities=graph.entities.join(names, "name", "left_semi"),
-        observations=by_owner.unionByName(lookup(by_text, owners, "entity_name", "left_anti")),
-    )

@@ -1,7 +1,8 @@
 """Matching texts against queries without comparing every text with every query.
 
 One query becomes a filter. For a table of queries, each query is given an *anchor*, something that
-every matching text must contain. Texts are joined to queries on it, and only those pairs are tested.
+every matching text must contain. Texts are joined to queries on it, and only those pairs are
+tested.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ from factweave.functions.lexemes import Analyzer, common_prefix
 from factweave.functions.patterns import matches_pattern, with_pattern
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import spread
 
 BROADCAST_BYTES_SETTING = "spark.factweave.broadcastQueryBytes"
 DEFAULT_BROADCAST_BYTES = 2 << 20
@@ -95,20 +97,22 @@ class QueryTable:
         else:
             probes = materialize(_with_gram_anchor(patterns))
             anchors = _grams_within("text", probes)
-        pairs = self._candidates(texts.withColumn("text", F.lower("text")), anchors, probes)
+        pairs = self._candidates(spread(texts).withColumn("text", F.lower("text")), anchors, probes)
         matches = pairs.where(matches_pattern(F.col("text"), F.col("literal"), F.col("regex")))
         return matches.select("query_id", *texts.drop("text").columns)
 
     def fulltext_matches(self, texts: DataFrame) -> DataFrame:
         """The pairs of a text and a query whose lexemes, at least one, it all holds."""
-        analyzed = texts.withColumn("lexemes", self.analyzer.lexemes("text")).drop("text")
+        analyzed = spread(texts).withColumn("lexemes", self.analyzer.lexemes("text")).drop("text")
         return self.lexeme_matches(analyzed).drop("lexemes", "query_lexemes")
 
     def lexeme_matches(self, analyzed: DataFrame) -> DataFrame:
         """``fulltext_matches`` for texts that have their ``lexemes``; adds ``query_lexemes``."""
         probes = _with_rarest(self.with_lexemes(), "query_lexemes")
         pairs = self._candidates(analyzed, F.array_distinct("lexemes"), probes)
-        matches = pairs.where("forall(query_lexemes, wanted -> array_contains(lexemes, wanted))")
+        matches = pairs.where(
+            "size(query_lexemes) = 1 OR size(array_except(query_lexemes, lexemes)) = 0"
+        )
         return matches.select("query_id", "query_lexemes", *analyzed.columns)
 
     def with_lexemes(self) -> DataFrame:
@@ -119,7 +123,8 @@ class QueryTable:
     def _candidates(self, texts: DataFrame, anchors: Column, probes: DataFrame) -> DataFrame:
         """Pair each text with the ``probes`` whose ``anchor`` is among its distinct ``anchors``."""
         if self._is_small:
-            return texts.withColumn("anchor", F.explode(anchors)).join(F.broadcast(probes), "anchor")
+            offered = texts.withColumn("anchor", F.explode(anchors))
+            return offered.join(F.broadcast(probes), "anchor")
         # Anchors travel with a row number only; with its text each would cost the text's length.
         numbered = materialize(texts.withColumn("_text_row", F.monotonically_increasing_id()))
         offered = numbered.select("_text_row", F.explode(anchors).alias("anchor"))

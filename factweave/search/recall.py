@@ -1,4 +1,4 @@
-"""Choosing what to recall for a search: the most relevant facts, and the context around its hits."""
+"""Choosing what to recall for a search: the most relevant facts, and the hits in context."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from factweave.operators.read import ordered_list
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows
+from factweave.plans.parallelism import spread
 from factweave.search.matching import QueryTable
 from factweave.search.nodes import search_hits
 
@@ -24,7 +25,7 @@ _B = 0.75
 def search_ranked(snapshot: Snapshot, queries: QueryTable, limit: int = 10) -> DataFrame:
     """For each query, the ``limit`` facts with the best BM25 score that hold all its lexemes."""
     facts = materialize(
-        stored_facts(snapshot).select(
+        spread(stored_facts(snapshot)).select(
             F.col("id").alias("fact_id"),
             "entity_id",
             queries.analyzer.lexemes("content").alias("lexemes"),
@@ -38,8 +39,9 @@ def search_ranked(snapshot: Snapshot, queries: QueryTable, limit: int = 10) -> D
         queries.with_lexemes()
         .select("query_id", F.explode("query_lexemes").alias("lexeme"))
         .transform(lookup, holders.groupBy("lexeme").count(), "lexeme")
+        .withColumn("rarity", rarity)
         .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("lexeme", rarity.alias("rarity")))).alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("lexeme", "rarity"))).alias("terms"))
     )
 
     def add_term(score, term):
@@ -47,8 +49,8 @@ def search_ranked(snapshot: Snapshot, queries: QueryTable, limit: int = 10) -> D
         damping = _K1 * (1 - _B + _B * F.size("lexemes") / (mean_length or 1))
         return score + term.rarity * (_K1 + 1) * repeats / (repeats + damping)
 
-    scored = lookup(queries.lexeme_matches(facts), weights, "query_id").select(
-        "query_id", "fact_id", "entity_id", F.aggregate("terms", F.lit(0.0), add_term).alias("score")
+    scored = lookup(queries.lexeme_matches(facts), weights, "query_id").withColumn(
+        "score", F.aggregate("terms", F.lit(0.0), add_term)
     )
     best = top_rows(scored, ["query_id"], [F.round("score", 6).desc(), "fact_id"], limit)
     return snapshot.name_facts(best).selectExpr(

@@ -10,7 +10,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from factweave.model import TABLES, Snapshot, conform, empty_table
-from factweave.plans.lineage import concurrently, is_local, materialize, scratch_path
+from factweave.plans.lineage import is_local, materialize, scratch_path
+from factweave.plans.parallelism import concurrently
 
 URL_SETTING = "spark.factweave.jdbc.url"
 
@@ -46,7 +47,6 @@ class Database:
         """
         self._append("entities", snapshot.entities)
         concurrently(
-            self.spark,
             partial(self._append, "observations", snapshot.name_facts(snapshot.observations)),
             partial(self._append, "relations", snapshot.name_edges(snapshot.relations)),
         )
@@ -59,7 +59,7 @@ class Database:
             # primary key then holds its rows twice.
             return materialize(self._read(table).dropDuplicates(["id"]))
 
-        return Snapshot(*concurrently(self.spark, *(partial(copy, name) for name in TABLES)))
+        return Snapshot(*concurrently(*(partial(copy, name) for name in TABLES)))
 
     def _options(self, table: str) -> dict[str, str]:
         return {

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from factweave.model import ITEM_ORDER, TABLES, Graph, Snapshot, conform
 from factweave.operators.audit import audit_graph
 from factweave.plans.joins import lookup
-from factweave.plans.lineage import concurrently
 from factweave.plans.ordering import assign_ids
+from factweave.plans.parallelism import concurrently
 from factweave.sources.store import GraphStore, TableStore, Version
 
 _INSERTION_ORDER = ("batch", *ITEM_ORDER, "list_ord", "id")
@@ -54,7 +54,7 @@ def to_snapshot(graph: Graph) -> Snapshot:
         return assign_ids(rows, [column for column in _INSERTION_ORDER if column in rows.columns])
 
     entities, facts, edges = concurrently(
-        graph.spark, *(partial(numbered, rows) for rows in graph.tables().values())
+        *(partial(numbered, rows) for rows in graph.tables().values())
     )
 
     def with_id(rows: DataFrame, name: str, key: str) -> DataFrame:

@@ -18,7 +18,8 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from factweave.model import TABLES, Change, Graph, Schema, Snapshot, conform, ddl, empty_table
-from factweave.plans.lineage import concurrently
+from factweave.plans.parallelism import concurrently
+from factweave.session import configure
 from factweave.sources.files import Files
 
 # A table spread over more folders than this is rewritten with its next change.
@@ -51,7 +52,7 @@ class TableStore:
     """A versioned set of named tables under one path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark = configure(spark)
         self.path = path.rstrip("/")
         self._files = Files(spark, f"{self.path}/versions")
 
@@ -113,7 +114,7 @@ class TableStore:
             folders[name] = [*([] if name in replace else folders.get(name, [])), folder]
             writer = conform(rows, schemas.setdefault(name, dict(rows.dtypes))).write
             writes.append(partial(writer.parquet, f"{self.path}/{folder}"))
-        concurrently(self.spark, *writes)
+        concurrently(*writes)
         return Version(base.number + 1, schemas, folders, {**base.notes, **(notes or {})})
 
     def publish(self, version: Version) -> Version:

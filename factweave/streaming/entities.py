@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from factweave.changelog.calls import call_items
 from factweave.changelog.replay import entity_presence
-from factweave.operators.insert import first_wins
 from factweave.plans.joins import absent_from, lookup, union_all
 from factweave.plans.lineage import materialize
 from factweave.streaming.job import CallStreamJob, Upsert
@@ -20,10 +19,16 @@ EARLY_BY_AT_MOST = "INTERVAL 60 MINUTES"
 
 
 class EntityState(CallStreamJob):
-    """Keeps ``state``: for each name that was created or deleted, whether it exists, and as what."""
+    """Keeps ``state``: whether each name that was created or deleted exists, and as what."""
 
     SCHEMAS = {
-        "events": {"name": "string", "call_seq": "bigint", "tool": "string", "entity_type": "string"},
+        "events": {
+            "name": "string",
+            "call_seq": "bigint",
+            "item_ord": "bigint",
+            "tool": "string",
+            "entity_type": "string",
+        },
         "state": {
             "name": "string",
             "present": "boolean",
@@ -40,7 +45,7 @@ class EntityState(CallStreamJob):
 
     def update(self, batch: DataFrame) -> dict[str, DataFrame | Upsert]:
         items = call_items(batch, "create_entities", "delete_entities")
-        events = materialize(first_wins(items, ["name", "call_seq"]).select(*self.SCHEMAS["events"]))
+        events = items.select(*self.SCHEMAS["events"])
         names = events.select("name").distinct()
         history = events.unionByName(self.table("events", names))
         effects = (
@@ -99,7 +104,10 @@ class EarlyRelations(CallStreamJob):
         births = (
             history.where("tool = 'create_entities'")
             .groupBy("name")
-            .agg(F.min("call_seq").alias("birth_seq"), F.min_by("called_at", "call_seq").alias("born_at"))
+            .agg(
+                F.min("call_seq").alias("birth_seq"),
+                F.min_by("called_at", "call_seq").alias("born_at"),
+            )
         )
         history = lookup(history, births, "name", "left")
         alerts = history.where(

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factweave.functions.lexemes import Analyzer
-from factweave.model import Graph, Snapshot
+from factweave.model import Snapshot
 from factweave.plans.joins import flag_held
 from factweave.plans.lineage import materialize
-from factweave.search.index import POSTINGS, build_postings, clustered
+from factweave.plans.parallelism import spread
+from factweave.search.index import POSTINGS, clustered
 from factweave.search.matching import QueryTable
 from factweave.streaming.job import StreamJob, Upsert
 
@@ -36,7 +35,7 @@ class SearchAlerts(StreamJob):
     def update(self, batch: DataFrame) -> dict[str, DataFrame]:
         texts = batch.selectExpr("id AS fact_id", "entity_id", "created_at", "content AS text")
         matches = self.queries.substring_matches(texts).union(self.queries.fulltext_matches(texts))
-        return {"alerts": self.snapshot.with_name(matches.distinct(), "entity_id", "name")}
+        return {"alerts": self.snapshot.with_names(matches.distinct(), name="entity_id")}
 
 
 class FactIndexer(StreamJob):
@@ -58,9 +57,15 @@ class FactIndexer(StreamJob):
         self.analyzer = analyzer
 
     def update(self, batch: DataFrame) -> dict[str, DataFrame | Upsert]:
-        facts = replace(self.snapshot, observations=batch).named().observations
-        arrivals = replace(Graph.empty(batch.sparkSession), observations=facts)
-        postings = materialize(build_postings(arrivals, self.analyzer))
+        analyzed = materialize(
+            self.snapshot.with_names(spread(batch), name="entity_id").select(
+                F.col("id").alias("text_id"),
+                "name",
+                "created_at",
+                F.array_distinct(self.analyzer.lexemes("content")).alias("lexemes"),
+            )
+        )
+        postings = analyzed.selectExpr("*", "'observation' AS field", "explode(lexemes) AS lexeme")
         uses = materialize(
             postings.groupBy("lexeme", "name").agg(
                 F.count("*").alias("n_facts"), F.max("created_at").alias("last_seen")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factweave.changelog.calls import decode_calls
 from factweave.model import Schema, conform
-from factweave.plans.joins import lookup, without_removed
+from factweave.plans.joins import lookup, match_removals
 from factweave.plans.lineage import materialize
 from factweave.sources.store import MAX_FOLDERS, TableStore
 
@@ -58,8 +58,8 @@ class StreamJob(ABC):
     OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = TableStore(spark, path)
-        self.store.create({name: {**schema, "batch": "bigint"} for name, schema in self.SCHEMAS.items()})
+        schemas = {name: {**schema, "batch": "bigint"} for name, schema in self.SCHEMAS.items()}
+        self.store = TableStore(spark, path).create(schemas)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that Spark's streaming operators perform before ``update``."""
@@ -87,8 +87,7 @@ class StreamJob(ABC):
             rows = lookup(rows, keys, keys.columns, "left_semi")
         if version.folders.get(f"replaced_{name}"):
             replaced = self.store.read(f"replaced_{name}", version)
-            key_columns = {key: key for key in replaced.drop("batch").columns}
-            rows = without_removed(rows, replaced, **key_columns)
+            rows = match_removals(rows, replaced, replaced.drop("batch").columns, "anti")
         return rows.select(*self.SCHEMAS[name])
 
     def _publish(self, batch: DataFrame, number: int) -> None:

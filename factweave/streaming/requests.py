@@ -15,7 +15,7 @@ SESSION_GAP = "30 minutes"
 
 
 class CallQuarantine(CallStreamJob):
-    """Passes each well-formed call on to ``calls`` once, and puts bad requests in ``quarantine``."""
+    """Passes each well-formed call on to ``calls`` once, and bad requests to ``quarantine``."""
 
     SCHEMAS = {
         "calls": {
@@ -87,8 +87,8 @@ class EditSessions(CallStreamJob):
     }
 
     def update(self, batch: DataFrame) -> dict[str, Upsert]:
-        # Edits within one slot of the gap's length always share a session. Merging them first leaves
-        # even the busiest entity only one row per slot.
+        # Edits within one slot of the gap's length always share a session. Merging them first
+        # leaves even the busiest entity only one row per slot.
         bursts = materialize(
             call_items(batch, "add_observations", "delete_observations")
             .select("name", "call_seq", "called_at", "tool")
@@ -103,7 +103,8 @@ class EditSessions(CallStreamJob):
             .drop("window")
         )
         names = bursts.select("name").distinct()
-        return {"sessions": Upsert(names, _merge(bursts.unionByName(self.table("sessions", names))))}
+        periods = bursts.unionByName(self.table("sessions", names))
+        return {"sessions": Upsert(names, _merge(periods))}
 
 
 def _merge(periods: DataFrame) -> DataFrame:

@@ -282,7 +282,8 @@ def dependency_levels(tables):
 def power_iteration(start, following, steps):
     scores = start
     for _ in range(steps):
-        inflow, stuck = Counter(), sum(score for node, score in scores.items() if not following[node])
+        inflow = Counter()
+        stuck = sum(score for node, score in scores.items() if not following[node])
         for node, score in scores.items():
             for other in following[node]:
                 inflow[other] += score / len(following[node])

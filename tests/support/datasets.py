@@ -32,11 +32,12 @@ FACTS = [
 ]
 QUERIES = [
     *("ferry", "ferry", "FERRIES", " ferry ", "", None, "%", "_", "__", "the", "tea the green"),
-    *("marathons tea", "f_rry%late", "100\\%", "by 5\\", "C:\\\\", "l\\ikes", "ferries__left", "sky"),
-    *("🌱_工", "маяк", "café", "[a-z]+", "pers", "persons", "knows", "northern lighthouse"),
+    *("marathons tea", "f_rry%late", "100\\%", "by 5\\", "C:\\\\", "l\\ikes", "ferries__left"),
+    *("sky", "🌱_工", "маяк", "café", "[a-z]+", "pers", "persons", "knows", "northern lighthouse"),
 ]
 BROKEN_BODIES = [
-    *(None, "", "null", "7", '"tools/call"', "[]", "{}", '{"method":"tools/call"', "{'method':'ping'}"),
+    *(None, "", "null", "7", '"tools/call"', "[]", "{}", '{"method":"tools/call"'),
+    "{'method':'ping'}",
     '{"id":0,"method":"ping"}',
     '{"id":"a","method":"initialize"}',
     '{"method":"tools/list"}',
@@ -46,7 +47,7 @@ BROKEN_BODIES = [
     '{"method":"tools/call","params":{"name":"open_nodes"}}',
     '{"method":"tools/call","params":{"name":"open_nodes","arguments":{"names":"Co"}}}',
     '{"method":"tools/call","params":{"name":"search_nodes","arguments":{"query":5}}}',
-    '{"method":"tools/call","params":{"name":"delete_entities","arguments":{"entityNames":["Co",1]}}}',
+    '{"method":"tools/call","params":{"name":"delete_entities","arguments":{"entityNames":[1]}}}',
     '{"method":"tools/call","params":{"name":"create_entities","arguments":{"entities":[null]}}}',
 ]
 ENTITY_TYPES = ["person", "person", " Person ", "place", "", "ferry line"]
@@ -137,7 +138,9 @@ class _Inventor(random.Random):
 
     def request_item(self):
         return {
-            **{key: self.maybe(self.name(), 0.03) for key in ("entity_name", "from_name", "to_name")},
+            "entity_name": self.maybe(self.name(), 0.03),
+            "from_name": self.maybe(self.name(), 0.03),
+            "to_name": self.maybe(self.name(), 0.03),
             "name": self.maybe(self.choice([self.name(), f"new {self.randrange(20)}"]), 0.03),
             "entity_type": self.maybe(self.choice(ENTITY_TYPES), 0.15),
             "relation_type": self.maybe(self.choice(RELATION_TYPES)),
@@ -155,7 +158,7 @@ class _Inventor(random.Random):
             (key, name, self.choice(ENTITY_TYPES), self.stored_time(), self.stored_time())
             for key, name in zip(ids, STORED_NAMES)
         )
-        facts = ((2**33 - key, owner(), self.choice(FACTS), self.stored_time()) for key in range(70))
+        facts = ((2**33 - n, owner(), self.choice(FACTS), self.stored_time()) for n in range(70))
         kinds = ["same_as"] * 3 + self.choices(RELATION_TYPES, k=90)
         triples = dict.fromkeys((owner(), owner(), kind) for kind in kinds)
         edges = ((3 * key, *triple, self.stored_time()) for key, triple in enumerate(triples))
@@ -168,7 +171,8 @@ class _Inventor(random.Random):
             for call in range(2 if tool == "delete_entities" else 30):
                 header = {"call_seq": 10 * call + offset, "called_at": datetime(2025, 3, 30 - call)}
                 for item in range(self.randint(1, 4)):
-                    tables[table].append({**header, "item_ord": item, "tool": tool, **self.request_item()})
+                    place = {**header, "item_ord": item, "tool": tool}
+                    tables[table].append(place | self.request_item())
         return tables
 
     def call_log(self):
@@ -179,18 +183,21 @@ class _Inventor(random.Random):
                 bodies.insert(place + self.randrange(8), body)
         log = []
         for number, body in enumerate(bodies):
-            called_at = datetime(2025, 3, 7, 18) + timedelta(minutes=10 * (number + self.randint(-2, 2)))
+            minutes = 10 * (number + self.randint(-2, 2))
+            called_at = datetime(2025, 3, 7, 18) + timedelta(minutes=minutes)
             logged_at = called_at + timedelta(minutes=self.choice([0, 0, 0, 10, 11, 900]))
             log += [(7 * number - 20, called_at, logged_at, body)] * self.choice([1, 1, 1, 2])
         return as_rows("call_log", log)
 
+    def document(self):
+        lists = {"entities": self.several(self.entity), "relations": self.several(self.edge)}
+        return json.dumps(lists)
+
     def graph_dumps(self):
-        documents = [
-            json.dumps({"entities": self.several(self.entity), "relations": self.several(self.edge)})
-            for _ in range(14)
-        ]
-        broken = [None, "", "[]", documents[0][:-1], '{"entities":[]}', '{"entities":[1],"relations":[]}']
-        return as_rows("graph_dumps", enumerate([*broken[:2], *documents, documents[1], *broken[2:]]))
+        good = [self.document() for _ in range(14)]
+        misshapen = ["[]", '{"entities":[]}', '{"entities":[1],"relations":[]}']
+        bodies = [None, "", *good, good[1], good[0][:-1], *misshapen]
+        return as_rows("graph_dumps", enumerate(bodies))
 
 
 def awkward_tables(seed):

@@ -217,17 +217,20 @@ def render_call_responses(tables, rows):
     for call_seq, _, text in sorted(rows):
         parts[call_seq].append(text)
     for row in distinct_requests(tables):
-        reply, request = json.loads("".join(parts.pop(row["call_seq"]))), parse_strictly(row["body"])
+        reply = json.loads("".join(parts.pop(row["call_seq"])))
+        request = parse_strictly(row["body"])
         request_id = request.get("id") if isinstance(request, dict) else None
         status, tool, argument = decode(row["body"])
         answer = graph.call(tool, argument) if status == "ok" else None
         if isinstance(answer, CallFailed):
-            assert reply["error"] == {"code": -32603, "message": f"Entity with name {answer} not found"}
+            message = f"Entity with name {answer} not found"
+            assert reply["error"] == {"code": -32603, "message": message}
         elif status == "ok":
             content = [{"type": "text", "text": _answer_text(tool, answer)}]
             assert reply["result"] == {"content": content}
         elif status == "handshake":
-            assert {"initialize": "serverInfo", "tools/list": "tools"}[request["method"]] in reply["result"]
+            topic = {"initialize": "serverInfo", "tools/list": "tools"}[request["method"]]
+            assert topic in reply["result"]
         else:
             assert reply["error"]["code"] == (-32601 if status == "unknown_method" else -32603)
         is_failure = reply.get("error", {}).get("code") == -32603

@@ -60,8 +60,10 @@ def decode(body):
     if request is None:
         return "bad_json", None, None
     method = request.get("method") if isinstance(request, dict) else None
+    if method in ("initialize", "tools/list"):
+        return "handshake", None, None
     if method != "tools/call":
-        return "handshake" if method in ("initialize", "tools/list") else "unknown_method", None, None
+        return "unknown_method", None, None
     [tool] = shaped(request.get("params"), {"name": str}) or [None]
     if tool == "read_graph":
         return "ok", tool, None

@@ -22,7 +22,7 @@ BORDERLINE_BODIES = [
     '{"method":"initialize","id":01}',
     '{"method":"initialize"/* hello */}',
     '{"method":"initialize","note":"raw\nbreak"}',
-    '﻿{"method":"initialize"}',
+    '\ufeff{"method":"initialize"}',
     ' \r\n{"method":\t"initi\\u0061lize","id":1e400} ',
     '{"method":"ping","method":"initialize"}',
     '{"Method":"initialize"}',
@@ -36,7 +36,7 @@ BORDERLINE_BODIES = [
     call_body("search_nodes", query=True),
     call_body("create_entities", entities=[{"name": "a", "entityType": "t"}]),
     call_body("create_entities", entities=[{"name": "a", "entitytype": "t", "observations": []}]),
-    call_body("create_entities", entities=[{"name": "a", "entityType": "t", "observations": [None]}]),
+    call_body("add_observations", observations=[{"entityName": "a", "contents": ["b", None]}]),
     call_body("create_relations", relations=[{"from": "a", "to": "b", "relationType": {}}]),
     call_body("create_relations", relations=[{"from": "a", "to": "b", "relationType": "", "w": 1}]),
 ]
@@ -48,7 +48,8 @@ def log_of(spark, bodies):
 
 
 def create(name):
-    return call_body("create_entities", entities=[{"name": name, "entityType": "t", "observations": []}])
+    entity = {"name": name, "entityType": "t", "observations": []}
+    return call_body("create_entities", entities=[entity])
 
 
 def add(name, fact):
@@ -101,7 +102,8 @@ def test_late_call_does_not_undo_the_work_of_other_jobs(spark, store):
 
 def test_retry_requests_recover_an_edge_that_came_too_early(spark, graph):
     edge = {"from": "Bob", "to": "Eve", "relationType": "knows"}
-    calls = read_calls(log_of(spark, {1: call_body("create_relations", relations=[edge]), 2: create("Eve")}))
+    bodies = {1: call_body("create_relations", relations=[edge]), 2: create("Eve")}
+    calls = read_calls(log_of(spark, bodies))
     retries = retry_requests(retry_skipped_relations(graph, calls), calls)
     assert rows_of(retries) == [(3, 0, CALLED_AT, "create_relations", *edge.values())]
     final = graph.apply(replay_calls(graph, calls))

@@ -38,17 +38,19 @@ def test_migration_quarantines_bad_documents_and_can_be_rerun(spark, tmp_path):
     tables = awkward_tables(seed=2)
     dumps = sorted(tables["graph_dumps"], key=lambda row: row["doc_seq"])
     (tmp_path / "dump.json").write_text("".join(f"{row['body'] or ''}\n" for row in dumps))
+    expected = brute_force.imported(tables).rows()
     audit = list(brute_force.audit_graph_dumps(tables))
     for _ in range(2):
         store = import_json(spark, str(tmp_path / "dump.json"), str(tmp_path / "store"))
-        assert_same_rows(rows_of(read_graph(store.load()).rows()), brute_force.imported(tables).rows())
+        assert_same_rows(rows_of(read_graph(store.load()).rows()), expected)
         reasons = sorted(row.reason for row in store.read("rejected_documents").collect())
         assert reasons == ["bad_json"] * 3 + ["bad_shape"] * 3
         assert store.read("skipped_document_relations").count() == sum(row[5] or 0 for row in audit)
 
 
 def test_merging_again_changes_nothing(spark, sample_dir, tmp_path):
-    documents, empty = Documents.parse(Dataset(spark, sample_dir).table("graph_dumps")), Graph.empty(spark)
+    documents = Documents.parse(Dataset(spark, sample_dir).table("graph_dumps"))
+    empty = Graph.empty(spark)
     once = save_graph(empty.apply(merge_documents(empty, documents)), str(tmp_path)).load()
     twice = once.apply(merge_documents(once, documents))
     assert compare_graphs(once, twice, ("once", "twice")).isEmpty()

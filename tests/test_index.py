@@ -24,12 +24,11 @@ def test_search_reads_only_the_postings_of_its_lexemes(index):
 
 
 def test_updated_index_equals_a_fresh_one_and_takes_a_change_in_only_once(spark, graph, index):
+    deletions = [("Alice", ["brief", "runs marathons"]), ("Running Club", ["meets weekly"])]
     delivery = {
         "create_entities": requests(spark, ENTITY_ITEM, [("Tea House", "place", ["green"])]),
         "add_observations": requests(spark, FACT_ITEM, [("Alice", ["tea", "tea", "brief"])]),
-        "delete_observations": requests(
-            spark, FACT_ITEM, [("Alice", ["brief", "runs marathons"]), ("Running Club", ["meets weekly"])]
-        ),
+        "delete_observations": requests(spark, FACT_ITEM, deletions),
         "delete_entities": requests(spark, "name string", [("Running Club",)]),
     }
     change = apply_phases(graph, delivery)

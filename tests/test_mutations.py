@@ -19,8 +19,8 @@ def failures(change):
 
 
 def test_first_item_for_a_new_name_wins_and_existing_entities_gain_nothing(spark, graph):
-    items = [("Alice", "robot", ["x"]), ("Eve", "a", ["p", "p"]), ("Eve", "b", ["q"]), ("alice", "", [])]
-    change = create_entities(graph, requests(spark, ENTITY_ITEM, items))
+    items = [("Alice", "robot", ["x"]), ("Eve", "a", ["p", "p"]), ("Eve", "b", ["q"])]
+    change = create_entities(graph, requests(spark, ENTITY_ITEM, items, [("alice", "", [])]))
     created = change.added["entities"].select("name", "entity_type", "created_at")
     assert sorted(rows_of(created)) == [("Eve", "a", CALLED_AT), ("alice", "", CALLED_AT)]
     facts = facts_by_name(graph.apply(change))
@@ -58,7 +58,8 @@ def test_edges_are_created_once_and_only_between_existing_entities(spark, graph)
 def test_added_facts_keep_repeats_within_an_item_but_not_across_items(spark, graph):
     items = [("Bob", ["x", "x"]), ("Bob", ["x", "y"]), ("Alice", ["likes green tea"])]
     change = add_observations(graph, requests(spark, FACT_ITEM, items))
-    assert [row.added for row in change.result.orderBy("item_ord").collect()] == [["x", "x"], ["y"], []]
+    report = change.result.orderBy("item_ord").collect()
+    assert [row.added for row in report] == [["x", "x"], ["y"], []]
     assert facts_by_name(graph.apply(change))["Bob"] == ["x", "x", "y"]
 
 
@@ -70,7 +71,8 @@ def test_adding_to_an_unknown_entity_fails_the_whole_call(spark, graph):
 
 def test_deleted_fact_loses_every_copy_and_can_be_added_again(spark, graph):
     items = [("Running Club", ["meets weekly"]), ("Alice", ["runs marathons"])]
-    after = graph.apply(delete_observations(graph, requests(spark, FACT_ITEM, [*items, ("Ghost", None)])))
+    deletions = requests(spark, FACT_ITEM, [*items, ("Ghost", None)])
+    after = graph.apply(delete_observations(graph, deletions))
     facts = facts_by_name(after.apply(add_observations(after, requests(spark, FACT_ITEM, items))))
     assert facts["Running Club"] == ["meets weekly"]
     assert facts["Alice"] == ["likes green tea", "runs marathons"]
@@ -84,6 +86,7 @@ def test_edges_are_deleted_by_exact_triple(spark, graph):
 
 def test_entity_created_again_starts_empty(spark, graph):
     after = graph.apply(delete_entities(graph, names(spark, "Alice", "Ghost", None)))
-    again = after.apply(create_entities(after, requests(spark, ENTITY_ITEM, [("Alice", "t", ["new"])])))
+    comeback = requests(spark, ENTITY_ITEM, [("Alice", "t", ["new"])])
+    again = after.apply(create_entities(after, comeback))
     assert facts_by_name(again)["Alice"] == ["new"]
     assert edge_list(again) == sorted(edge for edge in EDGES if "Alice" not in edge)

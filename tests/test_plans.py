@@ -47,7 +47,8 @@ def test_running_aggregates_of_hot_and_ordinary_groups(request, session):
 def test_hot_group_is_numbered_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = number_within(session.range(200_000).withColumn("key", F.lit(0)), ["key"], ["id"], "n")
+    one_group = session.range(200_000).withColumn("key", F.lit(0))
+    numbered = number_within(one_group, ["key"], ["id"], "n")
     assert numbered.where("n <> id + 1").isEmpty()
     task_sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)).collect()
     assert max(size for _, size in task_sizes) < 100_000

@@ -69,7 +69,8 @@ def test_latest_version_is_found_in_a_history_of_any_length(spark, tmp_path):
 
 def test_change_writes_only_its_own_rows(spark, store):
     before = store.version()
-    after = store.apply(add_observations(store.load(), requests(spark, FACT_ITEM, [("Bob", ["x"])])))
+    addition = requests(spark, FACT_ITEM, [("Bob", ["x"])])
+    after = store.apply(add_observations(store.load(), addition))
     assert rows_of(store.read("observations", after, since=before).select("content")) == [("x",)]
     assert after.folders["relations"] == before.folders["relations"]
 

@@ -18,11 +18,12 @@ STEMS = """
     consolation:consol consolatory:consolatori consolidating:consolid consolingly:consol
     conspicuously:conspicu conspiracy:conspiraci conspirators:conspir constables:constabl
     constancy:constanc knackeries:knackeri knaves:knave kneeling:kneel knightly:knight knitting:knit
-    knives:knive caresses:caress ties:tie cries:cri gas:gas gaps:gap kiwis:kiwi agreed:agre feed:feed
+    knives:knive caresses:caress ties:tie cries:cri gas:gas gaps:gap kiwis:kiwi agreed:agre
     luxuriated:luxuri hopping:hop hoping:hope cry:cri by:by say:say saying:say yellowed:yellow
     generously:generous communism:communism arsenal:arsenal organization:organ skies:sky dying:die
     news:news innings:inning succeeds:succeed controlling:control geology:geolog talkative:talkat
     sensibility:sensibl hopefulness:hope adoption:adopt opinion:opinion cafés:café маяки:маяки
+    feed:feed
 """
 
 COMPOUNDS = {
@@ -64,7 +65,7 @@ def test_lexemes_drop_stop_words_and_leave_numbered_tokens_unstemmed(spark):
     expected = {
         "The Ferries' ferry": ["ferri", "ferri"],
         "4runs runs² runs": ["4runs", "runs²", "run"],
-        "cafés max_tries": ["cafe", "max", "tri"],
+        "cafe\u0301s max_tries": ["cafe", "max", "tri"],
         "what is it?": [],
         None: [],
     }
@@ -83,12 +84,13 @@ def test_all_short_patterns_against_all_short_texts(request, session):
     spark = request.getfixturevalue(session)
     queries, texts = strings("a🌱%_\\"), strings("A🌱%\\\n")
     table = QueryTable(frame(spark, enumerate(queries), "query_id bigint, query string"))
-    matches = table.substring_matches(frame(spark, zip(texts, texts), "original string, text string"))
-    assert sorted(rows_of(matches)) == sorted(
-        (key, text) for key, query in enumerate(queries) for text in texts if by_substring(text, query)
-    )
+    matches = table.substring_matches(frame(spark, zip(texts, texts), "kept string, text string"))
+    pairs = product(enumerate(queries), texts)
+    expected = [(key, text) for (key, query), text in pairs if by_substring(text, query)]
+    assert sorted(rows_of(matches)) == sorted(expected)
 
 
 def test_many_wildcards_do_not_backtrack_on_a_long_text(spark):
-    texts = frame(spark, [(0, "zz" + "e" * 50_000), (1, "e" * 50_000 + "zz")], "id int, text string")
+    run = "e" * 50_000
+    texts = frame(spark, [(0, f"zz{run}"), (1, f"{run}zz")], "id int, text string")
     assert rows_of(filter_ilike(texts, ["text"], "e%" * 12 + "zz").select("id")) == [(1,)]
