@@ -21,7 +21,7 @@ from factweave.model import FACT_KEY, ITEM_ORDER, TABLES, TRIPLE, Change, Graph
 from factweave.operators.delete import remove_keys
 from factweave.operators.insert import append_rows, first_item_wins, listed_facts, without_calls
 from factweave.operators.validation import failed_calls, not_found
-from factweave.plans.joins import held_keys, lookup, union_all
+from factweave.plans.joins import absent_from, held_keys, lookup, union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import max_before, min_after, with_running
 from factweave.plans.parallelism import concurrently
@@ -178,7 +178,7 @@ def apply_log(store: GraphStore, log: DataFrame) -> Version:
     """
     latest = store.version()
     if "journal" in latest.schemas:
-        log = without_calls(log, store.read("journal", latest))
+        log = absent_from(log, store.read("journal", latest), ["call_seq"])
     calls = read_calls(log)
     write_seq = F.when(F.col("tool").isin(*WRITE_TOOLS), F.col("call_seq"))
     n_calls, first, last = calls.agg(F.count("*"), F.min(write_seq), F.max(write_seq)).first()

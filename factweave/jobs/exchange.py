@@ -121,7 +121,7 @@ def merge_graph_dumps(
     data = Dataset(spark, data_dir)
     store = open_store(data, output_dir)
     documents = Documents.parse(data.table("graph_dumps"))
-    store.apply(json_documents.merge_documents(store.load(), documents))
+    json_documents.publish_documents(store, json_documents.merge_documents(store.load(), documents))
     return read_graph(store.load()).rows()
 
 

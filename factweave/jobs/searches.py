@@ -6,10 +6,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factweave.functions.lexemes import Analyzer
 from factweave.functions.text import compound_tokens
 from factweave.jobs.outputs import output_path, publish
 from factweave.model import Snapshot
 from factweave.operators.ingest import apply_phases
+from factweave.plans.parallelism import concurrently
 from factweave.search import index, matching, nodes, recall
 from factweave.search.matching import Query, QueryTable
 from factweave.sources.dataset import Dataset
@@ -121,12 +123,27 @@ def build_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return text_index.postings().select("lexeme", "field", "text_id", "name")
 
 
+def _open_index(data: Dataset, analyzer: Analyzer, output_dir: str | None) -> index.TextIndex:
+    """The index at ``output_dir``. On first use it is built from the dataset's graph."""
+    text_index = index.TextIndex(data.spark, output_path(data.spark, output_dir))
+    if not text_index.version().number:
+        text_index.build(data.snapshot().named(), analyzer)
+    return text_index
+
+
+def search_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like ``search_fulltext``, but answered from the written index without analyzing any text."""
+    data = Dataset(spark, data_dir)
+    queries = QueryTable(data.table("saved_searches"), data.analyzer())
+    return _open_index(data, queries.analyzer, output_dir).search_many(queries).drop("origin")
+
+
 def update_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the index up to date with the requested fact edits, and report what changed."""
     data = Dataset(spark, data_dir)
     graph, analyzer = data.snapshot().named(), data.analyzer()
-    text_index = index.TextIndex(spark, output_path(spark, output_dir))
-    if not text_index.version().number:
-        text_index.build(graph, analyzer)
     edits = {tool: data.requests(tool) for tool in ("add_observations", "delete_observations")}
-    return text_index.update(graph, apply_phases(graph, edits), analyzer)
+    text_index, change = concurrently(
+        lambda: _open_index(data, analyzer, output_dir), lambda: apply_phases(graph, edits)
+    )
+    return text_index.update(graph, change, analyzer)

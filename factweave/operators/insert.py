@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factweave.model import FACT_KEY, ITEM_ORDER, TRIPLE, Change, Graph, conform
@@ -26,8 +26,7 @@ def first_wins(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def first_item_wins(facts: DataFrame, keys: Sequence[str] = FACT_KEY) -> DataFrame:
     """Every copy of a fact from the earliest item that offers it."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*ITEM_ORDER))
-    return facts.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return top_rows(facts, keys, ITEM_ORDER, 1, with_ties=True).drop("rank")
 
 
 def listed_facts(items: DataFrame, owner: str, contents: str, *columns: str) -> DataFrame:

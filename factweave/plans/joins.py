@@ -17,17 +17,24 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """Hide how ``rows`` are partitioned, so that the next step gets a shuffle of its own.
+
+    Spark deals with hot keys only at a shuffle. The ``coalesce`` itself merges and moves nothing.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose key may be hot, to a ``table`` with few rows per key.
 
     Spark broadcasts ``table`` if it measures small, and otherwise splits the hot partitions of
-    ``rows``. It can split them only if both sides come straight from a shuffle, which is not so
-    when ``table`` was just grouped by the same key. The ``coalesce`` merges nothing; it hides that
-    partitioning, so the join gets a shuffle of its own.
+    ``rows``. For that both sides must come straight from a shuffle, which ``table`` would not if it
+    was just grouped by the same key.
     """
-    return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), on, how)
+    return rows.join(unpartitioned(table), on, how)
 
 
 def held_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

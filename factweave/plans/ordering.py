@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factweave.plans.joins import unpartitioned
 from factweave.plans.lineage import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.factweave.hotGroupRows"
@@ -163,11 +164,16 @@ def assign_ids(
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    with_ties: bool = False,
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     Spark applies such a limit before the shuffle too, so a hot group arrives already cut down.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    rank = (F.rank() if with_ties else F.row_number()).over(in_order)
+    return unpartitioned(rows).withColumn("rank", rank).where(F.col("rank") <= limit)

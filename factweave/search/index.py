@@ -14,7 +14,7 @@ from factweave.model import Change, Graph, GraphTables, conform
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
-from factweave.search.matching import Query
+from factweave.search.matching import Query, QueryTable
 from factweave.search.nodes import searchable_texts
 from factweave.sources.store import MAX_FOLDERS, TableStore, Version
 
@@ -107,6 +107,31 @@ class TextIndex(TableStore):
         holding = self.postings().where(F.col("lexeme").isin(lexemes)).groupBy(*_TEXT).count()
         return holding.where(F.col("count") == len(lexemes)).drop("count")
 
+    def search_many(self, queries: QueryTable) -> DataFrame:
+        """For each ``query_id``, the texts that hold all its lexemes.
+
+        A query's candidates are the postings of its rarest lexeme. Its other lexemes are looked up
+        per candidate, so one that many texts and many queries share multiplies nothing.
+        """
+        analyzed = materialize(queries.with_lexemes())
+        wanted = analyzed.withColumn("lexeme", F.explode("query_lexemes"))
+        relevant = lookup(self.postings(), wanted.select("lexeme").distinct(), "lexeme")
+        postings = materialize(relevant.select("lexeme", F.struct(*_TEXT).alias("text")))
+        rarest = (
+            lookup(wanted, postings.groupBy("lexeme").count(), "lexeme", "left")
+            .groupBy("query_id", "query_lexemes")
+            .agg(F.expr("min(struct(count, lexeme)).lexeme AS lexeme"))
+        )
+        return (
+            postings.join(rarest, "lexeme")
+            .withColumn("lexeme", F.explode("query_lexemes"))
+            .join(postings, ["lexeme", "text"], "left_semi")
+            .groupBy("query_id", "text", F.size("query_lexemes").alias("n_wanted"))
+            .count()
+            .where("count = n_wanted")
+            .select("query_id", "text.*")
+        )
+
     def update(self, graph: Graph, change: Change, analyzer: Analyzer = Analyzer()) -> DataFrame:
         """Follow ``change`` to ``graph``, analyzing only the texts that it adds or removes.
 

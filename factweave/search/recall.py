@@ -35,7 +35,7 @@ def search_ranked(snapshot: Snapshot, queries: QueryTable, limit: int = 10) -> D
 
     holders = facts.select(F.explode(F.array_distinct("lexemes")).alias("lexeme"))
     rarity = F.log1p((n_facts - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    weights = (
+    weights = materialize(
         queries.with_lexemes()
         .select("query_id", F.explode("query_lexemes").alias("lexeme"))
         .transform(lookup, holders.groupBy("lexeme").count(), "lexeme")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 RUNTIME_SETTINGS = {
     # Split a join's hot partitions even when the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in bytes, and the rows of one key compress far better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hashing instead of sorting where every partition of one side measures this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Of a repeated JSON key the last one counts.

@@ -23,7 +23,7 @@ from factweave.operators.read import collect_observations, ordered_list
 from factweave.plans.joins import union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import assign_ids
-from factweave.sources.store import GraphStore, init_graph
+from factweave.sources.store import GraphStore, Version, init_graph
 
 DOCUMENT = {"entities": [ENTITY], "relations": [RELATION]}
 EXPORT_SCHEMA = f"seq bigint, entities {sql_type([ENTITY])}, relations {sql_type([RELATION])}"
@@ -102,6 +102,11 @@ class Documents:
 
     rows: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Documents:
+        """Parse the lines of the files at ``path``, in the order of file name and line."""
+        return cls.parse(read_lines(spark, path))
+
     @classmethod
     def parse(cls, bodies: DataFrame) -> Documents:
         """Validate a table of ``doc_seq`` and ``body``. A misshapen document is rejected whole."""
@@ -144,17 +149,6 @@ def import_documents(graph: Graph, documents: Documents) -> Change:
     return _with_relations(graph, documents, created, listed_facts(created, "name", "observations"))
 
 
-def import_json(spark: SparkSession, path: str, store_path: str) -> GraphStore:
-    """Migrate the folder of documents at ``path`` into a store, which is created if absent.
-
-    A rerun finds every name and triple stored already, and so leaves the graph as it is.
-    """
-    store = init_graph(spark, store_path)
-    change = import_documents(store.load(), Documents.parse(read_lines(spark, path)))
-    store.apply(change, onto=store.version().emptied(*change.reports))
-    return store
-
-
 def merge_documents(graph: Graph, documents: Documents) -> Change:
     """Upsert documents: every record also gives its entity the facts that it lacks."""
     created = materialize(first_wins(new_entities(graph, documents.entities), ["name"]))
@@ -179,6 +173,21 @@ def _with_relations(
     return replace(nodes.then(edges), reports=reports)
 
 
+def import_json(spark: SparkSession, path: str, store_path: str) -> GraphStore:
+    """Migrate the folder of documents at ``path`` into a store, which is created if absent.
+
+    A rerun finds every name and triple stored already, and so leaves the graph as it is.
+    """
+    store = init_graph(spark, store_path)
+    publish_documents(store, import_documents(store.load(), Documents.read(spark, path)))
+    return store
+
+
+def publish_documents(store: GraphStore, change: Change) -> Version:
+    """Publish an import or a merge. Its reports replace those of the previous one."""
+    return store.apply(change, onto=store.version().emptied(*change.reports))
+
+
 def audit_documents(documents: Documents) -> DataFrame:
     """A dry run of ``import_documents`` on an empty graph: what each document would lose."""
     empty = Graph.empty(documents.rows.sparkSession)

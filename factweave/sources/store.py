@@ -159,7 +159,7 @@ class GraphStore(TableStore):
         """Publish ``graph`` as the next version, replacing the given report tables too."""
         latest = self.version()
         return self.commit(
-            replace={**graph.tables(), **(reports or {})},
+            replace={**_sorted_by_name(graph), **(reports or {})},
             notes={"batch": max(graph.batch, latest.notes.get("batch", -1) + 1), "origin": None},
             base=latest.emptied(*_GRAPH_TABLES),
         )
@@ -184,12 +184,18 @@ class GraphStore(TableStore):
         notes = {"batch": change.batch, "origin": origin}
         side_tables = {**change.reports, **(append or {})}
         if any(len(base.folders.get(name, ())) >= MAX_FOLDERS for name in _GRAPH_TABLES):
-            compacted = self.load(onto).apply(change).tables()
+            compacted = _sorted_by_name(self.load(onto).apply(change))
             return self.commit(compacted, side_tables, notes, base.emptied(*_GRAPH_TABLES))
         removed = {_REMOVALS[name]: keys for name, keys in change.removed.items()}
         return self.commit(None, {**change.added, **removed, **side_tables}, notes, base)
 
 
+def _sorted_by_name(graph: Graph) -> dict[str, DataFrame]:
+    """The tables with each file in name order, so that opening a few names skips most pages."""
+    names = dict(zip(TABLES, (graph.KEY, graph.OWNER, graph.SOURCE)))
+    return {table: getattr(graph, table).sortWithinPartitions(names[table]) for table in TABLES}
+
+
 def init_graph(spark: SparkSession, path: str) -> GraphStore:
     """Open the store at ``path``, creating an empty graph there if there is none."""
     return GraphStore(spark, path).create(Graph.SCHEMAS)

@@ -17,6 +17,11 @@ def rows_of(frame):
     return [_frozen(row) for row in frame.collect()]
 
 
+def executed_plan(frame):
+    """A DataFrame's physical plan; after an action, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _split(rows):
     """Each row as its exact values and its floating-point values."""
     split = [

@@ -2,7 +2,7 @@ import pytest
 
 from factweave.operators.ingest import apply_phases
 from factweave.search.index import TextIndex, build_postings
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.graphs import ENTITY_ITEM, FACT_ITEM, requests
 
 
@@ -19,7 +19,7 @@ def test_search_reads_only_the_postings_of_its_lexemes(index):
         ("name", "Running Club"),
         ("observation", "Alice"),
     ]
-    assert "EqualTo(lexeme,run)" in found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(lexeme,run)" in executed_plan(found)
     assert index.search("marathons tea").isEmpty() and index.search("the").isEmpty()
 
 

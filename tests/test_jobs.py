@@ -7,7 +7,7 @@ import pytest
 from factweave.jobs.catalog import JOBS
 from factweave.jobs.reference_sql import reference_sql, stated_jobs
 from tests.support.brute_force import EXPECTED
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, executed_plan, rows_of, run_sql
 from tests.support.datasets import awkward_tables, read_tables, write_dataset
 from tests.support.guarantees import GUARANTEES, REQUIRED_QUALITY
 
@@ -57,7 +57,7 @@ def test_job(job, dataset, datasets, runs):
         columns, expected = run_sql(reference_sql(job), folder)
         assert frame.columns == columns
         assert_same_rows(rows, expected)
-    plan = frame._jdf.queryExecution().executedPlan().toString()
+    plan = executed_plan(frame)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 

@@ -13,10 +13,11 @@ from factweave.plans.ordering import (
     min_after,
     number_within,
     sum_before,
+    top_rows,
     with_running,
 )
 from factweave.session import configure
-from tests.support.compare import rows_of
+from tests.support.compare import executed_plan, rows_of
 from tests.support.graphs import frame
 
 
@@ -61,15 +62,27 @@ def test_serial_numbers_are_dense_across_partitions(large_scale_spark):
     assert sorted(rows_of(numbered)) == list(enumerate(values, 10))
 
 
-def test_lookup_lets_spark_split_a_hot_key_even_against_a_grouped_table(spark):
+@pytest.fixture
+def skewed_join(spark):
+    """Rows of which nine tenths share a key, joined without a broadcast to their own counts."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(100_000).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
-    joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
-    assert rows_of(joined) == [(sum(range(100_000)), 90_000)]
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    rows = session.range(100_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
+    return lookup(rows, rows.groupBy("key").count(), "key")
+
+
+def test_lookup_lets_spark_split_a_hot_key_even_against_a_grouped_table(skewed_join):
+    totals = skewed_join.agg(F.sum("id"), F.max("count"))
+    assert rows_of(totals) == [(sum(range(100_000)), 90_000)]
+    assert "skew=true" in executed_plan(totals)
+
+
+def test_top_rows_of_a_hot_key_are_cut_down_before_they_meet(skewed_join):
+    top = top_rows(skewed_join, ["key"], ["id"], 2)
+    assert len(rows_of(top)) == 10_002
+    assert "skew=true" in executed_plan(top) and "2, Partial" in executed_plan(top)
 
 
 def test_ranges_unfold_whole_and_empty_ranges_vanish(spark):
