@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +41,22 @@ class Files:
         if self.exists(relative) or not self._system.rename(draft, self._path(relative)):
             raise FileExistsError(f"{self.root}/{relative}")
 
-    def temporary_folder(self) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application exits."""
-        name = f"factweave-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(name))
+    def folder_until_exit(self) -> str:
+        """Make a new subfolder that is removed when the application exits."""
+        name = self._make_unique_folder()
         self._system.deleteOnExit(self._path(name))
         return f"{self.root}/{name}"
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new subfolder that is removed when the block ends."""
+        name = self._make_unique_folder()
+        try:
+            yield f"{self.root}/{name}"
+        finally:
+            self._system.delete(self._path(name), True)
+
+    def _make_unique_folder(self) -> str:
+        name = f"factweave-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
+        return name

@@ -17,7 +17,7 @@ def stated_jobs() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.is_file())
 
 
-def reference_sql(job: str) -> str:
+def sql_statement(job: str) -> str:
     """A job's statement, over views named like the dataset's tables."""
     return re.sub(
         r"\{\{(\w+)\}\}",

@@ -5,13 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factweave.sources.files import Files
+from factweave.files import Files
 
-_scratch_roots: dict[str, str] = {}
-_scratch_lock = threading.Lock()
+_application_folders: dict[str, str] = {}
+_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -21,12 +25,34 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """A new path that every executor can reach and that lasts until the application ends."""
+    """A new path that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    For work that publishes its result itself, such as a batch of a stream that runs for months.
+    """
+    with Files(spark, _application_folder(spark)).temporary_folder() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_roots:
-            _scratch_roots[application] = Files(spark, shared_folder(spark)).temporary_folder()
-    return f"{_scratch_roots[application]}/{label}-{uuid.uuid4().hex}"
+    with _folders_lock:
+        if application not in _application_folders:
+            files = Files(spark, shared_folder(spark))
+            _application_folders[application] = files.folder_until_exit()
+        return _application_folders[application]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -117,13 +117,15 @@ def _run_in_slices(
             for name, run in columns.items()
         ),
     )
-    local = sliced.withColumns(
+    # One task per slice. Hashing would let slices collide, and Spark would merge small ones again.
+    local = sliced.repartitionById(len(sliced.inputFiles()), "_slice").withColumns(
         {
             name: run.aggregate(run.value).over(run.frame(slice_keys, order))
             for name, run in columns.items()
         }
     )
-    return local.join(carried, slice_keys).select(
+    # Slices are consecutive ranges, so there are fewer totals than hot groups plus partitions.
+    return local.join(F.broadcast(carried), slice_keys).select(
         *rows.columns,
         *(
             run.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,7 @@ def concurrently(*actions: Callable[[], T]) -> list[T]:
         return [action() for action in actions]
     in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(in_same_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
         return [future.result() for future in futures]
 
 

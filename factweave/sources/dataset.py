@@ -68,10 +68,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files."""
         # A stream's path must be a folder or a glob; this glob also matches a single file.
-        return read_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", name, files_per_batch)
+        return read_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", name)
 
     def snapshot(self) -> Snapshot:
         return Snapshot(*(self.table(name) for name in TABLES))

@@ -17,10 +17,10 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factweave.files import Files
 from factweave.model import TABLES, Change, Graph, Schema, Snapshot, conform, ddl, empty_table
 from factweave.plans.parallelism import concurrently
 from factweave.session import configure
-from factweave.sources.files import Files
 
 # A table spread over more folders than this is rewritten with its next change.
 MAX_FOLDERS = 32

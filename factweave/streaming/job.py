@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factweave.changelog.calls import decode_calls
 from factweave.model import Schema, conform
 from factweave.plans.joins import lookup, match_removals
-from factweave.plans.lineage import materialize
+from factweave.plans.lineage import materialize, scratch_scope
 from factweave.sources.store import MAX_FOLDERS, TableStore
 
 
@@ -29,12 +29,17 @@ def start_batches(
 
     The stream's progress is kept beside its output, so a restart on the same path resumes.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_path}/stream_progress")
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy_up)
         .start()
     )
 

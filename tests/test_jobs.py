@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from factweave.jobs.catalog import JOBS
-from factweave.jobs.reference_sql import reference_sql, stated_jobs
+from factweave.jobs.statements import sql_statement, stated_jobs
 from tests.support.brute_force import EXPECTED
 from tests.support.compare import assert_same_rows, executed_plan, rows_of, run_sql
 from tests.support.datasets import awkward_tables, read_tables, write_dataset
@@ -54,7 +54,7 @@ def test_job(job, dataset, datasets, runs):
         if job in REQUIRED_QUALITY and dataset == "sample":
             assert quality >= REQUIRED_QUALITY[job]
     else:
-        columns, expected = run_sql(reference_sql(job), folder)
+        columns, expected = run_sql(sql_statement(job), folder)
         assert frame.columns == columns
         assert_same_rows(rows, expected)
     plan = executed_plan(frame)

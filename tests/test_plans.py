@@ -1,6 +1,8 @@
 import random
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from factweave.plans.ordering import (
     top_rows,
     with_running,
 )
+from factweave.plans.parallelism import concurrently
 from factweave.session import configure
 from tests.support.compare import executed_plan, rows_of
 from tests.support.graphs import frame
@@ -46,13 +49,11 @@ def test_running_aggregates_of_hot_and_ordinary_groups(request, session):
 
 
 def test_hot_group_is_numbered_in_several_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    one_group = session.range(200_000).withColumn("key", F.lit(0))
+    one_group = spark.range(1_000_000).withColumn("key", F.lit(0))
     numbered = number_within(one_group, ["key"], ["id"], "n")
     assert numbered.where("n <> id + 1").isEmpty()
     task_sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)).collect()
-    assert max(size for _, size in task_sizes) < 100_000
+    assert max(size for _, size in task_sizes) < 500_000
 
 
 def test_serial_numbers_are_dense_across_partitions(large_scale_spark):
@@ -96,6 +97,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert lineage.shared_folder(spark) in path
 
 
+def test_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def new_file():
+        [uri] = lineage.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = new_file()
+    with lineage.scratch_scope(spark):
+        inside = concurrently(new_file, new_file)
+        assert all(path.exists() for path in inside)
+    assert before.exists() and new_file().exists()
+    assert not any(path.exists() for path in inside)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

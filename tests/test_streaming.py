@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from factweave.jobs.catalog import JOBS
-from factweave.jobs.reference_sql import reference_sql
+from factweave.jobs.statements import sql_statement
 from factweave.operators.read import read_graph
 from factweave.sources.dataset import Dataset, read_stream
 from factweave.sources.store import TableStore, load_graph, save_graph
@@ -64,7 +64,7 @@ def test_result_does_not_depend_on_arrival(spark, job, whole, tmp_path, monkeypa
         lambda: JOBS[job](spark, str(tmp_path), str(tmp_path / "output")),
         monkeypatch,
     )
-    _, expected = run_sql(reference_sql(job), whole)
+    _, expected = run_sql(sql_statement(job), whole)
     assert expected
     assert_same_rows(rows_of(result), expected)
 
@@ -80,5 +80,5 @@ def test_streamed_graph_equals_the_calls_applied_in_order(spark, whole, tmp_path
     )
     graph = load_graph(spark, path)
     assert_same_rows(rows_of(read_graph(graph).rows()), brute_force.replay_calls(TABLES))
-    _, rejected = run_sql(reference_sql("stream_call_quarantine"), whole)
+    _, rejected = run_sql(sql_statement("stream_call_quarantine"), whole)
     assert_same_rows(rows_of(store.read("rejected_calls")), rejected)
