@@ -115,10 +115,17 @@ def _first_reachable(links: DataFrame, seed: int) -> DataFrame:
     Labels flow along the links, and each node also takes over the label of the node that its own
     label names. That shortcut crosses a long chain in few steps.
     """
-    flows = links.select("*", _shuffled("src", seed).alias("a"), _shuffled("dst", seed).alias("b"))
-    flows = flows.selectExpr(
-        """stack(4, true, a, b, dst, true, a, a, src, false, b, a, src, false, b, b, dst)
-           AS (forward, giver, node, id)"""
+    # A ``node`` is an ``id`` in its shuffled form. It takes labels from each ``giver``: from the
+    # other end of a link, forward and backward separately, and from itself.
+    flows = links.select(
+        "*", _shuffled("src", seed).alias("src_node"), _shuffled("dst", seed).alias("dst_node")
+    ).selectExpr(
+        """stack(4,
+            true, src_node, dst_node, dst,
+            true, src_node, src_node, src,
+            false, dst_node, src_node, src,
+            false, dst_node, dst_node, dst
+        ) AS (forward, giver, node, id)"""
     )
     labels = flows.groupBy("forward", "node", "id").agg(F.min("giver").alias("label"))
     while True:

@@ -13,7 +13,8 @@ from factweave.plans.joins import lookup
 from factweave.plans.lineage import GrowingTable, materialize
 
 DAMPING = 0.85
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 20_000
+_LINKS_PER_TASK = 5_000_000
 
 
 def pagerank(
@@ -35,11 +36,13 @@ def pagerank(
     )
     shards = fanout.select("src", "shards")
     # The links are partitioned once for all steps, a hub's over several shards.
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(n_cores, links.count() // _LINKS_PER_TASK)
     routes = (
         lookup(links, fanout, "src")
         .selectExpr("src", "pmod(xxhash64(dst), shards) AS shard", "dst", "1 / degree AS share")
         .transform(lookup, shards.toDF("dst", "shards"), "dst", "left")
-        .repartition("src", "shard")
+        .repartition(n_partitions, "src", "shard")
         .sortWithinPartitions("src", "shard")
         .persist()
     )

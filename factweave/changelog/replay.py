@@ -189,11 +189,11 @@ def apply_log(store: GraphStore, log: DataFrame) -> Version:
         return store.commit(append=records, base=latest)
 
     base = latest
-    while (origin := base.notes.get("origin")) and origin["last_seq"] > first:
-        first, last = min(first, origin["first_seq"]), max(last, origin["last_seq"])
-        base = store.version(origin["onto"])
+    while (cause := base.notes.get("cause")) and cause["last_seq"] > first:
+        first, last = min(first, cause["first_seq"]), max(last, cause["last_seq"])
+        base = store.version(cause["onto"])
     if base is not latest:
         calls = union_all([calls, store.read("journal", latest, since=base)])
     graph = replace(store.load(base), batch=latest.notes.get("batch", 0))
-    origin = {"onto": base.number, "first_seq": first, "last_seq": last}
-    return store.apply(replay_calls(graph, calls), base, records, origin)
+    cause = {"onto": base.number, "first_seq": first, "last_seq": last}
+    return store.apply(replay_calls(graph, calls), base, records, cause)

@@ -40,13 +40,13 @@ class Analyzer:
     tokens: Callable[[Column | str], Column] = word_tokens
 
     def lexeme_rule(self) -> Callable[[str], str | None]:
-        """Maps a token to its lexeme: none for a stop word, itself unless it is all letters."""
+        """Maps a stop word to nothing, a word to its stem, and any other token to itself."""
         stop_words = self.stop_words
 
         def lexeme(token: str) -> str | None:
             if token in stop_words:
                 return None
-            return stemmer.stem(token) if token.isalpha() else token
+            return stemmer.stem(token) if token.replace("-", "").isalpha() else token
 
         return lexeme
 

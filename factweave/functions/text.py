@@ -7,47 +7,12 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{N}]++"
 
-# The kinds of token that a SQL database's text parser keeps whole, in order of precedence.
-_LABEL = r"[a-z0-9]++(?:[-_][a-z0-9]++)*+"
-_HOST = rf"(?:{_LABEL}\.(?=[a-z0-9]))++[a-z]{{2,}}+(?![\p{{L}}\p{{N}}])(?::[0-9]++)?"
-_URL_PATH = r"/[^\s\"<>\\^`{|}]*[\p{L}\p{N}/]"
-_EMAIL = rf"{_LABEL}(?:\.{_LABEL})*+@{_HOST}"
-_URL = rf"{_HOST}(?:{_URL_PATH})?"
-_PATH_OR_VERSION = rf"/?{_LABEL}(?:[./]{_LABEL})++(?![\p{{L}}\p{{N}}])"
-_HYPHEN_PART = r"\p{N}*+\p{L}[\p{L}\p{N}]*+"
-_HYPHENATED = rf"{_HYPHEN_PART}(?:-{_HYPHEN_PART})++"
-# Most words are followed by no joining sign, and need not be tried as any of the above.
-_LONE_WORD = rf"{_WORD}(?![-_./@])"
-COMPOUND_TOKEN = "|".join((_LONE_WORD, _EMAIL, _URL, _PATH_OR_VERSION, _HYPHENATED, _WORD))
-PROTOCOL = r"\b[a-z]++://"
-
 
 def word_tokens(text: Column | str) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text; none for null."""
     return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(_WORD), 0)
 
 
-def compound_tokens(text: Column | str) -> Column:
-    """Like ``word_tokens``, but addresses, URLs, paths, versions and decimals stay whole.
-
-    A hyphenated compound gives itself and its parts. A URL loses its protocol and gives itself, its
-    host and its path.
-    """
-    plain = F.regexp_replace(F.lower(text), PROTOCOL, " ")
-    tokens = F.regexp_extract_all(plain, F.lit(COMPOUND_TOKEN), 0)
-
-    def with_parts(token: Column) -> Column:
-        parts = (
-            F.when(token.contains("-") & token.rlike(f"^{_HYPHENATED}$"), F.split(token, "-"))
-            .when(token.contains("/") & token.rlike(f"^{_HOST}/"), F.split(token, "(?=/)", 2))
-            .otherwise(F.array())
-        )
-        return F.concat(F.array(token), parts)
-
-    compounds = F.flatten(F.transform(tokens, with_parts))
-    return F.when(F.rlike(text, F.lit(r"[-./]\S")), compounds).otherwise(word_tokens(text))
-
-
 def fold_name(name: Column | str) -> Column:
     """A name lower-cased and stripped of everything but letters and numbers."""
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "")

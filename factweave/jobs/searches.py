@@ -6,8 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factweave.functions.compounds import compound_tokens
 from factweave.functions.lexemes import Analyzer
-from factweave.functions.text import compound_tokens
 from factweave.jobs.outputs import output_path, publish
 from factweave.model import Snapshot
 from factweave.operators.ingest import apply_phases

@@ -69,11 +69,15 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class GraphTables(ABC):
-    """The three tables of a graph, and the columns that tie them together."""
+    """The three tables of a graph, and the columns that tie them together.
+
+    ``batch`` numbers the last batch of calls that was applied to it.
+    """
 
     entities: DataFrame
     observations: DataFrame
     relations: DataFrame
+    batch: int = 0
 
     SCHEMAS: ClassVar[Mapping[str, Schema]]
     KEY: ClassVar[str]
@@ -103,13 +107,15 @@ G = TypeVar("G", bound=GraphTables)
 
 @dataclass(frozen=True)
 class Change:
-    """What one batch of calls does to a graph. Its size follows the batch, not the graph.
+    """What some calls do to a graph. Its size follows the calls, not the graph.
 
-    ``added`` holds new rows and ``removed`` the keys to delete, both by table name. A removal
-    affects only rows of earlier batches. ``reports`` holds side outputs such as failed calls, and
-    ``result`` is the operation's answer to its caller, if it has one.
+    It takes the graph from batch ``base`` to ``batch``. ``added`` holds new rows and ``removed``
+    the keys to delete, both by table name; a removal affects only rows of earlier batches.
+    ``reports`` holds side outputs such as failed calls, and ``result`` is the operation's answer
+    to its caller, if it has one.
     """
 
+    base: int
     batch: int
     added: Mapping[str, DataFrame] = field(default_factory=dict)
     removed: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -119,6 +125,7 @@ class Change:
     def then(self, later: Change) -> Change:
         """This change followed by one that was computed on top of it."""
         return Change(
+            self.base,
             later.batch,
             _merge_tables(self.added, later.added),
             _merge_tables(self.removed, later.removed),
@@ -146,9 +153,7 @@ def _merge_tables(*groups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 @dataclass(frozen=True)
 class Graph(GraphTables):
-    """A name-keyed graph without orphans. ``batch`` numbers the last change applied to it."""
-
-    batch: int = 0
+    """A name-keyed graph without orphans."""
 
     SCHEMAS = {
         "entities": {
@@ -217,7 +222,7 @@ class Snapshot(GraphTables):
     """An id-keyed copy of a graph.
 
     Tables copied one after another can hold orphans: facts and edges whose entity id is null or
-    unknown. Every operation but the audit ignores them.
+    unknown. Only the audit and the migration take notice of them.
     """
 
     SCHEMAS = {
@@ -268,4 +273,5 @@ class Snapshot(GraphTables):
             conform(self.entities, Graph.SCHEMAS["entities"], imported),
             conform(self.name_facts(self.observations), Graph.SCHEMAS["observations"], imported),
             conform(self.name_edges(self.relations), Graph.SCHEMAS["relations"], imported),
+            self.batch,
         )

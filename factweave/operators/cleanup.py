@@ -62,6 +62,7 @@ def merge_duplicate_entities(
         snapshot.entities.join(moves, "id", "left_anti"),
         moved(snapshot.observations, "entity_id"),
         top_rows(edges, ID_TRIPLE, ["id"], 1).drop("rank"),
+        snapshot.batch,
     )
     renames = snapshot.with_names(moves, name="id", survivor_name="component")
     return merged, renames.select("name", "survivor_name")
@@ -115,4 +116,4 @@ def erase_entities_and_mentions(snapshot: Snapshot, names: DataFrame) -> tuple[S
         rows.join(receipt.where(F.col("table_name") == name).select("id"), "id", "left_anti")
         for name, rows in snapshot.tables().items()
     )
-    return Snapshot(*remaining), receipt
+    return Snapshot(*remaining, snapshot.batch), receipt

@@ -14,6 +14,7 @@ def remove_keys(graph: Graph, **keys: DataFrame) -> Change:
     """The change that removes the rows with these keys from the named tables."""
     batch = graph.batch + 1
     return Change(
+        graph.batch,
         batch,
         removed={
             table: rows.dropna().distinct().withColumn("batch", F.lit(batch).cast("bigint"))

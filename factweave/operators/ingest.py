@@ -31,7 +31,7 @@ PHASES = {
 
 def apply_phases(graph: Graph, delivery: Mapping[str, DataFrame]) -> Change:
     """The combined change of a delivery (items by tool), each phase seeing those before it."""
-    total = Change(graph.batch)
+    total = Change(graph.batch, graph.batch)
     for tool, operator in PHASES.items():
         if tool in delivery:
             total = total.then(operator(graph.apply(total), delivery[tool]))

@@ -73,8 +73,11 @@ def append_rows(graph: Graph, **accepted: DataFrame) -> Change:
     """The change that adds accepted items to the named tables, stamped with their call's time."""
     batch = graph.batch + 1
     stamps = {"batch": str(batch), "created_at": "called_at", "updated_at": "called_at"}
-    added = {table: conform(rows, Graph.SCHEMAS[table], stamps) for table, rows in accepted.items()}
-    return Change(batch, added)
+    added = {
+        table: conform(rows.drop("id", *stamps), Graph.SCHEMAS[table], stamps)
+        for table, rows in accepted.items()
+    }
+    return Change(graph.batch, batch, added)
 
 
 def without_calls(items: DataFrame, calls: DataFrame) -> DataFrame:

@@ -65,19 +65,19 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that does not exist yet, and read them back."""
+def _write_table(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, for use in their own session or in ``spark``.
 
     A Parquet table is used rather than ``checkpoint()`` because later steps then prune columns,
     and plan their joins from its real size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession))
+    spark = spark or rows.sparkSession
+    return _write_table(rows, scratch_path(spark), spark)
 
 
 class GrowingTable:
@@ -90,7 +90,7 @@ class GrowingTable:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute and keep one step's rows, which also become ``latest``."""
-        self.latest = write_table(rows, f"{self._folder}/{self._size}")
+        self.latest = _write_table(rows, f"{self._folder}/{self._size}", rows.sparkSession)
         self._size += 1
         return self.latest
 

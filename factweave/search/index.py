@@ -140,7 +140,7 @@ class TextIndex(TableStore):
         """
         current = self.version()
         if current.notes["batch"] < change.batch:
-            if current.notes["batch"] != graph.batch:
+            if current.notes["batch"] != change.base:
                 raise ValueError("the index does not hold the graph that the change starts from")
             current = self._take_in(graph, change, analyzer, current)
         steps = self.read("last_update", current)

@@ -58,11 +58,12 @@ def to_snapshot(graph: Graph) -> Snapshot:
     )
 
     def with_id(rows: DataFrame, name: str, key: str) -> DataFrame:
-        return lookup(rows, entities.selectExpr(f"name AS {name}", f"id AS {key}"), name, "left")
+        ids = entities.selectExpr(f"name AS {name}", f"id AS {key}")
+        return lookup(rows, ids, name, "left").drop(name)
 
     facts = with_id(facts, "entity_name", "entity_id")
     edges = with_id(with_id(edges, "from_name", "from_entity_id"), "to_name", "to_entity_id")
-    return Snapshot(entities, facts.drop("entity_name"), edges.drop("from_name", "to_name"))
+    return Snapshot(entities, facts, edges, graph.batch)
 
 
 def export_relational(graph: Graph, path: str) -> Snapshot:

@@ -153,14 +153,14 @@ class GraphStore(TableStore):
             if version.folders.get(table)
         }
         written = Graph(*(self.read(name, version) for name in TABLES))
-        return written.apply(Change(version.notes.get("batch", 0), removed=removed))
+        return written.apply(Change(0, version.notes.get("batch", 0), removed=removed))
 
     def save(self, graph: Graph, reports: Mapping[str, DataFrame] | None = None) -> Version:
         """Publish ``graph`` as the next version, replacing the given report tables too."""
         latest = self.version()
         return self.commit(
             replace={**_sorted_by_name(graph), **(reports or {})},
-            notes={"batch": max(graph.batch, latest.notes.get("batch", -1) + 1), "origin": None},
+            notes={"batch": max(graph.batch, latest.notes.get("batch", -1) + 1), "cause": None},
             base=latest.emptied(*_GRAPH_TABLES),
         )
 
@@ -169,19 +169,19 @@ class GraphStore(TableStore):
         change: Change,
         onto: Version | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        origin: Mapping[str, Any] | None = None,
+        cause: Mapping[str, Any] | None = None,
     ) -> Version:
         """Publish the graph of ``onto`` (the latest) plus ``change`` as the next version.
 
         With an earlier ``onto``, the change and its reports supersede what was written since.
-        ``append`` adds to further tables, and ``origin`` is noted until the graph changes again.
+        ``append`` adds to further tables, and ``cause`` is noted until the graph changes again.
         """
         latest = self.version()
-        if change.batch <= latest.notes.get("batch", 0):
-            raise ValueError("the change was computed from an older version of the store")
+        if change.base != latest.notes.get("batch", 0):
+            raise ValueError("the change was computed from an older version or another graph")
         onto = onto or latest
         base = latest.reverted(onto, *_GRAPH_TABLES, *change.reports)
-        notes = {"batch": change.batch, "origin": origin}
+        notes = {"batch": change.batch, "cause": cause}
         side_tables = {**change.reports, **(append or {})}
         if any(len(base.folders.get(name, ())) >= MAX_FOLDERS for name in _GRAPH_TABLES):
             compacted = _sorted_by_name(self.load(onto).apply(change))

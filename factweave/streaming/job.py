@@ -97,7 +97,8 @@ class StreamJob(ABC):
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         # Even a repeated batch must be computed, or the stream's own state would not advance.
-        batch = materialize(batch)
+        # It also leaves the stream's session here, in which Spark turns adaptive execution off.
+        batch = materialize(batch, self.store.spark)
         base = self.store.version()
         if number <= base.notes.get("stream_batch", -1):
             return

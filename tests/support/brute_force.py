@@ -10,9 +10,9 @@ from operator import itemgetter
 
 import regex
 
+from factweave.functions.compounds import IGNORED, TOKEN_KINDS
 from factweave.functions.lexemes import ENGLISH_STOP_WORDS
 from factweave.functions.stemmer import stem
-from factweave.functions.text import COMPOUND_TOKEN, PROTOCOL
 from tests.support.sequential import (
     CallFailed,
     SequentialGraph,
@@ -353,14 +353,16 @@ def suggest_entity_names(tables):
 
 def _compound_lexemes(text):
     found = set()
-    for token in regex.findall(COMPOUND_TOKEN, regex.sub(PROTOCOL, " ", text.lower())):
+    plain = regex.sub(IGNORED, " ", text.lower())
+    for token in regex.findall("|".join(TOKEN_KINDS.values()), plain):
         host, slash, path = token.partition("/")
         if slash and regex.fullmatch(r".+\.[a-z]{2,}(:\d+)?", host):
             found.update((host, slash + path))
-        elif not regex.search("[./@]", token):
+        elif not regex.search("^-|[./@]", token):
             found.update(token.split("-"))
         found.add(token)
-    return {stem(token) if token.isalpha() else token for token in found - ENGLISH_STOP_WORDS}
+    kept = found - ENGLISH_STOP_WORDS
+    return {stem(token) if regex.fullmatch(r"[\p{L}-]+", token) else token for token in kept}
 
 
 def search_compound_tokens(tables):

@@ -33,7 +33,7 @@ EDGE_ITEM = "from_name string, to_name string, relation_type string"
 
 
 def frame(spark, rows, schema):
-    """A DataFrame of tuples. Going through Arrow spares each scan a round of Python workers."""
+    """A DataFrame of tuples. Going through Arrow keeps Python workers out of each scan."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)

@@ -10,6 +10,7 @@ from factweave.operators.delete import delete_entities
 from factweave.operators.ingest import ingest_requests
 from factweave.operators.insert import add_observations, create_entities
 from factweave.sources import store as stores
+from factweave.sources.relational import to_snapshot
 from factweave.sources.store import init_graph, load_graph, save_graph
 from tests.support.compare import rows_of
 from tests.support.graphs import (
@@ -97,6 +98,13 @@ def test_overlapping_deliveries_apply_each_call_once(spark, store):
     assert facts_by_name(store.load()).keys() & {"Eve", "Kim"} == {"Kim"}
 
 
+def test_rows_copied_to_another_store_can_be_deleted_there(spark, graph, tmp_path):
+    changed = graph.apply(create_entities(graph, requests(spark, ENTITY_ITEM, [("Eve", "t", [])])))
+    copy = save_graph(to_snapshot(changed).named(), str(tmp_path))
+    copy.apply(delete_entities(copy.load(), names(spark, "Eve")))
+    assert facts_by_name(copy.load()) == facts_by_name(graph)
+
+
 def test_upkeep_works_on_the_store_as_it_is_now(spark, store, sample_dir):
     store.apply(add_observations(store.load(), requests(spark, FACT_ITEM, [("Acme", ["x", "x"])])))
     quality.compact_observations(spark, sample_dir, store.path)

@@ -4,9 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factweave.functions.compounds import compound_tokens
 from factweave.functions.lexemes import ENGLISH_STOP_WORDS, Analyzer, common_prefix
 from factweave.functions.stemmer import stem
-from factweave.functions.text import compound_tokens
 from factweave.search.matching import QueryTable, filter_ilike
 from tests.support.compare import rows_of
 from tests.support.datasets import read_tables
@@ -34,6 +34,7 @@ COMPOUNDS = {
     "hand-made v2.10.3 for 1.50": ["hand-made", "hand", "made", "v2.10.3", "for", "1.50"],
     "notes/tide/log.md or /usr/lib": ["notes/tide/log.md", "or", "/usr/lib"],
     "doesn't max_cache end. Then": ["doesn", "t", "max", "cache", "end", "then"],
+    "<b>Due</b> 2024-07-01 &amp; +1.5": ["due", "2024", "-07", "-01", "+1.5"],
     None: [],
 }
 
