@@ -194,6 +194,6 @@ def apply_log(store: GraphStore, log: DataFrame) -> Version:
         base = store.version(cause["onto"])
     if base is not latest:
         calls = union_all([calls, store.read("journal", latest, since=base)])
-    graph = replace(store.load(base), batch=latest.notes.get("batch", 0))
+    graph = replace(store.load(base), batch=latest.batch)
     cause = {"onto": base.number, "first_seq": first, "last_seq": last}
     return store.apply(replay_calls(graph, calls), base, records, cause)

@@ -19,7 +19,7 @@ def output_path(spark: SparkSession, output_dir: str | None) -> str:
 def open_store(data: Dataset, output_dir: str | None) -> GraphStore:
     """The graph store at ``output_dir``. On first use it is filled with the dataset's graph."""
     store = GraphStore(data.spark, output_path(data.spark, output_dir))
-    if not store.version().number:
+    if not store.exists():
         store.save(data.snapshot().named())
     return store
 
@@ -27,7 +27,7 @@ def open_store(data: Dataset, output_dir: str | None) -> GraphStore:
 def open_snapshot(data: Dataset, output_dir: str | None) -> tuple[GraphStore, Snapshot]:
     """The graph store at ``output_dir`` and its graph keyed by id; on first use, the dataset's."""
     store = GraphStore(data.spark, output_path(data.spark, output_dir))
-    return store, to_snapshot(store.load()) if store.version().number else data.snapshot()
+    return store, to_snapshot(store.load()) if store.exists() else data.snapshot()
 
 
 def publish(output_dir: str | None, **tables: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def build_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _open_index(data: Dataset, analyzer: Analyzer, output_dir: str | None) -> index.TextIndex:
     """The index at ``output_dir``. On first use it is built from the dataset's graph."""
     text_index = index.TextIndex(data.spark, output_path(data.spark, output_dir))
-    if not text_index.version().number:
+    if not text_index.exists():
         text_index.build(data.snapshot().named(), analyzer)
     return text_index
 

@@ -18,7 +18,7 @@ from factweave.plans.joins import unpartitioned
 from factweave.plans.lineage import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.factweave.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
+DEFAULT_HOT_GROUP_ROWS = 20_000
 
 # A group that is not among this many largest holds under a thousandth of the rows.
 _MAX_HOT_GROUPS = 1_000

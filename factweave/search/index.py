@@ -139,10 +139,10 @@ class TextIndex(TableStore):
         A change that the index has already taken in is not applied again.
         """
         current = self.version()
-        if current.notes["batch"] < change.batch:
-            if current.notes["batch"] != change.base:
-                raise ValueError("the index does not hold the graph that the change starts from")
+        if current.batch == change.base:
             current = self._take_in(graph, change, analyzer, current)
+        elif current.batch != change.batch:
+            raise ValueError("the index does not hold the graph that the change starts from")
         steps = self.read("last_update", current)
         counts = (
             lookup(self.postings(current).where("field = 'observation'"), steps, ["lexeme", "name"])

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factweave.files import Files
 from factweave.functions.lexemes import Analyzer
 from factweave.model import TABLES, Schema, Snapshot, ddl
 from factweave.session import configure
+from factweave.sources.relational import to_snapshot
+from factweave.sources.store import GraphStore
 
 _ITEM = {"call_seq": "bigint", "item_ord": "bigint", "called_at": "timestamp_ntz"}
 
@@ -74,6 +77,10 @@ class Dataset:
         return read_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", name)
 
     def snapshot(self) -> Snapshot:
+        """The three graph tables or, if the folder is a graph store, its latest version."""
+        store = GraphStore(self.spark, self.folder)
+        if store.exists():
+            return to_snapshot(store.load())
         return Snapshot(*(self.table(name) for name in TABLES))
 
     def requests(self, tool: str) -> DataFrame:
@@ -86,7 +93,9 @@ class Dataset:
         return {tool: self.requests(tool) for tool in REQUEST_TABLES}
 
     def analyzer(self) -> Analyzer:
-        """English text analysis with the dataset's stop words."""
+        """English text analysis with the dataset's stop words, or else with the usual ones."""
+        if not Files(self.spark, self.folder).exists("stop_words.parquet"):
+            return Analyzer()
         words = self.table("stop_words").take(_MAX_STOP_WORDS + 1)
         if len(words) > _MAX_STOP_WORDS:
             raise ValueError(f"a stop list may hold at most {_MAX_STOP_WORDS} words")

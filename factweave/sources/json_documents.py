@@ -23,6 +23,7 @@ from factweave.operators.read import collect_observations, ordered_list
 from factweave.plans.joins import union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import assign_ids
+from factweave.plans.parallelism import spread
 from factweave.sources.store import GraphStore, Version, init_graph
 
 DOCUMENT = {"entities": [ENTITY], "relations": [RELATION]}
@@ -111,7 +112,7 @@ class Documents:
     def parse(cls, bodies: DataFrame) -> Documents:
         """Validate a table of ``doc_seq`` and ``body``. A misshapen document is rejected whole."""
         parsed = (
-            with_parsed_json(bodies, "body", "json")
+            with_parsed_json(spread(bodies), "body", "json")
             .withColumn("document", F.expr(typed("json", DOCUMENT)))
             .selectExpr(
                 "doc_seq",

@@ -35,6 +35,11 @@ class Version:
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def batch(self) -> int:
+        """The last batch of calls that the tables reflect."""
+        return self.notes.get("batch", 0)
+
     def reverted(self, earlier: Version, *names: str) -> Version:
         """This version, but with the named tables as they were in ``earlier``."""
         folders = {
@@ -56,6 +61,10 @@ class TableStore:
         self.path = path.rstrip("/")
         self._files = Files(spark, f"{self.path}/versions")
 
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._is_published(1)
+
     def version(self, number: int | None = None) -> Version:
         """The version with that number, by default the latest complete one."""
         if number is None:
@@ -81,7 +90,7 @@ class TableStore:
 
     def create(self, schemas: Mapping[str, Schema]) -> Self:
         """Publish empty tables with these schemas, unless the store exists already."""
-        if not self._is_published(1):
+        if not self.exists():
             self.publish(Version(1, schemas, {name: [] for name in schemas}))
         return self
 
@@ -153,14 +162,16 @@ class GraphStore(TableStore):
             if version.folders.get(table)
         }
         written = Graph(*(self.read(name, version) for name in TABLES))
-        return written.apply(Change(0, version.notes.get("batch", 0), removed=removed))
+        return written.apply(Change(0, version.batch, removed=removed))
 
     def save(self, graph: Graph, reports: Mapping[str, DataFrame] | None = None) -> Version:
         """Publish ``graph`` as the next version, replacing the given report tables too."""
         latest = self.version()
+        # Replacing a graph counts as a batch, so changes computed from the old one are refused.
+        batch = max(graph.batch, latest.batch + 1) if latest.number else graph.batch
         return self.commit(
             replace={**_sorted_by_name(graph), **(reports or {})},
-            notes={"batch": max(graph.batch, latest.notes.get("batch", -1) + 1), "cause": None},
+            notes={"batch": batch, "cause": None},
             base=latest.emptied(*_GRAPH_TABLES),
         )
 
@@ -177,7 +188,7 @@ class GraphStore(TableStore):
         ``append`` adds to further tables, and ``cause`` is noted until the graph changes again.
         """
         latest = self.version()
-        if change.base != latest.notes.get("batch", 0):
+        if change.base != latest.batch:
             raise ValueError("the change was computed from an older version or another graph")
         onto = onto or latest
         base = latest.reverted(onto, *_GRAPH_TABLES, *change.reports)

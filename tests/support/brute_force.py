@@ -116,23 +116,30 @@ def graph_history(tables):
     return [(*key, n, *span) for key in spans for n, span in enumerate(spans[key], 1)]
 
 
-def replay_open_answers(tables):
+def _answers(tables, read_tool):
+    """Each call to a reading tool: its number, its argument, and the entities and edges found."""
     graph = SequentialGraph.stored(tables)
-    for row, tool, argument in logged_calls(tables, (*_PHASES, "open_nodes")):
+    for row, tool, argument in logged_calls(tables, (*_PHASES, read_tool)):
         answer = graph.call(tool, argument)
-        if tool == "open_nodes":
-            entities, edges = answer
-            leaving = Counter(source for source, _, _ in edges)
-            for name, entity_type, facts in entities:
-                yield row["call_seq"], name, entity_type, len(facts), leaving[name]
+        if tool == read_tool:
+            yield row["call_seq"], argument, *answer
+
+
+def replay_read_answers(tables):
+    for call_seq, _, entities, edges in _answers(tables, "read_graph"):
+        yield call_seq, len(entities), sum(len(facts) for _, _, facts in entities), len(edges)
+
+
+def replay_open_answers(tables):
+    for call_seq, _, entities, edges in _answers(tables, "open_nodes"):
+        leaving = Counter(source for source, _, _ in edges)
+        for name, entity_type, facts in entities:
+            yield call_seq, name, entity_type, len(facts), leaving[name]
 
 
 def replay_search_answers(tables):
-    graph = SequentialGraph.stored(tables)
-    for row, tool, argument in logged_calls(tables, (*_PHASES, "search_nodes")):
-        answer = graph.call(tool, argument)
-        if tool == "search_nodes":
-            yield row["call_seq"], argument, len(answer[0])
+    for call_seq, query, entities, _ in _answers(tables, "search_nodes"):
+        yield call_seq, query, len(entities)
 
 
 def retry_skipped_relations(tables):
@@ -398,6 +405,7 @@ EXPECTED = {
         replay_calls,
         replay_net_changes,
         replay_open_answers,
+        replay_read_answers,
         replay_search_answers,
         retry_skipped_relations,
         search_compound_tokens,

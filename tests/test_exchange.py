@@ -74,7 +74,7 @@ def test_tables_that_break_a_constraint_are_not_published(spark, graph, tmp_path
     broken = replace(graph, entities=graph.entities.where("name <> 'Bob'"))
     with pytest.raises(ValueError, match="'null_reference': 3"):
         export_relational(broken, str(tmp_path))
-    assert TableStore(spark, str(tmp_path)).version().number == 0
+    assert not TableStore(spark, str(tmp_path)).exists()
 
 
 def test_stopped_database_load_is_completed_by_running_it_again(spark):
