@@ -14,7 +14,7 @@ from factweave.sources.store import GraphStore
 
 def _apply_tool(tool: str, data: Dataset, output_dir: str | None) -> tuple[GraphStore, Change]:
     store = open_store(data, output_dir)
-    change = ingest.PHASES[tool](store.load(), data.requests(tool))
+    change = ingest.OPERATORS[tool](store.load(), data.requests(tool))
     store.apply(change)
     return store, change
 

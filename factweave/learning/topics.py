@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from factweave.analytics.links import stored_facts
 from factweave.functions.lexemes import Analyzer
+from factweave.functions.lists import ordered_list
 from factweave.model import Snapshot
-from factweave.operators.read import ordered_list
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from factweave.operators.insert import (
     without_calls,
 )
 from factweave.plans.joins import union_all
+from factweave.plans.parallelism import concurrently
 from factweave.sources.store import GraphStore, Version
 
-# Inserts come first, so that facts and edges may refer to entities of the same delivery.
-PHASES = {
+OPERATORS = {
     "create_entities": create_entities,
     "add_observations": add_observations,
     "create_relations": create_relations,
@@ -28,13 +29,25 @@ PHASES = {
     "delete_entities": delete_entities,
 }
 
+# Inserts come first, so that facts and edges may refer to entities of the same delivery. Facts and
+# edges do not affect each other, and share a phase.
+_PHASES = (
+    ("create_entities",),
+    ("add_observations", "create_relations"),
+    ("delete_observations", "delete_relations"),
+    ("delete_entities",),
+)
+
 
 def apply_phases(graph: Graph, delivery: Mapping[str, DataFrame]) -> Change:
     """The combined change of a delivery (items by tool), each phase seeing those before it."""
     total = Change(graph.batch, graph.batch)
-    for tool, operator in PHASES.items():
-        if tool in delivery:
-            total = total.then(operator(graph.apply(total), delivery[tool]))
+    for phase in _PHASES:
+        current = graph.apply(total)
+        steps = (
+            partial(OPERATORS[tool], current, delivery[tool]) for tool in phase if tool in delivery
+        )
+        total = reduce(Change.then, concurrently(*steps), total)
     return total
 
 
@@ -45,7 +58,7 @@ def ingest_requests(store: GraphStore, delivery: Mapping[str, DataFrame]) -> Ver
     effects, so a rerun or an overlapping delivery applies none of them twice.
     """
     current = store.version()
-    pending = {tool: items for tool, items in delivery.items() if tool in PHASES}
+    pending = {tool: items for tool, items in delivery.items() if tool in OPERATORS}
     if "ingested_calls" in current.schemas:
         seen = store.read("ingested_calls", current)
         pending = {

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factweave.functions.lists import ordered_list
 from factweave.model import FACT_KEY, ITEM_ORDER, TRIPLE, Change, Graph, conform
-from factweave.operators.read import ordered_list
 from factweave.operators.validation import failed_calls, first_fault, not_found
 from factweave.plans.joins import absent_from, flag_held, held_keys, lookup
 from factweave.plans.lineage import materialize

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factweave.functions.lists import ordered_list
 from factweave.model import TRIPLE, G, GraphTables
 from factweave.plans.joins import edges_within_groups, held_keys, lookup, union_all
 from factweave.plans.lineage import materialize
@@ -94,11 +95,6 @@ def with_fact_counts(graph: GraphTables, entities: DataFrame) -> DataFrame:
     return lookup(entities, counts, graph.KEY, "left").fillna(0, "n_facts")
 
 
-def ordered_list(order: str, value: str) -> Column:
-    """An aggregate that lists ``value`` by ascending ``order``, for groups of bounded size."""
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
-
-
 def collect_observations(graph: GraphTables, page_size: int = FACTS_PER_PAGE) -> DataFrame:
     """Each entity with its facts as ordered lists, one row per ``page`` of ``page_size`` facts.
 

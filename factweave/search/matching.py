@@ -24,7 +24,7 @@ BROADCAST_BYTES_SETTING = "spark.factweave.broadcastQueryBytes"
 DEFAULT_BROADCAST_BYTES = 2 << 20
 
 _BYTES_PER_QUERY_ROW = 16
-_GRAM_BYTES = (8, 4, 2, 1, 0)
+_GRAM_BYTES = [8, 4, 2, 1, 0]
 
 
 class Query:
@@ -133,12 +133,16 @@ class QueryTable:
 
 def _with_rarest(queries: DataFrame, options: str) -> DataFrame:
     """Choose as each query's ``anchor`` the one of its ``options`` that the fewest queries have."""
-    offered = queries.withColumn("anchor", F.explode(options))
+    # Only the row of its first option carries the query through the shuffles.
+    offered = queries.select("*", F.posexplode(options).alias("option", "anchor")).select(
+        "query_id", "anchor", F.when(F.col("option") == 0, F.struct(*queries.columns)).alias("row")
+    )
     rarity = F.struct("count", -F.length("anchor"), "anchor")
     return (
         lookup(offered, offered.groupBy("anchor").count(), "anchor")
-        .groupBy(*queries.columns)
-        .agg(F.min(rarity)["anchor"].alias("anchor"))
+        .groupBy("query_id")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.min(rarity).alias("rarest"))
+        .select("row.*", "rarest.anchor")
     )
 
 
@@ -165,25 +169,23 @@ def _literals_within(text: Column, patterns: DataFrame) -> Column:
     return F.arrow_udf(literals_within, "array<string>").asNondeterministic()(text)
 
 
-def _byte_grams(data: str, width: str | int) -> str:
-    """SQL for the hashes of all runs of ``width`` bytes. Bytes, unlike letters, slice in O(1)."""
-    last_start = f"if({width} = 0, 1, greatest(1, length({data}) - {width} + 1))"
-    return f"transform(sequence(1, {last_start}), i -> xxhash64(substring({data}, i, {width})))"
+def _byte_grams(text: str, width: str | int) -> Column:
+    """The hashes of all runs of ``width`` bytes. Bytes, unlike letters, slice in constant time."""
+    starts = f"sequence(1, if({width} = 0, 1, greatest(1, length(bytes) - {width} + 1)))"
+    grams = f"transform({starts}, start -> xxhash64(substring(bytes, start, {width})))"
+    # The outer transform only binds ``bytes``, so that the text is converted once.
+    return F.expr(f"transform(array(CAST({text} AS binary)), bytes -> {grams})[0]")
 
 
 def _with_gram_anchor(patterns: DataFrame) -> DataFrame:
     """Anchor each pattern at a run of bytes from its literal, as wide as the literal allows."""
-    widths = ", ".join(map(str, _GRAM_BYTES))
-    options = (
-        patterns.withColumn("bytes", F.col("literal").cast("binary"))
-        .withColumn("width", F.expr(f"filter(array({widths}), width -> width <= length(bytes))[0]"))
-        .withColumn("grams", F.expr(_byte_grams("bytes", "width")))
-    )
-    return _with_rarest(options.drop("bytes"), "grams").drop("grams")
+    widest = F.filter(F.lit(_GRAM_BYTES), lambda width: width <= F.octet_length("literal"))[0]
+    sized = patterns.withColumn("width", widest)
+    options = sized.withColumn("grams", _byte_grams("literal", "width"))
+    return _with_rarest(options, "grams").drop("grams")
 
 
 def _grams_within(text: str, probes: DataFrame) -> Column:
     """A text's distinct runs of bytes, in each of the few widths that the probes use."""
     widths = [row.width for row in probes.select("width").distinct().collect()]
-    grams = (F.expr(_byte_grams(f"CAST({text} AS binary)", width)) for width in widths)
-    return F.array_distinct(F.concat(*grams))
+    return F.array_distinct(F.concat(*(_byte_grams(text, width) for width in widths)))

@@ -5,7 +5,7 @@ import pytest
 from factweave import Dataset, open_nodes, read_graph, save_graph, search_nodes, to_snapshot
 from factweave.changelog.replay import apply_log
 from factweave.operators.audit import audit_graph
-from factweave.operators.ingest import PHASES
+from factweave.operators.ingest import OPERATORS
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import awkward_tables, write_dataset
 
@@ -28,9 +28,9 @@ def test_opening_all_names_and_the_empty_search_both_read_the_whole_graph(data,
 
 @pytest.mark.parametrize("tool", ["add_observations", "create_relations"])
 def test_insert_applied_again_adds_nothing(data, store, tool):
-    first = PHASES[tool](store.load(), data.requests(tool))
+    first = OPERATORS[tool](store.load(), data.requests(tool))
     store.apply(first)
-    again = PHASES[tool](store.load(), data.requests(tool))
+    again = OPERATORS[tool](store.load(), data.requests(tool))
     assert not any(rows.isEmpty() for rows in first.added.values())
     assert all(rows.isEmpty() for rows in again.added.values())
 

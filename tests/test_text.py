@@ -91,6 +91,16 @@ def test_all_short_patterns_against_all_short_texts(request, session):
     assert sorted(rows_of(matches)) == sorted(expected)
 
 
+def test_long_query_is_found_at_the_end_of_a_very_long_text(large_scale_spark):
+    words = [f"é{number}" for number in range(150_000)]
+    query = " ".join(words[-3000:])
+    table = QueryTable(frame(large_scale_spark, [(7, query)], "query_id bigint, query string"))
+    rows = [(0, " ".join(words)), (1, " ".join(words[:-1]))]
+    texts = frame(large_scale_spark, rows, "id int, text string")
+    assert rows_of(table.substring_matches(texts)) == [(7, 0)]
+    assert rows_of(table.fulltext_matches(texts)) == [(7, 0)]
+
+
 def test_many_wildcards_do_not_backtrack_on_a_long_text(spark):
     run = "e" * 50_000
     texts = frame(spark, [(0, f"zz{run}"), (1, f"{run}zz")], "id int, text string")
