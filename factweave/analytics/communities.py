@@ -55,7 +55,9 @@ def _size_and_modularity(nodes: DataFrame) -> tuple[int, float]:
     return (total, inside / total - int(squares) / total**2) if total else (0, 0.0)
 
 
-def _find_communities(weighted: DataFrame, nodes: DataFrame, total: int, refinements: int):
+def _find_communities(
+    weighted: DataFrame, nodes: DataFrame, total: int, refinements: int
+) -> DataFrame:
     """Group single nodes around their best partners, then let each reconsider."""
     choices = _best_moves(weighted, nodes, total)
     # All nodes choose at once, so two that choose each other would merely trade places.

@@ -34,20 +34,9 @@ def pagerank(
             F.count("*").alias("degree"), F.ceil(F.count("*") / links_per_shard).alias("shards")
         )
     )
-    shards = fanout.select("src", "shards")
-    # The links are partitioned once for all steps, a hub's over several shards.
-    n_cores = links.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(n_cores, links.count() // _LINKS_PER_TASK)
-    routes = (
-        lookup(links, fanout, "src")
-        .selectExpr("src", "pmod(xxhash64(dst), shards) AS shard", "dst", "1 / degree AS share")
-        .transform(lookup, shards.toDF("dst", "shards"), "dst", "left")
-        .repartition(n_partitions, "src", "shard")
-        .sortWithinPartitions("src", "shard")
-        .persist()
-    )
+    routes = _routes(links, fanout).persist()
     try:
-        starts = seeds.join(shards.toDF("id", "shards"), "id", "left")
+        starts = seeds.join(fanout.withColumnRenamed("src", "id"), "id", "left")
         walk = GrowingTable(starts.selectExpr("id", "shards", "0 AS step", "1D AS mass"))
         for _ in range(steps):
             leaving = walk.latest.selectExpr(
@@ -65,6 +54,22 @@ def pagerank(
     return walk.rows().groupBy("id").agg(F.sum(weight * F.col("mass")).alias("score"))
 
 
+def _routes(links: DataFrame, fanout: DataFrame) -> DataFrame:
+    """The links, partitioned once for all steps by ``src`` and ``shard``; a hub has many shards.
+
+    Each carries its ``share`` of the source's mass, and the number of ``shards`` of its target.
+    """
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    sharded = lookup(links, fanout, "src").selectExpr(
+        "src", "pmod(xxhash64(dst), shards) AS shard", "dst", "1 / degree AS share"
+    )
+    return (
+        lookup(sharded, fanout.selectExpr("src AS dst", "shards"), "dst", "left")
+        .repartition(max(n_cores, links.count() // _LINKS_PER_TASK), "src", "shard")
+        .sortWithinPartitions("src", "shard")
+    )
+
+
 def _step_weights(under_way: Mapping[int, float], steps: int) -> list[float]:
     """The weight of each step of the walk. Whatever does not move on restarts at step 0."""
     n_seeds = under_way.get(0, 1.0)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,7 @@ class Files:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _path(self, relative: str):
+    def _path(self, relative: str) -> JavaObject:
         return self._hadoop_path(f"{self.root}/{relative}")
 
     def exists(self, relative: str) -> bool:

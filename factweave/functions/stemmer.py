@@ -5,6 +5,7 @@ algorithms" (2001). Spark has no stemming function of its own.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 # The algorithm's word lists and suffix tables. "Y" stands for a "y" that acts as a consonant.
 _IRREGULAR = {
@@ -62,7 +63,7 @@ _SHORT_ENDING = re.compile("(?:[^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])
 _PARTICIPLE = re.compile("(?:eed|ed|ing)(?:ly)?$")
 
 
-def _suffix_rule(table: dict[str, str]):
+def _suffix_rule(table: dict[str, str]) -> Callable[[str, int], str]:
     """A function that replaces a word's longest listed suffix if it starts inside a region."""
     pattern = re.compile("(?:" + "|".join(f"({suffixes})" for suffixes in table) + ")$")
     replacements = list(table.values())

@@ -31,31 +31,35 @@ def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> Data
     early = replace(snapshot, relations=snapshot.relations.where(is_before("created_at", cutoff)))
     links = materialize(neighbor_links(early))
     labels = louvain(links, _COMMUNITY_LEVELS)
-    communities = relabel(links, labels).groupBy(F.col("src").alias("label")).agg(
-        F.count("*").alias("volume"), F.expr("count_if(src = dst) / (count(*) + 1) AS inward")
-    )
-    degrees = links.groupBy("src").count().toDF("id", "degree")
-    best_first = ["-degree", "id"]
-    nodes = assign_ids(labels.join(degrees, "id"), best_first, "overall_place")
-    nodes = materialize(number_within(nodes, ["label"], best_first, "local_place"))
-
-    # An entity and its neighbors can take up at most ``degree + 1`` of the leading places.
-    askers = lookup(nodes.selectExpr("id AS src", "label", "degree"), communities, "label")
-    slots = with_range(askers, "place", "1", f"degree + 1 + {limit}")
-    offered = ("id AS dst", "label AS dst_label", "degree AS dst_degree")
-    candidates = lookup(
-        slots, nodes.selectExpr("label", "local_place AS place", *offered), ["label", "place"]
-    ).unionByName(
-        lookup(slots, nodes.selectExpr("overall_place AS place", *offered), "place").where(
-            "label <> dst_label"
-        )
+    communities = (
+        relabel(links, labels)
+        .groupBy(F.col("src").alias("label"))
+        .agg(F.count("*").alias("volume"), F.expr("count_if(src = dst) / (count(*) + 1) AS inward"))
     )
+    nodes = labels.join(links.groupBy("src").count().toDF("id", "degree"), "id")
     chance = f"if(label = dst_label, inward / volume, 0) + (1 - inward) / {links.count() or 1}"
     scored = (
-        candidates.where("src <> dst")
+        _contenders(lookup(nodes, communities, "label"), limit)
         .selectExpr("src", "dst", f"dst_degree * ({chance}) AS score")
         .join(links, ["src", "dst"], "left_anti")
     )
     best = top_rows(scored, ["src"], [F.desc("score"), "dst"], limit)
     named = snapshot.with_names(best, name="src", suggested_name="dst")
     return named.select("name", "rank", "suggested_name", "score")
+
+
+def _contenders(nodes: DataFrame, limit: int) -> DataFrame:
+    """Each node (``src``) with the best-connected others (``dst``), in its community and overall.
+
+    The node and its neighbors can take up at most ``degree + 1`` of the leading places, so that
+    many more than ``limit`` are taken from each ranking.
+    """
+    best_first = ["-degree", "id"]
+    ranked = assign_ids(nodes, best_first, "overall_place")
+    ranked = materialize(number_within(ranked, ["label"], best_first, "local_place"))
+    slots = with_range(ranked.withColumnRenamed("id", "src"), "place", "1", f"degree + 1 + {limit}")
+    offered = ("id AS dst", "label AS dst_label", "degree AS dst_degree")
+    local = ranked.selectExpr("label", "local_place AS place", *offered)
+    overall = ranked.selectExpr("overall_place AS place", *offered)
+    insiders = lookup(slots, local, ["label", "place"]).where("src <> dst")
+    return insiders.unionByName(lookup(slots, overall, "place").where("label <> dst_label"))

@@ -25,6 +25,12 @@ _ENTITY_PREDICTIONS = {
     "confidence": "double",
 }
 
+_END_TYPES = ["from_type", "to_type"]
+# What is known about an edge, from the most to the least specific. A null stands for any type.
+_CONTEXTS = """posexplode(array(
+    array(from_type, to_type), array(NULL, to_type), array(from_type, NULL), array(NULL, NULL)
+)) AS (vagueness, context)"""
+
 
 def predict_entity_type(snapshot: Snapshot, cutoff: datetime, n_types: int = 32) -> DataFrame:
     """A ``predicted_type`` for each entity not known to be older than ``cutoff``.
@@ -83,23 +89,26 @@ def predict_relation_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
     It is the commonest type among the older edges between the same two entity types, and its share
     there is the ``confidence``. Without such edges one end's type decides, and at last neither.
     """
-    edges = typed_edges(snapshot).withColumns(
-        {
-            "from_type": F.lower(F.trim("from_type")),
-            "to_type": F.lower(F.trim("to_type")),
-            "is_known": is_before("created_at", cutoff),
-        }
+    normalized = {column: F.lower(F.trim(column)) for column in _END_TYPES}
+    edges = materialize(typed_edges(snapshot).withColumns(normalized))
+    is_known = is_before("created_at", cutoff)
+    held_out = edges.where(~is_known)
+    contexts = held_out.select(*_END_TYPES).distinct().selectExpr("*", _CONTEXTS)
+    answers = (
+        lookup(contexts, _commonest_relation_types(edges.where(is_known)), "context")
+        .groupBy(*_END_TYPES)
+        .agg(F.expr("min_by(struct(predicted_type, confidence), vagueness) AS answer"))
+    )
+    return lookup(held_out, answers, _END_TYPES, "left").selectExpr(
+        "id", "from_name", "to_name", "relation_type AS actual_type", "answer.*"
     )
-    edges = materialize(edges)
-    # From the most to the least specific; a null stands for any type.
-    contexts = """posexplode(array(
-        array(from_type, to_type), array(NULL, to_type), array(from_type, NULL), array(NULL, NULL)
-    )) AS (vagueness, context)"""
-    model = (
-        edges.where("is_known")
-        .groupBy("from_type", "to_type", "relation_type")
+
+
+def _commonest_relation_types(edges: DataFrame) -> DataFrame:
+    return (
+        edges.groupBy(*_END_TYPES, "relation_type")
         .count()
-        .selectExpr(contexts, "relation_type", "count")
+        .selectExpr(_CONTEXTS, "relation_type", "count")
         .groupBy("context", "relation_type")
         .agg(F.sum("count").alias("n"))
         .groupBy("context")
@@ -108,15 +117,3 @@ def predict_relation_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
             F.expr("max(n) / sum(n) AS confidence"),
         )
     )
-    held_out = edges.where("NOT is_known")
-    answers = (
-        held_out.select("from_type", "to_type")
-        .distinct()
-        .selectExpr("*", contexts)
-        .transform(lookup, model, "context")
-        .groupBy("from_type", "to_type")
-        .agg(F.expr("min_by(struct(predicted_type, confidence), vagueness) AS answer"))
-    )
-    return lookup(held_out, answers, ["from_type", "to_type"], "left").selectExpr(
-        "id", "from_name", "to_name", "relation_type AS actual_type", "answer.*"
-    )

@@ -41,7 +41,9 @@ def lookup_relations(graph: GraphTables, triples: DataFrame) -> DataFrame:
     return held_keys(triples, graph.name_edges(graph.relations), TRIPLE)
 
 
-def _referring_to(graph: GraphTables, rows: DataFrame, column: str, entities: DataFrame):
+def _referring_to(
+    graph: GraphTables, rows: DataFrame, column: str, entities: DataFrame
+) -> DataFrame:
     keys = entities.select(F.col(graph.KEY).alias(column))
     return lookup(rows, keys, column, "left_semi")
 

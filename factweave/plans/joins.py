@@ -73,13 +73,14 @@ def match_removals(
 def with_range(rows: DataFrame, column: str, first: str, last: str) -> DataFrame:
     """Repeat each row for every whole number between two SQL expressions, both included.
 
-    The range is unfolded in blocks, so that a long one is never held as a single array.
+    The range is unfolded in blocks, so that a long one is shared among tasks.
     """
     blocks = f"explode(sequence({first}, {last}, {_RANGE_BLOCK}))"
     numbers = f"explode(sequence(_block, least({last}, _block + {_RANGE_BLOCK - 1})))"
     return (
         rows.where(f"{first} <= {last}")
         .withColumn("_block", F.expr(blocks))
+        .hint("rebalance")
         .withColumn(column, F.expr(numbers))
         .drop("_block")
     )

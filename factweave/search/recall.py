@@ -44,7 +44,7 @@ def search_ranked(snapshot: Snapshot, queries: QueryTable, limit: int = 10) -> D
         .agg(F.sort_array(F.collect_list(F.struct("lexeme", "rarity"))).alias("terms"))
     )
 
-    def add_term(score, term):
+    def add_term(score: Column, term: Column) -> Column:
         repeats = F.size("lexemes") - F.size(F.array_remove("lexemes", term.lexeme))
         damping = _K1 * (1 - _B + _B * F.size("lexemes") / (mean_length or 1))
         return score + term.rarity * (_K1 + 1) * repeats / (repeats + damping)
