@@ -16,6 +16,8 @@ from factweave.plans.parallelism import spread
 _HASHES_PER_BAND = 6
 _MISS_RATE = 0.001
 _CROWDED_BUCKET = 32
+# A name unfolds into dozens of variants or hundreds of hashes, so a few of them fill a task.
+_NAME_BYTES_PER_TASK = 64 << 10
 
 
 def suggest_entity_names(snapshot: Snapshot, unknown: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def _variants(names: DataFrame, *edits: tuple[str, int]) -> DataFrame:
         for text, width in edits
     )
     return (
-        names.withColumn("folded", fold_name("name"))
+        spread(names, bytes_per_task=_NAME_BYTES_PER_TASK)
+        .withColumn("folded", fold_name("name"))
         .where("folded <> ''")
         .withColumn("place", F.expr("explode(sequence(0, length(folded) + 1))"))
         .withColumn("spelling", F.expr(f"explode(if(place = 0, array(folded), array({edited})))"))
@@ -109,7 +112,7 @@ def _candidate_pairs(spellings: DataFrame, threshold: float) -> DataFrame:
     n_bands = math.ceil(math.log(_MISS_RATE, 1 - hit_rate))
     minima = (F.min(F.xxhash64("hash", "band", F.lit(index))) for index in range(_HASHES_PER_BAND))
     buckets = materialize(
-        spread(spellings, "spelling")
+        spread(spellings, "spelling", bytes_per_task=_NAME_BYTES_PER_TASK)
         .select("spelling", F.explode("trigrams").alias("trigram"))
         .select("spelling", F.xxhash64("trigram").alias("hash"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))

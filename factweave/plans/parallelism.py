@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 _SMALL_INPUT_BYTES = 32 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
 
 
 def concurrently(*actions: Callable[[], T]) -> list[T]:
@@ -26,7 +25,7 @@ def concurrently(*actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, bytes_per_task: int = 256 << 10) -> DataFrame:
     """Share a small input among the cores before a step that is costly per row.
 
     A micro-batch or a small delivery is often one Parquet row group, and so would be parsed or
@@ -34,5 +33,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(size // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys) if tasks > 2 and size < _SMALL_INPUT_BYTES else rows
