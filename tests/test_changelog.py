@@ -89,7 +89,7 @@ def test_late_call_counts_at_its_place_and_undoes_a_failure(spark, store):
     facts = facts_by_name(store.load())
     assert (facts["Bob"], facts["Eve"]) == (["early"], ["first", "second"])
     assert store.read("failed_calls").isEmpty()
-    assert latest.notes["origin"]["first_seq"] == 20
+    assert latest.notes["cause"]["first_seq"] == 20
 
 
 def test_late_call_does_not_undo_the_work_of_other_jobs(spark, store):
