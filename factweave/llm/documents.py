@@ -7,23 +7,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factweave import session
+from factweave.plans.lineage import materialize
 
-SETTINGS = {
-    # Python holds several arrays with an entry per word, so a batch of texts must stay small.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # Once a step is written as a table its shuffle files, which can be corpus-sized, are dead.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SETTINGS`` and the library's general ones, except those that the owner has set."""
-    for key, value in SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Apply the library's settings and keep Arrow batches small, unless the owner has set them.
+
+    Python holds several arrays with an entry for each word of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     return session.configure(spark)
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize`` a step with corpus-sized shuffles, and have Spark drop those right after."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

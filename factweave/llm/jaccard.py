@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factweave.analytics.components import smallest_connected
-from factweave.llm.documents import configure, row_key, text_key, unused_name, whole_text
+from factweave.llm.documents import (
+    configure,
+    materialize_and_free,
+    row_key,
+    text_key,
+    unused_name,
+    whole_text,
+)
 from factweave.llm.set_join import LINKS, Threshold, join_tile
 from factweave.llm.shingle_sets import ordered_sets
 from factweave.plans.joins import lookup
@@ -66,7 +73,7 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
     keyed = {"text_key": text_key(F.col("text")), "n_bytes": F.octet_length("text")}
     rows = materialize(docs.withColumns(keyed).drop("text"))
     n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    texts = materialize(ordered_sets(docs, n_bytes, width, threshold))
+    texts = materialize_and_free(ordered_sets(docs, n_bytes, width, threshold))
     rows = lookup(rows, texts.drop("shared"), "text_key")
     sets = materialize(
         rows.groupBy("set_key", "size").agg(
@@ -76,7 +83,7 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
         )
     )
     joinable = texts.where("size(shared) > 0").join(sets.select("id", "copies"), "id")
-    links = materialize(
+    links = materialize_and_free(
         _tiles(joinable, _meetings(joinable, threshold), slice_sets)
         .groupBy("host", "low", "high")
         .applyInArrow(lambda tile: join_tile(tile, threshold), LINKS)
