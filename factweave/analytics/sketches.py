@@ -20,6 +20,8 @@ _TYPE_SKETCH_BITS = 14
 _ENTITY_SKETCH_BITS = 9
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1_000
+# The sketches of all input partitions are merged into this many, whose counts are then added up.
+_MERGING_TASKS = 256
 
 
 def _typed_facts(snapshot: Snapshot, *columns: str) -> DataFrame:
@@ -74,14 +76,19 @@ def approx_hot_names(items: DataFrame, share: float = 0.002) -> DataFrame:
 
     Counts are off by less than a quarter of that share, so no name below half of it is reported.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    return (
+    reported, tracked = math.ceil(8 / share), math.ceil(20 / share)
+    parts = materialize(
         items.select(F.explode(F.array("name", "to_name")).alias("name"))
         .where("name IS NOT NULL")
-        .selectExpr("count(*) AS total", f"approx_top_k(name, {reported}, {tracked}) AS top")
-        .selectExpr("total", "inline(top) AS (name, n_uses)")
-        .where(F.col("n_uses") >= 0.75 * share * F.col("total"))
-        .select("name", "n_uses")
+        .withColumn("part", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("part")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k(name, {reported}, {tracked}) AS top"))
+    )
+    return (
+        parts.selectExpr("inline(top) AS (name, n_uses)")
+        .groupBy("name")
+        .agg(F.sum("n_uses").alias("n_uses"))
+        .where(F.col("n_uses") >= 0.75 * share * parts.agg(F.sum("n")).scalar())
     )
 
 

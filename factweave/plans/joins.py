@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factweave.functions.lists import ordered_list
+
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 _RANGE_BLOCK = 1 << 16
+_MAX_PUSHED_KEYS = 1_000
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +41,39 @@ def lookup(
     return rows.join(unpartitioned(table), on, how)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the distinct ``keys``.
+
+    If the keys' first column has few values they also go into the scan as a filter, which skips
+    most of a table that is clustered by that column.
+    """
+    column = keys.columns[0]
+    values = keys.select(column).distinct().take(_MAX_PUSHED_KEYS + 1)
+    if len(values) <= _MAX_PUSHED_KEYS:
+        rows = rows.where(F.col(column).isin([value for (value,) in values]))
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
+def might_be_among(column: str, keys: DataFrame) -> Column:
+    """A Bloom filter for ``keys[column]``: true for all of them, and for few other values.
+
+    It lets rows without a partner be dropped before a shuffle. It takes at most 8 MB, and with
+    more than a million keys merely lets more rows pass.
+    """
+    n_words = min(keys.count() + 1, _MAX_FILTER_WORDS)
+    hashed = f"xxhash64({column})"
+    word = F.expr(f"int(pmod(shiftright({hashed}, 12), {n_words}))")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int({hashed} >> 6 & 63))")
+    words = (
+        keys.select(word.alias("word"), bits.alias("bits"))
+        .union(keys.sparkSession.range(n_words).selectExpr("id", "0L"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(ordered_list("word", "bits").alias("words"))
+    )
+    return F.get(words.scalar(), word).bitwiseAND(bits) == bits
+
+
 def held_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows`` that occur in ``stored``.
 
@@ -58,15 +95,17 @@ def flag_held(rows: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str
 
 
 def match_removals(
-    rows: DataFrame, removals: DataFrame, keys: Sequence[str], how: str
+    rows: DataFrame, removals: DataFrame, keys: Sequence[str], how: str, written: str = "batch"
 ) -> DataFrame:
     """Join ``rows`` to the removals of their key from a later ``batch``, which is ``removed_in``.
 
     ``removals`` has ``batch`` and one column for each of ``keys``, in the same order.
+    ``written`` is the SQL expression for a row's own batch.
     """
     theirs = zip(removals.drop("batch").columns, keys, strict=True)
     latest = removals.groupBy(*(F.expr(f"{column} AS removed_{key}") for column, key in theirs))
-    condition = " AND ".join([*(f"{key} = removed_{key}" for key in keys), "batch < removed_in"])
+    same_key = " AND ".join(f"{key} = removed_{key}" for key in keys)
+    condition = f"{same_key} AND {written} < removed_in"
     return lookup(rows, latest.agg(F.expr("max(batch) AS removed_in")), F.expr(condition), how)
 
 

@@ -14,14 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factweave.plans.joins import unpartitioned
+from factweave.plans.joins import lookup, unpartitioned
 from factweave.plans.lineage import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.factweave.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 20_000
 
-# A group that is not among this many largest holds under a thousandth of the rows.
-_MAX_HOT_GROUPS = 1_000
+# Up to this many hot groups are picked out by a filter, and more by a join.
+MAX_LISTED_GROUPS = 1_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 
@@ -67,33 +67,40 @@ def with_running(
 
     ``order`` lists SQL expressions that sort a group ascending. Rows that tie come in any order.
     """
-    is_hot = _hot_groups(rows, keys)
-    ordinary = (rows if is_hot is None else rows.where(~is_hot)).withColumns(
+    ordinary, hot = _split_off_hot_groups(rows, keys)
+    ordinary = ordinary.withColumns(
         {
             name: run.combine(run.aggregate(run.value).over(run.frame(keys, order)), F.lit(None))
             for name, run in columns.items()
         }
     )
-    if is_hot is None:
+    if hot is None:
         return ordinary
-    return ordinary.unionByName(_run_in_slices(rows.where(is_hot), keys, order, columns))
+    return ordinary.unionByName(_run_in_slices(hot, keys, order, columns))
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the rows of oversized groups, or ``None`` if there are no such groups."""
+def _split_off_hot_groups(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of all oversized groups if there are any."""
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
     fingerprint = F.xxhash64(*keys)
     hot = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .groupBy(fingerprint.alias("_hot_group"))
         .count()
         .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_GROUPS)
+        .drop("count")
     )
-    return fingerprint.isin([group.fingerprint for group in hot]) if hot else None
+    listed = [group for (group,) in hot.orderBy("_hot_group").take(MAX_LISTED_GROUPS + 1)]
+    if not listed:
+        return rows, None
+    if len(listed) <= MAX_LISTED_GROUPS:
+        return rows.where(~fingerprint.isin(listed)), rows.where(fingerprint.isin(listed))
+    hot, is_same = materialize(hot), fingerprint == F.col("_hot_group")
+    return lookup(rows, hot, is_same, "left_anti"), lookup(rows, hot, is_same, "left_semi")
 
 
 def _run_in_slices(
@@ -124,8 +131,10 @@ def _run_in_slices(
             for name, run in columns.items()
         }
     )
-    # Slices are consecutive ranges, so there are fewer totals than hot groups plus partitions.
-    return local.join(F.broadcast(carried), slice_keys).select(
+    # Slices are consecutive ranges, so a slice continues at most one group and is continued by at
+    # most one. That leaves two rows per partition, however many groups there are.
+    continued = carried.where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in columns))
+    return local.join(F.broadcast(continued), slice_keys, "left").select(
         *rows.columns,
         *(
             run.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)

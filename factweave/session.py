@@ -16,6 +16,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Of a repeated JSON key the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Let a scan skip by each of this many wanted keys, and not just by the range that they span.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
+    # Streams remember every call number they have seen, which outgrows the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Only read when the session starts.
@@ -23,10 +29,6 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every call number they have seen, which outgrows the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

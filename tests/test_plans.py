@@ -24,8 +24,11 @@ from tests.support.compare import executed_plan, rows_of
 from tests.support.graphs import frame
 
 
-@pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
-def test_running_aggregates_of_hot_and_ordinary_groups(request, session):
+@pytest.mark.parametrize(
+    ("session", "listed"), [("spark", 1000), ("large_scale_spark", 1000), ("large_scale_spark", 1)]
+)
+def test_running_aggregates_of_hot_and_ordinary_groups(request, session, listed, monkeypatch):
+    monkeypatch.setattr("factweave.plans.ordering.MAX_LISTED_GROUPS", listed)
     chance = random.Random(0)
     groups = {
         key: [chance.choice([None, *range(-5, 50)]) for _ in range(size)]
