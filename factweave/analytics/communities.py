@@ -11,61 +11,61 @@ from factweave.model import Snapshot
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 
-_WORTH_ANOTHER_LEVEL = 0.05
+# Modularity, which is at most 1, has converged once a step adds less than this.
+TOLERANCE = 0.001
 
 
-def louvain(links: DataFrame, max_levels: int | None = None, refinements: int = 1) -> DataFrame:
-    """A community ``label`` for each ``id`` of symmetric ``links``, by the Louvain method.
+def louvain_levels(links: DataFrame, tolerance: float = TOLERANCE) -> list[DataFrame]:
+    """Ever coarser communities of symmetric ``links``, by the Louvain method.
 
-    Nodes join the neighbors that raise modularity most. Communities then become the nodes of the
-    next level, until a level gains little (Blondel et al., 2008). Weights are integers and ties are
-    broken by hash, so the same links always give the same labels.
+    The first level gives each ``id`` a ``label``, and each further one relabels the one before.
+    Nodes join the neighbors that raise modularity most until it converges. Communities then become
+    the nodes of the next level, until that gains nothing either (Blondel et al., 2008). Weights are
+    integers and ties are broken by hash, so the same links always give the same labels.
     """
     weighted = materialize(links.selectExpr("src", "dst", "1L AS weight"))
-    nodes = _nodes(weighted)
-    total, modularity = _size_and_modularity(nodes)
-    levels = []
-    while total and len(levels) != max_levels:
-        labels = _find_communities(weighted, nodes, total, refinements)
-        merged = relabel(weighted, labels).groupBy("src", "dst")
-        weighted = materialize(merged.agg(F.sum("weight").alias("weight")))
-        nodes = _nodes(weighted)
-        gain = _size_and_modularity(nodes)[1] - modularity
+    total, levels = weighted.count(), []
+    while total:
+        degrees = weighted.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
+        nodes = materialize(degrees.withColumn("label", F.col("id")))
+        labels, weighted, gain = _converge(weighted, nodes, total, tolerance)
         if gain > 0:
             levels.append(labels)
-        if gain < _WORTH_ANOTHER_LEVEL:
+        if gain < tolerance:
             break
-        modularity += gain
-    return compose_labels(levels or [links.selectExpr("src AS id", "src AS label").distinct()])
+    return levels or [links.selectExpr("src AS id", "src AS label").distinct()]
 
 
-def _nodes(weighted: DataFrame) -> DataFrame:
-    """Each node as a community of its own, with its ``degree`` and the weight ``inside`` it."""
-    return materialize(
-        weighted.groupBy(F.col("src").alias("id"), F.col("src").alias("label")).agg(
-            F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
-        )
-    )
-
-
-def _size_and_modularity(nodes: DataFrame) -> tuple[int, float]:
-    total, inside, squares = nodes.selectExpr(
-        "sum(degree)", "sum(inside)", "sum(CAST(degree AS decimal(18)) * degree)"
-    ).first()
-    return (total, inside / total - int(squares) / total**2) if total else (0, 0.0)
-
-
-def _find_communities(
-    weighted: DataFrame, nodes: DataFrame, total: int, refinements: int
-) -> DataFrame:
-    """Group single nodes around their best partners, then let each reconsider."""
+def _converge(
+    weighted: DataFrame, nodes: DataFrame, total: int, tolerance: float
+) -> tuple[DataFrame, DataFrame, float]:
+    """One level's labels, the links between its communities, and what it adds to modularity."""
+    labels, contracted = nodes.select("id", "label"), weighted
+    start = best = _modularity(weighted, total)
     choices = _best_moves(weighted, nodes, total)
     # All nodes choose at once, so two that choose each other would merely trade places.
     onward = choices.selectExpr("id AS label", "label AS onward")
     nodes = lookup(choices, onward, "label").withColumn("label", F.least("label", "onward"))
-    for _ in range(refinements):
+    while True:
+        merged = relabel(weighted, nodes.select("id", "label")).groupBy("src", "dst")
+        merged = materialize(merged.agg(F.sum("weight").alias("weight")))
+        gain = _modularity(merged, total) - best
+        if gain > 0:
+            labels, contracted, best = nodes.select("id", "label"), merged, best + gain
+        if gain < tolerance:
+            return labels, contracted, best - start
         nodes = _best_moves(weighted, nodes, total)
-    return nodes.select("id", "label")
+
+
+def _modularity(weighted: DataFrame, total: int) -> float:
+    """The modularity with each node as a community."""
+    inside, squares = (
+        weighted.groupBy("src")
+        .agg(F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
+        .selectExpr("sum(inside)", "sum(CAST(degree AS decimal(18)) * degree)")
+        .first()
+    )
+    return inside / total - int(squares) / total**2
 
 
 def _best_moves(weighted: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
@@ -89,8 +89,8 @@ def _best_moves(weighted: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
 
 def entity_communities(snapshot: Snapshot) -> DataFrame:
     """Each entity's ``community``, named by its smallest id, and that community's ``n_members``."""
-    communities = name_by_smallest(louvain(neighbor_links(snapshot)), "community")
-    return every_entity(snapshot, communities, "community")
+    labels = compose_labels(louvain_levels(neighbor_links(snapshot)))
+    return every_entity(snapshot, name_by_smallest(labels, "community"), "community")
 
 
 def triangle_counts(snapshot: Snapshot) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def zoneless(moment: datetime) -> Column:
+    """A literal that means the same in any session time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def is_before(column: str, moment: datetime) -> Column:
-    """Whether a zoneless timestamp is known to be before ``moment``, in any session time zone."""
-    return F.coalesce(F.col(column) < F.lit(moment.isoformat()).cast("timestamp_ntz"), F.lit(False))
+    """A plain comparison, which a scan can evaluate itself; null for a null timestamp."""
+    return F.col(column) < zoneless(moment)

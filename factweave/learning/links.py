@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factweave.analytics.communities import louvain
+from factweave.analytics.communities import louvain_levels
+from factweave.analytics.components import compose_labels
 from factweave.analytics.links import neighbor_links, relabel
 from factweave.functions.times import is_before
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup, with_range
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import assign_ids, number_within, top_rows
+from factweave.plans.parallelism import concurrently
 
-# Further levels merge circles of acquaintances into regions, which predict links worse.
-_COMMUNITY_LEVELS = 2
+# One early link in this many is set aside to choose how coarse the communities should be.
+_VALIDATION_SHARE = 10
 
 
 def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> DataFrame:
@@ -30,17 +35,10 @@ def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> Data
     """
     early = replace(snapshot, relations=snapshot.relations.where(is_before("created_at", cutoff)))
     links = materialize(neighbor_links(early))
-    labels = louvain(links, _COMMUNITY_LEVELS)
-    communities = (
-        relabel(links, labels)
-        .groupBy(F.col("src").alias("label"))
-        .agg(F.count("*").alias("volume"), F.expr("count_if(src = dst) / (count(*) + 1) AS inward"))
-    )
-    nodes = labels.join(links.groupBy("src").count().toDF("id", "degree"), "id")
-    chance = f"if(label = dst_label, inward / volume, 0) + (1 - inward) / {links.count() or 1}"
+    chance = _chance(links.count())
     scored = (
-        _contenders(lookup(nodes, communities, "label"), limit)
-        .selectExpr("src", "dst", f"dst_degree * ({chance}) AS score")
+        _contenders(_block_model(links, _best_labels(links)), limit)
+        .selectExpr("src", "dst", f"{chance} AS score")
         .join(links, ["src", "dst"], "left_anti")
     )
     best = top_rows(scored, ["src"], [F.desc("score"), "dst"], limit)
@@ -48,6 +46,48 @@ def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> Data
     return named.select("name", "rank", "suggested_name", "score")
 
 
+def _chance(n_links: int) -> str:
+    """SQL for how likely a new link from a node of ``_block_model`` is to end at ``dst``."""
+    inside = "if(label = dst_label, inward / volume, 0)"
+    return f"dst_degree * ({inside} + (1 - inward) / {n_links or 1})"
+
+
+def _block_model(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node with its ``degree`` and ``label``, and its community's ``volume`` and ``inward``.
+
+    A node without a label is a community of its own.
+    """
+    degrees = links.groupBy("src").count().toDF("id", "degree")
+    nodes = degrees.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    nodes = materialize(nodes)
+    communities = (
+        relabel(links, nodes.select("id", "label"))
+        .groupBy(F.col("src").alias("label"))
+        .agg(F.count("*").alias("volume"), F.expr("count_if(src = dst) / (count(*) + 1) AS inward"))
+    )
+    return lookup(nodes, communities, "label")
+
+
+def _best_labels(links: DataFrame) -> DataFrame:
+    """The level of communities under which links that were set aside are the most likely."""
+    pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
+    is_aside = F.pmod(pair, F.lit(_VALIDATION_SHARE)) == 0
+    training, aside = links.where(~is_aside), links.where(is_aside)
+    levels, chance = louvain_levels(training), _chance(training.count())
+
+    def judged(depth: int) -> tuple[Decimal, DataFrame]:
+        labels = compose_labels(levels[:depth])
+        nodes = _block_model(training, labels)
+        ends = nodes.selectExpr("id AS dst", "label AS dst_label", "degree AS dst_degree")
+        pairs = lookup(lookup(aside, nodes.withColumnRenamed("id", "src"), "src"), ends, "dst")
+        # A decimal sum does not depend on its order.
+        [likelihood] = pairs.selectExpr(f"sum(CAST(ln({chance}) AS decimal(20, 9)))").first()
+        return likelihood or Decimal(0), labels
+
+    options = concurrently(*(partial(judged, depth + 1) for depth in range(len(levels))))
+    return max(options, key=itemgetter(0))[1]
+
+
 def _contenders(nodes: DataFrame, limit: int) -> DataFrame:
     """Each node (``src``) with the best-connected others (``dst``), in its community and overall.
 

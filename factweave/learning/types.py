@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.analytics.links import stored_edges, typed_edges
 from factweave.functions.text import word_tokens
 from factweave.functions.times import is_before
-from factweave.model import Snapshot, conform
+from factweave.model import Snapshot
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 
-_FEATURES = 1 << 14
-_ENTITY_PREDICTIONS = {
-    "name": "string",
-    "actual_type": "string",
-    "predicted_type": "string",
-    "confidence": "double",
-}
+_SMOOTHING = 0.1
+# Logarithms are summed as decimals, so that the sums do not depend on their order.
+_EXACT = "decimal(28, 12)"
 
 _END_TYPES = ["from_type", "to_type"]
 # What is known about an edge, from the most to the least specific. A null stands for any type.
@@ -32,39 +25,65 @@ _CONTEXTS = """posexplode(array(
 )) AS (vagueness, context)"""
 
 
-def predict_entity_type(snapshot: Snapshot, cutoff: datetime, n_types: int = 32) -> DataFrame:
+def _is_known(cutoff: datetime) -> Column:
+    return is_before("created_at", cutoff).eqNullSafe(True)
+
+
+def predict_entity_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
     """A ``predicted_type`` for each entity not known to be older than ``cutoff``.
 
-    Naive Bayes learns the ``n_types`` commonest types of the older entities from the words of their
-    names and facts and the types of their edges. Features are hashed, so the model's size is fixed.
+    Naive Bayes learns every type of the older entities from the words of their names and facts and
+    the types of their edges. The model is a table of counts, and is applied by a join. An entity is
+    weighed against the types that it shares a clue with; sharing none, it gets the commonest.
     """
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES, binary=True)
-    entities = snapshot.entities.select(
-        "id",
-        "name",
-        F.lower(F.trim("entity_type")).alias("actual_type"),
-        is_before("created_at", cutoff).alias("is_known"),
+    label, is_known = F.lower(F.trim("entity_type")), _is_known(cutoff)
+    entities = snapshot.entities.select("id", "name", label.alias("label"), is_known.alias("known"))
+    clues = materialize(lookup(_entity_clues(snapshot), entities.drop("name"), "id"))
+    priors = materialize(entities.where("known").groupBy("label").agg(F.count("*").alias("prior")))
+    commonest, share = priors.selectExpr(
+        "min_by(label, (-prior, label))", "max(prior) / sum(prior)"
+    ).first()
+    scores = materialize(_log_likelihoods(clues, priors))
+    best = scores.groupBy("id").agg(
+        F.max("score").alias("best"), F.expr("min_by(label, (-score, label)) AS guess")
+    )
+    odds = F.sum(F.exp(F.col("score") - F.col("best")).cast(_EXACT)).cast("double")
+    guesses = lookup(scores, best, "id").groupBy("id", "guess").agg((1 / odds).alias("chance"))
+    return (
+        entities.where("NOT known")
+        .join(guesses, "id", "left")
+        .select(
+            "name",
+            F.col("label").alias("actual_type"),
+            F.coalesce("guess", F.lit(commonest)).alias("predicted_type"),
+            F.coalesce("chance", F.lit(share)).alias("confidence"),
+        )
     )
-    examples = hashing.transform(materialize(entities.join(_entity_clues(snapshot), "id")))
-    known, held_out = examples.where("is_known"), examples.where("NOT is_known")
-    commonest = known.groupBy("actual_type").count().orderBy(F.desc("count"), "actual_type")
-    types = [row.actual_type for row in commonest.take(n_types)]
-    if not types:
-        return conform(held_out, _ENTITY_PREDICTIONS)
-
-    label = F.array_position(F.lit(types), F.col("actual_type")) - 1
-    model = NaiveBayes(smoothing=0.1).fit(known.withColumn("label", label).where("label >= 0"))
-    predictions = model.transform(held_out).withColumns(
-        {
-            "predicted_type": F.get(F.lit(types), F.col("prediction").cast("int")),
-            "confidence": F.array_max(vector_to_array(F.col("probability"))),
-        }
+
+
+def _log_likelihoods(clues: DataFrame, priors: DataFrame) -> DataFrame:
+    """The ``score`` of each ``label`` for each held-out ``id`` that shares a clue with it.
+
+    Every clue first counts as one that the label never had. Only those that it did have need a row
+    of their own, to add what they ``gain`` over that.
+    """
+    counts = materialize(clues.where("known").groupBy("label", "clue").count())
+    vocabulary = materialize(counts.select("clue").distinct())
+    unseen = F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * vocabulary.count()))
+    labels = counts.groupBy("label").agg(unseen.alias("unseen")).join(priors, "label")
+    evidence = lookup(clues.where("NOT known").select("id", "clue"), vocabulary, "clue", "semi")
+    gain = F.log1p(F.col("count") / _SMOOTHING).cast(_EXACT)
+    gains = (
+        lookup(evidence, counts.withColumn("gain", gain), "clue")
+        .groupBy("id", "label")
+        .agg(F.sum("gain").alias("gain"))
     )
-    return conform(predictions, _ENTITY_PREDICTIONS)
+    sized = lookup(lookup(gains, evidence.groupBy("id").count(), "id"), labels, "label")
+    return sized.selectExpr("id", "label", "ln(prior) + count * unseen + gain AS score")
 
 
 def _entity_clues(snapshot: Snapshot) -> DataFrame:
-    """Each entity's set of hashed clues. Hashing first bounds the set even for a hub."""
+    """One row per entity ``id`` and distinct hashed ``clue``."""
     # The outline of "Dr. Ada-2" is "Aa. Aa-2".
     outline = F.regexp_replace(F.regexp_replace("name", r"\p{Ll}+", "a"), r"\p{Lu}+", "A")
     name_clue = F.explode(F.array_append(word_tokens("name"), outline))
@@ -79,8 +98,7 @@ def _entity_clues(snapshot: Snapshot) -> DataFrame:
             ),
         )
     )
-    bucket = F.pmod(F.hash("source", "clue"), F.lit(16 * _FEATURES))
-    return clues.groupBy("id").agg(F.collect_set(bucket).alias("clues"))
+    return clues.select("id", F.xxhash64("source", "clue").alias("clue")).distinct()
 
 
 def predict_relation_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
@@ -91,7 +109,7 @@ def predict_relation_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
     """
     normalized = {column: F.lower(F.trim(column)) for column in _END_TYPES}
     edges = materialize(typed_edges(snapshot).withColumns(normalized))
-    is_known = is_before("created_at", cutoff)
+    is_known = _is_known(cutoff)
     held_out = edges.where(~is_known)
     contexts = held_out.select(*_END_TYPES).distinct().selectExpr("*", _CONTEXTS)
     answers = (

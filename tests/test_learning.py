@@ -55,3 +55,16 @@ def test_topics_are_described_by_their_own_words(spark):
     assigned, topics = cluster_entities(snapshot_of(spark, entities), n_topics=2)
     assert assigned.count() == 6
     assert sorted(rows_of(topics.drop("topic"))) == [(3, ("plough",)), (3, ("sail", "tide"))]
+
+
+def test_the_rarest_of_many_types_can_be_predicted(spark):
+    sizes = {kind: 3 if kind < 39 else 2 for kind in range(40)}
+    entities = {
+        f"{'old' if n else 'new'} {kind}x{n}": (f"type {kind}", [f"sign{kind} mark{kind}"])
+        for kind, size in sizes.items()
+        for n in range(size)
+    }
+    age = F.expr("if(name LIKE 'old%', timestamp_ntz'2024-01-01 00:00:00', NULL)")
+    graph = relabelled(snapshot_of(spark, entities), "entities", "created_at", age)
+    predictions = predict_entity_type(graph, CUTOFF).select("actual_type", "predicted_type")
+    assert dict(rows_of(predictions)) == {f"type {kind}": f"type {kind}" for kind in sizes}
