@@ -21,6 +21,9 @@ _REGEX = r"""
         ELSE concat(r'\x{', hex(ascii(right(symbol, 1))), '}') END), ''), r'\z)')
 """
 
+# A query of nothing but wildcards only asks for as many characters as it has underscores.
+_LENGTH_TEST = r"concat(r'(?s)\A.{', length(replace(query, '%')), '}')"
+
 _LONGEST_LITERAL = r"""
     array_max(transform(
         transform(
@@ -36,10 +39,11 @@ def with_pattern(queries: DataFrame) -> DataFrame:
     ``literal`` is the longest stretch without wildcards, which every matching text contains.
     ``regex`` is the whole pattern, or null if containing ``literal`` is all there is to it.
     """
+    regex = F.expr(f"if(literal = '', {_LENGTH_TEST}, {_REGEX})")
     return (
         queries.withColumn("_symbols", F.expr(_SYMBOLS))
         .withColumn("literal", F.coalesce(F.expr(_LONGEST_LITERAL), F.lit("")))
-        .withColumn("regex", F.when(F.col("query").rlike(r"[%_\\]"), F.expr(_REGEX)))
+        .withColumn("regex", F.when(F.col("query").rlike(r"[%_\\]"), regex))
         .drop("_symbols")
     )
 

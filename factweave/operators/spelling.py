@@ -13,6 +13,8 @@ from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
 
+BUCKET_SLICE = 512
+
 _HASHES_PER_BAND = 6
 _MISS_RATE = 0.001
 _CROWDED_BUCKET = 32
@@ -127,13 +129,33 @@ def _candidate_pairs(spellings: DataFrame, threshold: float) -> DataFrame:
         .select(F.xxhash64("bucket", "trigram").alias("bucket"), "spelling")
     )
     roomy = sized.where(F.col("count") <= _CROWDED_BUCKET).select("bucket", "spelling")
-    members = materialize(roomy.unionByName(split))
+    return _pairs_sharing_a_bucket(materialize(roomy.unionByName(split)))
+
+
+def _pairs_sharing_a_bucket(members: DataFrame) -> DataFrame:
+    """Each pair once, from the first bucket that holds both.
+
+    A bucket is cut into slices that meet two at a time, so no task compares more than two slices.
+    """
+    counts = members.groupBy("bucket").count().where("count > 1")
+    slices = counts.selectExpr("bucket", f"ceil(count / {BUCKET_SLICE}) AS n_slices")
+    placed = materialize(
+        lookup(members, slices, "bucket")
+        .groupBy("spelling")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "n_slices"))).alias("places"))
+    )
+    tiled = placed.selectExpr("spelling", "places.bucket AS buckets", "inline(places)").selectExpr(
+        *("spelling", "buckets", "bucket"),
+        "pmod(xxhash64(spelling), n_slices) AS own_slice",
+        "explode(sequence(0, n_slices - 1)) AS other_slice",
+    )
+    left = tiled.toDF("left", "left_buckets", "bucket", "left_slice", "right_slice")
+    right = tiled.toDF("right", "right_buckets", "bucket", "right_slice", "left_slice")
+    # Spark sizes exploded rows like their source, and without the hint might broadcast them.
     return (
-        members.toDF("bucket", "left")
-        .join(members.toDF("bucket", "right"), "bucket")
-        .where("left < right")
+        left.join(right.hint("merge"), ["bucket", "left_slice", "right_slice"])
+        .where("left < right AND array_intersect(left_buckets, right_buckets)[0] = bucket")
         .select("left", "right")
-        .distinct()
     )
 
 

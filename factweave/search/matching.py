@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from factweave.functions.lexemes import Analyzer, common_prefix
 from factweave.functions.patterns import matches_pattern, with_pattern
-from factweave.plans.joins import lookup
+from factweave.plans.joins import lookup, might_be_among, union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
 
@@ -24,7 +24,12 @@ BROADCAST_BYTES_SETTING = "spark.factweave.broadcastQueryBytes"
 DEFAULT_BROADCAST_BYTES = 2 << 20
 
 _BYTES_PER_QUERY_ROW = 16
-_GRAM_BYTES = [8, 4, 2, 1, 0]
+_GRAM_BYTES = [8, 4, 2, 1]
+# Up to this many literals are sought one by one in the JVM, which beats a trip to Python.
+MAX_LISTED_LITERALS = 64
+# A pattern without a literal suits any text that is long enough. On a shuffle, texts meet such
+# patterns under this many keys.
+_CATCH_ALL_KEYS = 256
 
 
 class Query:
@@ -128,7 +133,9 @@ class QueryTable:
         # Anchors travel with a row number only; with its text each would cost the text's length.
         numbered = materialize(texts.withColumn("_text_row", F.monotonically_increasing_id()))
         offered = numbered.select("_text_row", F.explode(anchors).alias("anchor"))
-        return offered.join(probes, "anchor").join(numbered, "_text_row")
+        probes = materialize(probes, texts.sparkSession)
+        wanted = offered.where(might_be_among("anchor", probes))
+        return wanted.join(probes, "anchor").join(numbered, "_text_row")
 
 
 def _with_rarest(queries: DataFrame, options: str) -> DataFrame:
@@ -149,9 +156,10 @@ def _with_rarest(queries: DataFrame, options: str) -> DataFrame:
 def _literals_within(text: Column, patterns: DataFrame) -> Column:
     """Which of a small table's literals a text contains, found in one pass over the text."""
     literals = {row.literal for row in patterns.select("literal").collect()}
+    if len(literals) <= MAX_LISTED_LITERALS:
+        listed = F.lit(sorted(literals)).cast("array<string>")
+        return F.filter(listed, lambda literal: text.contains(literal))
     always = literals & {""}
-    if literals == always:
-        return F.lit(list(always)).cast("array<string>")
     shared = patterns.sparkSession.sparkContext.broadcast(literals - always)
 
     def literals_within(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -171,7 +179,7 @@ def _literals_within(text: Column, patterns: DataFrame) -> Column:
 
 def _byte_grams(text: str, width: str | int) -> Column:
     """The hashes of all runs of ``width`` bytes. Bytes, unlike letters, slice in constant time."""
-    starts = f"sequence(1, if({width} = 0, 1, greatest(1, length(bytes) - {width} + 1)))"
+    starts = f"sequence(1, greatest(1, length(bytes) - {width} + 1))"
     grams = f"transform({starts}, start -> xxhash64(substring(bytes, start, {width})))"
     # The outer transform only binds ``bytes``, so that the text is converted once.
     return F.expr(f"transform(array(CAST({text} AS binary)), bytes -> {grams})[0]")
@@ -179,13 +187,16 @@ def _byte_grams(text: str, width: str | int) -> Column:
 
 def _with_gram_anchor(patterns: DataFrame) -> DataFrame:
     """Anchor each pattern at a run of bytes from its literal, as wide as the literal allows."""
-    widest = F.filter(F.lit(_GRAM_BYTES), lambda width: width <= F.octet_length("literal"))[0]
-    sized = patterns.withColumn("width", widest)
+    fitting = F.filter(F.lit(_GRAM_BYTES), lambda width: width <= F.octet_length("literal"))
+    sized = patterns.where("literal <> ''").withColumn("width", F.array_max(fitting))
     options = sized.withColumn("grams", _byte_grams("literal", "width"))
-    return _with_rarest(options, "grams").drop("grams")
+    every_key = F.explode(F.sequence(F.lit(0), F.lit(_CATCH_ALL_KEYS - 1)))
+    catch_alls = patterns.where("literal = ''").withColumn("anchor", every_key)
+    return union_all([_with_rarest(options, "grams").drop("grams"), catch_alls])
 
 
 def _grams_within(text: str, probes: DataFrame) -> Column:
-    """A text's distinct runs of bytes, in each of the few widths that the probes use."""
-    widths = [row.width for row in probes.select("width").distinct().collect()]
-    return F.array_distinct(F.concat(*(_byte_grams(text, width) for width in widths)))
+    """A text's catch-all key, and its distinct runs of bytes in the widths that the probes use."""
+    widths = [row.width for row in probes.select("width").dropna().distinct().collect()]
+    catch_all = F.array(F.pmod(F.xxhash64(text), F.lit(_CATCH_ALL_KEYS)))
+    return F.array_distinct(F.concat(catch_all, *(_byte_grams(text, width) for width in widths)))

@@ -1,6 +1,11 @@
 import pytest
 
-from factweave.operators.read import collect_observations, open_nodes, read_graph
+from factweave.operators.read import (
+    collect_observations,
+    entity_observations,
+    open_nodes,
+    read_graph,
+)
 from factweave.search.matching import QueryTable
 from factweave.search.nodes import search_hits, search_many, search_nodes
 from tests.support.compare import rows_of
@@ -73,3 +78,8 @@ def test_table_of_searches_agrees_with_single_searches(spark, graph):
     queries = QueryTable(frame(spark, enumerate(SEARCHES), "query_id bigint, query string"))
     expected = [(key, name) for key, hits in enumerate(SEARCHES.values()) for name in sorted(hits)]
     assert sorted(rows_of(search_many(graph, queries).select("query_id", "name"))) == expected
+
+
+def test_facts_of_named_entities_come_by_name_and_then_oldest_first(graph):
+    facts = entity_observations(graph, ["Alice", "Acme"]).select("content").collect()
+    assert [row.content for row in facts] == ENTITIES["Acme"][1] + ENTITIES["Alice"][1]

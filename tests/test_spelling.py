@@ -23,7 +23,8 @@ def test_suggestions_for_all_short_names_and_a_long_one(spark):
     assert_same_rows(suggestions, brute_force.suggest_entity_names(tables))
 
 
-def test_similar_names_are_found_in_a_family_that_crowds_the_buckets(spark):
+def test_similar_names_are_found_in_a_family_that_crowds_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr("factweave.operators.spelling.BUCKET_SLICE", 8)
     chance = random.Random(0)
     words = ["".join(chance.choices("bcdfghklmnprstvz", k=9)) for _ in range(400)]
     family = [f"Quarterly Planning Workshop {word}{end}" for word in words for end in ("", "s")]
