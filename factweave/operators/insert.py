@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from factweave.functions.lists import ordered_list
 from factweave.model import FACT_KEY, ITEM_ORDER, TRIPLE, Change, Graph, conform
-from factweave.operators.validation import failed_calls, first_fault, not_found
+from factweave.operators.creation_failures import failed_creations
+from factweave.operators.validation import failed_calls, first_fault, not_found, without_calls
 from factweave.plans.joins import absent_from, flag_held, held_keys, lookup
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows
@@ -80,11 +81,6 @@ def append_rows(graph: Graph, **accepted: DataFrame) -> Change:
     return Change(graph.batch, batch, added)
 
 
-def without_calls(items: DataFrame, calls: DataFrame) -> DataFrame:
-    """The items that belong to none of ``calls``."""
-    return lookup(items, calls.select("call_seq").distinct(), "call_seq", "left_anti")
-
-
 def create_entities(graph: Graph, requests: DataFrame) -> Change:
     """Insert the entities whose name is new, with their first facts. Others are left untouched.
 
@@ -92,7 +88,7 @@ def create_entities(graph: Graph, requests: DataFrame) -> Change:
     its item would be created. The change's result is the created items.
     """
     candidates = materialize(new_entities(graph, requests))
-    failed = _failed_creations(candidates)
+    failed = failed_creations(_contested_claims(candidates))
     created = materialize(first_wins(without_calls(candidates, failed), ["name"]))
     change = append_rows(
         graph, entities=created, observations=listed_facts(created, "name", "observations")
@@ -100,28 +96,12 @@ def create_entities(graph: Graph, requests: DataFrame) -> Change:
     return change.reporting(failed_calls=failed).returning(created)
 
 
-def _failed_creations(candidates: DataFrame) -> DataFrame:
-    """The calls with an incomplete item whose name no earlier item managed to create.
-
-    One failure can expose the next, because a failed call creates none of its names. Failures only
-    ever accumulate, so they are recomputed, on the few names concerned, until none is added.
-    """
+def _contested_claims(candidates: DataFrame) -> DataFrame:
+    """Each call's first item for each of the few names that some incomplete item has."""
     items = candidates.select(*ITEM_ORDER, "name", first_fault("create_entities").alias("reason"))
     doubtful = items.where("reason IS NOT NULL").select(F.col("name").alias("doubtful")).distinct()
     concerned = lookup(items, doubtful, F.expr("name <=> doubtful"), "left_semi")
-    claims = materialize(first_wins(concerned, ["name", "call_seq"]))
-    complete, n_failed = claims.where("reason IS NULL"), 0
-    standing = complete
-    while True:
-        creators = standing.groupBy("name").agg(F.min("call_seq").alias("created_by"))
-        exposed = lookup(claims, creators, "name", "left").where(
-            "created_by IS NULL OR created_by > call_seq"
-        )
-        failed = materialize(failed_calls(exposed, "create_entities"))
-        n_before, n_failed = n_failed, failed.count()
-        if n_failed == n_before:
-            return failed
-        standing = without_calls(complete, failed)
+    return materialize(first_wins(concerned, ["name", "call_seq"]))
 
 
 def add_observations(graph: Graph, requests: DataFrame) -> Change:

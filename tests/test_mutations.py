@@ -1,3 +1,7 @@
+from unittest.mock import Mock
+
+from factweave.model import Graph
+from factweave.operators import creation_failures
 from factweave.operators.delete import delete_entities, delete_observations, delete_relations
 from factweave.operators.insert import add_observations, create_entities, create_relations
 from tests.support.compare import rows_of
@@ -90,3 +94,15 @@ def test_entity_created_again_starts_empty(spark, graph):
     again = after.apply(create_entities(after, comeback))
     assert facts_by_name(again)["Alice"] == ["new"]
     assert edge_list(again) == sorted(edge for edge in EDGES if "Alice" not in edge)
+
+
+def test_long_chain_of_failing_creations_takes_few_passes(large_scale_spark, monkeypatch):
+    spark, writes = large_scale_spark, Mock(wraps=creation_failures.materialize)
+    monkeypatch.setattr(creation_failures, "materialize", writes)
+    # Each call's incomplete item would be harmless, had the call before it succeeded.
+    calls = [[(f"n{n}", None, []), (f"n{n + 1}", "t", [])] for n in range(210)]
+    calls.insert(200, [("n200", "t", [])])
+    change = create_entities(Graph.empty(spark), requests(spark, ENTITY_ITEM, *calls))
+    assert [call_seq for call_seq, *_ in failures(change)] == list(range(1, 201))
+    assert change.result.count() == 11
+    assert writes.call_count < 8
