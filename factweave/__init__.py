@@ -1,11 +1,12 @@
 """Build, search and analyse large knowledge graphs with Apache Spark."""
 
-from factweave.changelog.replay import apply_log
+from factweave.changelog.journal import apply_log
 from factweave.functions.lexemes import Analyzer
 from factweave.model import Change, Graph, Snapshot
 from factweave.operators.delete import delete_entities, delete_observations, delete_relations
 from factweave.operators.insert import add_observations, create_entities, create_relations
 from factweave.operators.read import GraphView, open_nodes, read_graph
+from factweave.search.index import TextIndex
 from factweave.search.matching import QueryTable
 from factweave.search.nodes import search_many, search_nodes
 from factweave.session import configure, get_session
@@ -22,6 +23,7 @@ __all__ = [
     "GraphView",
     "QueryTable",
     "Snapshot",
+    "TextIndex",
     "add_observations",
     "apply_log",
     "configure",

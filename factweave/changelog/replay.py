@@ -10,24 +10,20 @@ has the same size for any length of log.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factweave.changelog.calls import WRITE_TOOLS, call_items, read_calls, rejected_calls
-from factweave.model import FACT_KEY, ITEM_ORDER, TABLES, TRIPLE, Change, Graph
+from factweave.changelog.calls import WRITE_TOOLS, call_items
+from factweave.model import ITEM_ORDER, KEYS, TABLES, TRIPLE, Change, Graph
 from factweave.operators.delete import remove_keys
-from factweave.operators.insert import append_rows, first_item_wins, listed_facts, without_calls
-from factweave.operators.validation import failed_calls, not_found
-from factweave.plans.joins import absent_from, held_keys, lookup, union_all
+from factweave.operators.insert import append_rows, first_item_wins, listed_facts
+from factweave.operators.validation import failed_calls, not_found, without_calls
+from factweave.plans.joins import held_keys, lookup, union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import max_before, min_after, with_running
 from factweave.plans.parallelism import concurrently
-from factweave.sources.store import GraphStore, Version
-
-_KEYS = {"observations": list(FACT_KEY), "relations": list(TRIPLE)}
 
 
 def entity_presence(entities: DataFrame, items: DataFrame) -> DataFrame:
@@ -129,7 +125,7 @@ class Replay:
         offers = self._offers(table).where("deleted_seq IS NULL")
         if table == "entities":
             return offers
-        keys = _KEYS[table]
+        keys = list(KEYS[table])
         last = self.deletions(table).groupBy(*keys).agg(F.max("call_seq").alias("last_delete"))
         placed = lookup(offers, last, keys, "left").where("(last_delete > call_seq) IS NOT TRUE")
         return first_item_wins(self._unless_still_stored(placed, table), keys)
@@ -140,18 +136,18 @@ class Replay:
             return offers
         placed = with_running(
             union_all([offers, self.deletions(table).withColumn("deletion", F.col("call_seq"))]),
-            _KEYS[table],
+            KEYS[table],
             ["call_seq"],
             last_delete=max_before("deletion"),
             next_delete=min_after("deletion"),
         )
         fresh = self._unless_still_stored(placed.where("deletion IS NULL"), table)
         ended = fresh.withColumn("deleted_seq", F.least("deleted_seq", "next_delete"))
-        return first_item_wins(ended.select(*offers.columns), [*_KEYS[table], "deleted_seq"])
+        return first_item_wins(ended.select(*offers.columns), [*KEYS[table], "deleted_seq"])
 
     def _unless_still_stored(self, placed: DataFrame, table: str) -> DataFrame:
         """Drop the offers of a stored row that no earlier call has deleted."""
-        keys = _KEYS[table]
+        keys = list(KEYS[table])
         stored = held_keys(self._offers(table), getattr(self.graph, table), keys)
         return lookup(
             placed.withColumn("untouched", F.expr("NOT was_deleted AND last_delete IS NULL")),
@@ -167,33 +163,3 @@ def replay_calls(graph: Graph, calls: DataFrame) -> Change:
     return replay.change().reporting(
         failed_calls=replay.failed_calls(), skipped_relations=replay.skipped_relations()
     )
-
-
-def apply_log(store: GraphStore, log: DataFrame) -> Version:
-    """Apply the calls of a raw log that the store has not seen, and publish the result.
-
-    The decoded calls are kept in the store's ``journal``. If a call arrives late, the journal is
-    replayed from the last version that lies wholly before it, so that it counts at its proper
-    place. Changes made by other jobs are never undone; a call older than one of those follows it.
-    """
-    latest = store.version()
-    if "journal" in latest.schemas:
-        log = absent_from(log, store.read("journal", latest), ["call_seq"])
-    calls = read_calls(log)
-    write_seq = F.when(F.col("tool").isin(*WRITE_TOOLS), F.col("call_seq"))
-    n_calls, first, last = calls.agg(F.count("*"), F.min(write_seq), F.max(write_seq)).first()
-    if not n_calls:
-        return latest
-    records = {"journal": calls.drop("body"), "rejected_calls": rejected_calls(calls)}
-    if first is None:
-        return store.commit(append=records, base=latest)
-
-    base = latest
-    while (cause := base.notes.get("cause")) and cause["last_seq"] > first:
-        first, last = min(first, cause["first_seq"]), max(last, cause["last_seq"])
-        base = store.version(cause["onto"])
-    if base is not latest:
-        calls = union_all([calls, store.read("journal", latest, since=base)])
-    graph = replace(store.load(base), batch=latest.batch)
-    cause = {"onto": base.number, "first_seq": first, "last_seq": last}
-    return store.apply(replay_calls(graph, calls), base, records, cause)

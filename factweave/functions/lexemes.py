@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from factweave.functions import stemmer
+from factweave.functions.compounds import compound_tokens
 from factweave.functions.text import word_tokens
 
 # The stemmer travels inside the task, so executors need no copy of this package.
@@ -29,15 +30,33 @@ ENGLISH_STOP_WORDS = frozenset(
     """.split()
 )
 
+TOKENIZERS = {"words": word_tokens, "compounds": compound_tokens}
+
 _CACHED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
 class Analyzer:
-    """How texts and queries are turned into lexemes."""
+    """How texts and queries are turned into lexemes. ``tokenizer`` names one of ``TOKENIZERS``."""
 
     stop_words: frozenset[str] = ENGLISH_STOP_WORDS
-    tokens: Callable[[Column | str], Column] = word_tokens
+    tokenizer: str = "words"
+
+    def __post_init__(self) -> None:
+        if self.tokenizer not in TOKENIZERS:
+            raise ValueError(f"the tokenizers are {sorted(TOKENIZERS)}, not {self.tokenizer!r}")
+
+    @classmethod
+    def from_settings(cls, settings: dict) -> "Analyzer":
+        return cls(frozenset(settings["stop_words"]), settings["tokenizer"])
+
+    def settings(self) -> dict:
+        """This analyzer as plain values, to be kept with an index."""
+        return {"stop_words": sorted(self.stop_words), "tokenizer": self.tokenizer}
+
+    def tokens(self, text: Column | str) -> Column:
+        """A text's tokens in order; none for null."""
+        return TOKENIZERS[self.tokenizer](text)
 
     def lexeme_rule(self) -> Callable[[str], str | None]:
         """Maps a stop word to nothing, a word to its stem, and any other token to itself."""

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factweave.changelog.calls import read_calls
+from factweave.changelog.replay import replay_calls
 from factweave.jobs.outputs import open_store, output_path
 from factweave.model import TABLES, Graph
 from factweave.operators.read import compare_graphs, read_graph, things
 from factweave.plans import ordering
 from factweave.plans.joins import union_all
-from factweave.sources import json_documents, relational
+from factweave.plans.lineage import scratch_scope
+from factweave.sources import json_answers, json_documents, relational
 from factweave.sources import store as stores
-from factweave.sources.database import Database
+from factweave.sources.database import DEFAULT_CONNECTIONS, Database
 from factweave.sources.dataset import Dataset
 from factweave.sources.json_documents import Documents
+from factweave.sources.relational import largest_id
+from factweave.sources.tables import TableStore
 
 
-def _row_counts(store: stores.TableStore) -> DataFrame:
+def _row_counts(store: TableStore) -> DataFrame:
     version = store.version()
     return union_all(
         store.read(name, version).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
@@ -26,11 +31,15 @@ def _row_counts(store: stores.TableStore) -> DataFrame:
 
 
 def init_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create the id-keyed tables, load them and start up again, counting rows at each phase."""
+    """Create the id-keyed tables, load them and start up again, counting rows at each phase.
+
+    A store that has ever been written to, or that is keyed by name, is only counted.
+    """
     path = output_path(spark, output_dir)
     store = stores.init_snapshot(spark, path)
-    phases = {"created": _row_counts(store)}
-    store.commit(replace=Dataset(spark, data_dir).snapshot().tables())
+    phases, version = {"created": _row_counts(store)}, store.version()
+    if stores.is_id_keyed(version) and not any(version.folders.values()):
+        store.commit(replace=Dataset(spark, data_dir).snapshot().tables())
     phases["loaded"] = _row_counts(store)
     phases["restarted"] = _row_counts(stores.init_snapshot(spark, path))
     return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in phases.items())
@@ -38,7 +47,7 @@ def init_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def save_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dataset's graph as the store's next version, and count the rows written."""
-    graph = Dataset(spark, data_dir).snapshot().named()
+    graph = Dataset(spark, data_dir).graph()
     return _row_counts(stores.save_graph(graph, output_path(spark, output_dir)))
 
 
@@ -76,7 +85,7 @@ def export_relational(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the graph as densely numbered id-keyed tables, and return their rows."""
-    graph = Dataset(spark, data_dir).snapshot().named()
+    graph = Dataset(spark, data_dir).graph()
     exported = relational.export_relational(graph, output_path(spark, output_dir))
     shapes = {
         "entities": ("name", "entity_type AS value"),
@@ -91,37 +100,78 @@ def export_relational(
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense ``serial`` number for every fact, in insertion order."""
-    facts = Dataset(spark, data_dir).table("observations").select("id")
+    facts = Dataset(spark, data_dir).snapshot().observations.select("id")
     return ordering.assign_ids(facts, ["id"], "serial")
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the graph into the configured SQL database, and return it as read back from there."""
-    database = Database.configured(spark)
+def database_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    options: tuple[str, ...] = (),
+    connections: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """Load the graph into a SQL database, and return it as read back from there."""
+    database = Database.configured(spark, url, options, connections)
     database.write(Dataset(spark, data_dir).snapshot())
     return read_graph(database.read()).rows()
 
 
+def sync_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    options: tuple[str, ...] = (),
+    connections: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """Load the graph into an empty SQL database, bring it up to the log's end, and read it back.
+
+    ``kept_id`` is the id of a row that no call touched.
+    """
+    data, database = Dataset(spark, data_dir), Database.configured(spark, url, options, connections)
+    snapshot = data.snapshot()
+    if database.is_empty():
+        database.write(snapshot)
+    with scratch_scope(spark):
+        graph = snapshot.named()
+        final = graph.apply(replay_calls(graph, read_calls(data.table("call_log"))))
+        database.sync(final, {name: largest_id(rows) for name, rows in snapshot.tables().items()})
+    synced = read_graph(database.read(with_origins=True).named())
+    return synced.rows("if(batch = 0, id, NULL) AS kept_id", "created_at")
+
+
 def to_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity pages and edges under their public field names, in one table."""
-    return union_all(json_documents.to_wire(Dataset(spark, data_dir).snapshot()))
+    return union_all(json_documents.to_wire(Dataset(spark, data_dir).stored()))
 
 
 def export_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the graph as JSON documents, and return it as read back from them."""
     path = output_path(spark, output_dir)
-    json_documents.export_json(Dataset(spark, data_dir).snapshot(), path)
+    json_documents.export_json(Dataset(spark, data_dir).stored(), path)
     return read_graph(json_documents.restore_json(spark, path)).rows()
 
 
+def export_answers_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str = "words"
+) -> DataFrame:
+    """Write the answers to all saved searches and open requests as JSON, and read them back."""
+    data, path = Dataset(spark, data_dir), output_path(spark, output_dir)
+    queries, names = data.table("saved_searches"), data.requests("open_nodes")
+    json_answers.export_answers(data.stored(), path, queries, names, data.analyzer(tokenizer))
+    return json_answers.read_answers(spark, path)
+
+
 def merge_graph_dumps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the JSON dumps into the store, and return the merged graph."""
     data = Dataset(spark, data_dir)
     store = open_store(data, output_dir)
-    documents = Documents.parse(data.table("graph_dumps"))
-    json_documents.publish_documents(store, json_documents.merge_documents(store.load(), documents))
+    with scratch_scope(spark):
+        documents = Documents.parse(data.table("graph_dumps"))
+        change = json_documents.merge_documents(store.load(), documents)
+        json_documents.publish_documents(store, change)
     return read_graph(store.load()).rows()
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from factweave.model import Snapshot
+from factweave.model import Change
 from factweave.plans.lineage import scratch_path
 from factweave.sources.dataset import Dataset
-from factweave.sources.relational import to_snapshot
-from factweave.sources.store import GraphStore, TableStore
+from factweave.sources.store import GraphStore
+from factweave.sources.tables import TableStore
 
 
 def output_path(spark: SparkSession, output_dir: str | None) -> str:
@@ -20,14 +22,25 @@ def open_store(data: Dataset, output_dir: str | None) -> GraphStore:
     """The graph store at ``output_dir``. On first use it is filled with the dataset's graph."""
     store = GraphStore(data.spark, output_path(data.spark, output_dir))
     if not store.exists():
-        store.save(data.snapshot().named())
+        store.save(data.graph())
     return store
 
 
-def open_snapshot(data: Dataset, output_dir: str | None) -> tuple[GraphStore, Snapshot]:
-    """The graph store at ``output_dir`` and its graph keyed by id; on first use, the dataset's."""
+def open_indexed_store(data: Dataset, output_dir: str | None) -> GraphStore:
+    """Like ``open_store``, and with a text index, which is built if the store has none."""
     store = GraphStore(data.spark, output_path(data.spark, output_dir))
-    return store, to_snapshot(store.load()) if store.exists() else data.snapshot()
+    if not store.exists():
+        store.save(data.graph(), analyzer=data.analyzer())
+    elif not store.analyzer():
+        store.build_index(data.analyzer())
+    return store
+
+
+def change_store(store: GraphStore, operation: Callable[..., Change], *arguments: object) -> Change:
+    """Apply an operation to the store's graph, and return its published change."""
+    change = operation(store.load(), *arguments)
+    store.apply(change)
+    return change
 
 
 def publish(output_dir: str | None, **tables: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _OFFERED_FACT = (*ITEM_ORDER, "list_ord", *FACT_KEY)
 
 def _pending(spark: SparkSession, data_dir: str, tool: str) -> tuple[Graph, DataFrame]:
     data = Dataset(spark, data_dir)
-    return data.snapshot().named(), data.requests(tool)
+    return data.graph(), data.requests(tool)
 
 
 def new_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from factweave.jobs.outputs import open_snapshot
+from factweave.jobs.outputs import change_store, open_store
 from factweave.operators import audit, cleanup, mentions, spelling, validation
 from factweave.operators.read import read_graph
-from factweave.plans.lineage import materialize
+from factweave.plans.lineage import scratch_scope
 from factweave.sources.dataset import Dataset
 
 
@@ -29,7 +31,7 @@ def invalid_rows(spark: SparkSession, data_dir: str, tool: str = "create_entitie
 def missing_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that requests expect to exist but the graph lacks."""
     data = Dataset(spark, data_dir)
-    return validation.missing_entities(data.snapshot(), data.delivery())
+    return validation.missing_entities(data.stored(), data.delivery())
 
 
 def suggest_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def suggest_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_entity_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of entities with nearly the same name."""
-    return spelling.similar_entity_names(Dataset(spark, data_dir).table("entities"), threshold)
+    return spelling.similar_entity_names(Dataset(spark, data_dir).snapshot().entities, threshold)
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +53,9 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the graph with only the oldest copy of each fact, and return those copies."""
-    store, snapshot = open_snapshot(Dataset(spark, data_dir), output_dir)
-    compacted = cleanup.compact_observations(snapshot)
-    store.save(compacted.named())
-    return compacted.name_facts(compacted.observations).selectExpr(
+    """Keep only the oldest copy of each fact in the store, and return those copies."""
+    store = open_store(Dataset(spark, data_dir), output_dir)
+    return change_store(store, cleanup.compact_observations).result.selectExpr(
         "id", "entity_name AS name", "content", "created_at", "n_copies", "last_seen"
     )
 
@@ -64,28 +64,30 @@ def merge_duplicate_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the graph with duplicates merged; ``merged_names`` says what became what."""
-    store, snapshot = open_snapshot(Dataset(spark, data_dir), output_dir)
-    merged, renames = cleanup.merge_duplicate_entities(snapshot)
-    store.save(merged.named(), {"merged_names": renames})
+    store = open_store(Dataset(spark, data_dir), output_dir)
+    with scratch_scope(spark):
+        change_store(store, cleanup.merge_duplicate_entities)
     return read_graph(store.load()).rows()
 
 
+def normalize_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each entity and relation type one spelling, and return the rows that change or go."""
+    store = open_store(Dataset(spark, data_dir), output_dir)
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return change_store(store, cleanup.normalize_types, now).result
+
+
 def delete_subtrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested entities and all that belongs to them, and return what was deleted."""
     data = Dataset(spark, data_dir)
-    store, snapshot = open_snapshot(data, output_dir)
-    doomed = materialize(cleanup.subtrees(snapshot, data.requests("delete_entities")))
-    store.save(cleanup.without_entities(snapshot, doomed).named())
-    return doomed
+    store, roots = open_store(data, output_dir), data.requests("delete_entities")
+    return change_store(store, cleanup.delete_subtrees, roots).result
 
 
 def erase_entities_and_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the graph without any trace of the requested entities, and return the receipt."""
+    """Remove every trace of the requested entities from the graph, and return the receipt."""
     data = Dataset(spark, data_dir)
-    names = data.requests("delete_entities")
-    store, snapshot = open_snapshot(data, output_dir)
-    remaining, receipt = cleanup.erase_entities_and_mentions(snapshot, names)
-    store.save(remaining.named())
-    return receipt
+    store, names = open_store(data, output_dir), data.requests("delete_entities")
+    return change_store(store, cleanup.erase_entities_and_mentions, names).result

@@ -11,24 +11,24 @@ from factweave.sources.dataset import Dataset
 
 def read_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity, fact and edge, numbered in the graph's public order."""
-    return read.read_graph(Dataset(spark, data_dir).snapshot()).numbered_rows()
+    return read.read_graph(Dataset(spark, data_dir).stored()).numbered_rows()
 
 
 def open_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entities that open requests name, with their facts and the edges among them."""
     data = Dataset(spark, data_dir)
-    return read.open_nodes(data.snapshot(), data.requests("open_nodes")).rows()
+    return read.open_nodes(data.stored(), data.requests("open_nodes")).rows()
 
 
 def open_nodes_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open call's own entities and the edges among them."""
     data = Dataset(spark, data_dir)
-    return read.open_nodes_many(data.snapshot(), data.requests("open_nodes"))
+    return read.open_nodes_many(data.stored(), data.requests("open_nodes"))
 
 
 def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity with its facts nested in ordered pages."""
-    return read.collect_observations(Dataset(spark, data_dir).snapshot())
+    return read.collect_observations(Dataset(spark, data_dir).stored())
 
 
 def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the entities that open requests name, oldest first."""
     data = Dataset(spark, data_dir)
-    return read.entity_observations(data.snapshot(), data.requests("open_nodes"))
+    return read.entity_observations(data.stored(), data.requests("open_nodes"))
 
 
 def lookup_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the triples that requests want to create are stored already."""
     data = Dataset(spark, data_dir)
-    return read.lookup_relations(data.snapshot(), data.requests("create_relations"))
+    return read.lookup_relations(data.stored(), data.requests("create_relations"))
 
 
 def induced_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,10 @@ def attach_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_entities(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
     """All entities, sorted by name."""
-    entities = Dataset(spark, data_dir).table("entities")
+    entities = Dataset(spark, data_dir).stored().entities
     return read.sort_entities(entities.select("name", "entity_type"), collation)
 
 
 def sort_relations(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
     """All edges, sorted by source name, target name and type."""
-    return read.read_graph(Dataset(spark, data_dir).snapshot()).relations(collation)
+    return read.read_graph(Dataset(spark, data_dir).stored()).relations(collation)

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from factweave.functions.compounds import compound_tokens
-from factweave.functions.lexemes import Analyzer
-from factweave.jobs.outputs import output_path, publish
+from factweave.jobs.outputs import open_indexed_store, publish
 from factweave.model import Snapshot
-from factweave.operators.ingest import apply_phases
-from factweave.plans.parallelism import concurrently
+from factweave.operators.ingest import ingest_requests, ingesting_versions
 from factweave.search import index, matching, nodes, recall
+from factweave.search.index import TextIndex
 from factweave.search.matching import Query, QueryTable
 from factweave.sources.dataset import Dataset
+from factweave.streaming.graph import stream_calls
 
 DEFAULT_QUERY = "ferry"
 
 
-def _saved_searches(spark: SparkSession, data_dir: str) -> tuple[Snapshot, QueryTable]:
+def _saved_searches(
+    spark: SparkSession, data_dir: str, tokenizer: str = "words", table: str = "saved_searches"
+) -> tuple[Snapshot, QueryTable]:
     data = Dataset(spark, data_dir)
-    return data.snapshot(), QueryTable(data.table("saved_searches"), data.analyzer())
+    return data.snapshot(), QueryTable(data.table(table), data.analyzer(tokenizer))
 
 
-def search_nodes(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def search_nodes(
+    spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, tokenizer: str = "words"
+) -> DataFrame:
     """The entities that match a query, with all their facts and the edges among them."""
     data = Dataset(spark, data_dir)
-    return nodes.search_nodes(data.snapshot(), query, data.analyzer()).rows()
+    return nodes.search_nodes(data.stored(), query, data.analyzer(tokenizer)).rows()
 
 
 def distinct_hits(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
@@ -39,14 +40,15 @@ def distinct_hits(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY
 
 def filter_ilike(spark: SparkSession, data_dir: str, query: str = "har_or") -> DataFrame:
     """The entities whose name or type matches a wildcard pattern."""
-    entities = Dataset(spark, data_dir).table("entities").select("id", "name", "entity_type")
+    entities = Dataset(spark, data_dir).snapshot().entities.select("id", "name", "entity_type")
     return matching.filter_ilike(entities, ["name", "entity_type"], query)
 
 
 def filter_fulltext(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """The fact rows that hold all lexemes of a query."""
     data = Dataset(spark, data_dir)
-    return matching.filter_fulltext(data.table("observations"), "content", query, data.analyzer())
+    facts = data.snapshot().observations.select(*Snapshot.SCHEMAS["observations"])
+    return matching.filter_fulltext(facts, "content", query, data.analyzer())
 
 
 def entities_with_observation(
@@ -82,20 +84,23 @@ def search_fulltext(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_compound_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``search_fulltext``, with addresses, URLs, paths, versions and compounds kept whole."""
-    data = Dataset(spark, data_dir)
-    analyzer = replace(data.analyzer(), tokens=compound_tokens)
-    queries = QueryTable(data.table("saved_searches"), analyzer)
-    return nodes.search_fulltext(data.snapshot(), queries)
+    return nodes.search_fulltext(*_saved_searches(spark, data_dir, "compounds"))
 
 
-def search_many(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_pasted_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``search_compound_tokens``, for the table of searches for addresses, URLs and paths."""
+    searches = _saved_searches(spark, data_dir, "compounds", "compound_searches")
+    return nodes.search_fulltext(*searches)
+
+
+def search_many(spark: SparkSession, data_dir: str, tokenizer: str = "words") -> DataFrame:
     """The entities that each saved search hits, by substring or by full text."""
-    return nodes.search_many(*_saved_searches(spark, data_dir))
+    return nodes.search_many(*_saved_searches(spark, data_dir, tokenizer))
 
 
-def search_many_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_many_edges(spark: SparkSession, data_dir: str, tokenizer: str = "words") -> DataFrame:
     """The edges among the hits of each saved search."""
-    return nodes.search_many_edges(*_saved_searches(spark, data_dir))
+    return nodes.search_many_edges(*_saved_searches(spark, data_dir, tokenizer))
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,34 +121,32 @@ def lexeme_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the inverted index over names and facts, and return its rows."""
-    data = Dataset(spark, data_dir)
-    text_index = index.TextIndex(spark, output_path(spark, output_dir))
-    text_index.build(data.snapshot().named(), data.analyzer())
-    return text_index.postings().select("lexeme", "field", "text_id", "name")
-
-
-def _open_index(data: Dataset, analyzer: Analyzer, output_dir: str | None) -> index.TextIndex:
-    """The index at ``output_dir``. On first use it is built from the dataset's graph."""
-    text_index = index.TextIndex(data.spark, output_path(data.spark, output_dir))
-    if not text_index.exists():
-        text_index.build(data.snapshot().named(), analyzer)
-    return text_index
+    """Give the store an inverted index over names and facts, and return its rows."""
+    text_index = TextIndex(open_indexed_store(Dataset(spark, data_dir), output_dir))
+    return text_index.postings().drop("origin")
 
 
 def search_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Like ``search_fulltext``, but answered from the written index without analyzing any text."""
     data = Dataset(spark, data_dir)
-    queries = QueryTable(data.table("saved_searches"), data.analyzer())
-    return _open_index(data, queries.analyzer, output_dir).search_many(queries).drop("origin")
+    text_index = TextIndex(open_indexed_store(data, output_dir))
+    return text_index.search_many(data.table("saved_searches")).drop("origin")
 
 
 def update_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the index up to date with the requested fact edits, and report what changed."""
+    """Apply the fact edits that the indexed store has not seen, and report what all of them did."""
     data = Dataset(spark, data_dir)
-    graph, analyzer = data.snapshot().named(), data.analyzer()
+    store = open_indexed_store(data, output_dir)
     edits = {tool: data.requests(tool) for tool in ("add_observations", "delete_observations")}
-    text_index, change = concurrently(
-        lambda: _open_index(data, analyzer, output_dir), lambda: apply_phases(graph, edits)
-    )
-    return text_index.update(graph, change, analyzer)
+    ingest_requests(store, edits)
+    return TextIndex(store).changes(ingesting_versions(store, edits))
+
+
+def search_live_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the log's new files into the indexed store, and answer the saved searches from it."""
+    data = Dataset(spark, data_dir)
+    store = open_indexed_store(data, output_dir)
+    stream_calls(data.stream("call_log"), store.path).awaitTermination()
+    return TextIndex(store).find_texts(data.table("saved_searches"))

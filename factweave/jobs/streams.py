@@ -44,7 +44,7 @@ def stream_entity_state(
 ) -> DataFrame:
     """Whether each created or deleted name exists now, and with which type."""
     data = Dataset(spark, data_dir)
-    job = EntityState(data.table("entities"), output_path(spark, output_dir))
+    job = EntityState(data.stored().entities, output_path(spark, output_dir))
     return job.drain(data.stream("call_log")).table("state")
 
 
@@ -53,7 +53,7 @@ def stream_early_relations(
 ) -> DataFrame:
     """The calls that sent edges within an hour before one end was first created."""
     data = Dataset(spark, data_dir)
-    job = EarlyRelations(data.table("entities"), output_path(spark, output_dir))
+    job = EarlyRelations(data.stored().entities, output_path(spark, output_dir))
     return job.drain(data.stream("call_log")).table("alerts")
 
 

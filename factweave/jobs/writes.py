@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factweave.jobs.outputs import open_store
+from factweave.jobs.outputs import change_store, open_store
 from factweave.model import ITEM_ORDER, TRIPLE, Change
 from factweave.operators import ingest
 from factweave.operators.read import read_graph
@@ -14,9 +14,7 @@ from factweave.sources.store import GraphStore
 
 def _apply_tool(tool: str, data: Dataset, output_dir: str | None) -> tuple[GraphStore, Change]:
     store = open_store(data, output_dir)
-    change = ingest.OPERATORS[tool](store.load(), data.requests(tool))
-    store.apply(change)
-    return store, change
+    return store, change_store(store, ingest.OPERATORS[tool], data.requests(tool))
 
 
 def create_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

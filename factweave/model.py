@@ -25,13 +25,15 @@ Schema = Mapping[str, str]
 TABLES = ("entities", "observations", "relations")
 FACT_KEY = ("entity_name", "content")
 TRIPLE = ("from_name", "to_name", "relation_type")
+KEYS = {"entities": ("name",), "observations": FACT_KEY, "relations": TRIPLE}
 ID_TRIPLE = ("from_entity_id", "to_entity_id", "relation_type")
 ITEM_ORDER = ("call_seq", "item_ord")
 
 # Which removals reach which rows: the rows' table, the table that the removal is aimed at, and the
-# columns in which the rows hold that table's key.
+# columns in which the rows hold that table's key. Removing ``entity_rows`` does not cascade.
 CASCADE = (
     ("entities", "entities", ("name",)),
+    ("entities", "entity_rows", ("name",)),
     ("observations", "entities", ("entity_name",)),
     ("observations", "observations", FACT_KEY),
     ("relations", "entities", ("from_name",)),
@@ -41,7 +43,12 @@ CASCADE = (
 
 # Where a row came from. An imported row keeps its relational ``id`` and has 0 elsewhere. An
 # inserted row has no id; it records the batch of calls, the call and the item that added it.
-_ORIGIN = {"id": "bigint", "batch": "bigint", "call_seq": "bigint", "item_ord": "bigint"}
+ORIGIN = {"batch": "bigint", "call_seq": "bigint", "item_ord": "bigint", "list_ord": "int"}
+ORIGIN_LABEL = f"CASE WHEN id IS NULL THEN concat_ws('.', {', '.join(ORIGIN)}) END"
+
+# Upkeep writes a row again with the same origin, and with its own batch as ``revised``.
+_HISTORY = dict.fromkeys(("id", "batch", *ITEM_ORDER, "revised"), "bigint")
+_LAST_WRITTEN = "coalesce(revised, batch)"
 
 
 def ddl(schema: Schema) -> str:
@@ -161,13 +168,13 @@ class Graph(GraphTables):
             "entity_type": "string",
             "created_at": "timestamp_ntz",
             "updated_at": "timestamp_ntz",
-            **_ORIGIN,
+            **_HISTORY,
         },
         "observations": {
             "entity_name": "string",
             "content": "string",
             "created_at": "timestamp_ntz",
-            **_ORIGIN,
+            **_HISTORY,
             "list_ord": "int",
         },
         "relations": {
@@ -175,7 +182,7 @@ class Graph(GraphTables):
             "to_name": "string",
             "relation_type": "string",
             "created_at": "timestamp_ntz",
-            **_ORIGIN,
+            **_HISTORY,
         },
     }
     KEY = "name"
@@ -199,7 +206,8 @@ class Graph(GraphTables):
         tables = _merge_tables(self.tables(), change.added)
         for table, target, keys in CASCADE:
             if target in change.removed:
-                tables[table] = match_removals(tables[table], change.removed[target], keys, "anti")
+                removals = change.removed[target]
+                tables[table] = match_removals(tables[table], removals, keys, "anti", _LAST_WRITTEN)
         return Graph(**tables, batch=change.batch)
 
     def removed_by(self, change: Change) -> Graph:
@@ -207,7 +215,8 @@ class Graph(GraphTables):
         tables = {name: getattr(self, name).withColumn("gone", F.lit(False)) for name in TABLES}
         for table, target, keys in CASCADE:
             if target in change.removed:
-                matched = match_removals(tables[table], change.removed[target], keys, "left")
+                removals = change.removed[target]
+                matched = match_removals(tables[table], removals, keys, "left", _LAST_WRITTEN)
                 gone = "gone OR removed_in IS NOT NULL AS gone"
                 tables[table] = matched.selectExpr(*self.SCHEMAS[table], gone)
         return Graph(*(rows.where("gone").drop("gone") for rows in tables.values()))

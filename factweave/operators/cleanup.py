@@ -1,8 +1,11 @@
-"""Upkeep: dropping repeated facts, merging duplicate entities, and deleting more thoroughly."""
+"""Upkeep: dropping repeated facts, merging entities, unifying types, deleting more thoroughly.
+
+Each operation is a ``Change`` that holds only the rows concerned, and no row loses its id.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,109 +14,154 @@ from factweave.analytics.components import smallest_connected
 from factweave.analytics.links import directed_links, reverse
 from factweave.analytics.traversal import breadth_first
 from factweave.functions.text import fold_name
-from factweave.model import ID_TRIPLE, TABLES, G, Snapshot
+from factweave.functions.times import zoneless
+from factweave.model import FACT_KEY, ITEM_ORDER, TABLES, TRIPLE, Change, Graph
+from factweave.operators.delete import delete_entities, replace_rows
 from factweave.operators.mentions import name_phrases, phrase_occurrences
 from factweave.operators.read import lookup_entities, with_fact_counts
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows
+from factweave.sources.relational import to_snapshot
+
+_EDGE_AGE = ("batch", *ITEM_ORDER, "id")
 
 
-def compact_observations(graph: G) -> G:
+def compact_observations(graph: Graph) -> Change:
     """Keep only the oldest copy of each fact within an entity.
 
-    The kept facts gain ``n_copies`` and ``last_seen``, the time of the newest copy.
+    The result is the kept facts, with ``n_copies`` and ``last_seen``, the time of the newest copy.
     """
-    keys = (graph.OWNER, "content")
-    details, order = ", ".join(graph.observations.drop(*keys).columns), ", ".join(graph.FACT_ORDER)
-    kept = graph.observations.groupBy(*keys).agg(
+    details = ", ".join(graph.observations.drop(*FACT_KEY).columns)
+    order = ", ".join(graph.FACT_ORDER)
+    grouped = graph.observations.groupBy(*FACT_KEY).agg(
         F.expr(f"min_by(struct({details}), struct({order})) AS oldest"),
         F.count("*").alias("n_copies"),
         F.max("created_at").alias("last_seen"),
     )
-    facts = kept.select(*keys, "oldest.*", "n_copies", "last_seen")
-    return replace(graph, observations=materialize(facts))
+    kept = materialize(grouped.select(*FACT_KEY, "oldest.*", "n_copies", "last_seen"))
+    repeated = kept.where("n_copies > 1")
+    change = replace_rows(graph, {"observations": repeated}, {"observations": repeated})
+    return change.returning(kept)
 
 
-def merge_duplicate_entities(
-    snapshot: Snapshot, alias_type: str = "same_as"
-) -> tuple[Snapshot, DataFrame]:
+def merge_duplicate_entities(graph: Graph, alias_type: str = "same_as") -> Change:
     """Merge entities with the same folded name or with an ``alias_type`` edge between them.
 
-    Each group survives as its smallest id and inherits all facts and edges. Returns the merged
-    graph, and a table from each vanished ``name`` to its ``survivor_name``.
+    Each group survives as its oldest entity, which inherits all facts and edges. The report
+    ``merged_names`` leads from each vanished ``name`` to its ``survivor_name``.
     """
+    snapshot = to_snapshot(graph)
     folded = snapshot.entities.select("id", fold_name("name").alias("folded")).where("folded <> ''")
     leaders = folded.groupBy("folded").agg(F.min("id").alias("dst"))
     spelt_alike = lookup(folded, leaders, "folded").selectExpr("id AS src", "dst")
     groups = smallest_connected(spelt_alike.unionByName(directed_links(snapshot, alias_type)))
-    moves = materialize(groups.where("id <> component").select("id", "component"))
+    named = snapshot.with_names(groups.where("id <> component"), name="id", survivor="component")
+    renames = materialize(named.selectExpr("name", "survivor AS survivor_name"))
 
-    def moved(rows: DataFrame, key: str) -> DataFrame:
-        return (
-            lookup(rows, moves.toDF(key, "survivor"), key, "left")
-            .withColumn(key, F.coalesce("survivor", key))
-            .drop("survivor")
-        )
+    def moved(rows: DataFrame, *keys: str) -> DataFrame:
+        for key in keys:
+            rows = lookup(rows, renames.toDF(key, f"new_{key}"), key, "left")
+        affected = rows.where(" OR ".join(f"new_{key} IS NOT NULL" for key in keys))
+        return affected.withColumns({key: F.coalesce(f"new_{key}", key) for key in keys})
 
-    edges = snapshot.relations.where(F.col("relation_type") != alias_type)
-    edges = moved(moved(edges, "from_entity_id"), "to_entity_id")
-    merged = Snapshot(
-        snapshot.entities.join(moves, "id", "left_anti"),
-        moved(snapshot.observations, "entity_id"),
-        top_rows(edges, ID_TRIPLE, ["id"], 1).drop("rank"),
-        snapshot.batch,
-    )
-    renames = snapshot.with_names(moves, name="id", survivor_name="component")
-    return merged, renames.select("name", "survivor_name")
+    is_alias = F.col("relation_type") == alias_type
+    edges = _with_rivals(graph, moved(graph.relations.where(~is_alias), "from_name", "to_name"))
+    return replace_rows(
+        graph,
+        {"entities": renames, "relations": union_all([edges, graph.relations.where(is_alias)])},
+        {"observations": moved(graph.observations, "entity_name"), "relations": _oldest(edges)},
+    ).reporting(merged_names=renames)
 
 
-def subtrees(snapshot: Snapshot, roots: DataFrame, parent_type: str = "belongs_to") -> DataFrame:
-    """The named roots and everything that belongs to them, with ``depth`` and ``n_facts``."""
-    to_children = reverse(directed_links(snapshot, parent_type))
-    reached = breadth_first(lookup_entities(snapshot, roots), to_children)
-    return with_fact_counts(snapshot, reached.join(snapshot.entities, "id")).selectExpr(
-        "name", "entity_type", "hops AS depth", "n_facts"
+def _with_rivals(graph: Graph, altered: DataFrame) -> DataFrame:
+    """Edges under their new triples, together with the stored edges that have those already."""
+    altered = materialize(altered)
+    rivals = lookup(graph.relations, altered.select(*TRIPLE).distinct(), list(TRIPLE), "left_semi")
+    return materialize(union_all([altered, rivals]))
+
+
+def _oldest(edges: DataFrame) -> DataFrame:
+    return top_rows(edges, TRIPLE, _EDGE_AGE, 1).drop("rank")
+
+
+def normalize_types(graph: Graph, moment: datetime) -> Change:
+    """Give each type the commonest of the spellings that fold alike, and merge equal edges.
+
+    Of edges that become equal the oldest stays. A retyped entity counts as updated at ``moment``.
+    The result has a row for each entity or edge whose ``action`` is ``retyped`` or ``removed``.
+    """
+    entities = materialize(_respelt(graph.entities, "entity_type"))
+    edges = _with_rivals(graph, _respelt(graph.relations, "relation_type"))
+    edges = edges.withColumn("old_type", F.coalesce("old_type", "relation_type"))
+    staying = materialize(_oldest(edges))
+
+    def report(table: str, rows: DataFrame, name: str, kind: str, action: str) -> DataFrame:
+        return rows.selectExpr(
+            *(f"'{table}' AS table_name", "id", f"{name} AS name"),
+            *("old_type", f"{kind} AS new_type", f"'{action}' AS action"),
+        )
+
+    retyped, removed = staying.where("old_type <> relation_type"), edges.subtract(staying)
+    reports = (
+        report("entities", entities, "name", "entity_type", "retyped"),
+        report("relations", retyped, "from_name", "relation_type", "retyped"),
+        report("relations", removed, "from_name", "relation_type", "removed"),
     )
+    return replace_rows(
+        graph,
+        {"entities": entities, "relations": edges.withColumn("relation_type", F.col("old_type"))},
+        {"entities": entities.withColumn("updated_at", zoneless(moment)), "relations": staying},
+        cascade=False,
+    ).returning(union_all(reports))
 
 
-def without_entities(snapshot: Snapshot, names: DataFrame) -> Snapshot:
-    """The snapshot without the named entities, which turns their facts and edges into orphans."""
-    return replace(snapshot, entities=snapshot.entities.join(names, "name", "left_anti"))
+def _respelt(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``old_type`` is a rarer spelling, with the commonest in its place."""
+    spellings = rows.groupBy(column).count().withColumn("folded", fold_name(column))
+    spellings = spellings.where("folded <> ''")
+    commonest = F.expr(f"min_by({column}, (-count, {column})) AS usual")
+    usual = spellings.groupBy("folded").agg(commonest)
+    fixes = lookup(spellings, usual, "folded").where(f"{column} <> usual").select(column, "usual")
+    respelt = lookup(rows, materialize(fixes), column)
+    return respelt.withColumns({"old_type": F.col(column), column: F.col("usual")}).drop("usual")
 
 
-def erase_entities_and_mentions(snapshot: Snapshot, names: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Forget the named entities: their facts, their edges and every other fact that names them.
+def delete_subtrees(graph: Graph, roots: DataFrame, parent_type: str = "belongs_to") -> Change:
+    """Delete the named roots and everything that belongs to them.
 
-    Returns the remaining graph and a receipt with the ``reason`` for each removed row.
+    The result is the deleted entities, with their ``depth`` and ``n_facts``.
     """
-    erased = materialize(lookup_entities(snapshot, names))
+    snapshot = to_snapshot(graph)
+    to_children = reverse(directed_links(snapshot, parent_type))
+    reached = breadth_first(lookup_entities(snapshot, roots), to_children)
+    doomed = with_fact_counts(graph, reached.join(snapshot.entities, "id"))
+    doomed = materialize(doomed.selectExpr("name", "entity_type", "hops AS depth", "n_facts"))
+    return delete_entities(graph, doomed).returning(doomed)
 
-    def flag_erased(rows: DataFrame, key: str, flag: str) -> DataFrame:
-        return lookup(rows, erased.selectExpr(f"id AS {key}", f"true AS {flag}"), key, "left")
 
-    mentioning = phrase_occurrences(snapshot.observations, name_phrases(erased))
-    facts = (
-        flag_erased(snapshot.observations, "entity_id", "owned")
-        .join(mentioning.selectExpr("id", "true AS mentions").distinct(), "id", "left")
-        .where("owned OR mentions")
-    )
-    edges = flag_erased(snapshot.relations, "from_entity_id", "leaves")
-    edges = flag_erased(edges, "to_entity_id", "enters").where("leaves OR enters")
+def erase_entities_and_mentions(graph: Graph, names: DataFrame) -> Change:
+    """Forget the named entities: their facts, their edges and every other fact that names them.
+
+    The result is a receipt with the ``reason`` for each removed row.
+    """
+    erased = materialize(lookup_entities(graph, names))
+    texts = graph.observations.select("content").distinct()
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
+    mentioning = texts.join(phrase_occurrences(texts, name_phrases(erased)), "id", "left_semi")
+    facts = materialize(lookup(graph.observations, mentioning, "content", "left_semi"))
+    change = replace_rows(graph, {"entities": erased, "observations": facts}, {})
+
+    gone = graph.removed_by(change)
+    owners = erased.selectExpr("name AS entity_name", "true AS owned")
     removed = (
-        erased.selectExpr("id", "name", "'requested' AS reason"),
-        snapshot.name_facts(facts).selectExpr(
+        gone.entities.selectExpr("id", "name", "'requested' AS reason"),
+        lookup(gone.observations, owners, "entity_name", "left").selectExpr(
             "id", "entity_name AS name", "if(owned, 'owned', 'mention') AS reason"
         ),
-        snapshot.name_edges(edges).selectExpr("id", "from_name AS name", "'linked' AS reason"),
-    )
-    receipt = materialize(
-        union_all(
-            rows.select(F.lit(name).alias("table_name"), "*") for name, rows in zip(TABLES, removed)
-        )
+        gone.relations.selectExpr("id", "from_name AS name", "'linked' AS reason"),
     )
-    remaining = (
-        rows.join(receipt.where(F.col("table_name") == name).select("id"), "id", "left_anti")
-        for name, rows in snapshot.tables().items()
+    receipt = union_all(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in zip(TABLES, removed)
     )
-    return Snapshot(*remaining, snapshot.batch), receipt
+    return change.returning(receipt)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factweave.model import TRIPLE, Change, Graph
-from factweave.operators.insert import flag_stored, without_calls
-from factweave.operators.validation import failed_calls
+from factweave.model import KEYS, TRIPLE, Change, Graph, conform
+from factweave.operators.insert import flag_stored
+from factweave.operators.validation import failed_calls, without_calls
 
 
 def remove_keys(graph: Graph, **keys: DataFrame) -> Change:
@@ -23,6 +26,25 @@ def remove_keys(graph: Graph, **keys: DataFrame) -> Change:
     )
 
 
+def replace_rows(
+    graph: Graph, old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], cascade: bool = True
+) -> Change:
+    """The change that removes all rows with the keys of ``old`` and writes ``new``, both by table.
+
+    The new rows keep their ids and their places in the order of facts. Without ``cascade``, an
+    entity's facts and edges outlive its old row.
+    """
+    keys = {table: rows.select(*KEYS[table]) for table, rows in old.items()}
+    if not cascade:
+        keys["entity_rows"] = keys.pop("entities")
+    change = remove_keys(graph, **keys)
+    added = {
+        table: conform(rows.withColumn("revised", F.lit(change.batch)), Graph.SCHEMAS[table])
+        for table, rows in new.items()
+    }
+    return replace(change, added=added)
+
+
 def delete_entities(graph: Graph, names: DataFrame) -> Change:
     """Remove each entity whose ``name`` is listed, with its facts and every edge touching it."""
     return remove_keys(graph, entities=names.select("name"))

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from factweave.model import Change, Graph
 from factweave.operators.delete import delete_entities, delete_observations, delete_relations
-from factweave.operators.insert import (
-    add_observations,
-    create_entities,
-    create_relations,
-    without_calls,
-)
+from factweave.operators.insert import add_observations, create_entities, create_relations
+from factweave.operators.validation import without_calls
 from factweave.plans.joins import union_all
+from factweave.plans.lineage import scratch_scope
 from factweave.plans.parallelism import concurrently
-from factweave.sources.store import GraphStore, Version
+from factweave.sources.store import GraphStore
+from factweave.sources.tables import Version
 
 OPERATORS = {
     "create_entities": create_entities,
@@ -68,8 +66,19 @@ def ingest_requests(store: GraphStore, delivery: Mapping[str, DataFrame]) -> Ver
         pending = {tool: items for tool, items in pending.items() if not items.isEmpty()}
     if not pending:
         return current
-    calls = union_all(
-        items.select(F.lit(tool).alias("tool"), "call_seq") for tool, items in pending.items()
-    )
-    change = apply_phases(store.load(current), pending)
-    return store.apply(change.reporting(ingested_calls=calls.distinct()))
+    calls = _calls(pending).withColumn("version", F.lit(current.number + 1))
+    with scratch_scope(store.spark):
+        change = apply_phases(store.load(current), pending)
+        return store.apply(change.reporting(ingested_calls=calls))
+
+
+def ingesting_versions(store: GraphStore, delivery: Mapping[str, DataFrame]) -> list[int]:
+    """The numbers of the versions in which ``ingest_requests`` applied a delivery's calls."""
+    applied = store.read("ingested_calls").join(_calls(delivery), ["tool", "call_seq"], "left_semi")
+    return sorted(row.version for row in applied.select("version").distinct().collect())
+
+
+def _calls(delivery: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(
+        items.select(F.lit(tool).alias("tool"), "call_seq") for tool, items in delivery.items()
+    ).distinct()

@@ -1,7 +1,7 @@
 """Finding the facts that name an entity.
 
 A fact mentions an entity if the tokens of the name occur in it consecutively and in order. There
-are far too many names to send to every task, so the match is made of two equi-joins.
+are far too many names to send to every task, so the match is made of equi-joins.
 """
 
 from __future__ import annotations
@@ -31,27 +31,29 @@ def name_phrases(entities: DataFrame) -> DataFrame:
     )
 
 
-def phrase_occurrences(facts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """One row per fact (``id``, ``entity_id``) and distinct ``phrase`` that occurs in it.
+def phrase_occurrences(facts: DataFrame, phrases: DataFrame, *columns: str) -> DataFrame:
+    """One row per fact (``id`` and any ``columns``) and distinct ``phrase`` that occurs in it.
 
-    Each token first looks up how long the names starting with it are. Only those stretches of the
-    fact are then looked up in full, so a first word shared by many names multiplies nothing.
+    Each token's position first looks up how long the names starting with it are. Only those
+    stretches of the fact are then cut out and looked up in full, so neither a first word shared by
+    many names nor one very long name multiplies anything.
     """
-    longest = phrases.agg(F.max("n_tokens")).first()[0] or 1
     openings = phrases.groupBy("first_token").agg(F.collect_set("n_tokens").alias("lengths"))
-    starts = (
-        spread(facts)
-        .select("id", "entity_id", word_tokens("content").alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("offset", "first_token"))
-        .selectExpr(
-            "id", "entity_id", "first_token", f"slice(tokens, offset + 1, {longest}) AS onward"
-        )
+    tokenized = spread(facts).select("id", *columns, word_tokens("content").alias("tokens"))
+    starts = tokenized.selectExpr(
+        "id", "size(tokens) AS size", "posexplode_outer(tokens) AS (offset, first_token)"
     )
-    stretches = (
+    places = (
         lookup(starts, openings, "first_token")
         .withColumn("length", F.explode("lengths"))
-        .where("length <= size(onward)")
-        .selectExpr("id", "entity_id", "array_join(slice(onward, 1, length), ' ') AS phrase")
+        .where("offset + length <= size")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    )
+    stretches = (
+        tokenized.join(places, "id")
+        .select("*", F.inline("places"))
+        .selectExpr("id", *columns, "array_join(slice(tokens, offset + 1, length), ' ') AS phrase")
     )
     return lookup(stretches, phrases.select("phrase").distinct(), "phrase", "left_semi").distinct()
 
@@ -61,7 +63,7 @@ def entity_mentions(snapshot: Snapshot) -> DataFrame:
     phrases = name_phrases(snapshot.entities)
     mentioned = phrases.selectExpr("phrase", "id AS mentioned_id", "name AS mentioned_name")
     mentions = (
-        phrase_occurrences(snapshot.observations, phrases)
+        phrase_occurrences(snapshot.observations, phrases, "entity_id")
         .groupBy("entity_id", "phrase")
         .agg(F.count("*").alias("n_facts"))
         .join(mentioned, "phrase")

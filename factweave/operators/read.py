@@ -150,13 +150,16 @@ class GraphView:
         """``from_name``, ``to_name`` and ``relation_type``, sorted in that order."""
         return sort_relations(self._edges().select(*TRIPLE), collation)
 
-    def rows(self) -> DataFrame:
-        """One row per entity, fact and edge. ``pos`` is a fact's place in its entity, else 0."""
+    def rows(self, *columns: str) -> DataFrame:
+        """One row per entity, fact and edge. ``pos`` is a fact's place in its entity, else 0.
+
+        ``columns`` are further SQL expressions that suit all three.
+        """
         return union_all(
             [
-                self.graph.entities.selectExpr(*ENTITY_ROW, "0L AS pos"),
-                self._fact_rows(),
-                self._edges().selectExpr(*EDGE_ROW, "0L AS pos"),
+                self.graph.entities.selectExpr(*ENTITY_ROW, "0L AS pos", *columns),
+                self._fact_rows(*columns),
+                self._edges().selectExpr(*EDGE_ROW, "0L AS pos", *columns),
             ]
         )
 
@@ -175,8 +178,9 @@ class GraphView:
     def _edges(self) -> DataFrame:
         return self.graph.name_edges(self.graph.relations)
 
-    def _fact_rows(self) -> DataFrame:
-        return self.graph.name_facts(numbered_facts(self.graph)).selectExpr(*FACT_ROW, "pos")
+    def _fact_rows(self, *columns: str) -> DataFrame:
+        facts = self.graph.name_facts(numbered_facts(self.graph))
+        return facts.selectExpr(*FACT_ROW, "pos", *columns)
 
 
 def read_graph(graph: GraphTables) -> GraphView:

@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import replace
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factweave.functions.lexemes import Analyzer
-from factweave.model import Change, Graph, GraphTables, conform
-from factweave.plans.joins import lookup, union_all
+from factweave.model import GraphTables
+from factweave.operators.read import lookup_entities, numbered_facts, subgraph
+from factweave.plans.joins import lookup, union_all, with_keys
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
 from factweave.search.matching import Query, QueryTable
 from factweave.search.nodes import searchable_texts
-from factweave.sources.store import MAX_FOLDERS, TableStore, Version
-
-# An imported text is known by its ``text_id``. An inserted one has none, and is known by its
-# ``origin``: batch, call, item and place in the item's list.
-POSTINGS = {
-    "lexeme": "string",
-    "field": "string",
-    "text_id": "bigint",
-    "name": "string",
-    "origin": "string",
-}
-_TEXT = [column for column in POSTINGS if column != "lexeme"]
+from factweave.search.postings import POSTINGS, TEXT_KEY, indexed_texts, match_text_removals
+from factweave.sources.store import GraphStore
 
 
 def _owned_texts(graph: GraphTables) -> DataFrame:
@@ -61,62 +51,35 @@ def lexeme_vectors(
     )
 
 
-def build_postings(graph: Graph, analyzer: Analyzer = Analyzer()) -> DataFrame:
-    """One row per name or fact and distinct lexeme in it."""
-    origin = "CASE WHEN id IS NULL THEN concat_ws('.', batch, call_seq, item_ord, list_ord) END"
-    texts = union_all(
-        [
-            graph.entities.selectExpr("*", "'name' AS field", "name AS text"),
-            graph.observations.selectExpr(
-                "*", "'observation' AS field", "entity_name AS name", "content AS text"
-            ),
-        ]
-    ).selectExpr("field", "id AS text_id", "name", f"{origin} AS origin", "text")
-    lexeme = F.explode(F.array_distinct(analyzer.lexemes("text")))
-    return conform(spread(texts).withColumn("lexeme", lexeme), POSTINGS)
-
-
-def clustered(postings: DataFrame) -> DataFrame:
-    """Postings in the order to write them in, which lets a lookup skip row groups and pages.
-
-    Sorting each task's own rows is enough for that, and keeps a common lexeme spread over all
-    files.
-    """
-    return postings.sortWithinPartitions("lexeme")
+class TextIndex:
+    """Searches the index of a store's latest version, which ``GraphStore.build_index`` began."""
 
+    def __init__(self, store: GraphStore) -> None:
+        self._store, self._version = store, store.version()
+        self.analyzer = store.analyzer(self._version)
+        if self.analyzer is None:
+            raise LookupError(f"{store.path} has no text index")
 
-class TextIndex(TableStore):
-    """A stored inverted index that follows a graph's changes without being rebuilt."""
+    def postings(self) -> DataFrame:
+        """One row per name or fact and distinct lexeme in it."""
+        return self._store.postings(self._version).select(*POSTINGS)
 
-    def build(self, graph: Graph, analyzer: Analyzer = Analyzer()) -> Version:
-        """Index all of ``graph``, replacing what the index held."""
-        return self._rewrite(build_postings(graph, analyzer), {"batch": graph.batch})
-
-    def postings(self, version: Version | None = None) -> DataFrame:
-        """The index's rows in ``version``, by default in the latest."""
-        version = version or self.version()
-        written = self.read("postings", version)
-        if not version.folders.get("removed_texts"):
-            return written
-        removed = self.read("removed_texts", version).select(F.struct(*_TEXT).alias("removed"))
-        return written.join(removed, F.struct(*_TEXT) == F.col("removed"), "left_anti")
-
-    def search(self, query: str, analyzer: Analyzer = Analyzer()) -> DataFrame:
+    def search(self, query: str) -> DataFrame:
         """The texts that hold all lexemes of ``query``, reading only those lexemes' postings."""
-        lexemes = Query(self.spark, query, analyzer).lexemes
-        holding = self.postings().where(F.col("lexeme").isin(lexemes)).groupBy(*_TEXT).count()
+        lexemes = Query(self._store.spark, query, self.analyzer).lexemes
+        holding = self.postings().where(F.col("lexeme").isin(lexemes)).groupBy(*TEXT_KEY).count()
         return holding.where(F.col("count") == len(lexemes)).drop("count")
 
-    def search_many(self, queries: QueryTable) -> DataFrame:
-        """For each ``query_id``, the texts that hold all its lexemes.
+    def search_many(self, queries: DataFrame) -> DataFrame:
+        """For each ``query_id``, the texts that hold all lexemes of its ``query``.
 
         A query's candidates are the postings of its rarest lexeme. Its other lexemes are looked up
         per candidate, so one that many texts and many queries share multiplies nothing.
         """
-        analyzed = materialize(queries.with_lexemes())
+        analyzed = materialize(QueryTable(queries, self.analyzer).with_lexemes())
         wanted = analyzed.withColumn("lexeme", F.explode("query_lexemes"))
-        relevant = lookup(self.postings(), wanted.select("lexeme").distinct(), "lexeme")
-        postings = materialize(relevant.select("lexeme", F.struct(*_TEXT).alias("text")))
+        relevant = with_keys(self.postings(), wanted.select("lexeme").distinct())
+        postings = materialize(relevant.select("lexeme", F.struct(*TEXT_KEY).alias("text")))
         rarest = (
             lookup(wanted, postings.groupBy("lexeme").count(), "lexeme", "left")
             .groupBy("query_id", "query_lexemes")
@@ -132,54 +95,36 @@ class TextIndex(TableStore):
             .select("query_id", "text.*")
         )
 
-    def update(self, graph: Graph, change: Change, analyzer: Analyzer = Analyzer()) -> DataFrame:
-        """Follow ``change`` to ``graph``, analyzing only the texts that it adds or removes.
-
-        Returns each ``lexeme`` and entity ``name`` whose number of facts with that lexeme changed.
-        A change that the index has already taken in is not applied again.
-        """
-        current = self.version()
-        if current.batch == change.base:
-            current = self._take_in(graph, change, analyzer, current)
-        elif current.batch != change.batch:
-            raise ValueError("the index does not hold the graph that the change starts from")
-        steps = self.read("last_update", current)
-        counts = (
-            lookup(self.postings(current).where("field = 'observation'"), steps, ["lexeme", "name"])
-            .groupBy("lexeme", "name")
-            .agg(F.count("*").alias("n_after"))
-        )
-        return (
-            steps.join(counts, ["lexeme", "name"], "left")
-            .fillna(0, "n_after")
-            .selectExpr("lexeme", "name", "n_after - step AS n_before", "n_after")
-        )
-
-    def _take_in(self, graph: Graph, change: Change, analyzer: Analyzer, base: Version) -> Version:
-        arriving = build_postings(graph.added_by(change), analyzer)
-        leaving = build_postings(graph.removed_by(change), analyzer)
-        moves = materialize(
-            arriving.withColumn("step", F.lit(1)).unionByName(leaving.withColumn("step", F.lit(-1)))
-        )
-        steps = (
-            moves.where("field = 'observation'")
+    def find_texts(self, queries: DataFrame) -> DataFrame:
+        """The hits of ``search_many`` with their ``text``, and ``pos``: a fact's place, else 0."""
+        graph, hits = self._store.load(self._version), materialize(self.search_many(queries))
+        part = subgraph(graph, lookup_entities(graph, hits))
+        key = F.struct(*TEXT_KEY).alias("text_key")
+        texts = indexed_texts(replace(part, observations=numbered_facts(part)), "pos")
+        texts = texts.select(key, F.zeroifnull("pos").alias("pos"), "text")
+        return lookup(hits.select("query_id", "name", key), texts, "text_key").drop("text_key")
+
+    def changes(self, versions: Iterable[int]) -> DataFrame:
+        """Each ``lexeme`` and entity ``name`` whose number of facts the given versions changed."""
+        facts = self.postings().where("field = 'observation'")
+        moves = [facts.limit(0).withColumn("step", F.lit(0)), *map(self._moves, versions)]
+        steps = materialize(
+            union_all(moves)
+            .where("field = 'observation'")
             .groupBy("lexeme", "name")
             .agg(F.sum("step").alias("step"))
             .where("step <> 0")
         )
-        updated = self.commit(
-            replace={"last_update": steps},
-            append={
-                "postings": clustered(moves.where("step > 0")),
-                "removed_texts": moves.where("step < 0").select(*_TEXT).distinct(),
-            },
-            notes={"batch": change.batch},
-            base=base,
+        counts = with_keys(facts, steps.drop("step")).groupBy("lexeme", "name").count()
+        return steps.join(counts, ["lexeme", "name"], "left").selectExpr(
+            "lexeme", "name", "zeroifnull(count) - step AS n_before", "zeroifnull(count) AS n_after"
         )
-        if len(updated.folders["postings"]) > MAX_FOLDERS:
-            return self._rewrite(self.postings(updated), {})
-        return updated
 
-    def _rewrite(self, postings: DataFrame, notes: Mapping[str, Any]) -> Version:
-        base = self.version().emptied("removed_texts")
-        return self.commit(replace={"postings": clustered(postings)}, notes=notes, base=base)
+    def _moves(self, number: int) -> DataFrame:
+        """The postings that the change behind a version added (``step`` 1) or removed (-1)."""
+        store = self._store
+        before, after = store.version(number - 1), store.version(number)
+        arriving = store.read("postings", after).where(F.col("batch") > before.batch)
+        removals = store.read("removed_texts", after)
+        leaving = match_text_removals(store.postings(before), removals, "semi")
+        return arriving.withColumn("step", F.lit(1)).union(leaving.withColumn("step", F.lit(-1)))

@@ -86,7 +86,9 @@ def search_fulltext(graph: GraphTables, queries: QueryTable) -> DataFrame:
     return matches.selectExpr("query_id", "field", "text_id", "entity_name AS name")
 
 
-def _hit_keys(graph: GraphTables, queries: QueryTable) -> DataFrame:
+def hit_keys(graph: GraphTables, queries: QueryTable) -> DataFrame:
+    """Each ``query_id`` with the keys that it hits. Those of orphan facts belong to no entity."""
+
     def texts(with_types: bool) -> DataFrame:
         return searchable_texts(graph, with_types).select(graph.OWNER, "text")
 
@@ -104,13 +106,13 @@ def _hit_keys(graph: GraphTables, queries: QueryTable) -> DataFrame:
 
 def search_many(graph: GraphTables, queries: QueryTable) -> DataFrame:
     """The entities that each query hits, and by which kind of match."""
-    return lookup(_hit_keys(graph, queries), graph.entities, graph.KEY).select(
+    return lookup(hit_keys(graph, queries), graph.entities, graph.KEY).select(
         "query_id", "name", "entity_type", "by_substring", "by_fulltext"
     )
 
 
 def search_many_edges(graph: GraphTables, queries: QueryTable) -> DataFrame:
     """For each query, the edges between the entities that it hits."""
-    hits = materialize(_hit_keys(graph, queries).select("query_id", graph.KEY))
+    hits = materialize(hit_keys(graph, queries).select("query_id", graph.KEY))
     edges = edges_within_groups(graph.name_edges(graph.relations), hits, graph.SOURCE, graph.TARGET)
     return edges.select("query_id", *TRIPLE)

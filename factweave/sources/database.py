@@ -2,65 +2,160 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factweave.model import TABLES, Snapshot, conform, empty_table
-from factweave.plans.lineage import is_local, materialize, scratch_path
+from factweave.model import KEYS, ORIGIN, TABLES, Graph, Snapshot, conform, empty_table
+from factweave.plans.lineage import is_local, materialize, scratch_path, scratch_scope
+from factweave.plans.ordering import assign_ids
 from factweave.plans.parallelism import concurrently
+from factweave.sources.database_schema import CALL_PLACE, SCHEMAS, definitions
+from factweave.sources.relational import largest_id, with_references
 
 URL_SETTING = "spark.factweave.jdbc.url"
+DEFAULT_CONNECTIONS = 10
 
 
 @dataclass(frozen=True)
 class Database:
-    """A SQL database reached over JDBC, by at most ``connections`` tasks per table."""
+    """A SQL database reached over JDBC, by at most ``connections`` tasks per table.
+
+    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``.
+    """
 
     spark: SparkSession
     url: str
     options: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Database:
-        """The database that ``URL_SETTING`` names.
-
-        Without that setting, a local session gets a new embedded database that only its own process
+    def configured(
+        cls,
+        spark: SparkSession,
+        url: str | None = None,
+        options: tuple[str, ...] = (),
+        connections: int = DEFAULT_CONNECTIONS,
+    ) -> Database:
+        """The database at ``url`` or else at ``URL_SETTING``, with options as ``name=value``.
+
+        Without an address, a local session gets a new embedded database that only its own process
         sees. A cluster needs a database that all executors can reach.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not is_local(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        folder = urlparse(scratch_path(spark, "database")).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        url = url or spark.conf.get(URL_SETTING, None)
+        if not url:
+            if not is_local(spark):
+                raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+            folder = urlparse(scratch_path(spark, "database")).path
+            spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+            url = f"jdbc:derby:{folder};create=true"
+        return cls(spark, url, dict(option.split("=", 1) for option in options), connections)
+
+    def create_tables(self) -> None:
+        """Create those tables that are absent, with their keys, in one transaction."""
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            for table, statements in definitions(self.url).items():
+                find = partial(catalog.getTables, None, connection.getSchema())
+                if not any(find(name, None).next() for name in (table, table.upper())):
+                    for statement in statements:
+                        connection.createStatement().execute(statement)
+
+    def is_empty(self) -> bool:
+        """Whether the database holds no entity, once its tables are created."""
+        self.create_tables()
+        return self._read("entities").isEmpty()
 
     def write(self, snapshot: Snapshot) -> None:
         """Load a snapshot without its orphans, creating the tables if they are absent.
 
         Rows whose id is already there are left out, so a stopped load can simply be run again.
         """
-        self._append("entities", snapshot.entities)
-        concurrently(
-            partial(self._append, "observations", snapshot.name_facts(snapshot.observations)),
-            partial(self._append, "relations", snapshot.name_edges(snapshot.relations)),
-        )
+        self.create_tables()
+        with scratch_scope(self.spark):
+            self._add_missing("entities", snapshot.entities)
+            self._add_missing("observations", snapshot.name_facts(snapshot.observations))
+            self._add_missing("relations", snapshot.name_edges(snapshot.relations))
 
-    def read(self) -> Snapshot:
-        """A copy of the three tables, each read once, in parallel by ranges of ``id``."""
+    def sync(self, graph: Graph, taken_ids: Mapping[str, int] | None = None) -> None:
+        """Make the database hold ``graph``, writing only the rows that differ.
+
+        A row without an id is given one above all that its table has or that ``taken_ids`` names.
+        That id is recorded first, so reruns and later syncs give the row the same one.
+        """
+        self.create_tables()
+        with scratch_scope(self.spark):
+            numbering = (
+                partial(self._with_ids, table, rows, (taken_ids or {}).get(table, 0))
+                for table, rows in graph.tables().items()
+            )
+            wanted = with_references(Graph(*concurrently(*numbering)))
+            for table in reversed(TABLES):
+                self._remove_others(table, getattr(wanted, table))
+            self.write(wanted)
+
+    def read(self, with_origins: bool = False) -> Snapshot:
+        """A copy of the three tables, each read once, in parallel by ranges of ``id``.
+
+        ``with_origins`` adds the call that made each row that ``sync`` numbered, all as batch 1.
+        """
 
         def copy(table: str) -> DataFrame:
-            # A writing task that is lost just after its commit is run again. A table without a
-            # primary key then holds its rows twice.
-            return materialize(self._read(table).dropDuplicates(["id"]))
+            rows = self._read(table)
+            if with_origins:
+                origins = self._read(f"{table}_origins").withColumn("batch", F.lit(1))
+                rows = rows.join(origins, "id", "left").fillna(0, [*ORIGIN])
+            return materialize(rows)
 
         return Snapshot(*concurrently(*(partial(copy, name) for name in TABLES)))
 
+    def _with_ids(self, table: str, rows: DataFrame, taken: int) -> DataFrame:
+        """A row is known by its key and its call, but not by its batch, which late calls change."""
+        key_hash = F.xxhash64(*KEYS[table], "created_at")
+        rows = conform(rows, {**Graph.SCHEMAS[table], **ORIGIN}, {"list_ord": "0"})
+        rows, origins = materialize(rows.withColumn("key_hash", key_hash)), f"{table}_origins"
+        inserted, identity = rows.where("id IS NULL").drop("id"), ["key_hash", *CALL_PLACE]
+        known = materialize(self._read(origins))
+        start = 1 + max(taken, *map(largest_id, (rows, known, self._read(table))))
+        unknown = inserted.select("batch", *identity).join(known, identity, "left_anti")
+        fresh = assign_ids(unknown, list(ORIGIN), start=start).drop("batch")
+        self._add_missing(origins, fresh)
+        numbered = inserted.join(known.unionByName(fresh), identity)
+        return rows.where("id IS NOT NULL").unionByName(numbered)
+
+    def _remove_others(self, table: str, wanted: DataFrame) -> None:
+        """Spark can only insert, so it lists the ids, and one statement then deletes their rows."""
+        others = self._read(table).subtract(conform(wanted, SCHEMAS[table]))
+        self._execute("DELETE FROM pending_removals")
+        self._insert("pending_removals", others.select("id"))
+        self._execute(f"DELETE FROM {table} WHERE id IN (SELECT id FROM pending_removals)")
+
+    def _add_missing(self, table: str, rows: DataFrame) -> None:
+        def missing(offered: DataFrame) -> DataFrame:
+            return materialize(offered.join(self._read(table).select("id"), "id", "left_anti"))
+
+        pending = missing(conform(rows, SCHEMAS[table]))
+        while True:
+            try:
+                return self._insert(table, pending)
+            except Py4JJavaError:
+                # A task that is lost just after its commit runs again and collides with its own
+                # rows. An attempt that added none has met a real violation instead.
+                before, pending = pending, missing(pending)
+                if pending.count() == before.count():
+                    raise
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        writer = rows.repartition(self.connections, "id").sortWithinPartitions("id").write
+        writer.format("jdbc").options(**self._options(table)).mode("append").save()
+
     def _options(self, table: str) -> dict[str, str]:
         return {
             "url": self.url,
@@ -75,19 +170,32 @@ class Database:
     def _read(self, table: str) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self._options(table))
         # Ask with the column spelt as the table has it, since quoted names are case-sensitive.
-        key = next(column for column in reader.load().columns if column.lower() == "id")
+        spelt = {column.lower(): column for column in reader.load().columns}
+        key = spelt["id"]
         id_range = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}) id_range'
         low, high = reader.option("dbtable", id_range).load().first()
         if low is None:
-            return empty_table(self.spark, Snapshot.SCHEMAS[table])
+            return empty_table(self.spark, SCHEMAS[table])
         rows = reader.options(dbtable=table, partitionColumn=key, lowerBound=low, upperBound=high)
-        return conform(rows.load(), Snapshot.SCHEMAS[table])
-
-    def _append(self, table: str, rows: DataFrame) -> None:
-        def save(part: DataFrame) -> None:
-            part.write.format("jdbc").options(**self._options(table)).mode("append").save()
-
-        schema = Snapshot.SCHEMAS[table]
-        save(empty_table(self.spark, schema))
-        missing = rows.join(self._read(table).select("id"), "id", "left_anti")
-        save(conform(missing, schema).repartition(self.connections, "id"))
+        return conform(rows.load().toDF(*spelt), SCHEMAS[table])
+
+    def _execute(self, statement: str) -> None:
+        with self._transaction() as connection:
+            connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A connection made the way that Spark's tasks make theirs."""
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            jvm.PythonUtils.toScalaMap(self._options("entities"))
+        )
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from factweave.files import Files
 from factweave.functions.lexemes import Analyzer
-from factweave.model import TABLES, Schema, Snapshot, ddl
+from factweave.model import TABLES, Graph, Schema, Snapshot, ddl
 from factweave.session import configure
 from factweave.sources.relational import to_snapshot
-from factweave.sources.store import GraphStore
+from factweave.sources.store import is_id_keyed, load_graph
+from factweave.sources.tables import TableStore
 
 _ITEM = {"call_seq": "bigint", "item_ord": "bigint", "called_at": "timestamp_ntz"}
 
@@ -44,6 +45,7 @@ SCHEMAS: dict[str, Schema] = {
     },
     "graph_dumps": {"doc_seq": "bigint", "body": "string"},
     "saved_searches": {"query_id": "bigint", "query": "string"},
+    "compound_searches": {"query_id": "bigint", "query": "string"},
     "stop_words": {"word": "string"},
 }
 
@@ -76,12 +78,25 @@ class Dataset:
         # A stream's path must be a folder or a glob; this glob also matches a single file.
         return read_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", name)
 
+    def stored(self) -> Graph | Snapshot:
+        """The three graph tables or, if the folder is a store, its latest version as it is kept."""
+        store = TableStore(self.spark, self.folder)
+        version = store.version()
+        if not version.number:
+            return Snapshot(*(self.table(name) for name in TABLES))
+        if is_id_keyed(version):
+            return Snapshot(*(store.read(name, version) for name in TABLES))
+        return load_graph(self.spark, self.folder, version.number)
+
     def snapshot(self) -> Snapshot:
-        """The three graph tables or, if the folder is a graph store, its latest version."""
-        store = GraphStore(self.spark, self.folder)
-        if store.exists():
-            return to_snapshot(store.load())
-        return Snapshot(*(self.table(name) for name in TABLES))
+        """The ``stored`` graph keyed by id."""
+        stored = self.stored()
+        return stored if isinstance(stored, Snapshot) else to_snapshot(stored)
+
+    def graph(self) -> Graph:
+        """The ``stored`` graph keyed by name."""
+        stored = self.stored()
+        return stored if isinstance(stored, Graph) else stored.named()
 
     def requests(self, tool: str) -> DataFrame:
         """The decoded items of all calls to one tool."""
@@ -92,14 +107,14 @@ class Dataset:
         """The decoded items of all calls, by tool."""
         return {tool: self.requests(tool) for tool in REQUEST_TABLES}
 
-    def analyzer(self) -> Analyzer:
+    def analyzer(self, tokenizer: str = "words") -> Analyzer:
         """English text analysis with the dataset's stop words, or else with the usual ones."""
         if not Files(self.spark, self.folder).exists("stop_words.parquet"):
-            return Analyzer()
+            return Analyzer(tokenizer=tokenizer)
         words = self.table("stop_words").take(_MAX_STOP_WORDS + 1)
         if len(words) > _MAX_STOP_WORDS:
             raise ValueError(f"a stop list may hold at most {_MAX_STOP_WORDS} words")
-        return Analyzer(frozenset(row.word for row in words))
+        return Analyzer(frozenset(row.word for row in words), tokenizer)
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factweave.files import Files
 from factweave.functions.json_shapes import ENTITY, RELATION, sql_type, typed, with_parsed_json
 from factweave.model import ITEM_ORDER, TRIPLE, Change, Graph, GraphTables
 from factweave.operators.insert import (
@@ -21,65 +22,82 @@ from factweave.operators.insert import (
 )
 from factweave.operators.read import collect_observations, ordered_list
 from factweave.plans.joins import union_all
-from factweave.plans.lineage import materialize
+from factweave.plans.lineage import materialize, scratch_scope
 from factweave.plans.ordering import assign_ids
 from factweave.plans.parallelism import spread
-from factweave.sources.store import GraphStore, Version, init_graph
+from factweave.sources.store import GraphStore, init_graph
+from factweave.sources.tables import Version
 
 DOCUMENT = {"entities": [ENTITY], "relations": [RELATION]}
 EXPORT_SCHEMA = f"seq bigint, entities {sql_type([ENTITY])}, relations {sql_type([RELATION])}"
 
 RECORDS_PER_DOCUMENT = 32
 
+_ENTITY_FIELDS = ("name", "entity_type AS entityType", "observations")
+_RELATION_FIELDS = ("from_name AS `from`", "to_name AS `to`", "relation_type AS relationType")
+# Spark's readers pass over files whose name starts with an underscore.
+_EXPORT_MARK = "_GRAPH_EXPORT"
+
 
 def to_wire(graph: GraphTables) -> tuple[DataFrame, DataFrame]:
     """Entity pages and edges under their public field names."""
     return (
-        collect_observations(graph).selectExpr(
-            "name", "entity_type AS entityType", "observations", "page"
-        ),
-        graph.name_edges(graph.relations).selectExpr(
-            "from_name AS `from`", "to_name AS `to`", "relation_type AS relationType"
-        ),
+        collect_observations(graph).selectExpr(*_ENTITY_FIELDS, "page"),
+        graph.name_edges(graph.relations).selectExpr(*_RELATION_FIELDS),
     )
 
 
-def export_json(graph: GraphTables, path: str) -> None:
-    """Write ``graph`` to a new folder as documents numbered by ``seq``, entities before edges.
-
-    An entity with more than a page of facts continues in the records that follow its first.
-    """
-    entities, relations = to_wire(graph)
+def numbered_records(pages: DataFrame, edges: DataFrame, *groups: str) -> DataFrame:
+    """Entity pages and edges as one table, with a ``place`` from 0 by group and public order."""
+    entity, relation = ", ".join(_ENTITY_FIELDS), ", ".join(_RELATION_FIELDS)
     records = union_all(
         [
-            entities.select(F.struct(*ENTITY).alias("entity"), "name", "page"),
-            relations.select(F.struct(*RELATION).alias("relation"), F.col("from").alias("name")),
+            pages.selectExpr(*groups, f"struct({entity}) AS entity", "name", "page"),
+            edges.selectExpr(*groups, f"struct({relation}) AS relation", "from_name AS name"),
         ]
     )
-    order = ["entity IS NULL", "name", "page", "relation.to", "relation.relationType"]
-    documents = (
-        assign_ids(records, order, "place", start=0)
-        .select("place", F.struct("entity", "relation").alias("record"))
-        .groupBy(F.expr(f"place DIV {RECORDS_PER_DOCUMENT} AS seq"))
+    order = [*groups, "entity IS NULL", "name", "page", "relation.to", "relation.relationType"]
+    return assign_ids(records, order, "place", start=0)
+
+
+def as_documents(records: DataFrame, *groups: str) -> DataFrame:
+    """Each group's numbered records in documents of a bounded size, numbered by ``seq``."""
+    return (
+        records.withColumn("record", F.struct("entity", "relation"))
+        .groupBy(*groups, F.expr(f"place DIV {RECORDS_PER_DOCUMENT} AS seq"))
         .agg(ordered_list("place", "record").alias("records"))
+        .selectExpr(
+            *groups,
+            "seq",
+            "array_compact(records.entity) AS entities",
+            "array_compact(records.relation) AS relations",
+        )
     )
-    documents.selectExpr(
-        "seq",
-        "array_compact(records.entity) AS entities",
-        "array_compact(records.relation) AS relations",
-    ).write.json(path)
+
+
+def export_json(graph: GraphTables, path: str) -> None:
+    """Write ``graph`` to a new folder as documents numbered by ``seq``, entities before edges.
+
+    An entity with more than a page of facts continues in the records that follow its first. The
+    folder is marked as an export before anything else, so that no import takes those for repeats.
+    """
+    files = Files(graph.spark, path)
+    if files.exists(""):
+        raise FileExistsError(path)
+    files.publish_text(_EXPORT_MARK, "Later records of a name continue its list of facts.\n")
+    with scratch_scope(graph.spark):
+        records = numbered_records(collect_observations(graph), graph.name_edges(graph.relations))
+        as_documents(records).write.mode("append").json(path)
 
 
 def restore_json(spark: SparkSession, path: str) -> Graph:
     """The graph that ``export_json`` wrote at ``path``. A damaged document is an error."""
-    exported = spark.read.schema(EXPORT_SCHEMA).option("mode", "FAILFAST").json(path)
-    documents = Documents(materialize(exported.withColumnRenamed("seq", "doc_seq")))
-    records, empty = documents.entities, Graph.empty(spark)
+    documents, empty = Documents.read_export(spark, path), Graph.empty(spark)
     return empty.apply(
         append_rows(
             empty,
-            entities=first_wins(records, ["name"]),
-            observations=listed_facts(records, "name", "observations"),
+            entities=first_wins(documents.entities, ["name"]),
+            observations=listed_facts(documents.entities, "name", "observations"),
             relations=documents.relations,
         )
     )
@@ -99,15 +117,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Documents:
-    """Parsed documents. Their records look like request items, with ``doc_seq`` as the call."""
+    """Parsed documents. Their records look like request items, with ``doc_seq`` as the call.
+
+    ``is_export`` says that a name's later records continue its first, and do not repeat it.
+    """
 
     rows: DataFrame
+    is_export: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Documents:
-        """Parse the lines of the files at ``path``, in the order of file name and line."""
+        """Parse the files at ``path``: an export in its own order, others by file name and line."""
+        if Files(spark, path).exists(_EXPORT_MARK):
+            return cls.read_export(spark, path)
         return cls.parse(read_lines(spark, path))
 
+    @classmethod
+    def read_export(cls, spark: SparkSession, path: str) -> Documents:
+        """Parse what ``export_json`` wrote. A damaged document is an error."""
+        exported = spark.read.schema(EXPORT_SCHEMA).option("mode", "FAILFAST").json(path)
+        columns = ("entities", "relations", "string(NULL) AS reason", "string(NULL) AS body")
+        return cls(materialize(exported.selectExpr("seq AS doc_seq", *columns)), is_export=True)
+
     @classmethod
     def parse(cls, bodies: DataFrame) -> Documents:
         """Validate a table of ``doc_seq`` and ``body``. A misshapen document is rejected whole."""
@@ -145,9 +176,11 @@ class Documents:
 
 
 def import_documents(graph: Graph, documents: Documents) -> Change:
-    """Add documents as a migration does: a name's first record counts, later ones are ignored."""
-    created = materialize(first_wins(new_entities(graph, documents.entities), ["name"]))
-    return _with_relations(graph, documents, created, listed_facts(created, "name", "observations"))
+    """Add documents as a migration does: of a repeated name only the first record counts."""
+    records = new_entities(graph, documents.entities)
+    created = materialize(first_wins(records, ["name"]))
+    facts = listed_facts(records if documents.is_export else created, "name", "observations")
+    return _with_relations(graph, documents, created, facts)
 
 
 def merge_documents(graph: Graph, documents: Documents) -> Change:
@@ -180,7 +213,8 @@ def import_json(spark: SparkSession, path: str, store_path: str) -> GraphStore:
     A rerun finds every name and triple stored already, and so leaves the graph as it is.
     """
     store = init_graph(spark, store_path)
-    publish_documents(store, import_documents(store.load(), Documents.read(spark, path)))
+    with scratch_scope(spark):
+        publish_documents(store, import_documents(store.load(), Documents.read(spark, path)))
     return store
 
 

@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factweave.model import ITEM_ORDER, TABLES, Graph, Snapshot, conform
+from factweave.model import ORIGIN, TABLES, Graph, Snapshot, conform
 from factweave.operators.audit import audit_graph
 from factweave.plans.joins import lookup
 from factweave.plans.ordering import assign_ids
 from factweave.plans.parallelism import concurrently
-from factweave.sources.store import GraphStore, TableStore, Version
-
-_INSERTION_ORDER = ("batch", *ITEM_ORDER, "list_ord", "id")
+from factweave.sources.store import GraphStore
+from factweave.sources.tables import TableStore, Version
 
 # The audit rules that a database's constraints would reject; the others are merely untidy.
 _CONSTRAINTS = (
@@ -44,26 +43,42 @@ def import_relational(snapshot: Snapshot, store: GraphStore) -> Version:
     )
 
 
-def to_snapshot(graph: Graph) -> Snapshot:
-    """``graph`` keyed by ids that run from 1 without gaps, in the order the rows were inserted.
+def largest_id(rows: DataFrame) -> int:
+    """A table's largest ``id``, or 0 if it has none."""
+    return rows.agg(F.max("id")).first()[0] or 0
+
+
+def to_snapshot(graph: Graph, renumber: bool = False) -> Snapshot:
+    """``graph`` keyed by id. Rows without one are numbered after the others, as they were inserted.
 
-    The rows keep their origin columns, so ``named`` restores the order of facts exactly.
+    With ``renumber``, all rows get new ids that run from 1 without gaps. The rows keep their origin
+    columns, so ``named`` restores the order of facts exactly.
     """
 
     def numbered(rows: DataFrame) -> DataFrame:
-        return assign_ids(rows, [column for column in _INSERTION_ORDER if column in rows.columns])
+        order = [column for column in (*ORIGIN, "id") if column in rows.columns]
+        if renumber:
+            return assign_ids(rows, order)
+        largest, is_complete = rows.selectExpr("max(id)", "count(id) = count(*)").first()
+        if is_complete:
+            return rows
+        inserted = assign_ids(rows.where("id IS NULL"), order, start=(largest or 0) + 1)
+        return rows.where("id IS NOT NULL").unionByName(inserted)
 
-    entities, facts, edges = concurrently(
-        *(partial(numbered, rows) for rows in graph.tables().values())
-    )
+    tables = concurrently(*(partial(numbered, rows) for rows in graph.tables().values()))
+    return with_references(Graph(*tables, graph.batch))
+
+
+def with_references(graph: Graph) -> Snapshot:
+    """A graph whose rows all have ids, with facts and edges referring to entities by those."""
 
     def with_id(rows: DataFrame, name: str, key: str) -> DataFrame:
-        ids = entities.selectExpr(f"name AS {name}", f"id AS {key}")
+        ids = graph.entities.selectExpr(f"name AS {name}", f"id AS {key}")
         return lookup(rows, ids, name, "left").drop(name)
 
-    facts = with_id(facts, "entity_name", "entity_id")
-    edges = with_id(with_id(edges, "from_name", "from_entity_id"), "to_name", "to_entity_id")
-    return Snapshot(entities, facts, edges, graph.batch)
+    facts = with_id(graph.observations, "entity_name", "entity_id")
+    edges = with_id(graph.relations, "from_name", "from_entity_id")
+    return Snapshot(graph.entities, facts, with_id(edges, "to_name", "to_entity_id"), graph.batch)
 
 
 def export_relational(graph: Graph, path: str) -> Snapshot:
@@ -72,7 +87,7 @@ def export_relational(graph: Graph, path: str) -> Snapshot:
     The written files are audited, and are published only if they meet every constraint.
     """
     store = TableStore(graph.spark, path)
-    tables = to_snapshot(graph).tables().items()
+    tables = to_snapshot(graph, renumber=True).tables().items()
     staged = store.stage({name: conform(rows, Snapshot.SCHEMAS[name]) for name, rows in tables})
     written = Snapshot(*(store.read(name, staged) for name in TABLES))
     audit = audit_graph(written).where(F.col("rule").isin(*_CONSTRAINTS)).where("violations > 0")

@@ -1,161 +1,52 @@
-"""Parquet tables that change together.
-
-Data files are written once, into new folders. A change becomes visible when a small manifest that
-lists the folders of every table is renamed into place, so readers see all of a change or none of
-it, a stopped write harms nothing, and every earlier version stays readable. A store has one writer
-at a time.
-"""
+"""A stored graph, with its text index and the reports of the jobs that changed it."""
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
-from functools import partial
-from typing import Any, Self
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factweave.files import Files
-from factweave.model import TABLES, Change, Graph, Schema, Snapshot, conform, ddl, empty_table
-from factweave.plans.parallelism import concurrently
-from factweave.session import configure
-
-# A table spread over more folders than this is rewritten with its next change.
-MAX_FOLDERS = 32
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a store. Version 0 is the store before anything was published."""
+from factweave.functions.lexemes import Analyzer
+from factweave.model import CASCADE, TABLES, Change, Graph, Snapshot
+from factweave.search.postings import POSTINGS, build_postings, match_text_removals, text_removals
+from factweave.sources.tables import TableStore, Version
 
-    number: int = 0
-    schemas: Mapping[str, Schema] = field(default_factory=dict)
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
-
-    @property
-    def batch(self) -> int:
-        """The last batch of calls that the tables reflect."""
-        return self.notes.get("batch", 0)
-
-    def reverted(self, earlier: Version, *names: str) -> Version:
-        """This version, but with the named tables as they were in ``earlier``."""
-        folders = {
-            name: earlier.folders.get(name, []) if name in names else own
-            for name, own in self.folders.items()
-        }
-        return Version(self.number, self.schemas, folders, self.notes)
+# A graph with a table made of this many writes is rewritten, without removed rows, on its next
+# change.
+MAX_WRITES = 32
 
-    def emptied(self, *names: str) -> Version:
-        """This version, but without any rows in the named tables."""
-        return self.reverted(Version(), *names)
-
-
-class TableStore:
-    """A versioned set of named tables under one path."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = configure(spark)
-        self.path = path.rstrip("/")
-        self._files = Files(spark, f"{self.path}/versions")
-
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self._is_published(1)
-
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, by default the latest complete one."""
-        if number is None:
-            number = self._latest_number()
-        if number == 0:
-            return Version()
-        if not self._is_published(number):
-            raise LookupError(f"{self.path} has no complete version {number}")
-        return Version(**json.loads(self._files.read_text(f"{number}.json")))
-
-    def _is_published(self, number: int) -> bool:
-        return self._files.exists(f"{number}.json")
-
-    def _latest_number(self) -> int:
-        """Versions have no gaps, so galloping finds the last without listing a long history."""
-        latest, step = 0, 1
-        while step:
-            if self._is_published(latest + step):
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        return latest
-
-    def create(self, schemas: Mapping[str, Schema]) -> Self:
-        """Publish empty tables with these schemas, unless the store exists already."""
-        if not self.exists():
-            self.publish(Version(1, schemas, {name: [] for name in schemas}))
-        return self
-
-    def read(
-        self, name: str, version: Version | None = None, since: Version | None = None
-    ) -> DataFrame:
-        """A table's rows in ``version``; with ``since``, only those written after that version."""
-        version = version or self.version()
-        if name not in version.schemas:
-            raise LookupError(f"{self.path} has no table {name!r} in version {version.number}")
-        older = set(since.folders.get(name, ())) if since else set()
-        paths = [f"{self.path}/{folder}" for folder in version.folders[name] if folder not in older]
-        if not paths:
-            return empty_table(self.spark, version.schemas[name])
-        return self.spark.read.schema(ddl(version.schemas[name])).parquet(*paths)
-
-    def stage(
-        self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-        notes: Mapping[str, Any] | None = None,
-        base: Version | None = None,
-    ) -> Version:
-        """Write the data of the version after ``base`` (the latest), without making it visible."""
-        base = base or self.version()
-        replace, append = replace or {}, append or {}
-        schemas, folders, writes = dict(base.schemas), dict(base.folders), []
-        for name, rows in {**append, **replace}.items():
-            folder = f"{name}/{uuid.uuid4().hex}"
-            folders[name] = [*([] if name in replace else folders.get(name, [])), folder]
-            writer = conform(rows, schemas.setdefault(name, dict(rows.dtypes))).write
-            writes.append(partial(writer.parquet, f"{self.path}/{folder}"))
-        concurrently(*writes)
-        return Version(base.number + 1, schemas, folders, {**base.notes, **(notes or {})})
-
-    def publish(self, version: Version) -> Version:
-        """Make a staged version visible. Fails if another writer has taken its number."""
-        self._files.publish_text(f"{version.number}.json", json.dumps(asdict(version), indent=1))
-        return version
-
-    def commit(
-        self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-        notes: Mapping[str, Any] | None = None,
-        base: Version | None = None,
-    ) -> Version:
-        """Replace some tables and append to others, as one change."""
-        return self.publish(self.stage(replace, append, notes, base))
-
-
-_REMOVALS = {name: f"removed_{name}" for name in TABLES}
-_GRAPH_TABLES = (*TABLES, *_REMOVALS.values())
+_REMOVALS = {target: f"removed_{target}" for _, target, _ in CASCADE}
+_GRAPH_TABLES = (*TABLES, *_REMOVALS.values(), "postings", "removed_texts")
+# Ranges over a posting's whole key share the postings of a common lexeme among several files.
+_CLUSTERING = {"postings": tuple(POSTINGS), "journal": ("call_seq",)}
 
 
 class GraphStore(TableStore):
-    """A stored ``Graph``, with the reports of the jobs that changed it.
+    """A ``Graph`` in versions.
 
     ``apply`` writes only a change's new rows and removed keys, and ``load`` subtracts the removals.
-    ``save`` writes a whole graph and so starts afresh.
+    ``save`` writes a whole graph and so starts afresh. Once the store has a text index, both keep
+    it current, in the same version as the graph.
     """
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, _CLUSTERING)
+
+    def version(self, key: int | str | None = None) -> Version:
+        """Like any store's, with the graph's tables under their present schemas."""
+        version = super().version(key)
+        if is_id_keyed(version):
+            raise ValueError(f"{self.path} holds id-keyed tables, not a graph store")
+        return replace(version, schemas={**version.schemas, **Graph.SCHEMAS})
+
     def load(self, version: Version | None = None) -> Graph:
         """The graph of ``version``, by default of the latest complete one."""
         version = version or self.version()
+        if not version.number:
+            raise LookupError(f"{self.path} holds no graph")
         removed = {
             name: self.read(table, version)
             for name, table in _REMOVALS.items()
@@ -164,17 +55,48 @@ class GraphStore(TableStore):
         written = Graph(*(self.read(name, version) for name in TABLES))
         return written.apply(Change(0, version.batch, removed=removed))
 
-    def save(self, graph: Graph, reports: Mapping[str, DataFrame] | None = None) -> Version:
-        """Publish ``graph`` as the next version, replacing the given report tables too."""
+    def analyzer(self, version: Version | None = None) -> Analyzer | None:
+        """How the store's texts are indexed; ``None`` if they are not."""
+        settings = (version or self.version()).notes.get("analyzer")
+        return Analyzer.from_settings(settings) if settings else None
+
+    def postings(self, version: Version | None = None) -> DataFrame:
+        """The text index of ``version``, each row with the ``batch`` that wrote it."""
+        version = version or self.version()
+        written = self.read("postings", version)
+        if not version.folders.get("removed_texts"):
+            return written
+        return match_text_removals(written, self.read("removed_texts", version), "anti")
+
+    def build_index(self, analyzer: Analyzer = Analyzer()) -> Version:
+        """Index all names and facts afresh, and follow every change from now on."""
         latest = self.version()
-        # Replacing a graph counts as a batch, so changes computed from the old one are refused.
-        batch = max(graph.batch, latest.batch + 1) if latest.number else graph.batch
         return self.commit(
-            replace={**_sorted_by_name(graph), **(reports or {})},
-            notes={"batch": batch, "cause": None},
-            base=latest.emptied(*_GRAPH_TABLES),
+            replace={"postings": _postings(self.load(latest), analyzer, latest.batch)},
+            notes={"analyzer": analyzer.settings()},
+            base=latest.emptied("removed_texts"),
         )
 
+    def save(
+        self,
+        graph: Graph,
+        reports: Mapping[str, DataFrame] | None = None,
+        analyzer: Analyzer | None = None,
+    ) -> Version:
+        """Publish ``graph`` as the next version, replacing the given report tables too.
+
+        It is indexed with ``analyzer``, or else as the store's graph has been so far.
+        """
+        latest = self.version()
+        # Replacing a graph counts as a batch, so changes computed from the old one are refused.
+        batch = max(graph.batch, latest.batch + 1) if latest.number else graph.batch
+        tables = {**_sorted_by_name(graph), **(reports or {})}
+        notes = {"batch": batch, "cause": None}
+        if analyzer := analyzer or self.analyzer(latest):
+            tables["postings"] = _postings(graph, analyzer, batch)
+            notes["analyzer"] = analyzer.settings()
+        return self.commit(tables, None, notes, latest.emptied(*_GRAPH_TABLES))
+
     def apply(
         self,
         change: Change,
@@ -187,18 +109,49 @@ class GraphStore(TableStore):
         With an earlier ``onto``, the change and its reports supersede what was written since.
         ``append`` adds to further tables, and ``cause`` is noted until the graph changes again.
         """
+        return self.publish(self.stage_change(change, onto, append, cause))
+
+    def stage_change(
+        self,
+        change: Change,
+        onto: Version | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        cause: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """Write what ``apply`` would, without making it visible."""
         latest = self.version()
-        if change.base != latest.batch:
-            raise ValueError("the change was computed from an older version or another graph")
         onto = onto or latest
+        if change.base != max(latest.batch, onto.batch):
+            raise ValueError("the change was computed from an older version or another graph")
+        if analyzer := self.analyzer(latest):
+            change = change.materialized()
         base = latest.reverted(onto, *_GRAPH_TABLES, *change.reports)
-        notes = {"batch": change.batch, "cause": cause}
-        side_tables = {**change.reports, **(append or {})}
-        if any(len(base.folders.get(name, ())) >= MAX_FOLDERS for name in _GRAPH_TABLES):
-            compacted = _sorted_by_name(self.load(onto).apply(change))
-            return self.commit(compacted, side_tables, notes, base.emptied(*_GRAPH_TABLES))
-        removed = {_REMOVALS[name]: keys for name, keys in change.removed.items()}
-        return self.commit(None, {**change.added, **removed, **side_tables}, notes, base)
+        replaced, appended = {}, {**change.reports, **(append or {})}
+        if is_due := max(map(base.n_writes, _GRAPH_TABLES)) >= MAX_WRITES:
+            replaced |= _sorted_by_name(self.load(onto).apply(change))
+            base = base.emptied(*_GRAPH_TABLES)
+        else:
+            appended |= change.added
+            appended |= {_REMOVALS[name]: keys for name, keys in change.removed.items()}
+
+        if analyzer:
+            graph = self.load(onto)
+            appended["postings"] = _postings(graph.added_by(change), analyzer, change.batch)
+            appended["removed_texts"] = text_removals(graph.removed_by(change), change.batch)
+            if self.analyzer(onto) != analyzer:
+                replaced["postings"] = _postings(graph.apply(change), analyzer, change.batch)
+            elif is_due:
+                replaced["postings"] = self.postings(onto).unionByName(appended["postings"])
+        return self.stage(replaced, appended, {"batch": change.batch, "cause": cause}, base)
+
+
+def is_id_keyed(version: Version) -> bool:
+    """Whether a version holds the tables of a ``Snapshot``."""
+    return Snapshot.OWNER in version.schemas.get("observations", ())
+
+
+def _postings(graph: Graph, analyzer: Analyzer, batch: int) -> DataFrame:
+    return build_postings(graph, analyzer).withColumn("batch", F.lit(batch).cast("bigint"))
 
 
 def _sorted_by_name(graph: Graph) -> dict[str, DataFrame]:
@@ -213,7 +166,7 @@ def init_graph(spark: SparkSession, path: str) -> GraphStore:
 
 
 def init_snapshot(spark: SparkSession, path: str) -> TableStore:
-    """Open the id-keyed tables at ``path``, creating them empty if they are absent."""
+    """Open the id-keyed tables at ``path``, creating them empty if there is no store."""
     return TableStore(spark, path).create(Snapshot.SCHEMAS)
 
 

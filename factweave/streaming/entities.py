@@ -38,6 +38,7 @@ class EntityState(CallStreamJob):
             "changed_seq": "bigint",
         },
     }
+    CLUSTERING = {"events": ("name", "call_seq")}
 
     def __init__(self, entities: DataFrame, path: str) -> None:
         super().__init__(entities.sparkSession, path)
@@ -85,6 +86,7 @@ class EarlyRelations(CallStreamJob):
             "n_items": "bigint",
         },
     }
+    CLUSTERING = {"events": ("name", "call_seq")}
 
     def __init__(self, entities: DataFrame, path: str) -> None:
         super().__init__(entities.sparkSession, path)

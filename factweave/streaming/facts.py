@@ -10,8 +10,8 @@ from factweave.model import Snapshot
 from factweave.plans.joins import flag_held
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
-from factweave.search.index import POSTINGS, clustered
 from factweave.search.matching import QueryTable
+from factweave.search.postings import POSTINGS
 from factweave.streaming.job import StreamJob, Upsert
 
 
@@ -39,10 +39,14 @@ class SearchAlerts(StreamJob):
 
 
 class FactIndexer(StreamJob):
-    """Appends each arriving fact to ``postings``, and keeps the statistics in ``terms`` current."""
+    """Appends each arriving fact to ``postings``, and keeps the statistics in ``terms`` current.
+
+    ``vocabularies`` lists each entity's lexemes once, so a batch never has to read the postings.
+    """
 
     SCHEMAS = {
         "postings": POSTINGS,
+        "vocabularies": {"name": "string", "lexeme": "string"},
         "terms": {
             "lexeme": "string",
             "n_facts": "bigint",
@@ -50,6 +54,11 @@ class FactIndexer(StreamJob):
             "last_seen": "timestamp_ntz",
         },
     }
+    CLUSTERING = {
+        "postings": ("lexeme", "text_id"),
+        "vocabularies": ("name", "lexeme"),
+        "terms": ("lexeme",),
+    }
 
     def __init__(self, snapshot: Snapshot, analyzer: Analyzer, path: str) -> None:
         super().__init__(snapshot.spark, path)
@@ -65,16 +74,17 @@ class FactIndexer(StreamJob):
                 F.array_distinct(self.analyzer.lexemes("content")).alias("lexemes"),
             )
         )
-        postings = analyzed.selectExpr("*", "'observation' AS field", "explode(lexemes) AS lexeme")
-        uses = materialize(
-            postings.groupBy("lexeme", "name").agg(
-                F.count("*").alias("n_facts"), F.max("created_at").alias("last_seen")
-            )
+        postings = analyzed.selectExpr(
+            "*", "'observation' AS field", "NULL AS origin", "explode(lexemes) AS lexeme"
+        )
+        uses = postings.groupBy("lexeme", "name").agg(
+            F.count("*").alias("n_facts"), F.max("created_at").alias("last_seen")
         )
+        known = self.table("vocabularies", analyzed.select("name").distinct())
+        uses = materialize(flag_held(uses, known, ["lexeme", "name"], "used_before"))
         lexemes = uses.select("lexeme").distinct()
         terms = (
-            flag_held(uses, self.table("postings"), ["lexeme", "name"], "used_before")
-            .selectExpr("lexeme", "n_facts", "if(used_before, 0L, 1L) AS n_entities", "last_seen")
+            uses.selectExpr("lexeme", "n_facts", "int(NOT used_before) AS n_entities", "last_seen")
             .unionByName(self.table("terms", lexemes))
             .groupBy("lexeme")
             .agg(
@@ -83,4 +93,5 @@ class FactIndexer(StreamJob):
                 F.max("last_seen").alias("last_seen"),
             )
         )
-        return {"postings": clustered(postings), "terms": Upsert(lexemes, terms)}
+        first_uses = uses.where("NOT used_before")
+        return {"postings": postings, "vocabularies": first_uses, "terms": Upsert(lexemes, terms)}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from factweave.changelog.replay import apply_log
+from factweave.changelog.journal import apply_log
+from factweave.plans.lineage import materialize
 from factweave.sources.store import init_graph
 from factweave.streaming.job import start_batches
 
@@ -18,6 +19,7 @@ def stream_calls(stream: DataFrame, path: str, interval: str | None = None) -> S
     store = init_graph(stream.sparkSession, path)
 
     def apply_batch(batch: DataFrame, _number: int) -> None:
-        apply_log(store, batch)
+        # Spark turns adaptive execution off in a stream's own session.
+        apply_log(store, materialize(batch, store.spark))
 
     return start_batches(stream, apply_batch, store.path, interval)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factweave.changelog.calls import decode_calls
 from factweave.model import Schema, conform
-from factweave.plans.joins import lookup, match_removals
+from factweave.plans.joins import lookup, match_removals, with_keys
 from factweave.plans.lineage import materialize, scratch_scope
-from factweave.sources.store import MAX_FOLDERS, TableStore
+from factweave.sources.store import MAX_WRITES
+from factweave.sources.tables import TableStore
 
 
 def start_batches(
@@ -56,15 +57,17 @@ class StreamJob(ABC):
     """A stream that maintains the tables in ``SCHEMAS`` under one path.
 
     A batch writes only its own appends and upserts. Its number is published together with them, so
-    a batch that Spark hands over again after a crash changes nothing.
+    a batch that Spark hands over again after a crash changes nothing. Tables that a batch looks
+    keys up in are listed in ``CLUSTERING``, so that it reads little more than those keys' rows.
     """
 
     SCHEMAS: ClassVar[Mapping[str, Schema]]
+    CLUSTERING: ClassVar[Mapping[str, Sequence[str]]] = {}
     OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schemas = {name: {**schema, "batch": "bigint"} for name, schema in self.SCHEMAS.items()}
-        self.store = TableStore(spark, path).create(schemas)
+        self.store = TableStore(spark, path, self.CLUSTERING).create(schemas)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that Spark's streaming operators perform before ``update``."""
@@ -88,8 +91,8 @@ class StreamJob(ABC):
         """The current rows of a table, or only those that have one of the distinct ``keys``."""
         version = self.store.version()
         rows = self.store.read(name, version)
-        if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "left_semi")
+        if keys is not None and version.folders[name]:
+            rows = with_keys(rows, keys)
         if version.folders.get(f"replaced_{name}"):
             replaced = self.store.read(f"replaced_{name}", version)
             rows = match_removals(rows, replaced, replaced.drop("batch").columns, "anti")
@@ -105,8 +108,8 @@ class StreamJob(ABC):
         rewritten, appended = {}, {}
         for name, change in self.update(batch).items():
             if isinstance(change, DataFrame):
-                appended[name] = change
-            elif len(base.folders[name]) < MAX_FOLDERS:
+                appended[name] = change.withColumn("batch", F.lit(number))
+            elif base.n_writes(name) < MAX_WRITES:
                 appended[name] = change.rows.withColumn("batch", F.lit(number))
                 if base.folders[name]:
                     appended[f"replaced_{name}"] = change.keys.withColumn("batch", F.lit(number))

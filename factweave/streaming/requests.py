@@ -85,6 +85,7 @@ class EditSessions(CallStreamJob):
             "n_deletes": "bigint",
         }
     }
+    CLUSTERING = {"sessions": ("name", "started_at")}
 
     def update(self, batch: DataFrame) -> dict[str, Upsert]:
         # Edits within one slot of the gap's length always share a session. Merging them first

@@ -16,7 +16,9 @@ from factweave.functions.stemmer import stem
 from tests.support.sequential import (
     CallFailed,
     SequentialGraph,
+    by_fulltext,
     decode,
+    fact_order,
     parse_document,
     tokens,
 )
@@ -372,19 +374,70 @@ def _compound_lexemes(text):
     return {stem(token) if regex.fullmatch(r"[\p{L}-]+", token) else token for token in kept}
 
 
-def search_compound_tokens(tables):
+def search_compound_tokens(tables, searches="saved_searches"):
     names = entity_names(tables)
     texts = [("name", node, name, name) for node, name in names.items()] + [
         ("observation", row["id"], names[row["entity_id"]], row["content"])
         for row in tables["observations"]
         if row["entity_id"] in names
     ]
-    wanted = {r["query_id"]: _compound_lexemes(r["query"] or "") for r in tables["saved_searches"]}
+    wanted = {r["query_id"]: _compound_lexemes(r["query"] or "") for r in tables[searches]}
     for *source, text in texts:
         held = _compound_lexemes(text)
         yield from ((query, *source) for query in wanted if wanted[query] and wanted[query] <= held)
 
 
+def search_pasted_compounds(tables):
+    return search_compound_tokens(tables, "compound_searches")
+
+
+def search_live_index(tables):
+    for name, facts in replayed(tables).facts.items():
+        for pos, text in enumerate([name, *facts]):
+            for row in tables["saved_searches"]:
+                if by_fulltext(text, row["query"] or ""):
+                    yield row["query_id"], name, pos, text
+
+
+def export_answers_json(tables):
+    graph = SequentialGraph.stored(tables)
+    opened = [row["name"] for row in tables["name_requests"] if row["tool"] == "open_nodes"]
+    found = {
+        ("search_nodes", row["query_id"]): [] if row["query"] is None else graph.hits(row["query"])
+        for row in tables["saved_searches"]
+    }
+    for answer, names in {**found, ("open_nodes", 0): opened}.items():
+        entities, edges = graph.open_nodes(names)
+        if not entities:
+            yield *answer, "empty", "", "", "", 0
+        for pos, (name, entity_type, facts) in enumerate(entities, 1):
+            yield *answer, "entity", name, entity_type, "", pos
+            for place, fact in enumerate(facts, 1):
+                yield *answer, "observation", name, fact, "", place
+        for pos, (source, target, kind) in enumerate(edges, 1):
+            yield *answer, "relation", source, kind, target, pos
+
+
+def sync_database(tables):
+    """Follows the id and the time of every copy of every thing through the log."""
+    graph, names, stamps = SequentialGraph.stored(tables), entity_names(tables), defaultdict(list)
+    for kind, table, name, value in (
+        ("entity", "entities", "id", "entity_type"),
+        ("observation", "observations", "entity_id", "content"),
+        ("relation", "relations", "from_entity_id", "relation_type"),
+    ):
+        for row in sorted(tables[table], key=fact_order):
+            target = names.get(row["to_entity_id"]) if kind == "relation" else ""
+            thing = kind, names.get(row[name]), row[value], target
+            stamps[thing].append((row["id"], row["created_at"]))
+    for row, tool, argument in logged_calls(tables):
+        before = graph.things(names_in(tool, argument))
+        graph.call(tool, argument)
+        for thing, n_copies in (graph.things(names_in(tool, argument)) - before).items():
+            stamps[thing] = [(None, row["called_at"])] * n_copies
+    return [(*row, *stamps[row[:4]].pop(0)) for row in graph.rows()]
+
+
 EXPECTED = {
     function.__name__: function
     for function in (
@@ -394,6 +447,7 @@ EXPECTED = {
         delete_subtrees,
         dependency_levels,
         entity_pagerank,
+        export_answers_json,
         graph_as_of,
         graph_history,
         hierarchy_closure,
@@ -409,7 +463,10 @@ EXPECTED = {
         replay_search_answers,
         retry_skipped_relations,
         search_compound_tokens,
+        search_live_index,
         search_pagerank,
+        search_pasted_compounds,
         suggest_entity_names,
+        sync_database,
     )
 }

@@ -22,6 +22,22 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(frame):
+    """How many rows the file scans of a collected DataFrame did not skip."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    pending, total = [plan], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        pending += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def _split(rows):
     """Each row as its exact values and its floating-point values."""
     split = [

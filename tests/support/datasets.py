@@ -209,6 +209,7 @@ def awkward_tables(seed):
         "call_log": inventor.call_log(),
         "graph_dumps": inventor.graph_dumps(),
         "saved_searches": as_rows("saved_searches", enumerate(QUERIES)),
+        "compound_searches": as_rows("compound_searches", enumerate(["(Ferry-Co)", "co", None])),
         "stop_words": [{"word": word} for word in sorted(ENGLISH_STOP_WORDS)],
     }
     for rows in tables.values():

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from factweave.model import Snapshot, ddl
 from factweave.operators.read import read_graph
+from factweave.sources.dataset import SCHEMAS
+from tests.support.datasets import call_body
 
 CALLED_AT = datetime(2025, 3, 1, 12)
 
@@ -73,3 +75,17 @@ def facts_by_name(graph):
 
 def edge_list(graph):
     return [tuple(row) for row in read_graph(graph).relations().collect()]
+
+
+def log_of(spark, bodies):
+    rows = [(call_seq, CALLED_AT, CALLED_AT, body) for call_seq, body in bodies.items()]
+    return frame(spark, rows, ddl(SCHEMAS["call_log"]))
+
+
+def create(name):
+    entity = {"name": name, "entityType": "t", "observations": []}
+    return call_body("create_entities", entities=[entity])
+
+
+def add(name, fact):
+    return call_body("add_observations", observations=[{"entityName": name, "contents": [fact]}])

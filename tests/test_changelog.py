@@ -1,15 +1,26 @@
 import pytest
 
+from factweave.changelog import journal
 from factweave.changelog.calls import decode_calls, read_calls
+from factweave.changelog.journal import apply_log
 from factweave.changelog.outcomes import retry_requests, retry_skipped_relations
-from factweave.changelog.replay import apply_log, replay_calls
-from factweave.model import ddl
+from factweave.changelog.replay import replay_calls
+from factweave.functions.times import is_before
 from factweave.operators.insert import create_entities, create_relations
-from factweave.sources.dataset import SCHEMAS
+from factweave.sources.dataset import Dataset
 from factweave.sources.store import save_graph
-from tests.support.compare import rows_of
+from tests.support.compare import executed_plan, rows_of
 from tests.support.datasets import BROKEN_BODIES, call_body
-from tests.support.graphs import CALLED_AT, ENTITY_ITEM, edge_list, facts_by_name, frame, requests
+from tests.support.graphs import (
+    CALLED_AT,
+    ENTITY_ITEM,
+    add,
+    create,
+    edge_list,
+    facts_by_name,
+    log_of,
+    requests,
+)
 from tests.support.sequential import decode
 
 # Made-up requests at the edges of strict JSON.
@@ -42,20 +53,6 @@ BORDERLINE_BODIES = [
 ]
 
 
-def log_of(spark, bodies):
-    rows = [(call_seq, CALLED_AT, CALLED_AT, body) for call_seq, body in bodies.items()]
-    return frame(spark, rows, ddl(SCHEMAS["call_log"]))
-
-
-def create(name):
-    entity = {"name": name, "entityType": "t", "observations": []}
-    return call_body("create_entities", entities=[entity])
-
-
-def add(name, fact):
-    return call_body("add_observations", observations=[{"entityName": name, "contents": [fact]}])
-
-
 @pytest.fixture
 def store(graph, tmp_path):
     return save_graph(graph, str(tmp_path))
@@ -108,3 +105,25 @@ def test_retry_requests_recover_an_edge_that_came_too_early(spark, graph):
     assert rows_of(retries) == [(3, 0, CALLED_AT, "create_relations", *edge.values())]
     final = graph.apply(replay_calls(graph, calls))
     assert tuple(edge.values()) in edge_list(final.apply(create_relations(final, retries)))
+
+
+def test_steady_late_calls_cost_no_more_as_the_history_grows(spark, store, monkeypatch):
+    replayed = []
+
+    def counting(graph, calls):
+        replayed[-1] += calls.count()
+        return replay_calls(graph, calls)
+
+    monkeypatch.setattr(journal, "replay_calls", counting)
+    # Of each ten calls, the sixth comes with the next ten.
+    batches = [[n for n in range(115) if n // 10 + (n % 10 == 5) == batch] for batch in range(12)]
+    for batch in batches:
+        replayed.append(0)
+        apply_log(store, log_of(spark, {n: add("Bob", str(n)) for n in batch}))
+    assert facts_by_name(store.load())["Bob"] == [str(n) for n in range(115)]
+    assert max(replayed) < 25
+
+
+def test_time_filter_reaches_the_scan(spark, sample_dir):
+    earlier = Dataset(spark, sample_dir).table("call_log").where(is_before("called_at", CALLED_AT))
+    assert "LessThan(called_at" in executed_plan(earlier)

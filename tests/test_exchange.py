@@ -3,8 +3,10 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from factweave.model import Graph
+from factweave.changelog.journal import apply_log
+from factweave.model import Graph, Snapshot, ddl
 from factweave.operators.read import compare_graphs, read_graph
 from factweave.session import configure
 from factweave.sources.database import URL_SETTING, Database
@@ -18,11 +20,12 @@ from factweave.sources.json_documents import (
     restore_json,
 )
 from factweave.sources.relational import export_relational
-from factweave.sources.store import TableStore, save_graph
+from factweave.sources.store import save_graph
+from factweave.sources.tables import TableStore
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.datasets import awkward_tables
-from tests.support.graphs import facts_by_name, snapshot_of
+from tests.support.datasets import awkward_tables, call_body
+from tests.support.graphs import add, create, facts_by_name, frame, log_of, snapshot_of
 
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
@@ -66,8 +69,10 @@ def test_export_uses_public_names_and_continues_long_fact_lists(spark, tmp_path)
     assert second["entities"][-1]["observations"] == facts[-1000:]
     assert second["relations"] == [{"from": "hub", "to": "", "relationType": "to"}]
 
-    restored = read_graph(restore_json(spark, str(tmp_path / "out"))).entities().collect()
-    assert [fact for page in restored for fact in page.observations] == facts
+    imported = import_json(spark, str(tmp_path / "out"), str(tmp_path / "store")).load()
+    for graph in (restore_json(spark, str(tmp_path / "out")), imported):
+        pages = read_graph(graph).entities().collect()
+        assert [fact for page in pages for fact in page.observations] == facts
 
 
 def test_tables_that_break_a_constraint_are_not_published(spark, graph, tmp_path):
@@ -90,3 +95,42 @@ def test_database_address_is_a_setting(spark):
     session = spark.newSession()
     session.conf.set(URL_SETTING, "jdbc:derby:memory:elsewhere")
     assert Database.configured(session).url == "jdbc:derby:memory:elsewhere"
+
+
+def test_database_itself_rejects_repeated_keys_and_dangling_rows(spark):
+    database = Database.configured(spark, connections=2)
+    database.write(snapshot_of(spark, {"a": ("t", []), "a ": ("t", [])}, [("a", "a", "is")]))
+    for table, row in [
+        ("entities", (1, "same id", "t")),
+        ("entities", (3, "a", "t")),
+        ("observations", (1, 99, "no owner")),
+        ("relations", (1, 1, 1, "is")),
+        ("relations", (1, 1, 99, "no target")),
+    ]:
+        rows = frame(spark, [row], ddl(Snapshot.SCHEMAS[table]))
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            rows.write.jdbc(database.url, table, "append")
+
+
+def test_sync_finishes_after_a_stop_and_never_renumbers(spark, graph, tmp_path, monkeypatch):
+    database, store = Database.configured(spark, connections=2), save_graph(graph, str(tmp_path))
+    database.sync(graph)
+    deletion = call_body("delete_entities", entityNames=["Alice"])
+    bodies = {1: deletion, 2: create("Alice"), 4: add("Alice", "b"), 5: add("Alice", "c")}
+    apply_log(store, log_of(spark, bodies))
+    insert = Database._insert
+
+    def insert_some_and_stop(self, table, rows):
+        insert(self, table, rows.where("content = 'c'") if table == "observations" else rows)
+        if table == "observations":
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Database, "_insert", insert_some_and_stop)
+        database.sync(store.load())
+    apply_log(store, log_of(spark, {3: add("Alice", "a")}))
+    database.sync(store.load())
+    synced = database.read(with_origins=True).named()
+    assert facts_by_name(synced) == facts_by_name(store.load())
+    new_facts = synced.observations.where("entity_name = 'Alice'").select("content", "id")
+    assert dict(rows_of(new_facts)) == {"b": 6, "c": 7, "a": 8}

@@ -1,19 +1,32 @@
+import pyarrow.parquet as pq
 import pytest
 
-from factweave.operators.ingest import apply_phases
-from factweave.search.index import TextIndex, build_postings
+from factweave import Analyzer, Dataset, TextIndex, apply_log, save_graph
+from factweave.jobs import searches
+from factweave.operators.cleanup import compact_observations
+from factweave.operators.ingest import ingest_requests, ingesting_versions
+from factweave.search.postings import build_postings
+from factweave.session import configure
+from factweave.sources.store import GraphStore
 from tests.support.compare import assert_same_rows, executed_plan, rows_of
-from tests.support.graphs import ENTITY_ITEM, FACT_ITEM, requests
+from tests.support.datasets import awkward_tables, call_body, write_dataset
+from tests.support.graphs import ENTITY_ITEM, FACT_ITEM, add, create, log_of, requests
 
 
 @pytest.fixture
-def index(spark, graph, tmp_path):
-    text_index = TextIndex(spark, str(tmp_path))
-    text_index.build(graph)
-    return text_index
+def store(graph, tmp_path):
+    indexed = save_graph(graph, str(tmp_path))
+    indexed.build_index()
+    return indexed
 
 
-def test_search_reads_only_the_postings_of_its_lexemes(index):
+def assert_index_is_current(store):
+    fresh = build_postings(store.load(), store.analyzer())
+    assert_same_rows(rows_of(TextIndex(store).postings()), rows_of(fresh))
+
+
+def test_search_reads_only_the_postings_of_its_lexemes(store):
+    index = TextIndex(store)
     found = index.search("running")
     assert sorted(rows_of(found.select("field", "name"))) == [
         ("name", "Running Club"),
@@ -23,7 +36,20 @@ def test_search_reads_only_the_postings_of_its_lexemes(index):
     assert index.search("marathons tea").isEmpty() and index.search("the").isEmpty()
 
 
-def test_updated_index_equals_a_fresh_one_and_takes_a_change_in_only_once(spark, graph, index):
+def test_a_lexeme_lies_in_few_of_the_files(spark, sample_dir, tmp_path):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    searches.build_postings(session, sample_dir, str(tmp_path))
+    files = tmp_path.glob("postings/*/*.parquet")
+    spans = [pq.read_metadata(file).row_group(0).column(0).statistics for file in files]
+    assert len(spans) == 8 and sum(span.min <= "ferri" <= span.max for span in spans) <= 2
+
+
+@pytest.mark.parametrize("max_writes", [32, 1], ids=["appending", "rewriting"])
+def test_updated_index_equals_a_fresh_one_and_takes_a_change_in_only_once(
+    spark, store, monkeypatch, max_writes
+):
+    monkeypatch.setattr("factweave.sources.store.MAX_WRITES", max_writes)
     deletions = [("Alice", ["brief", "runs marathons"]), ("Running Club", ["meets weekly"])]
     delivery = {
         "create_entities": requests(spark, ENTITY_ITEM, [("Tea House", "place", ["green"])]),
@@ -31,9 +57,9 @@ def test_updated_index_equals_a_fresh_one_and_takes_a_change_in_only_once(spark,
         "delete_observations": requests(spark, FACT_ITEM, deletions),
         "delete_entities": requests(spark, "name string", [("Running Club",)]),
     }
-    change = apply_phases(graph, delivery)
     for _ in range(2):
-        assert sorted(rows_of(index.update(graph, change))) == [
+        ingest_requests(store, delivery)
+        assert sorted(rows_of(TextIndex(store).changes(ingesting_versions(store, delivery)))) == [
             ("green", "Tea House", 0, 1),
             ("marathon", "Alice", 1, 0),
             ("meet", "Running Club", 2, 0),
@@ -41,11 +67,30 @@ def test_updated_index_equals_a_fresh_one_and_takes_a_change_in_only_once(spark,
             ("tea", "Alice", 1, 3),
             ("week", "Running Club", 2, 0),
         ]
-    assert_same_rows(rows_of(index.postings()), rows_of(build_postings(graph.apply(change))))
+    assert_index_is_current(store)
+
+
+def test_two_overlapping_deliveries_equal_one(spark, tmp_path_factory):
+    tables = awkward_tables(seed=6)
+    early = [row for row in tables["observation_requests"] if row["call_seq"] < 100]
+    half = {**tables, "observation_requests": [r for r in early if r["tool"].startswith("add")]}
+    first, second = (write_dataset(tmp_path_factory.mktemp("in"), rows) for rows in (half, tables))
+    output = str(tmp_path_factory.mktemp("out"))
+    searches.update_postings(spark, first, output)
+    report = searches.update_postings(spark, second, output)
+    assert_same_rows(rows_of(report), rows_of(searches.update_postings(spark, second)))
+    assert_index_is_current(GraphStore(spark, output))
 
 
-def test_change_that_skips_an_earlier_one_is_refused(spark, graph, index):
-    delivery = {"delete_entities": requests(spark, "name string", [("Bob",)])}
-    later = graph.apply(apply_phases(graph, delivery))
-    with pytest.raises(ValueError, match="does not hold"):
-        index.update(later, apply_phases(later, delivery))
+def test_index_follows_late_calls_upkeep_and_a_replaced_graph(spark, graph, sample_dir, tmp_path):
+    store = save_graph(graph, str(tmp_path))
+    apply_log(store, log_of(spark, {10: create("Eve"), 30: add("Alice", "hand-made boats")}))
+    store.build_index(Analyzer(tokenizer="compounds"))
+    deletion = call_body("delete_entities", entityNames=["Alice"])
+    for late in ({20: add("Eve", "sails")}, {25: deletion}):
+        apply_log(store, log_of(spark, late))
+        assert_index_is_current(store)
+    store.apply(compact_observations(store.load()))
+    assert_index_is_current(store)
+    store.save(Dataset(spark, sample_dir).graph())
+    assert_index_is_current(store)

@@ -1,11 +1,16 @@
 """Every ready-made job against its SQL statement, its brute-force version or its guarantees."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
+from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from factweave import Dataset, save_graph, to_snapshot
 from factweave.jobs.catalog import JOBS
 from factweave.jobs.statements import sql_statement, stated_jobs
+from factweave.plans.lineage import materialize
 from tests.support.brute_force import EXPECTED
 from tests.support.compare import assert_same_rows, executed_plan, rows_of, run_sql
 from tests.support.datasets import awkward_tables, read_tables, write_dataset
@@ -13,6 +18,42 @@ from tests.support.guarantees import GUARANTEES, REQUIRED_QUALITY
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The existing output of these jobs is a store with the dataset's graph, since a second run would
+# find their work done. For any other job it is that of its own first run.
+CHANGE_THE_STORE = """
+    add_observations compact_observations create_entities create_relations delete_subtrees
+    erase_entities_and_mentions normalize_types
+""".split()
+NEED_A_NEW_FOLDER = ("export_json", "export_answers_json")
+
+CASES = [
+    *product(JOBS, ["sample", "awkward", "empty"]),
+    *(
+        (name, "existing output")
+        for name, job in JOBS.items()
+        if "output_dir" in signature(job).parameters and name not in NEED_A_NEW_FOLDER
+    ),
+]
+
+
+def assert_no_slow_operator(frame):
+    plan = executed_plan(frame)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Jobs do most of their work in the tables that they write, so those plans are checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_no_slow_operator(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
 
 @pytest.fixture(scope="module")
 def datasets(spark, large_scale_spark, sample_dir, tmp_path_factory):
@@ -20,16 +61,22 @@ def datasets(spark, large_scale_spark, sample_dir, tmp_path_factory):
     return {
         "sample": (spark, sample_dir),
         "awkward": (large_scale_spark, awkward),
+        "existing output": (spark, awkward),
         "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"), {})),
     }
 
 
 @pytest.fixture(scope="module")
-def runs(request, datasets):
+def runs(request, datasets, tmp_path_factory):
     """The selected cases, started ahead in a few threads because tiny jobs leave cores idle."""
+    outputs = tmp_path_factory.mktemp("outputs")
 
     def run(job, dataset):
-        frame = JOBS[job](*datasets[dataset])
+        options = {}
+        if dataset == "existing output":
+            options["output_dir"] = str(outputs / job)
+            JOBS["save_graph" if job in CHANGE_THE_STORE else job](*datasets[dataset], **options)
+        frame = JOBS[job](*datasets[dataset], **options)
         return frame, rows_of(frame)
 
     cases = [
@@ -42,8 +89,7 @@ def runs(request, datasets):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize(("job", "dataset"), CASES)
 def test_job(job, dataset, datasets, runs):
     frame, rows = runs.pop((job, dataset)).result()
     _, folder = datasets[dataset]
@@ -57,8 +103,21 @@ def test_job(job, dataset, datasets, runs):
         columns, expected = run_sql(sql_statement(job), folder)
         assert frame.columns == columns
         assert_same_rows(rows, expected)
-    plan = executed_plan(frame)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_no_slow_operator(frame)
+
+
+def test_a_cross_join_behind_an_intermediate_table_is_noticed(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+def test_jobs_on_single_tables_read_a_store_as_they_read_a_dataset(spark, datasets, tmp_path):
+    store = save_graph(Dataset(spark, datasets["awkward"][1]).graph(), str(tmp_path / "store"))
+    for name, rows in to_snapshot(store.load()).tables().items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in "sort_entities filter_ilike filter_fulltext similar_entity_names assign_ids".split():
+        from_store, from_dataset = (JOBS[job](spark, str(path)) for path in (store.path, tmp_path))
+        assert_same_rows(rows_of(from_store), rows_of(from_dataset))
 
 
 def test_every_job_has_exactly_one_kind_of_check():

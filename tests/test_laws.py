@@ -3,7 +3,7 @@
 import pytest
 
 from factweave import Dataset, open_nodes, read_graph, save_graph, search_nodes, to_snapshot
-from factweave.changelog.replay import apply_log
+from factweave.changelog.journal import apply_log
 from factweave.operators.audit import audit_graph
 from factweave.operators.ingest import OPERATORS
 from tests.support.compare import assert_same_rows, rows_of

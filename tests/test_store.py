@@ -4,15 +4,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from factweave.jobs import quality
+from factweave.jobs import exchange, quality
 from factweave.model import Graph
-from factweave.operators.delete import delete_entities
+from factweave.operators.delete import delete_entities, delete_observations
 from factweave.operators.ingest import ingest_requests
 from factweave.operators.insert import add_observations, create_entities
 from factweave.sources import store as stores
 from factweave.sources.relational import to_snapshot
 from factweave.sources.store import init_graph, load_graph, save_graph
-from tests.support.compare import rows_of
+from factweave.sources.tables import TableStore
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import (
     EDGES,
     ENTITY_ITEM,
@@ -21,6 +22,7 @@ from tests.support.graphs import (
     facts_by_name,
     names,
     requests,
+    snapshot_of,
 )
 
 
@@ -64,7 +66,7 @@ def test_change_computed_from_an_older_version_is_refused(spark, store):
 
 
 def test_latest_version_is_found_in_a_history_of_any_length(spark, tmp_path):
-    store = stores.TableStore(spark, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
     assert [store.commit().number for _ in range(20)] == list(range(1, 21))
 
 
@@ -77,7 +79,7 @@ def test_change_writes_only_its_own_rows(spark, store):
 
 
 def test_tables_are_compacted_once_they_span_too_many_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(stores, "MAX_WRITES", 2)
     for fact in ("first", "second"):
         store.apply(delete_entities(store.load(), names(spark, "Alice")))
         items = requests(spark, ENTITY_ITEM, [("Alice", "t", [fact])])
@@ -111,3 +113,59 @@ def test_upkeep_works_on_the_store_as_it_is_now(spark, store, sample_dir):
     facts = facts_by_name(store.load())
     assert facts["Acme"] == ["makes red widgets", "100% remote", "x"]
     assert facts["Running Club"] == ["meets weekly"]
+
+
+def test_start_up_changes_no_existing_store_of_either_layout(spark, store, sample_dir, tmp_path):
+    id_keyed = stores.init_snapshot(spark, str(tmp_path / "by id"))
+    id_keyed.commit(replace=snapshot_of(spark).tables())
+    for existing in (store, id_keyed):
+        before = existing.version()
+        counts = exchange.init_graph(spark, sample_dir, existing.path).drop("phase")
+        assert set(rows_of(counts)) == {("entities", 4), ("observations", 6), ("relations", 6)}
+        assert existing.version() == before
+    with pytest.raises(ValueError, match="id-keyed"):
+        load_graph(spark, id_keyed.path)
+
+
+def test_rows_of_another_layout_are_refused(spark, store):
+    with pytest.raises(ValueError, match="entity_name"):
+        store.stage({"observations": snapshot_of(spark).observations})
+
+
+def test_appended_folders_are_merged_as_a_counter_carries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("factweave.sources.tables.MERGED_FOLDERS", 2)
+    store = TableStore(spark, str(tmp_path), {"log": ["id"]})
+    versions = [store.commit(append={"log": spark.range(n, n + 1)}) for n in range(6)]
+    assert [len(version.folders["log"]) for version in versions] == [1, 1, 2, 1, 2, 2]
+    assert sorted(row.id for row in store.read("log").collect()) == list(range(6))
+
+
+def test_compaction_keeps_ids_and_writes_only_the_repeated_facts(spark, graph, store, sample_dir):
+    before = store.version()
+    quality.compact_observations(spark, sample_dir, store.path)
+    written = store.read("observations", since=before)
+    assert rows_of(written.select("id", "content")) == [(4, "meets weekly")]
+    assert sorted(row.id for row in to_snapshot(store.load()).observations.collect()) == [*range(5)]
+    assert_same_rows(rows_of(store.load().entities), rows_of(graph.entities))
+
+
+def test_merged_fact_survives_an_earlier_deletion_from_its_new_owner(spark, sample_dir, tmp_path):
+    twins = snapshot_of(spark, {"Pier": ("t", ["tide", "old"]), "pier!": ("t", ["tide"])})
+    store = save_graph(twins.named(), str(tmp_path))
+    store.apply(delete_observations(store.load(), requests(spark, FACT_ITEM, [("Pier", ["tide"])])))
+    quality.merge_duplicate_entities(spark, sample_dir, store.path)
+    assert facts_by_name(store.load()) == {"Pier": ["old", "tide"]}
+
+
+def test_retyped_entity_keeps_its_facts_and_edges(spark, sample_dir, tmp_path):
+    entities = {"a": ("Place ", ["x", "y"]), "b": ("place", []), "c": ("place", [])}
+    edges = [("a", "b", "Next To"), ("a", "b", "next_to"), ("b", "c", "next_to")]
+    store = save_graph(snapshot_of(spark, entities, edges).named(), str(tmp_path))
+    assert quality.normalize_types(spark, sample_dir, store.path).count() == 3
+    graph = store.load()
+    assert facts_by_name(graph)["a"] == ["x", "y"]
+    kinds = graph.relations.select("id", "relation_type")
+    assert sorted(rows_of(kinds)) == [(0, "next_to"), (2, "next_to")]
+    updated = graph.entities.where("updated_at IS NOT NULL")
+    assert rows_of(updated.select("id", "entity_type")) == [(1, "place")]
+    assert quality.normalize_types(spark, sample_dir, store.path).isEmpty()

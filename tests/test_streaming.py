@@ -5,14 +5,19 @@ from pyspark.errors import StreamingQueryException
 
 from factweave.jobs.catalog import JOBS
 from factweave.jobs.statements import sql_statement
+from factweave.model import conform
 from factweave.operators.read import read_graph
+from factweave.session import configure
 from factweave.sources.dataset import Dataset, read_stream
-from factweave.sources.store import TableStore, load_graph, save_graph
+from factweave.sources.store import load_graph, save_graph
+from factweave.sources.tables import TableStore
 from factweave.streaming import job as stream_job
 from factweave.streaming.graph import stream_calls
+from factweave.streaming.requests import EditSessions
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql, scanned_rows
 from tests.support.datasets import awkward_tables, write_dataset, write_rows
+from tests.support.graphs import names
 
 SOURCES = {
     "stream_call_quarantine": "call_log",
@@ -55,7 +60,8 @@ def deliver_in_parts(inbox, table, drain, monkeypatch):
 
 @pytest.mark.parametrize("job", SOURCES)
 def test_result_does_not_depend_on_arrival(spark, job, whole, tmp_path, monkeypatch):
-    monkeypatch.setattr(stream_job, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(stream_job, "MAX_WRITES", 2)
+    monkeypatch.setattr("factweave.sources.tables.MERGED_FOLDERS", 2)
     for table in TABLES.keys() - {SOURCES[job]}:
         write_rows(tmp_path / f"{table}.parquet", table, TABLES[table])
     result = deliver_in_parts(
@@ -82,3 +88,17 @@ def test_streamed_graph_equals_the_calls_applied_in_order(spark, whole, tmp_path
     assert_same_rows(rows_of(read_graph(graph).rows()), brute_force.replay_calls(TABLES))
     _, rejected = run_sql(sql_statement("stream_call_quarantine"), whole)
     assert_same_rows(rows_of(store.read("rejected_calls")), rejected)
+
+
+def test_looking_up_a_few_names_reads_a_small_share_of_a_long_history(spark, tmp_path):
+    job = EditSessions(spark, str(tmp_path))
+    history = spark.range(400_000, numPartitions=1).selectExpr("hex(xxhash64(id)) AS name")
+    job.store.commit(append={"sessions": conform(history, job.store.version().schemas["sessions"])})
+    found = job.table("sessions", names(spark, *(row.name for row in history.take(2))))
+    assert len(found.collect()) == 2
+    assert scanned_rows(found) <= 40_000
+
+
+def test_any_session_keeps_stream_state_off_the_heap(spark):
+    session = configure(spark.newSession())
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -1,3 +1,4 @@
+import random
 from itertools import product
 
 import pytest
@@ -7,10 +8,11 @@ from hypothesis import strategies as st
 from factweave.functions.compounds import compound_tokens
 from factweave.functions.lexemes import ENGLISH_STOP_WORDS, Analyzer, common_prefix
 from factweave.functions.stemmer import stem
+from factweave.operators.mentions import entity_mentions
 from factweave.search.matching import QueryTable, filter_ilike
 from tests.support.compare import rows_of
 from tests.support.datasets import read_tables
-from tests.support.graphs import frame
+from tests.support.graphs import frame, snapshot_of
 from tests.support.sequential import by_substring
 
 STEMS = """
@@ -105,3 +107,41 @@ def test_many_wildcards_do_not_backtrack_on_a_long_text(spark):
     run = "e" * 50_000
     texts = frame(spark, [(0, f"zz{run}"), (1, f"{run}zz")], "id int, text string")
     assert rows_of(filter_ilike(texts, ["text"], "e%" * 12 + "zz").select("id")) == [(1,)]
+
+
+def test_compounds_built_from_known_parts_give_those_tokens(spark):
+    chance, expected = random.Random(0), {}
+    for _ in range(300):
+        a, b, c = chance.sample(["mill", "tide", "pier", "log", "jo", "dock4"], 3)
+        host, path = f"{a}.{b}.example", f"/{c}/{a}"
+        kinds = [
+            (a.upper(), [a]),
+            (f"{c}.{a}@{host}", [f"{c}.{a}@{host}"]),
+            (host, [host]),
+            (f"https://{host}{path}", [host + path, host, path]),
+            (f"{path}.md", [f"{path}.md"]),
+            (f"{a}-{b}-café", [f"{a}-{b}-café", a, b, "café"]),
+            (f"{a}--{b}", [a, b]),
+            ("10.4.2", ["10.4.2"]),
+        ]
+        chosen = chance.choices(kinds, k=4)
+        text = " ".join(chance.choice(["%s", "(%s)", "%s.", "%s,"]) % piece for piece, _ in chosen)
+        expected[text] = [token for _, tokens in chosen for token in tokens]
+    assert column_of(spark, expected, compound_tokens) == expected
+
+
+@pytest.mark.parametrize("n_queries", [200, 60_000], ids=["broadcast", "above 2 MB"])
+def test_many_queries_find_their_few_texts(spark, n_queries):
+    queries = spark.range(n_queries).selectExpr("id AS query_id", "md5(string(id)) AS query")
+    texts = spark.range(-50, 50).selectExpr("id", "'About ' || md5(string(id)) AS text")
+    table = QueryTable(queries)
+    for matches in (table.substring_matches(texts), table.fulltext_matches(texts)):
+        assert sorted(rows_of(matches)) == [(n, n) for n in range(50)]
+
+
+def test_one_huge_name_is_found_in_a_long_note(spark):
+    name = " ".join(f"w{n}" for n in range(5000))
+    notes = [f"{'Bob ' * 50_000}{name}", name[:-1]]
+    snapshot = snapshot_of(spark, {name: ("t", []), "Bob": ("t", []), "Ann": ("t", notes)})
+    found = entity_mentions(snapshot).select("mentioned_name", "n_facts")
+    assert dict(rows_of(found)) == {name: 1, "Bob": 1}
