@@ -31,8 +31,8 @@ class Matching:
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < STRIDE:
-            raise ValueError(f"a shingle needs at least {STRIDE} words")
+        if self.shingle_words <= STRIDE:
+            raise ValueError(f"a shingle needs more than {STRIDE} words")
 
 
 def flag_contamination(
@@ -94,13 +94,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each item's ``words``, the width of its windows, and their ``offsets`` in it.
 
-    A document's windows start every ``STRIDE`` words. An item's are up to six words shorter than
-    it is, so that there is one for each way in which a copy can lie between those starts. An item
-    beyond ``MAX_WIDTH`` has such a run of windows for each stretch of that width.
+    A document's windows start every ``STRIDE`` words. An item's are a few words shorter than it
+    is, so that there is one for each way in which a copy can lie between those starts. None holds
+    its last word, whose feature may depend on what follows the copy. An item beyond ``MAX_WIDTH``
+    has such a run of windows for each stretch of that width.
     """
-    room = f"least(size(words) - {STRIDE - 1}, {MAX_WIDTH})"
+    room = f"least(size(words) - {STRIDE}, {MAX_WIDTH})"
     return (
-        benchmark.select("item_id", simhash.word_hashes(whole_text()).alias("words"))
+        benchmark.select("item_id", simhash.words_of(whole_text()).alias("words"))
         .where(F.size("words") >= matching.shingle_words)
         .distinct()
         .selectExpr(
@@ -110,14 +111,14 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"filter(sequence(0, size(words) - item_width), at -> at % item_width < {2 * STRIDE})"
-            " AS offsets",
+            "filter(sequence(0, size(words) - 1 - item_width),"
+            f" at -> at % item_width < {2 * STRIDE}) AS offsets",
         )
     )
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    starts = items.selectExpr("item", "item_width", "words", "explode(offsets) AS start")
+    starts = simhash.with_features(items).selectExpr("*", "explode(offsets) AS start")
     own = simhash.with_fingerprints(starts, widths).where("width = item_width")
     return materialize(
         own.selectExpr("item", "size(words) AS length", "start AS offset", "width", "fingerprint")
@@ -131,8 +132,9 @@ def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], radius:
     """
     index = simhash.with_nearby_keys(windows, radius).drop("width")
     index = index.withColumnRenamed("fingerprint", "item_print")
-    texts = docs.select(row_key().alias("key"), simhash.word_hashes(whole_text()).alias("words"))
-    starts = texts.selectExpr("*", f"explode(sequence(0, size(words), {STRIDE})) AS start")
+    texts = docs.select(row_key().alias("key"), simhash.words_of(whole_text()).alias("words"))
+    every_start = f"explode(sequence(0, size(features), {STRIDE})) AS start"
+    starts = simhash.with_features(texts).selectExpr("*", every_start)
     return (
         simhash.with_block_keys(simhash.with_fingerprints(starts, widths))
         .join(F.broadcast(index), "block_key")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRIDE = 4
+_SHORT_WORD = 3
 
 # The 64 votes of a window are counted in eight numbers, one vote per byte. This is the widest
 # window whose counts stay clear of the sign bit.
@@ -21,24 +22,34 @@ _N_BLOCKS = 4
 _BLOCK_BITS = 16
 
 
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash for each lower-cased run of letters, marks and digits."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+def words_of(text: Column) -> Column:
+    """The lower-cased runs of letters, marks and digits."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add ``features``: a 64-bit hash for each of ``words``, a short one taken with the next.
+
+    Short words are the commonest. On their own they would pull all fingerprints of a language the
+    same way, and unrelated windows would fall within the radius.
+    """
+    in_context = "xxhash64(word, get(words, at + 1))"
+    feature = f"if(length(word) <= {_SHORT_WORD}, {in_context}, xxhash64(word))"
+    return rows.withColumn("features", F.expr(f"transform(words, (word, at) -> {feature})"))
 
 
 def with_fingerprints(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Repeat each row for every ``width`` that fits in its ``words`` from its ``start`` on.
+    """Repeat each row for every ``width`` that fits in its ``features`` from its ``start`` on.
 
-    A bit of that window's ``fingerprint`` is set if it is set in more than half of its words. The
-    window grows by a few words at a time, so a word is counted once for all widths.
+    A bit of that window's ``fingerprint`` is set if it is set in more than half of its features.
+    The window grows by a few words at a time, so a word is counted once for all widths.
     """
     carried, reached = rows.columns, 0
     votes = [f"votes_{lane}" for lane in _LANES]
     rows = rows.withColumns(dict.fromkeys(votes, F.lit(0).cast("bigint")))
     for width in sorted({*widths, *range(STRIDE, max(widths), STRIDE)}):
         added = {
-            f"word_{at}": F.expr(f"coalesce(get(words, start + {at}), 0L)")
+            f"word_{at}": F.expr(f"coalesce(get(features, start + {at}), 0L)")
             for at in range(reached, width)
         }
         rows = rows.withColumns(added).withColumns(
@@ -52,7 +63,7 @@ def with_fingerprints(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     return (
         rows.select(*carried, F.posexplode(fingerprints).alias("width", "fingerprint"))
         .withColumn("width", F.get(F.lit(list(widths)), "width"))
-        .where("start + width <= size(words)")
+        .where("start + width <= size(features)")
     )
 
 

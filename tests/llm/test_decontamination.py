@@ -21,14 +21,15 @@ def test_fingerprints_are_majority_votes(spark):
     rng = random.Random(0)
     hashes = [signed(rng.getrandbits(64)) for _ in range(130)] + [-1] * 124
     starts, widths = (0, 3, 130, 250), [2, 8, 124]
-    rows = spark.createDataFrame([(hashes, at) for at in starts], "words array<bigint>, start int")
+    schema = "features array<bigint>, start int"
+    rows = spark.createDataFrame([(hashes, at) for at in starts], schema)
 
     def vote(window):
         ones = (sum(value >> bit & 1 for value in window) for bit in range(64))
         return signed(sum((2 * count > len(window)) << bit for bit, count in enumerate(ones)))
 
     assert_same_rows(
-        rows_of(simhash.with_fingerprints(rows, widths).drop("words")),
+        rows_of(simhash.with_fingerprints(rows, widths).drop("features")),
         [(at, n, vote(hashes[at:][:n])) for at in starts for n in widths if at + n <= len(hashes)],
     )
 
@@ -49,7 +50,7 @@ def test_every_fingerprint_within_the_radius_shares_a_key(spark, radius):
 
 
 def test_copies_are_found_at_every_alignment_and_clean_texts_are_not(large_scale_spark):
-    items = {size: words(size, size) for size in (5, 6, 7, 13, 30, 59)}
+    items = {size: [*words(size, size - 2), "of", "it"] for size in (5, 6, 7, 8, 13, 30, 59)}
     planted = [(size, lead, tail) for size in items for lead in range(5) for tail in (0, 9)]
     rows = [
         (n, ",\n".join(words("lead", lead) + items[size] + words("tail", tail)).upper())
