@@ -16,14 +16,12 @@ from factweave.llm.documents import (
     unused_name,
     whole_text,
 )
-from factweave.llm.set_join import LINKS, Threshold, join_tile
+from factweave.llm.set_join import Threshold
+from factweave.llm.set_tiles import SLICE_SETS, link_sets
 from factweave.llm.shingle_sets import ordered_sets
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
 
-SLICE_SETS = 1024
-_SLICE_TOKENS = 1 << 19
-
 
 def jaccard_join(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, slice_sets: int = SLICE_SETS
@@ -83,11 +81,7 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
         )
     )
     joinable = texts.where("size(shared) > 0").join(sets.select("id", "copies"), "id")
-    links = materialize_and_free(
-        _tiles(joinable, _meetings(joinable, threshold), slice_sets)
-        .groupBy("host", "low", "high")
-        .applyInArrow(lambda tile: join_tile(tile, threshold), LINKS)
-    )
+    links = materialize_and_free(link_sets(joinable, threshold, slice_sets))
     return lookup(rows, _components(sets, links), "set_key").selectExpr(
         "doc_id",
         "text_key",
@@ -98,61 +92,6 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
     )
 
 
-def _meetings(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``host`` that a set must visit, with the ``places`` of the tokens that are kept there.
-
-    Any host would do for a token, as long as all its sets go to the same one. Sending a set once
-    per token would copy it hundreds of times. So a token goes to its first set, and on to the first
-    set that this one meets. A family of near copies then has a single host.
-    """
-    above, below = threshold.above, threshold.below
-    prefix_length = f"int(size(shared) - (size * {above} + {below - 1}) div {below} + 1)"
-    prefixes = sets.selectExpr(
-        "id",
-        "size",
-        "bigint(size(shared)) AS length",
-        f"posexplode(slice(shared, 1, {prefix_length})) AS (place, token)",
-    )
-    # The smaller set of a similar pair has their first common token even earlier than that.
-    is_early = F.expr(f"(length - place) * {above + below} >= size * {2 * above}")
-    lists = (
-        prefixes.groupBy("token")
-        .agg(F.min("id").alias("first"), ((F.count("*") > 1) & F.bool_or(is_early)).alias("useful"))
-        .where("useful")
-    )
-    visits = materialize(
-        lookup(prefixes, lists, "token")
-        .groupBy("first", "id", "length")
-        .agg(F.collect_list("place").alias("places"))
-    )
-    hosts = visits.groupBy("id").agg(F.min("first")).toDF("first", "host")
-    return materialize(
-        lookup(visits, hosts, "first")
-        .groupBy("host", "id", "length")
-        .agg(F.flatten(F.collect_list("places")).alias("places"))
-    )
-
-
-def _tiles(sets: DataFrame, meetings: DataFrame, slice_sets: int) -> DataFrame:
-    """Cut each host's sets into slices. In a tile, slice ``low`` probes slice ``high``."""
-    load = F.greatest(F.count("*") / slice_sets, F.sum("length") / _SLICE_TOKENS)
-    slices = meetings.groupBy("host").agg(F.least(F.ceil(load), F.count("*")).alias("n_slices"))
-    return (
-        lookup(meetings, slices, "host")
-        .join(sets, "id")
-        .withColumn("own", F.pmod(F.xxhash64("id"), "n_slices"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, n_slices - 1)")))
-        .selectExpr(
-            "host",
-            "least(own, other) AS low",
-            "greatest(own, other) AS high",
-            "own <= other AS probes",
-            "own >= other AS indexed",
-            *("id", "copies", "size", "shared", "places"),
-        )
-    )
-
-
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``set_key``: its ``component``, that one's smallest document id, and ``n_links``."""
     connected = smallest_connected(links.selectExpr("id AS src", "label AS dst"))

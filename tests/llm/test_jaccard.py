@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from factweave.llm.jaccard import drop_near_duplicates, jaccard_join
 from factweave.llm.set_join import BlockIndex, Overlaps, Sets, Threshold
@@ -57,6 +58,13 @@ def test_result_equals_comparing_all_pairs(large_scale_spark, width, similarity,
     assert_same_rows(rows_of(found), compare_all_pairs(rows, width, similarity))
 
 
+def test_a_huge_family_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr("factweave.llm.set_tiles.join_tile", None)
+    text = F.concat_ws(" ", F.lit(prose(1, 40)), F.col("id") % 30_000)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert rows_of(jaccard_join(docs).drop("doc_id").distinct()) == [(37, 0, 59_999)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     stay = [(2, f"{text} Hm."), (7, prose(2)), (7, prose(3)), (8, None), (9, ""), (None, prose(4))]
