@@ -30,16 +30,17 @@ ID_TRIPLE = ("from_entity_id", "to_entity_id", "relation_type")
 ITEM_ORDER = ("call_seq", "item_ord")
 
 # Which removals reach which rows: the rows' table, the table that the removal is aimed at, and the
-# columns in which the rows hold that table's key. Removing ``entity_rows`` does not cascade.
+# columns in which the rows hold that table's key.
 CASCADE = (
     ("entities", "entities", ("name",)),
-    ("entities", "entity_rows", ("name",)),
     ("observations", "entities", ("entity_name",)),
     ("observations", "observations", FACT_KEY),
     ("relations", "entities", ("from_name",)),
     ("relations", "entities", ("to_name",)),
     ("relations", "relations", TRIPLE),
 )
+# Upkeep can also remove just an entity's own row, in order to write it again.
+REMOVALS = (*CASCADE, ("entities", "entity_rows", ("name",)))
 
 # Where a row came from. An imported row keeps its relational ``id`` and has 0 elsewhere. An
 # inserted row has no id; it records the batch of calls, the call and the item that added it.
@@ -204,7 +205,7 @@ class Graph(GraphTables):
     def apply(self, change: Change) -> Graph:
         """The graph after ``change``. Removing an entity also removes its facts and edges."""
         tables = _merge_tables(self.tables(), change.added)
-        for table, target, keys in CASCADE:
+        for table, target, keys in REMOVALS:
             if target in change.removed:
                 removals = change.removed[target]
                 tables[table] = match_removals(tables[table], removals, keys, "anti", _LAST_WRITTEN)
@@ -213,7 +214,7 @@ class Graph(GraphTables):
     def removed_by(self, change: Change) -> Graph:
         """The rows of this graph that ``change`` removes."""
         tables = {name: getattr(self, name).withColumn("gone", F.lit(False)) for name in TABLES}
-        for table, target, keys in CASCADE:
+        for table, target, keys in REMOVALS:
             if target in change.removed:
                 removals = change.removed[target]
                 matched = match_removals(tables[table], removals, keys, "left", _LAST_WRITTEN)

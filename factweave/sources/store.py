@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factweave.functions.lexemes import Analyzer
-from factweave.model import CASCADE, TABLES, Change, Graph, Snapshot
+from factweave.model import REMOVALS, TABLES, Change, Graph, Snapshot
 from factweave.search.postings import POSTINGS, build_postings, match_text_removals, text_removals
 from factweave.sources.tables import TableStore, Version
 
@@ -18,8 +18,8 @@ from factweave.sources.tables import TableStore, Version
 # change.
 MAX_WRITES = 32
 
-_REMOVALS = {target: f"removed_{target}" for _, target, _ in CASCADE}
-_GRAPH_TABLES = (*TABLES, *_REMOVALS.values(), "postings", "removed_texts")
+_REMOVAL_TABLES = {target: f"removed_{target}" for _, target, _ in REMOVALS}
+_GRAPH_TABLES = (*TABLES, *_REMOVAL_TABLES.values(), "postings", "removed_texts")
 # Ranges over a posting's whole key share the postings of a common lexeme among several files.
 _CLUSTERING = {"postings": tuple(POSTINGS), "journal": ("call_seq",)}
 
@@ -49,7 +49,7 @@ class GraphStore(TableStore):
             raise LookupError(f"{self.path} holds no graph")
         removed = {
             name: self.read(table, version)
-            for name, table in _REMOVALS.items()
+            for name, table in _REMOVAL_TABLES.items()
             if version.folders.get(table)
         }
         written = Graph(*(self.read(name, version) for name in TABLES))
@@ -132,7 +132,7 @@ class GraphStore(TableStore):
             base = base.emptied(*_GRAPH_TABLES)
         else:
             appended |= change.added
-            appended |= {_REMOVALS[name]: keys for name, keys in change.removed.items()}
+            appended |= {_REMOVAL_TABLES[name]: keys for name, keys in change.removed.items()}
 
         if analyzer:
             graph = self.load(onto)

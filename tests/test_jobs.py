@@ -24,7 +24,8 @@ CHANGE_THE_STORE = """
     add_observations compact_observations create_entities create_relations delete_subtrees
     erase_entities_and_mentions normalize_types
 """.split()
-NEED_A_NEW_FOLDER = ("export_json", "export_answers_json")
+# Exports refuse a used folder, and start-up counts what is there, which the store's tests cover.
+NEED_A_NEW_FOLDER = ("export_json", "export_answers_json", "init_graph")
 
 CASES = [
     *product(JOBS, ["sample", "awkward", "empty"]),
