@@ -15,7 +15,7 @@ from factweave.sources.tables import TableStore
 
 def output_path(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a new scratch folder if none is given."""
-    return output_dir or scratch_path(spark, "output")
+    return output_dir or scratch_path(spark, "output", scoped=False)
 
 
 def open_store(data: Dataset, output_dir: str | None) -> GraphStore:

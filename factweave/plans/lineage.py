@@ -24,12 +24,14 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_path(spark: SparkSession, label: str = "table") -> str:
+def scratch_path(spark: SparkSession, label: str = "table", scoped: bool = True) -> str:
     """A new path that every executor can reach.
 
-    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    If ``scoped``, it lasts until the enclosing ``scratch_scope`` ends; else until the application
+    does.
     """
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = (scoped and _scope_folder.get()) or _application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
