@@ -80,8 +80,11 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
             F.min("doc_id").alias("first_doc"),
         )
     )
-    joinable = texts.where("size(shared) > 0").join(sets.select("id", "copies"), "id")
-    links = materialize_and_free(link_sets(joinable, threshold, slice_sets))
+    # Few texts repeat another's set. Leaving those out spares the token lists a shuffle.
+    repeats = materialize(texts.select("id").join(sets, "id", "left_anti"))
+    joinable = texts.where("size(shared) > 0").join(repeats, "id", "left_anti")
+    copies = sets.select("id", "copies")
+    links = materialize_and_free(link_sets(joinable, copies, threshold, slice_sets))
     return lookup(rows, _components(sets, links), "set_key").selectExpr(
         "doc_id",
         "text_key",

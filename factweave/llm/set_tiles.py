@@ -1,7 +1,7 @@
 """Bringing together the sets that may be similar, in tiles of bounded size.
 
-``sets`` always has a unique ``id`` that is not negative, ``size`` and ``shared`` as in
-``set_join``, and the number of ``copies`` that the set stands for.
+``sets`` always has a unique ``id`` that is not negative, and ``size`` and ``shared`` as in
+``set_join``.
 """
 
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.llm.set_join import LINKS, Threshold, join_tile
-from factweave.plans.joins import lookup
+from factweave.plans.joins import lookup, might_be_among
 from factweave.plans.lineage import materialize
 
 SLICE_SETS = 1024
@@ -18,13 +18,15 @@ _FEWEST_SLICE_SETS = 64
 _SLICE_TOKENS = 1 << 19
 
 
-def link_sets(sets: DataFrame, threshold: Threshold, slice_sets: int = SLICE_SETS) -> DataFrame:
+def link_sets(
+    sets: DataFrame, copies: DataFrame, threshold: Threshold, slice_sets: int = SLICE_SETS
+) -> DataFrame:
     """All links between similar sets, summed up so that no pair becomes a row.
 
     Each row connects an ``id`` to a ``label``, which is another set's id or its own. Over a set's
-    rows, ``n_links`` adds up to the ``copies`` of all the sets that it is similar to.
+    rows, ``n_links`` adds up to the ``copies``, given by id, of all the sets that it is similar to.
     """
-    meetings = _meetings(sets, threshold)
+    meetings = materialize(_meetings(sets, threshold).join(copies, "id"))
     n_slices = _slice_count(meetings, slice_sets)
     cliques = materialize(_cliques(sets, meetings, n_slices, threshold))
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
@@ -64,7 +66,7 @@ def _meetings(sets: DataFrame, threshold: Threshold) -> DataFrame:
         .agg(F.collect_list("place").alias("places"))
     )
     hosts = visits.groupBy("id").agg(F.min("first")).toDF("first", "host")
-    return materialize(
+    return (
         lookup(visits, hosts, "first")
         .groupBy("host", "id", "length")
         .agg(F.flatten(F.collect_list("places")).alias("places"))
@@ -93,7 +95,9 @@ def _cliques(
     follow from the host's, and a family of close copies costs one comparison per member.
     """
     crowded = meetings.groupBy("host").agg(n_slices).where("n_slices > 1")
-    guests = lookup(meetings, crowded, "host").groupBy("id").agg(F.min("host").alias("clique"))
+    visits = lookup(meetings, crowded, "host")
+    guests = materialize(visits.groupBy("id", "copies").agg(F.min("host").alias("clique")))
+    sets = sets.where(might_be_among("id", guests.selectExpr("explode(array(id, clique)) AS id")))
     hosts = sets.join(crowded, F.expr("id = host"), "left_semi").selectExpr(
         "id AS clique", "size AS host_size", "shared AS host_shared"
     )
