@@ -57,8 +57,14 @@ def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
     """The ``size`` commonest words of 4 to 12 ASCII letters, counted over all texts."""
     pattern = rf"\b[a-z]{{{_WORD_LENGTHS[0]},{_WORD_LENGTHS[-1]}}}+\b"
     words = F.explode(F.regexp_extract_all(F.lower(whole_text()), F.lit(pattern), 0))
-    counts = docs.select(words.alias("word")).groupBy("word").count()
-    return frozenset(row.word for row in counts.orderBy(F.desc("count"), "word").take(size))
+    counts = materialize(docs.select(words.alias("word")).groupBy("word").count().toDF("word", "n"))
+    # Without a least count, every partition would hand in ``size`` words of its own.
+    least, n_words = 0, 0
+    for least, n_tied in counts.groupBy("n").count().orderBy(F.desc("n")).take(size):
+        if (n_words := n_words + n_tied) >= size:
+            break
+    common = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word")
+    return frozenset(row.word for row in common.take(size))
 
 
 def fit_model(
@@ -75,16 +81,18 @@ def fit_model(
     """
     evidence = [whole_text(column).alias(column) for column in _EVIDENCE]
     label = F.col("is_secret").cast("double").alias("label")
-    distinct = findings.select(*evidence, label).distinct()
-    by_hash = distinct.orderBy(F.xxhash64(F.lit(seed), *_EVIDENCE))
-    classes = by_hash.where("label = 0"), by_hash.where("label = 1")
-    examples = materialize(union_all(rows.limit(max_examples // 2) for rows in classes))
-    sizes = dict(examples.groupBy("label").count().collect())
-    if not sizes:
+    distinct = materialize(findings.select(*evidence, label).dropna().distinct())
+    available = dict(distinct.groupBy("label").count().collect())
+    if not available:
         return SecretModel(dictionary, None)
+    sizes = {label: min(count, max_examples // 2) for label, count in available.items()}
+    examples = union_all(
+        _first_by_hash(distinct.where(F.col("label") == label), available[label], size, seed)
+        for label, size in sizes.items()
+    )
     weight = F.when(F.col("label") == 1, sizes.get(0, 1) / sizes.get(1, 1)).otherwise(1.0)
     # One sorted partition makes the forest's random draws the same on any cluster.
-    ordered = examples.coalesce(1).sortWithinPartitions("label", *_EVIDENCE)
+    ordered = materialize(examples).coalesce(1).sortWithinPartitions("label", *_EVIDENCE)
     rows = materialize(_with_features(ordered, dictionary).select("features", "label")).coalesce(1)
     rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     learner = RandomForestClassifier(
@@ -98,6 +106,12 @@ def fit_model(
     return SecretModel(dictionary, learner.fit(rows.withColumn("weight", weight)))
 
 
+def _first_by_hash(findings: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
+    """``size`` of ``n_rows`` findings. Only about twice as many have to meet in one task."""
+    place = F.pmod(F.xxhash64(F.lit(seed), *_EVIDENCE), F.lit(n_rows))
+    return findings.where(place < 2 * size + 100).orderBy(place, *_EVIDENCE).limit(size)
+
+
 def scan_secrets(
     docs: DataFrame,
     model: SecretModel | None = None,
