@@ -6,7 +6,7 @@ turn longer each time. Only the longest of these is worth rendering.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.llm.documents import configure, whole_text
@@ -16,6 +16,7 @@ from factweave.plans.ordering import Running, number_within, with_running
 
 # A prefix hash has two halves of 64 bits, each with its own seed.
 _HALVES = {"hash_a": 1, "hash_b": 2}
+_TURN_ORDER = ("turn IS NULL", "turn", "role", *_HALVES)
 
 
 @dataclass(frozen=True)
@@ -52,14 +53,20 @@ def format_chats(
         whole_text().alias("text"),
     ).withColumns({half: F.xxhash64(F.lit(seed), "role", "text") for half, seed in _HALVES.items()})
     outline = materialize(turns.drop("text").distinct())
-    order = ["turn IS NULL", "turn", "role", *_HALVES]
-    outline = materialize(number_within(outline, ["chat"], order, "place"))
-    kept = lookup(outline, _maximal_chats(outline), "chat")
+    outline = materialize(number_within(outline, ["chat"], _TURN_ORDER, "place"))
+    parted = outline.withColumn("part", F.expr(f"(place - 1) div {turns_per_part:d}"))
+    kept = lookup(parted.select("chat", "part").distinct(), _maximal_chats(outline), "chat")
 
+    # Only turns beyond a first part have to be looked up, so most texts are shuffled just once.
     turn_key = F.struct("chat", "turn", *_HALVES).alias("turn_key")
-    texts = turns.select(turn_key, "text").distinct()
-    kept = kept.select(turn_key, "conv_id", "place", "role", "n_copies")
-    return _render(kept.join(texts, "turn_key"), template, turns_per_part)
+    later = materialize(parted.where("part > 0").select(turn_key, "part"))
+    turn = F.expr(f"struct({', '.join(_TURN_ORDER)}, text)")
+    parts = (
+        lookup(turns.select("*", turn_key), later, "turn_key", "left")
+        .groupBy("chat", F.zeroifnull("part").alias("part"))
+        .agg(F.first("conv_id").alias("conv_id"), F.sort_array(F.collect_set(turn)).alias("turns"))
+    )
+    return _render(parts.join(kept, ["chat", "part"]), template)
 
 
 def _xor(first: Column, second: Column) -> Column:
@@ -86,21 +93,25 @@ def _maximal_chats(outline: DataFrame) -> DataFrame:
     return wholes.join(continued, list(_HALVES), "left_anti").select("chat", "n_copies")
 
 
-def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    head = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    body = F.concat("text", F.lit(template.after_text))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("place")
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    pieces = F.sort_array(F.collect_list(F.struct("place", F.concat(head, body).alias("piece"))))
-    spans = F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span)))
-    return (
-        turns.withColumn("part", F.expr(f"(place - 1) div {turns_per_part:d}"))
-        .withColumn("end", F.sum(F.length(head) + F.length(body)).over(so_far))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
-            F.array_join(pieces["piece"], "").alias("text"),
-            spans.alias("trained_spans"),
-        )
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def written(turn: Column) -> Column:
+        head = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
+        return F.concat(head, turn["text"], F.lit(template.after_text))
+
+    def add_turn(so_far: Column, turn: Column) -> Column:
+        end = (so_far["end"] + F.length(written(turn))).alias("end")
+        start = (end - F.length(turn["text"]) - len(template.after_text)).alias("start")
+        more = F.array_append(so_far["spans"], F.struct(start, end))
+        spans = F.when(turn["role"] == template.trained_role, more).otherwise(so_far["spans"])
+        return F.struct(end, spans.alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>").alias("spans")
+    nothing = F.struct(F.lit(0).cast("bigint").alias("end"), no_spans)
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        "n_copies",
+        F.array_join(F.transform("turns", written), "").alias("text"),
+        F.aggregate("turns", nothing, add_turn)["spans"].alias("trained_spans"),
     )
