@@ -22,7 +22,8 @@ class Matching:
     """When a passage counts as a copy of an item.
 
     ``max_index_rows`` bounds what is broadcast. A larger index is used in parts of about that
-    size, with one scan of the corpus for each and the same result.
+    size, with one scan of the corpus for each and the same result. An item takes about 400 rows at
+    the default radius, and about 30 at a radius of 4.
     """
 
     radius: int = 9

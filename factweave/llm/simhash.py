@@ -18,8 +18,8 @@ MAX_WIDTH = 124
 _LOW_BITS = 0x0101010101010101
 _LANES = range(8)
 
-_N_BLOCKS = 4
-_BLOCK_BITS = 16
+_N_BLOCKS = 5
+_BLOCK_BITS = 13
 
 
 def words_of(text: Column) -> Column:
@@ -85,7 +85,7 @@ def _majority(width: int) -> Column:
 
 def with_block_keys(windows: DataFrame) -> DataFrame:
     """Repeat each window for every ``block`` of its fingerprint, with that one's ``block_key``."""
-    value = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
+    value = f"shiftrightunsigned(fingerprint, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
     key = f"shiftleft(bigint(width * {_N_BLOCKS} + block), {_BLOCK_BITS}) | ({value})"
     blocks = F.explode(F.lit(list(range(_N_BLOCKS))))
     return windows.withColumn("block", blocks).withColumn("block_key", F.expr(key))
