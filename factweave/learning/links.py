@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
-from decimal import Decimal
 from functools import partial
 from operator import itemgetter
 
@@ -35,21 +34,20 @@ def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> Data
     """
     early = replace(snapshot, relations=snapshot.relations.where(is_before("created_at", cutoff)))
     links = materialize(neighbor_links(early))
-    chance = _chance(links.count())
-    scored = (
-        _contenders(_block_model(links, _best_labels(links)), limit)
-        .selectExpr("src", "dst", f"{chance} AS score")
-        .join(links, ["src", "dst"], "left_anti")
-    )
-    best = top_rows(scored, ["src"], [F.desc("score"), "dst"], limit)
+    best = _suggestions(links, _best_labels(links, limit), limit)
     named = snapshot.with_names(best, name="src", suggested_name="dst")
     return named.select("name", "rank", "suggested_name", "score")
 
 
-def _chance(n_links: int) -> str:
-    """SQL for how likely a new link from a node of ``_block_model`` is to end at ``dst``."""
-    inside = "if(label = dst_label, inward / volume, 0)"
-    return f"dst_degree * ({inside} + (1 - inward) / {n_links or 1})"
+def _suggestions(links: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """For each ``src``, the ``limit`` likeliest ``dst`` that it has no link to."""
+    chance = f"if(label = dst_label, inward / volume, 0) + (1 - inward) / {links.count() or 1}"
+    scored = (
+        _contenders(_block_model(links, labels), limit)
+        .selectExpr("src", "dst", f"dst_degree * ({chance}) AS score")
+        .join(links, ["src", "dst"], "left_anti")
+    )
+    return top_rows(scored, ["src"], [F.desc("score"), "dst"], limit)
 
 
 def _block_model(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -68,21 +66,16 @@ def _block_model(links: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(nodes, communities, "label")
 
 
-def _best_labels(links: DataFrame) -> DataFrame:
-    """The level of communities under which links that were set aside are the most likely."""
+def _best_labels(links: DataFrame, limit: int) -> DataFrame:
+    """The level of communities whose suggestions recall the most of some links set aside."""
     pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
     is_aside = F.pmod(pair, F.lit(_VALIDATION_SHARE)) == 0
     training, aside = links.where(~is_aside), links.where(is_aside)
-    levels, chance = louvain_levels(training), _chance(training.count())
+    levels = louvain_levels(training)
 
-    def judged(depth: int) -> tuple[Decimal, DataFrame]:
+    def judged(depth: int) -> tuple[int, DataFrame]:
         labels = compose_labels(levels[:depth])
-        nodes = _block_model(training, labels)
-        ends = nodes.selectExpr("id AS dst", "label AS dst_label", "degree AS dst_degree")
-        pairs = lookup(lookup(aside, nodes.withColumnRenamed("id", "src"), "src"), ends, "dst")
-        # A decimal sum does not depend on its order.
-        [likelihood] = pairs.selectExpr(f"sum(CAST(ln({chance}) AS decimal(20, 9)))").first()
-        return likelihood or Decimal(0), labels
+        return _suggestions(training, labels, limit).join(aside, ["src", "dst"]).count(), labels
 
     options = concurrently(*(partial(judged, depth + 1) for depth in range(len(levels))))
     return max(options, key=itemgetter(0))[1]
