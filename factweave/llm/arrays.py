@@ -1,6 +1,6 @@
 """Array steps that the Arrow functions share, so that none loops over words in Python."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +8,8 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+_SLICE_BYTES = 512 << 10
+
 
 class Words(NamedTuple):
     """The words of several texts: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
@@ -78,6 +80,11 @@ def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         start = stop
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a function to a few texts at a time, for one that takes many times their memory."""
+    return pa.concat_arrays([*map(function, byte_slices(texts, _SLICE_BYTES))] or [function(texts)])
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """The longest runs of characters that are not among the ASCII ``separators``."""
     data, offsets = utf8(texts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factweave.llm.arrays import (
     Words,
     count_bytes,
+    in_slices,
     offsets_of,
     owners_of,
     segment_sums,
@@ -109,7 +110,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def _report(rules: QualityRules) -> Column:
     def assess(texts: pa.Array) -> pa.Array:
-        return _assess(texts, rules)
+        return in_slices(lambda some: _assess(some, rules), texts)
 
     # Marked nondeterministic only to stop the optimizer from copying the call into filters.
     return F.arrow_udf(assess, _REPORT).asNondeterministic()(whole_text())
