@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from factweave.llm.arrays import split_words
+from factweave.llm.arrays import in_slices, split_words
 from factweave.llm.documents import configure, whole_text
 from factweave.llm.license_templates import TEMPLATES
 from factweave.llm.template_automaton import OTHER, SEPARATORS, TemplateAutomaton
@@ -53,7 +53,7 @@ def find_licenses(
     automaton = TemplateAutomaton(texts, max_replaced_words)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return _scan(texts, automaton, labels)
+        return in_slices(lambda some: _scan(some, automaton, labels), texts)
 
     # Marked nondeterministic only to stop the optimizer from copying the call into filters.
     scanned = F.arrow_udf(scan, from_arrow_type(_SCAN)).asNondeterministic()(whole_text())
