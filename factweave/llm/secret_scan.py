@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.llm.arrays import as_list
@@ -29,6 +29,7 @@ from factweave.plans.lineage import materialize
 _WORD_LENGTHS = range(4, 13)
 _HASHED_FEATURES = {"neighbours": 32, "path_words": 16}
 _EVIDENCE = ("value", "before", "after", "path")
+_FALSE_ALARM = "false_alarm"
 
 # For each byte: lower-case letter, upper-case letter, digit, or anything else.
 _CHARACTER_CLASSES = bytes(
@@ -76,24 +77,23 @@ def fit_model(
 ) -> SecretModel:
     """Learn from labelled ``findings``: ``value``, ``before``, ``after``, ``path``, ``is_secret``.
 
-    At most ``max_examples`` distinct findings are used, up to half of each class and chosen by
-    hash. Both classes weigh the same. Null labels are skipped, and null texts are empty.
+    At most ``max_examples`` distinct findings are used, chosen by hash. False alarms get half of
+    that budget and of the weight. The kinds of secrets share the other half equally, so that a rare
+    format is not crowded out. Null labels are skipped, and null texts are empty.
     """
     evidence = [whole_text(column).alias(column) for column in _EVIDENCE]
-    label = F.col("is_secret").cast("double").alias("label")
-    distinct = materialize(findings.select(*evidence, label).dropna().distinct())
-    available = dict(distinct.groupBy("label").count().collect())
+    labelled = findings.select(*evidence, F.col("is_secret").cast("double").alias("label")).dropna()
+    stratum = F.when(F.col("label") == 1, _kind()).otherwise(_FALSE_ALARM)
+    distinct = materialize(labelled.distinct().withColumn("stratum", stratum))
+    # At most one row for each known format, and two more.
+    available = dict(distinct.groupBy("stratum").count().collect())
     if not available:
         return SecretModel(dictionary, None)
-    sizes = {label: min(count, max_examples // 2) for label, count in available.items()}
-    examples = union_all(
-        _first_by_hash(distinct.where(F.col("label") == label), available[label], size, seed)
-        for label, size in sizes.items()
-    )
-    weight = F.when(F.col("label") == 1, sizes.get(0, 1) / sizes.get(1, 1)).otherwise(1.0)
+    examples = _balanced_sample(distinct, available, max_examples, seed)
     # One sorted partition makes the forest's random draws the same on any cluster.
     ordered = materialize(examples).coalesce(1).sortWithinPartitions("label", *_EVIDENCE)
-    rows = materialize(_with_features(ordered, dictionary).select("features", "label")).coalesce(1)
+    rows = _with_features(ordered, dictionary).select("features", "label", "weight")
+    rows = materialize(rows).coalesce(1)
     rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     learner = RandomForestClassifier(
         numTrees=n_trees,
@@ -103,7 +103,27 @@ def fit_model(
         probabilityCol="votes",
         seed=seed,
     )
-    return SecretModel(dictionary, learner.fit(rows.withColumn("weight", weight)))
+    return SecretModel(dictionary, learner.fit(rows))
+
+
+def _kind() -> Column:
+    return F.coalesce(known_format(), F.lit("generic")).alias("kind")
+
+
+def _balanced_sample(
+    findings: DataFrame, available: dict[str, int], max_examples: int, seed: int
+) -> DataFrame:
+    """Some findings of each ``stratum``, with a ``weight`` that makes up for those it lacks."""
+    n_kinds = len(available.keys() - {_FALSE_ALARM})
+    samples = []
+    for stratum, n_rows in available.items():
+        budget = max_examples // 2 // (1 if stratum == _FALSE_ALARM else n_kinds)
+        if budget < 1:
+            raise ValueError(f"{max_examples} examples leave none for the kind {stratum}")
+        size = min(n_rows, budget)
+        sample = _first_by_hash(findings.where(F.col("stratum") == stratum), n_rows, size, seed)
+        samples.append(sample.withColumn("weight", F.lit(budget / size)))
+    return union_all(samples)
 
 
 def _first_by_hash(findings: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
@@ -174,9 +194,8 @@ def _findings(
     """``n_candidates`` and ``secrets`` for the ``key`` of each document with a candidate."""
     candidates = materialize(find_candidates(docs, path_column).distinct())
     model = model or fit_model(label_plain_cases(candidates), corpus_dictionary(docs))
-    kind = F.coalesce(known_format(), F.lit("generic")).alias("kind")
     is_secret = F.col("probability") >= threshold
-    secrets = F.collect_list(F.when(is_secret, F.struct("start", "end", kind, "probability")))
+    secrets = F.collect_list(F.when(is_secret, F.struct("start", "end", _kind(), "probability")))
     return (
         model.score(candidates)
         .groupBy("key")

@@ -41,6 +41,25 @@ def test_forest_is_accurate_on_held_out_findings(spark):
     assert scored.selectExpr("avg(int((probability >= 0.5) = is_secret))").first()[0] > 0.97
 
 
+def test_a_rare_format_is_learnt_though_the_findings_outnumber_the_examples(spark):
+    rng = random.Random(0)
+
+    def token():
+        return f"xoxb-{drawn(rng, string.digits, 12)}-{drawn(rng, string.digits, 13)}"
+
+    values = [(token(), True) for _ in range(5)]
+    for _ in range(3000):
+        values.append(("AKIA" + drawn(rng, string.ascii_uppercase, 16), True))
+        values.append((drawn(rng, string.digits, rng.randint(16, 40)), False))
+    held_out = [(token(), True) for _ in range(20)] + [("0123456789" * 3, False)]
+
+    def findings(rows):
+        return spark.createDataFrame([(value, "", "", "", label) for value, label in rows], FINDING)
+
+    scored = fit_model(findings(values), frozenset(), max_examples=100).score(findings(held_out))
+    assert_same_rows(rows_of(scored.selectExpr("value", "probability >= 0.5")), held_out)
+
+
 def test_candidates_have_exact_spans(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\nbm90IGEga2V5\n-----END RSA PRIVATE KEY-----"
     values = ["made-up1", "pa55word", block, "abcdefgh12345678=="]
