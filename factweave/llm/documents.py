@@ -39,6 +39,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """``whole_text`` with U+FFFD for malformed UTF-8, which Spark passes on but Python refuses."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def text_key(text: Column) -> Column:
     """Sixteen bytes that stand for a text."""
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)

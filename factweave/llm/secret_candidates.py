@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from factweave.llm.documents import configure, row_key, text_key, whole_text
+from factweave.llm.documents import configure, row_key, text_key, valid_text, whole_text
 
 # The published formats of widely used keys and tokens.
 KNOWN_FORMATS = {
@@ -63,12 +63,12 @@ def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFram
     Candidates are private key blocks, values given to a credential's name, passwords in URLs, and
     any long run of the characters that keys are made of. They do not overlap. Each has its
     ``start`` and exclusive ``end`` in code points, its ``value``, and the text ``before`` and
-    ``after`` it. A null or absent path is empty.
+    ``after`` it. A null or absent path is empty, and malformed UTF-8 is read as U+FFFD.
     """
     configure(docs.sparkSession)
     key, path = path_key(docs, path_column).alias("key"), _path(docs, path_column).alias("path")
     # Marked nondeterministic only to stop the optimizer from copying the call into filters.
-    found = F.arrow_udf(_find, from_arrow_type(_FOUND)).asNondeterministic()(whole_text())
+    found = F.arrow_udf(_find, from_arrow_type(_FOUND)).asNondeterministic()(valid_text())
     scanned = docs.select(key, "doc_id", path, found.alias("found"))
     return scanned.select("key", "doc_id", "path", F.inline("found"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.llm.arrays import as_list
-from factweave.llm.documents import unused_name, whole_text, with_text
+from factweave.llm.documents import unused_name, valid_text, whole_text, with_text
 from factweave.llm.secret_candidates import (
     CREDENTIAL_NAME,
     HARMLESS_NAME,
@@ -81,7 +81,7 @@ def fit_model(
     that budget and of the weight. The kinds of secrets share the other half equally, so that a rare
     format is not crowded out. Null labels are skipped, and null texts are empty.
     """
-    evidence = [whole_text(column).alias(column) for column in _EVIDENCE]
+    evidence = [valid_text(column).alias(column) for column in _EVIDENCE]
     labelled = findings.select(*evidence, F.col("is_secret").cast("double").alias("label")).dropna()
     stratum = F.when(F.col("label") == 1, _kind()).otherwise(_FALSE_ALARM)
     distinct = materialize(labelled.distinct().withColumn("stratum", stratum))
@@ -147,7 +147,7 @@ def scan_secrets(
 
     Null and empty texts have no candidates, a null path is empty, and texts of any length are read
     whole. Null ids and repeated rows pass through, no rows give no rows, and other columns are
-    ignored.
+    ignored. Malformed UTF-8 is read as U+FFFD.
     """
     found = _findings(docs, model, path_column, threshold)
     keyed = docs.select("doc_id", path_key(docs, path_column).alias("key"))
@@ -178,7 +178,7 @@ def redact_secrets(
     found = materialize(found.select("key", "secrets")).toDF(key, spans)
     marked = lookup(docs.withColumn(key, path_key(docs, path_column)), found, key, "left")
     # Only texts that hold a secret go to Python.
-    affected = F.when(F.col(spans).isNotNull(), whole_text())
+    affected = F.when(F.col(spans).isNotNull(), valid_text())
     redacted = F.coalesce(F.arrow_udf(redact, "string")(affected, spans), "text")
     return with_text(marked, redacted).drop(key, spans)
 

@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` in UTF-8, and ``n_tokens``.
 
     Null and empty texts count 0. Texts of any length are counted whole. Null ids and repeated rows
-    pass through, and other columns are ignored.
+    pass through, and other columns are ignored. Malformed UTF-8 is encoded as U+FFFD.
     """
     configure(docs.sparkSession)
     return docs.select(
@@ -67,7 +67,7 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
             yield pa.array(counter.count(texts))
 
     # Marked nondeterministic only to stop the optimizer from copying the call into filters.
-    return F.arrow_udf(count, "bigint").asNondeterministic()(text)
+    return F.arrow_udf(count, "bigint").asNondeterministic()(F.make_valid_utf8(text))
 
 
 class TokenCounter:

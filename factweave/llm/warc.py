@@ -74,12 +74,14 @@ def write_archives(
     A null html is an empty payload, and one of any length is written whole. A null url becomes
     ``about:blank``, and what a URI may not hold is percent-encoded. Rows that tie on the smallest
     id are all responses, and a null id counts as the largest. Rows with the same id and payload
-    share a record id. No rows give no files, and other columns are ignored.
+    share a record id. Malformed UTF-8 keeps its bytes. No rows give no files, and other columns are
+    ignored.
     """
     folder = _new_folder(configure(pages.sparkSession), folder)
     payload = whole_text("html").cast("binary")
     digest = F.sha2(payload, 256).alias("digest")
-    pages = pages.select("page_id", "url", payload.alias("payload"), digest)
+    url = whole_text("url").cast("binary").alias("url")
+    pages = pages.select("page_id", url, payload.alias("payload"), digest)
     large = pages.where(F.length("payload") >= min_revisit_bytes)
     originals = materialize(
         large.groupBy("digest")
