@@ -26,65 +26,66 @@ def louvain_levels(links: DataFrame, tolerance: float = TOLERANCE) -> list[DataF
     weighted = materialize(links.selectExpr("src", "dst", "1L AS weight"))
     total, levels = weighted.count(), []
     while total:
-        degrees = weighted.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-        nodes = materialize(degrees.withColumn("label", F.col("id")))
-        labels, weighted, gain = _converge(weighted, nodes, total, tolerance)
+        labels, gain = _converge(weighted, total, tolerance)
         if gain > 0:
             levels.append(labels)
         if gain < tolerance:
             break
+        between = relabel(weighted, labels).groupBy("src", "dst")
+        weighted = materialize(between.agg(F.sum("weight").alias("weight")))
     return levels or [links.selectExpr("src AS id", "src AS label").distinct()]
 
 
-def _converge(
-    weighted: DataFrame, nodes: DataFrame, total: int, tolerance: float
-) -> tuple[DataFrame, DataFrame, float]:
-    """One level's labels, the links between its communities, and what it adds to modularity."""
-    labels, contracted = nodes.select("id", "label"), weighted
-    start = best = _modularity(weighted, total)
-    choices = _best_moves(weighted, nodes, total)
+def _converge(weighted: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+    """One level's labels, and what they add to modularity."""
+    degrees = materialize(weighted.groupBy("src").agg(F.sum("weight").alias("degree")))
+    # A link of no weight to itself lets every node consider the community that it is in.
+    loops = degrees.selectExpr("src", "src AS dst", "0L AS weight", "degree")
+    links = materialize(lookup(weighted, degrees, "src").unionByName(loops))
+    best = degrees.selectExpr("src AS id", "degree", "src AS label")
+    choices, start = _best_moves(links, best, total)
     # All nodes choose at once, so two that choose each other would merely trade places.
     onward = choices.selectExpr("id AS label", "label AS onward")
     nodes = lookup(choices, onward, "label").withColumn("label", F.least("label", "onward"))
+    reached = start
     while True:
-        merged = relabel(weighted, nodes.select("id", "label")).groupBy("src", "dst")
-        merged = materialize(merged.agg(F.sum("weight").alias("weight")))
-        gain = _modularity(merged, total) - best
+        moved, modularity = _best_moves(links, nodes, total)
+        gain = modularity - reached
         if gain > 0:
-            labels, contracted, best = nodes.select("id", "label"), merged, best + gain
+            best, reached = nodes, modularity
         if gain < tolerance:
-            return labels, contracted, best - start
-        nodes = _best_moves(weighted, nodes, total)
+            return best.select("id", "label"), reached - start
+        nodes = moved
 
 
-def _modularity(weighted: DataFrame, total: int) -> float:
-    """The modularity with each node as a community."""
-    inside, squares = (
-        weighted.groupBy("src")
-        .agg(F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
-        .selectExpr("sum(inside)", "sum(CAST(degree AS decimal(18)) * degree)")
-        .first()
-    )
-    return inside / total - int(squares) / total**2
-
+def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """Each node under the ``label``, its own or a neighbor's, that is best for modularity.
 
-def _best_moves(weighted: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """Each node under the ``label``, its own or a neighbor's, that is best for modularity."""
+    The same pass over the links gives the modularity that ``nodes`` had before these moves.
+    """
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = lookup(nodes, volumes, "label").select("id", "degree", "label", "volume")
-    nearby = lookup(weighted.where("src <> dst"), placed.withColumnRenamed("id", "dst"), "dst")
-    options = (
-        nearby.selectExpr("src AS id", "label", "volume", "weight", "false AS is_own")
-        .unionByName(placed.selectExpr("id", "label", "volume", "0L AS weight", "true AS is_own"))
-        .groupBy("id", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+    nearby = (
+        lookup(links, nodes.selectExpr("id AS dst", "label"), "dst")
+        .groupBy(F.col("src").alias("id"), "degree", "label")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.expr("sum(if(src = dst, 0, weight)) AS to_others"),
+            F.expr("bool_or(src = dst) AS is_own"),
+        )
     )
-    gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {total})"
-    return materialize(
-        lookup(options, nodes.select("id", "degree"), "id")
+    gain = f"to_others - degree * ((volume - if(is_own, degree, 0)) / {total})"
+    moves = materialize(
+        lookup(nearby, volumes, "label")
         .groupBy("id", "degree")
-        .agg(F.expr(f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"))
+        .agg(
+            F.expr(f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"),
+            F.expr("sum(if(is_own, weight, 0)) AS inside"),
+            F.expr("sum(if(is_own, volume, 0)) AS own_volume"),
+        )
     )
+    sums = ("sum(inside)", "sum(CAST(degree AS decimal(18)) * own_volume)")
+    inside, squares = moves.selectExpr(*sums).first()
+    return moves.select("id", "degree", "label"), inside / total - int(squares) / total**2
 
 
 def entity_communities(snapshot: Snapshot) -> DataFrame:
