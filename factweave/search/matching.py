@@ -95,13 +95,7 @@ class QueryTable:
 
     def substring_matches(self, texts: DataFrame) -> DataFrame:
         """The pairs of a text and a query that it matches as a wildcard pattern."""
-        patterns = with_pattern(self.queries).drop("query")
-        if self._is_small:
-            probes = patterns.withColumn("anchor", F.col("literal"))
-            anchors = _literals_within(F.col("text"), patterns)
-        else:
-            probes = materialize(_with_gram_anchor(patterns))
-            anchors = _grams_within("text", probes)
+        probes, anchors = self._anchored_patterns()
         pairs = self._candidates(spread(texts).withColumn("text", F.lower("text")), anchors, probes)
         matches = pairs.where(matches_pattern(F.col("text"), F.col("literal"), F.col("regex")))
         return matches.select("query_id", *texts.drop("text").columns)
@@ -120,11 +114,41 @@ class QueryTable:
         )
         return matches.select("query_id", "query_lexemes", *analyzed.columns)
 
+    def all_matches(self, texts: DataFrame, is_prose: Column) -> DataFrame:
+        """Both kinds of match, told apart by ``is_substring``, from one pass over the texts.
+
+        Only texts for which ``is_prose`` holds get the full-text test.
+        """
+        patterns, anchors = self._anchored_patterns()
+        phrases, lexemes = _with_rarest(self.with_lexemes(), "query_lexemes"), F.col("lexemes")
+        if not self._is_small:
+            phrases = phrases.withColumn("anchor", F.xxhash64("anchor"))
+            lexemes = F.transform(lexemes, lambda lexeme: F.xxhash64(lexeme))
+        prose = F.when(is_prose, F.col("text"))
+        forms = {"lexemes": self.analyzer.lexemes(prose), "text": F.lower("text")}
+        analyzed, probes = spread(texts).withColumns(forms), union_all([patterns, phrases])
+        pairs = self._candidates(analyzed, F.array_union(anchors, lexemes), probes)
+        is_substring = F.isnull("query_lexemes")
+        has_pattern = matches_pattern(F.col("text"), F.col("literal"), F.col("regex"))
+        has_lexemes = F.size(F.array_except("query_lexemes", "lexemes")) == 0
+        return pairs.where(F.when(is_substring, has_pattern).otherwise(has_lexemes)).select(
+            "query_id", is_substring.alias("is_substring"), *texts.drop("text").columns
+        )
+
     def with_lexemes(self) -> DataFrame:
         """Each ``query_id`` with its distinct ``query_lexemes``, sorted."""
         lexemes = F.sort_array(F.array_distinct(self.analyzer.lexemes("query")))
         return self.queries.select("query_id", lexemes.alias("query_lexemes"))
 
+    def _anchored_patterns(self) -> tuple[DataFrame, Column]:
+        """Each query's pattern with its ``anchor``, and the anchors of a lower-cased ``text``."""
+        patterns = with_pattern(self.queries).drop("query")
+        if self._is_small:
+            probes = patterns.withColumn("anchor", F.col("literal"))
+            return probes, _literals_within(F.col("text"), patterns)
+        probes = materialize(_with_gram_anchor(patterns))
+        return probes, _grams_within("text", probes)
+
     def _candidates(self, texts: DataFrame, anchors: Column, probes: DataFrame) -> DataFrame:
         """Pair each text with the ``probes`` whose ``anchor`` is among its distinct ``anchors``."""
         if self._is_small:

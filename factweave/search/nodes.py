@@ -88,16 +88,8 @@ def search_fulltext(graph: GraphTables, queries: QueryTable) -> DataFrame:
 
 def hit_keys(graph: GraphTables, queries: QueryTable) -> DataFrame:
     """Each ``query_id`` with the keys that it hits. Those of orphan facts belong to no entity."""
-
-    def texts(with_types: bool) -> DataFrame:
-        return searchable_texts(graph, with_types).select(graph.OWNER, "text")
-
-    matches = union_all(
-        [
-            queries.substring_matches(texts(True)).withColumn("is_substring", F.lit(True)),
-            queries.fulltext_matches(texts(False)).withColumn("is_substring", F.lit(False)),
-        ]
-    )
+    texts = searchable_texts(graph, with_types=True).drop("text_id")
+    matches = queries.all_matches(texts, is_prose=F.col("field") != "type")
     return matches.groupBy("query_id", F.col(graph.OWNER).alias(graph.KEY)).agg(
         F.expr("bool_or(is_substring) AS by_substring"),
         F.expr("bool_or(NOT is_substring) AS by_fulltext"),

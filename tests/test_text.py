@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 
 import pytest
@@ -10,7 +11,9 @@ from factweave.functions.lexemes import ENGLISH_STOP_WORDS, Analyzer, common_pre
 from factweave.functions.stemmer import stem
 from factweave.operators.mentions import entity_mentions
 from factweave.search.matching import QueryTable, filter_ilike
-from tests.support.compare import rows_of
+from factweave.search.nodes import hit_keys
+from factweave.sources.dataset import Dataset
+from tests.support.compare import executed_plan, rows_of
 from tests.support.datasets import read_tables
 from tests.support.graphs import frame, snapshot_of
 from tests.support.sequential import by_substring
@@ -139,6 +142,12 @@ def test_many_queries_find_their_few_texts(spark, n_queries):
         assert sorted(rows_of(matches)) == [(n, n) for n in range(50)]
 
 
+def test_both_kinds_of_match_come_from_one_scan_of_the_facts(spark, sample_dir):
+    table = QueryTable(frame(spark, [(1, "ferries")], "query_id bigint, query string"))
+    plan = executed_plan(hit_keys(Dataset(spark, sample_dir).snapshot(), table))
+    assert len(re.findall(r"FileScan parquet \[[^]]*content#", plan)) == 1
+
+
 def test_one_huge_name_is_found_in_a_long_note(spark):
     name = " ".join(f"w{n}" for n in range(5000))
     notes = [f"{'Bob ' * 50_000}{name}", name[:-1]]
