@@ -44,8 +44,8 @@ def compose_labels(levels: Sequence[DataFrame]) -> DataFrame:
     return materialize(labels)
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
-    """For each ``id`` linked to another node: ``component``, the smallest id it is connected to.
+def connected_labels(links: DataFrame) -> DataFrame:
+    """For each ``id`` linked to another node: a ``label``, the id that stands for its component.
 
     With the nodes in a random order, each goes to its first neighbor and on to that one's first,
     and merges into the earlier of the two. The shrunken graph is treated alike until no link is
@@ -63,7 +63,12 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         )
         merges.append(materialize(merge))
         links = materialize(undirected(relabel(links, merges[-1])))
-    return name_by_smallest(compose_labels(merges), "component")
+    return compose_labels(merges)
+
+
+def smallest_connected(links: DataFrame) -> DataFrame:
+    """For each ``id`` linked to another node: ``component``, the smallest id it is connected to."""
+    return name_by_smallest(connected_labels(links), "component")
 
 
 def connected_components(snapshot: Snapshot) -> DataFrame:
