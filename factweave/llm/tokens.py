@@ -11,22 +11,36 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from factweave.llm.arrays import as_list, byte_slices, is_among, segment_sums, strings, utf8
+from factweave.llm.arrays import (
+    as_list,
+    byte_slices,
+    is_among,
+    offsets_of,
+    segment_sums,
+    strings,
+    utf8,
+)
 from factweave.llm.documents import configure, whole_text
 
 _ENCODED_BYTES = 64 << 10
 _REMEMBERED_PIECES = 1 << 19
 _LONGEST_REMEMBERED_PIECE = 64
 
-# In UTF-8, the last byte but one of every non-ASCII space, and of the sign "▁" for a space.
-_WIDE_SPACE_BYTES = bytes([0x80, 0x81, 0x96, 0x9A, 0xC2])
+# The last two bytes in UTF-8 of every non-ASCII space, and of the sign "▁" for a space.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(space.encode()[-2:])
+    for space in (*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁")
+]
 
 # A tokenizer gets texts in pieces only if that leaves the counts of all of these unchanged.
 _PROBES = (
     "It is one of the best of the 1 000 000 in New York , isn't it ?",
     "  two  spaces,\ta tab and \n a new line . . . end ",
     "naïve \u0301 café\u00a0 ΟΔΟΣ 漢字 かな 🙂 <|endoftext|> </s> x",
+    "One.\nTwo:\n\nthree\n 4\n5;\r\n漢字。\nかな\n}\n\tend\n",
 )
+# The characters before which a text might be cut; the first choice that passes the probes is used.
+_BOUNDARIES = (b" \n", b" ")
 
 Lengths = Callable[[list[str]], list[int]]
 
@@ -73,9 +87,9 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
 class TokenCounter:
     """Counts a text as the sum of its pieces, and encodes only pieces that it has not met.
 
-    Tokenizers of the usual kinds let no token span a space that follows a word, so texts are cut
-    there. The tokenizer then holds one small batch at a time, however long a text is. Only a
-    stretch without such a space has to be encoded in one go.
+    Tokenizers of the usual kinds let no token span a space that follows a word, and many do the
+    same at a line break, so texts are cut there. The tokenizer then holds one small batch at a
+    time, however long a text is. Only a stretch without such a place is encoded in one go.
 
     ``adds_space`` says that the tokenizer puts a space before whatever it is given.
     """
@@ -84,18 +98,31 @@ class TokenCounter:
         self._lengths = lengths
         self._adds_space = adds_space
         self._known: dict[str, int] = {}
-        self.cuts_safely = self._sum_of_pieces(pa.array(_PROBES)).tolist() == lengths(list(_PROBES))
+        self._boundaries = next(filter(self._keeps_counts, _BOUNDARIES), b"")
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        return self._sum_of_pieces(texts) if self.cuts_safely else self._encode(texts)
-
-    def _sum_of_pieces(self, texts: pa.Array) -> np.ndarray:
-        pieces, offsets = _cut(texts, drop_space=self._adds_space)
-        encoded = pieces.dictionary_encode()
+        return self._sum_of_pieces(texts, self._boundaries)
+
+    def _keeps_counts(self, boundaries: bytes) -> bool:
+        in_pieces = self._sum_of_pieces(pa.array(_PROBES), boundaries)
+        return in_pieces.tolist() == self._lengths(list(_PROBES))
+
+    def _sum_of_pieces(self, texts: pa.Array, boundaries: bytes) -> np.ndarray:
+        data, offsets = utf8(texts)
+        cuts, n_surplus = _cuts(data, offsets, boundaries), 0
+        earlier_cuts = np.searchsorted(cuts, offsets)
+        if self._adds_space:
+            # The added space stands in for one at the cut. Before a line break it is a token extra.
+            is_space = data[cuts] == ord(" ")
+            spaces, n_surplus = cuts[is_space], segment_sums(~is_space, earlier_cuts)
+            data, offsets = np.delete(data, spaces), offsets - np.searchsorted(spaces, offsets)
+            cuts = cuts - offsets_of(is_space)[:-1]
+        encoded = strings(data, np.insert(cuts, earlier_cuts, offsets)).dictionary_encode()
         distinct = encoded.dictionary
         counts = np.array([self._known.get(piece, -1) for piece in as_list(distinct)], np.int64)
         counts[counts < 0] = self._encode(distinct.filter(counts < 0))
-        return segment_sums(counts[encoded.indices.to_numpy()], offsets)
+        first_pieces = earlier_cuts + np.arange(len(offsets))
+        return segment_sums(counts[encoded.indices.to_numpy()], first_pieces) - n_surplus
 
     def _encode(self, pieces: pa.Array) -> np.ndarray:
         counts = []
@@ -107,21 +134,14 @@ class TokenCounter:
         return np.array(counts, np.int64)
 
 
-def _cut(texts: pa.Array, drop_space: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each inner space that follows no white space; also give each text's offset."""
-    data, offsets = utf8(texts)
-    is_cut = np.append(data == ord(" "), False)
+def _cuts(data: np.ndarray, offsets: np.ndarray, boundaries: bytes) -> np.ndarray:
+    """The places of all ``boundaries`` that lie inside a text and follow no white space."""
+    is_cut = np.append(is_among(data, boundaries), False)
     is_cut[offsets] = is_cut[offsets - 1] = False
     cuts = np.flatnonzero(is_cut)
     before = data[cuts - 1]
-    after_wide_space = (before >= 0x80) & is_among(data[cuts - 2], _WIDE_SPACE_BYTES)
-    cuts = cuts[(before > ord(" ")) & ~after_wide_space]
-    earlier_cuts = np.searchsorted(cuts, offsets)
-    text_offsets = earlier_cuts + np.arange(len(offsets))
-    if drop_space:
-        data, offsets = np.delete(data, cuts), offsets - earlier_cuts
-        cuts = cuts - np.arange(len(cuts))
-    return strings(data, np.insert(cuts, earlier_cuts, offsets)), text_offsets
+    after_wide_space = np.isin(data[cuts - 2].astype(np.int32) << 8 | before, _WIDE_SPACE_ENDS)
+    return cuts[(before > ord(" ")) & ~after_wide_space]
 
 
 def _load_json(vocabulary: bytes) -> Lengths:

@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,14 +36,15 @@ def test_counts_equal_those_of_whole_texts(spark, name):
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_a_long_text_reaches_the_tokenizer_in_small_batches(name):
+@pytest.mark.parametrize("between_words", [" ", "漢"], ids=["spaces", "only line breaks"])
+def test_a_long_text_reaches_the_tokenizer_in_small_batches(name, between_words):
     lengths, batch_bytes = whole_text_lengths(name), []
 
     def watched(texts):
         batch_bytes.append(len("".join(texts).encode()))
         return lengths(texts)
 
-    text = prose(1, 60_000)
+    text = prose(1, 60_000).replace(" ", between_words)
     counter = TokenCounter(watched, adds_space=Path(name).suffix == ".model")
     assert counter.count(pa.array([text])).tolist() == lengths([text])
     assert max(batch_bytes) <= 64 << 10 < len(text)
@@ -53,6 +55,17 @@ def test_a_tokenizer_that_joins_words_gets_whole_texts():
     assert counter.count(pa.array(["a b c d", ""])).tolist() == [2, 0]
 
 
+def test_a_tokenizer_that_joins_a_full_stop_to_its_line_break_is_cut_at_spaces_only():
+    given = []
+
+    def lengths(texts):
+        given[:] = texts
+        return [len(re.findall(r"\w+|[^\w\s]+\n*|\n", text)) for text in texts]
+
+    assert TokenCounter(lengths, False).count(pa.array(["So.\nThen on"])).tolist() == [4]
+    assert given == ["So.\nThen", " on"]
+
+
 def test_job_flags_long_documents_and_accepts_no_rows(spark, sample_dir):
     rows = jobs.token_counts(spark, sample_dir).collect()
     assert {(row.over_limit, row.n_tokens > 2048) for row in rows} == {(True, True), (False, False)}
