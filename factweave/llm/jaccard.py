@@ -7,7 +7,7 @@ size. A tile reports one row per set, so the pairs of a large family never becom
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factweave.analytics.components import smallest_connected
+from factweave.analytics.components import connected_labels
 from factweave.llm.documents import (
     configure,
     materialize_and_free,
@@ -97,14 +97,14 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``set_key``: its ``component``, that one's smallest document id, and ``n_links``."""
-    connected = smallest_connected(links.selectExpr("id AS src", "label AS dst"))
+    labels = connected_labels(links.selectExpr("id AS src", "label AS dst"))
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    linked = materialize(connected.join(degrees, "id").join(sets.select("id", "first_doc"), "id"))
-    firsts = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = lookup(linked.drop("first_doc"), firsts, "component")
+    firsts = labels.join(sets, "id").groupBy("label").agg(F.min("first_doc").alias("component_id"))
+    # In an inner join Spark might broadcast the members, and one task would emit a whole component.
+    named = lookup(labels, firsts, "label", "left").join(degrees, "id", "left")
     return sets.join(named, "id", "left").selectExpr(
         "set_key",
-        "coalesce(component, id) AS component",
+        "coalesce(label, id) AS component",
         "coalesce(component_id, first_doc) AS component_id",
         "copies - 1 + zeroifnull(n_links) AS n_links",
     )
