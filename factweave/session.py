@@ -29,6 +29,11 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch or a pass repeats more generated classes than the 100 that Spark remembers.
+    # It reuses one only under the same name and class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

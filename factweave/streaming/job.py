@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,22 @@ def start_batches(
     )
 
 
+def thin_out_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` among each few thousand that a task reads in a row.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a storm of redeliveries
+    would pass through one task. Only the key column goes to Python.
+    """
+
+    def is_first(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices
+        first = np.zeros(len(keys), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key))
+
+
 @dataclass(frozen=True)
 class Upsert:
     """Replace all rows of a table that have one of ``keys`` by ``rows``."""
@@ -126,4 +144,4 @@ class CallStreamJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # No call is ever too late, so there is no watermark: the state keeps every call number.
-        return decode_calls(stream.dropDuplicates(["call_seq"]))
+        return decode_calls(thin_out_repeats(stream, "call_seq").dropDuplicates(["call_seq"]))

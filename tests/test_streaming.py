@@ -13,7 +13,7 @@ from factweave.sources.store import load_graph, save_graph
 from factweave.sources.tables import TableStore
 from factweave.streaming import job as stream_job
 from factweave.streaming.graph import stream_calls
-from factweave.streaming.requests import EditSessions
+from factweave.streaming.requests import CallQuarantine, EditSessions
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, run_sql, scanned_rows
 from tests.support.datasets import awkward_tables, write_dataset, write_rows
@@ -90,6 +90,18 @@ def test_streamed_graph_equals_the_calls_applied_in_order(spark, whole, tmp_path
     assert_same_rows(rows_of(store.read("rejected_calls")), rejected)
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    times = (f"timestamp_ntz'2025-03-01' AS {column}" for column in ("called_at", "logged_at"))
+    storm = spark.range(100_000).selectExpr("least(id, 9) AS call_seq", *times, "'' AS body")
+    storm.coalesce(2).write.parquet(inbox := str(tmp_path / "inbox"))
+    job = CallQuarantine(spark, str(tmp_path / "output"))
+    query = job.start(read_stream(spark, inbox, "call_log"))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+    assert_same_rows(rows_of(job.table("quarantine").select("call_seq")), zip(range(10)))
+
+
 def test_looking_up_a_few_names_reads_a_small_share_of_a_long_history(spark, tmp_path):
     job = EditSessions(spark, str(tmp_path))
     history = spark.range(400_000, numPartitions=1).selectExpr("hex(xxhash64(id)) AS name")
