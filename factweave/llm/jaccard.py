@@ -38,7 +38,7 @@ def jaccard_join(
     whole. Rows with a null or repeated id link by their text like any others; a component without
     any id has a null ``component_id``. No rows give no rows, and other columns are ignored.
     """
-    rows = _linked_rows(docs, width, Threshold.of(similarity), slice_sets)
+    rows = _linked_rows(docs, width, Threshold.of(similarity), slice_sets, count_links=True)
     return rows.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -49,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     row break ties. Texts without words all stay, except that a row with the id and the text of
     another never does.
     """
-    rows = _linked_rows(docs, width, Threshold.of(similarity), SLICE_SETS)
+    rows = _linked_rows(docs, width, Threshold.of(similarity), SLICE_SETS, count_links=False)
     rows = rows.withColumn("key", row_key(F.col("text_key")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"]
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
@@ -64,7 +64,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return distinct.join(winners.select(key), key, "left_semi").drop(key, place)
 
 
-def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets: int) -> DataFrame:
+def _linked_rows(
+    docs: DataFrame, width: int, threshold: Threshold, slice_sets: int, count_links: bool
+) -> DataFrame:
     """The rows of ``jaccard_join``, with their ``text_key`` and a never null ``component``."""
     configure(docs.sparkSession)
     docs = docs.select("doc_id", whole_text().alias("text"))
@@ -84,7 +86,7 @@ def _linked_rows(docs: DataFrame, width: int, threshold: Threshold, slice_sets:
     repeats = materialize(texts.select("id").join(sets, "id", "left_anti"))
     joinable = texts.where("size(shared) > 0").join(repeats, "id", "left_anti")
     copies = sets.select("id", "copies")
-    links = materialize_and_free(link_sets(joinable, copies, threshold, slice_sets))
+    links = materialize_and_free(link_sets(joinable, copies, threshold, slice_sets, count_links))
     return lookup(rows, _components(sets, links), "set_key").selectExpr(
         "doc_id",
         "text_key",

@@ -155,12 +155,12 @@ def join_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """Join the sets marked ``probes`` to those marked ``indexed``, and sum the links up per set.
 
     Two sets may meet in several tiles. Their link counts only where their first common token is
-    at one of the probe's ``places``, and not at all within one ``clique``, whose links are known.
+    at one of the probe's ``places``, and not at all within one ``family``, whose links are known.
     Each linked set gets the ``label`` that it shares with all that it is connected to here, and as
     ``n_links`` the ``copies`` of its partners.
     """
     ids, copies, sizes = (tile[name].to_numpy() for name in ("id", "copies", "size"))
-    probes, indexed, cliques = (tile[name].to_numpy() for name in ("probes", "indexed", "clique"))
+    probes, indexed, family = (tile[name].to_numpy() for name in ("probes", "indexed", "family"))
     sets = Sets(sizes, tile["shared"].combine_chunks(), threshold)
     index = BlockIndex(sets, np.flatnonzero(indexed), threshold)
     overlaps = Overlaps(sets, np.flatnonzero(indexed))
@@ -169,7 +169,7 @@ def join_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
         partners, first_places = index.candidates(probe)
         is_own = np.zeros(sets.prefix_lengths[probe], bool)
         is_own[tile["places"][probe].values.to_numpy()] = True
-        is_due = (cliques[partners] != cliques[probe]) & ((partners < probe) | ~indexed[probe])
+        is_due = (family[partners] != family[probe]) & ((partners < probe) | ~indexed[probe])
         partners = partners[is_own[first_places] & is_due]
         needed = threshold.overlap(sizes[probe], sizes[partners])
         if len(partners) and len(linked := partners[overlaps.of(probe, partners) >= needed]):

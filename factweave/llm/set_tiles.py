@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factweave.llm.set_families import all_connected, all_similar
 from factweave.llm.set_join import LINKS, Threshold, join_tile
 from factweave.plans.joins import lookup, might_be_among
 from factweave.plans.lineage import materialize
@@ -19,23 +20,32 @@ _SLICE_TOKENS = 1 << 19
 
 
 def link_sets(
-    sets: DataFrame, copies: DataFrame, threshold: Threshold, slice_sets: int = SLICE_SETS
+    sets: DataFrame,
+    copies: DataFrame,
+    threshold: Threshold,
+    slice_sets: int = SLICE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """All links between similar sets, summed up so that no pair becomes a row.
 
     Each row connects an ``id`` to a ``label``, which is another set's id or its own. Over a set's
     rows, ``n_links`` adds up to the ``copies``, given by id, of all the sets that it is similar to.
+    Without ``count_links`` it is null, and sets that are known to be connected are not compared.
     """
     meetings = materialize(_meetings(sets, threshold).join(copies, "id"))
     n_slices = _slice_count(meetings, slice_sets)
-    cliques = materialize(_cliques(sets, meetings, n_slices, threshold))
-    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
-    return (
-        _tiles(sets, meetings.join(cliques.drop("copies"), "id", "left"), n_slices)
+    find_families = all_similar if count_links else all_connected
+    families = materialize(find_families(_crowds(sets, meetings, n_slices), threshold))
+    totals = families.groupBy("family").agg(
+        F.min("id").alias("label"), F.sum("copies").alias("total")
+    )
+    links = (
+        _tiles(sets, meetings.join(families.drop("copies"), "id", "left"), n_slices)
         .groupBy("host", "low", "high")
         .applyInArrow(lambda tile: join_tile(tile, threshold), LINKS)
-        .union(lookup(cliques, totals, "clique").selectExpr("id", "clique", "total - copies"))
+        .union(lookup(families, totals, "family").selectExpr("id", "label", "total - copies"))
     )
+    return links if count_links else links.withColumn("n_links", F.lit(None).cast("bigint"))
 
 
 def _meetings(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -86,37 +96,23 @@ def _slice_count(meetings: DataFrame, slice_sets: int) -> Column:
     return F.least(F.ceil(load), F.count("*")).alias("n_slices")
 
 
-def _cliques(
-    sets: DataFrame, meetings: DataFrame, n_slices: Column, threshold: Threshold
-) -> DataFrame:
-    """The sets that lie within half the allowed distance of a crowded host, their ``clique``.
-
-    Jaccard distance obeys the triangle inequality, so any two of them are similar. Their answers
-    follow from the host's, and a family of close copies costs one comparison per member.
-    """
+def _crowds(sets: DataFrame, meetings: DataFrame, n_slices: Column) -> DataFrame:
+    """The sets that visit a host of several slices. The first such host is a set's ``crowd``."""
     crowded = meetings.groupBy("host").agg(n_slices).where("n_slices > 1")
     visits = lookup(meetings, crowded, "host")
-    guests = materialize(visits.groupBy("id", "copies").agg(F.min("host").alias("clique")))
-    sets = sets.where(might_be_among("id", guests.selectExpr("explode(array(id, clique)) AS id")))
-    hosts = sets.join(crowded, F.expr("id = host"), "left_semi").selectExpr(
-        "id AS clique", "size AS host_size", "shared AS host_shared"
-    )
-    common = F.expr("if(id = clique, size, size(array_intersect(shared, host_shared)))")
-    either = F.col("size") + F.col("host_size") - common
-    is_close = 2 * threshold.below * common >= (threshold.above + threshold.below) * either
-    beside_host = lookup(sets.join(guests, "id"), hosts, "clique")
-    return beside_host.where(is_close).select("id", "clique", "copies")
+    guests = materialize(visits.groupBy("id", "copies").agg(F.min("host").alias("crowd")))
+    return materialize(sets.where(might_be_among("id", guests)).join(guests, "id"))
 
 
 def _tiles(sets: DataFrame, meetings: DataFrame, n_slices: Column) -> DataFrame:
     """Cut each host's sets into slices. In a tile, slice ``low`` probes slice ``high``.
 
-    The members of a host's largest clique fill its last slices, which need not meet each other.
+    The members of a host's largest family fill its last slices, which need not meet each other.
     """
-    sizes = meetings.where("clique IS NOT NULL").groupBy("host", "clique").count()
-    cores = sizes.groupBy("host").agg(F.expr("max_by(clique, (count, clique)) AS core"))
+    sizes = meetings.where("family IS NOT NULL").groupBy("host", "family").count()
+    cores = sizes.groupBy("host").agg(F.expr("max_by(family, (count, family)) AS core"))
     meetings = materialize(lookup(meetings, cores, "host", "left"))
-    is_core = F.expr("(clique = core) IS TRUE")
+    is_core = F.expr("(family = core) IS TRUE")
     slices = (
         meetings.groupBy("host", is_core.alias("is_core"))
         .agg(n_slices)
@@ -136,7 +132,7 @@ def _tiles(sets: DataFrame, meetings: DataFrame, n_slices: Column) -> DataFrame:
             "greatest(own, other) AS high",
             "own <= other AS probes",
             "own >= other AS indexed",
-            "coalesce(clique, -1 - id) AS clique",
+            "coalesce(family, -1 - id) AS family",
             *("id", "copies", "size", "shared", "places"),
         )
     )

@@ -49,6 +49,14 @@ def families(seed):
     return list(enumerate(texts))
 
 
+def edited_copies(original, n_copies, n_edits):
+    """Rows from id 1 on, each with some words of its own in place of the original's."""
+    rng = random.Random(n_edits)
+    for doc_id in range(1, n_copies + 1):
+        edited = set(rng.sample(range(len(original)), n_edits))
+        yield doc_id, " ".join(str(doc_id) if n in edited else w for n, w in enumerate(original))
+
+
 @pytest.mark.parametrize(
     ("width", "similarity", "slice_sets"), [(5, 0.8, 1024), (5, 0.8, 7), (2, 0.5, 20)]
 )
@@ -65,6 +73,27 @@ def test_a_huge_family_of_close_copies_is_linked_without_comparing_its_pairs(spa
     assert rows_of(jaccard_join(docs).drop("doc_id").distinct()) == [(37, 0, 59_999)]
 
 
+def test_edited_copies_of_a_lost_original_are_linked_without_comparing_pairs(spark, monkeypatch):
+    # Each is 0.90 like the original, and so only about 0.81 like any other row.
+    monkeypatch.setattr("factweave.llm.set_tiles.join_tile", None)
+    docs = documents(spark, list(edited_copies(words(1, 200), 3000, n_edits=2)))
+    assert rows_of(jaccard_join(docs).drop("doc_id").distinct()) == [(196, 1, 2999)]
+
+
+def test_copies_that_resemble_only_their_original_go_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr("factweave.llm.set_tiles.join_tile", None)
+    rows = [*edited_copies(words(1, 200), 3000, n_edits=3), (9999, " ".join(words(1, 200)))]
+    assert rows_of(drop_near_duplicates(documents(spark, rows)).select("doc_id")) == [(1,)]
+
+
+def test_the_rows_that_stay_are_those_of_comparing_all_pairs(large_scale_spark, monkeypatch):
+    monkeypatch.setattr("factweave.llm.jaccard.SLICE_SETS", 5)
+    rows = families(seed=3)
+    kept = drop_near_duplicates(documents(large_scale_spark, rows)).select("doc_id")
+    firsts = {(first,) for _, _, first, _ in compare_all_pairs(rows, 5, 0.8)}
+    assert_same_rows(rows_of(kept), firsts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     stay = [(2, f"{text} Hm."), (7, prose(2)), (7, prose(3)), (8, None), (9, ""), (None, prose(4))]
