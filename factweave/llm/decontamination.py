@@ -98,9 +98,10 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     A document's windows start every ``STRIDE`` words. An item's are a few words shorter than it
     is, so that there is one for each way in which a copy can lie between those starts. None holds
     its last word, whose feature may depend on what follows the copy. An item beyond ``MAX_WIDTH``
-    has such a run of windows for each stretch of that width.
+    has such a run of windows for each stretch of that width, and a last run at its end.
     """
     room = f"least(size(words) - {STRIDE}, {MAX_WIDTH})"
+    last_run = f"size(words) - item_width - {2 * STRIDE}"
     return (
         benchmark.select("item_id", simhash.words_of(whole_text()).alias("words"))
         .where(F.size("words") >= matching.shingle_words)
@@ -113,7 +114,7 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .selectExpr(
             "*",
             "filter(sequence(0, size(words) - 1 - item_width),"
-            f" at -> at % item_width < {2 * STRIDE}) AS offsets",
+            f" at -> at % item_width < {2 * STRIDE} OR at >= {last_run}) AS offsets",
         )
     )
 

@@ -82,6 +82,14 @@ def test_edited_copies_are_found_and_a_shared_template_is_not_enough(spark):
     assert len(found) >= 95
 
 
+def test_a_long_item_is_found_without_its_opening(spark):
+    items = [words(n, 240) for n in range(20)]
+    rows = [(n, " ".join(words("lead", 40 + n) + item[36:])) for n, item in enumerate(items)]
+    listed = benchmark(spark, list(enumerate(map(" ".join, items))))
+    found = flag_contamination(documents(spark, rows), listed).select("doc_id", F.inline("matches"))
+    assert_same_rows(rows_of(found.drop("first_word")), [(n, n, 200 / 236) for n in range(20)])
+
+
 def test_dropping_keeps_the_clean_rows_whole(spark):
     item = prose("item", 300)
     clean = [(1, prose(1)), (1, prose(1)), (2, None), (None, prose(2))]
