@@ -2,12 +2,13 @@
 
 Windows of each item's size slide over every document. Those whose SimHash lies within a Hamming
 radius of the item's are candidates, and their exact weighted share of its shingles decides.
-The corpus is scanned where it lies; only candidates are shuffled.
+Edits can move a copy out of the radius, so the passages around an item's rarest shingles are
+candidates too. The corpus is scanned where it lies; only candidates are shuffled.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factweave.llm import simhash
@@ -16,6 +17,10 @@ from factweave.llm.simhash import MAX_WIDTH, STRIDE
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 
+# More than the distance between any two fingerprints.
+_FARTHEST = 65
+_SLACK = "int(length div 10 + 1)"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -45,8 +50,8 @@ def flag_contamination(
     the document's best passage, and that passage's ``first_word``. Ties go to the nearest
     fingerprint, then to the first passage. The similarity is the share of the item's shingles that
     the passage holds, where a shingle weighs less the more items have it. Case and punctuation are
-    ignored. A literal copy is always found, and an edited one if one of its windows stays within
-    the radius.
+    ignored. A passage is as long as its item and a tenth more at either end. Every one that reaches
+    the similarity is found, whatever the radius.
 
     Null and empty texts are clean, and an item shorter than one shingle matches nothing. Texts of
     any length are searched whole. Null ids and repeated documents pass through, a repeated item
@@ -89,7 +94,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         materialize(_candidates(docs, windows.where(part == number), widths, matching.radius))
         for number in range(n_parts)
     )
-    return _verified(candidates, items, n_items, matching)
+    weighted = materialize(_weighted_shingles(items, n_items, matching.shingle_words))
+    near = _weigh_candidates(candidates, weighted, matching.shingle_words)
+    anchored = _weigh_regions(_regions(docs, weighted, matching), weighted, matching.shingle_words)
+    return _verified(near.unionByName(anchored), weighted, matching.similarity)
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -127,6 +135,10 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("key"), simhash.words_of(whole_text()).alias("words"))
+
+
 def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], radius: int) -> DataFrame:
     """The ``words`` of each passage with a window within ``radius`` of one of an item's.
 
@@ -134,9 +146,8 @@ def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], radius:
     """
     index = simhash.with_nearby_keys(windows, radius).drop("width")
     index = index.withColumnRenamed("fingerprint", "item_print")
-    texts = docs.select(row_key().alias("key"), simhash.words_of(whole_text()).alias("words"))
     every_start = f"explode(sequence(0, size(features), {STRIDE})) AS start"
-    starts = simhash.with_features(texts).selectExpr("*", every_start)
+    starts = simhash.with_features(_texts(docs)).selectExpr("*", every_start)
     return (
         simhash.with_block_keys(simhash.with_fingerprints(starts, widths))
         .join(F.broadcast(index), "block_key")
@@ -144,7 +155,7 @@ def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], radius:
             "*",
             "bit_count(fingerprint ^ item_print) AS distance",
             "greatest(start - offset, 0) AS first_word",
-            "int(length div 10 + 1) AS slack",
+            f"{_SLACK} AS slack",
         )
         .where(F.col("distance") <= radius)
         .selectExpr(
@@ -156,35 +167,98 @@ def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], radius:
 
 
 def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by one row for each distinct ``shingle``."""
-    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
-    shingles = f"array_distinct(transform({starts}, at -> xxhash64(slice(words, at, {width}))))"
-    return rows.withColumn("shingle", F.explode(F.expr(shingles))).drop("words")
+    """Repeat each row for every ``shingle`` of its ``words``, with the place it starts ``at``."""
+    starts = F.expr(f"explode(sequence(0, greatest(size(words) - {width}, 0)))")
+    shingle = F.xxhash64(*(F.get("words", F.col("at") + step) for step in range(width)))
+    return rows.withColumn("at", starts).withColumn("shingle", shingle)
 
 
-def _verified(
-    candidates: DataFrame, items: DataFrame, n_items: int, matching: Matching
-) -> DataFrame:
-    held = _with_shingles(items.select("item", "item_id", "words"), matching.shingle_words)
+def _weighted_shingles(items: DataFrame, n_items: int, width: int) -> DataFrame:
+    """Each item's distinct shingles, with their first ``offset`` in it and their ``weight``."""
+    held = (
+        _with_shingles(items, width)
+        .groupBy("item", "item_id", F.size("words").alias("length"), "shingle")
+        .agg(F.min("at").alias("offset"))
+    )
     # Inverse item frequencies in whole thousandths, so that sums do not depend on their order.
     weight = F.ceil(1000 * F.log1p(n_items / F.count("*"))).alias("weight")
-    weighted = materialize(lookup(held, held.groupBy("shingle").agg(weight), "shingle"))
-    totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
+    return lookup(held, held.groupBy("shingle").agg(weight), "shingle")
+
+
+def _anchors(weighted: DataFrame, similarity: float) -> DataFrame:
+    """So many of each item's rarest shingles that all its others fall short of ``similarity``."""
+    item = Window.partitionBy("item")
+    share = F.sum("weight").over(item.orderBy("weight", "shingle")) / F.sum("weight").over(item)
+    return (
+        weighted.withColumn("share", share)
+        .where(F.col("share") >= similarity)
+        .selectExpr("item", "shingle", f"length + 2 * {_SLACK} AS span")
+    )
+
+
+def _regions(docs: DataFrame, weighted: DataFrame, matching: Matching) -> DataFrame:
+    """Runs of ``words`` from an ``origin`` on, holding every passage that has an item's anchor."""
+    anchors = materialize(_anchors(weighted, matching.similarity))
+    n_parts = anchors.count() // matching.max_index_rows + 1
+    part = F.pmod("item", F.lit(n_parts))
+    shingles = _with_shingles(_texts(docs), matching.shingle_words)
+    return union_all(
+        materialize(
+            shingles.join(F.broadcast(anchors.where(part == number)), "shingle")
+            .selectExpr("*", "int(greatest(at div span - 1, 0) * span) AS origin")
+            .withColumn("words", F.expr("slice(words, origin + 1, 3 * span)"))
+            .select("key", "item", "span", "origin", "words")
+            .distinct()
+        )
+        for number in range(n_parts)
+    )
+
+
+def _weigh_candidates(candidates: DataFrame, weighted: DataFrame, width: int) -> DataFrame:
+    """The weight of its item's shingles ``found`` in each candidate."""
     passages = candidates.groupBy("key", "item", "first_word", "words").agg(
         F.min("distance").alias("distance")
     )
-    best = (
-        lookup(_with_shingles(passages, matching.shingle_words), weighted, ["item", "shingle"])
+    shingles = _with_shingles(passages, width).drop("words", "at").distinct()
+    return (
+        lookup(shingles, weighted, ["item", "shingle"])
         .groupBy("key", "item", "item_id", "first_word", "distance")
         .agg(F.sum("weight").alias("found"))
-        .groupBy("key", "item", "item_id")
-        .agg(
-            F.max("found").alias("found"),
-            F.expr("min_by(first_word, (-found, distance, first_word)) AS at"),
+    )
+
+
+def _weigh_regions(regions: DataFrame, weighted: DataFrame, width: int) -> DataFrame:
+    """The weight ``found`` in each passage of a region that opens with a shingle of its item.
+
+    A passage slides backwards over the region. A shingle adds its weight when it enters, and takes
+    it away when it leaves or an earlier copy of it enters.
+    """
+    region = ["key", "item", "origin"]
+    shared = lookup(_with_shingles(regions, width).drop("words"), weighted, ["item", "shingle"])
+    earlier = F.lag("at").over(Window.partitionBy(*region, "shingle").orderBy("at"))
+    leaves = f"greatest(earlier, at + {width} - span - 1)"
+    backwards = Window.partitionBy(*region).orderBy(F.desc("start"))
+    return (
+        shared.withColumn("earlier", earlier)
+        .selectExpr("*", f"stack(2, at, weight, {leaves}, -weight) AS (start, change)")
+        .withColumn("found", F.sum("change").over(backwards))
+        .where("change > 0")
+        .selectExpr(
+            *("key", "item", "item_id", "found"),
+            "greatest(origin + start - offset, 0) AS first_word",
+            f"{_FARTHEST} AS distance",
         )
     )
+
+
+def _verified(passages: DataFrame, weighted: DataFrame, similarity: float) -> DataFrame:
+    totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
+    best = passages.groupBy("key", "item", "item_id").agg(
+        F.max("found").alias("found"),
+        F.expr("min_by(first_word, (-found, distance, first_word)) AS at"),
+    )
     return (
         lookup(best, totals, "item")
         .selectExpr("key", "item_id", "at AS first_word", "found / total AS similarity")
-        .where(F.col("similarity") >= matching.similarity)
+        .where(F.col("similarity") >= similarity)
     )

@@ -90,6 +90,33 @@ def test_a_long_item_is_found_without_its_opening(spark):
     assert_same_rows(rows_of(found.drop("first_word")), [(n, n, 200 / 236) for n in range(20)])
 
 
+def test_trimmed_and_edited_copies_equal_a_search_of_every_passage(spark):
+    def shingles(text):
+        return {tuple(text[at : at + 5]) for at in range(len(text) - 4)}
+
+    rng, rows, expected = random.Random(0), [], []
+    items = {size: words(size, size) for size in (9, 14, 24, 29, 40, 47, 53, 59)}
+    for size, item in list(items.items()) * 4:
+        at, cut = rng.randrange(size), size * 15 // 100
+        for copy in (
+            item[cut:],
+            item[:-cut],
+            item[at:] + item[:at],
+            item[:at] + ["odd"] * 3 + item[at + 3 :],
+            item[:at] + ["odd"] * (size // 5 + rng.randrange(5)) + item[at:],
+            item[: size // 2] * 3,
+        ):
+            text = words("lead", rng.randrange(200)) + copy + words("tail", rng.randrange(20))
+            held, span = shingles(item), size + 2 * (size // 10 + 1)
+            best = max(len(held & shingles(text[n : n + span])) for n in range(len(text)))
+            if best / len(held) >= 0.8:
+                expected.append((len(rows), size, best / len(held)))
+            rows.append((len(rows), " ".join(text)))
+    listed = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = flag_contamination(documents(spark, rows), listed).select("doc_id", F.inline("matches"))
+    assert_same_rows(rows_of(found.drop("first_word")), expected)
+
+
 def test_dropping_keeps_the_clean_rows_whole(spark):
     item = prose("item", 300)
     clean = [(1, prose(1)), (1, prose(1)), (2, None), (None, prose(2))]
