@@ -1,5 +1,6 @@
 """Finding license texts and notices by matching templates word for word."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -34,12 +35,15 @@ _SCAN = pa.struct({"n_words": pa.int64(), "matches": pa.list_(_MATCH)})
 
 
 def find_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, max_replaced_words: int = 20
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    max_replaced_words: int | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and all its ``matches``, by their first word.
 
     ``templates`` pairs labels with texts in SPDX markup. One matches where all its mandatory
-    wording stands exactly, with at most ``max_replaced_words`` in each replaceable region. A match
+    wording stands exactly. A replaceable region holds any number of words, unless the caller gives
+    ``max_replaced_words``. Of several openings that run into one region, the last counts. A match
     has a ``label``, ``first_word`` (from 0), ``n_words``, and as its ``score`` the share of those
     words that the template spells out. Each place of one of ``PHRASES`` is a match too, marked
     ``is_phrase``. Words are runs of digits, letters and non-ASCII characters, with A to Z
@@ -68,12 +72,15 @@ def _scan(texts: pa.Array, automaton: TemplateAutomaton, labels: Sequence[str])
     openings = pa.array([first << 32 | second for first, second in automaton.openings])
     is_opening = pc.is_in(codes[:-1] << 32 | codes[1:], openings).to_numpy(zero_copy_only=False)
     starts = np.flatnonzero(is_opening)
-    found = [[] for _ in range(len(texts))]
+    first_words = defaultdict(list)
     for start, text in zip(starts, np.searchsorted(offsets, starts, "right") - 1, strict=True):
-        first_word = start - offsets[text]
-        found[text] += [
+        first_words[text].append(int(start - offsets[text]))
+    found = [[] for _ in range(len(texts))]
+    for text, places in first_words.items():
+        words = codes[offsets[text] : offsets[text + 1]].data
+        found[text] = [
             (labels[number], number < len(PHRASES), first_word, size, 1 - replaced / size)
-            for number, size, replaced in automaton.matches(codes[start : offsets[text + 1]].data)
+            for first_word, (number, size, replaced) in automaton.search(words, places)
         ]
     columns = pa.array(np.diff(offsets)), pa.array(found, pa.list_(_MATCH))
     return pa.StructArray.from_arrays(columns, fields=list(_SCAN))

@@ -2,7 +2,7 @@
 
 ``<<beginOptional>>...<<endOptional>>`` encloses wording that may be absent, and may be nested.
 ``<<var;name="...";match="...">>`` is a replaceable region. If ``match`` lists plain wordings
-between bars, one of them must stand there. Otherwise any few words may, or none.
+between bars, one of them must stand there. Otherwise any number of words may, or none.
 """
 
 import re
@@ -36,13 +36,17 @@ class TemplateAutomaton:
     nothing and are left out. That wording must have two words, which are the template's opening.
     """
 
-    def __init__(self, templates: Iterable[str], max_replaced_words: int) -> None:
+    def __init__(self, templates: Iterable[str], max_replaced_words: int | None = None) -> None:
         self.codes: dict[str, int] = {}
         self.openings: dict[tuple[int, int], list[int]] = defaultdict(list)
         self._max_replaced_words = max_replaced_words
         self._steps: list[dict[int, int]] = []
         self._skips: list[list[int]] = []
-        self._accepting = {self._compile(text): number for number, text in enumerate(templates)}
+        # The template of each state that loops on any word, and of each accepting state.
+        self._loops: dict[int, int] = {}
+        self._accepting: dict[int, int] = {}
+        for number, text in enumerate(templates):
+            self._accepting[self._compile(text)] = number
         # Skips lead only to later states, so one backward pass finds all that each state reaches.
         self._reach: list[set[int]] = [{state} for state in range(len(self._steps))]
         for state in reversed(range(len(self._steps))):
@@ -50,16 +54,43 @@ class TemplateAutomaton:
 
     def matches(self, words: Sequence[int]) -> Iterator[Match]:
         """For each template that ``words`` begin with, its match with the most fixed wording."""
-        active = dict.fromkeys(self.openings.get(tuple(words[:2]), ()), 0)
+        return (match for _, match in self.search(words, [0]))
+
+    def search(self, words: Sequence[int], starts: Sequence[int]) -> list[tuple[int, Match]]:
+        """The matches from each of the ascending ``starts``, with that start.
+
+        Of two starts that are in the same open region at the same word, the later one goes on: both
+        would end alike, and it is the closer match. So no region reads a word twice.
+        """
+        taken: dict[int, int] = {}
+        return sorted((at, one) for at in reversed(starts) for one in self._run(words, at, taken))
+
+    def _run(self, words: Sequence[int], start: int, taken: dict[int, int]) -> Iterable[Match]:
+        """The matches from ``start``. ``taken`` records where each loop was first entered."""
+        active = dict.fromkeys(self.openings.get(tuple(words[start : start + 2]), ()), 0)
         best: dict[int, Match] = {}
-        for length, word in enumerate(words, 1):
-            if not (active := self._advance(active, word)):
+        entered: dict[int, int] = {}
+        for length, at in enumerate(range(start, len(words)), 1):
+            if not (active := self._advance(active, words[at])):
                 break
             for state in active.keys() & self._accepting.keys():
                 known = best.get(state)
                 if not known or length - active[state] > known.n_words - known.n_replaced:
                     best[state] = Match(self._accepting[state], length, active[state])
-        return iter(sorted(best.values()))
+            for loop in active.keys() & self._loops.keys():
+                if at >= taken.get(loop, len(words)) or self._is_closed(loop, best):
+                    del active[loop]
+                else:
+                    entered.setdefault(loop, at)
+        taken.update(entered)
+        return best.values()
+
+    def _is_closed(self, loop: int, accepted: Iterable[int]) -> bool:
+        """Whether mandatory wording follows the region, and all of it has been found."""
+        return any(
+            self._accepting[state] == self._loops[loop] and state not in self._reach[loop]
+            for state in accepted
+        )
 
     def _advance(self, active: dict[int, int], word: int) -> dict[int, int]:
         """The states after one more word, each with the fewest replaced words that lead to it."""
@@ -120,6 +151,11 @@ class TemplateAutomaton:
         if choices := _PLAIN_CHOICES.search(attributes):
             wordings = map(self._encode, choices[1].split("|"))
             return self._join([self._add_words(self._join([state]), words) for words in wordings])
+        if self._max_replaced_words is None:
+            loop = self._join([state])
+            self._steps[loop][OTHER] = loop
+            self._loops[loop] = len(self._accepting)
+            return self._join([loop])
         ends = [state]
         for _ in range(self._max_replaced_words):
             ends.append(self._add_words(ends[-1], [OTHER]))

@@ -7,7 +7,7 @@ from factweave.llm import jobs
 from factweave.llm.license_templates import TEMPLATES
 from factweave.llm.licenses import find_licenses
 from factweave.llm.template_automaton import OTHER, TemplateAutomaton
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, words
 from tests.support.compare import assert_same_rows, rows_of
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -79,3 +79,29 @@ def test_mandatory_wording_must_match_exactly(spark):
     (full,) = found[0].matches
     assert (full.first_word, full.score) == (1, 1 - 6 / full.n_words)
     assert find_licenses(docs.limit(0)).collect() == []
+
+
+def full_text(label, n_holder_words):
+    # The holders' names are made up for the test.
+    template = next(text for name, text in TEMPLATES if name == label)
+    text = re.sub('<<var;name="name".*?>>', " ".join(words(label, n_holder_words)), template)
+    return re.sub("<<.*?>>", "", re.sub(r'<<var.*?match="(.*?)\|.*?>>', r"\1", text))
+
+
+def test_a_list_of_holders_may_have_any_length(spark):
+    labels = ("mit", "isc", "bsd-2-clause", "bsd-3-clause")
+    cases = [(label, size) for label in labels for size in (20, 21, 30, 5000)]
+    docs = documents(spark, [(n, full_text(*case)) for n, case in enumerate(cases)])
+    for row, (label, size) in zip(sorted(find_licenses(docs).collect()), cases, strict=True):
+        score = 1 - size * (3 if label == "bsd-3-clause" else 2) / row.n_words
+        assert row.matches == [(label, False, 0, row.n_words, score)]
+
+
+def test_a_region_does_not_swallow_the_next_license(spark):
+    full = full_text("mit", 30)
+    short = full.replace("(including the next paragraph)", "")
+    altered = full.replace("without restriction", "with restriction")
+    (row,) = find_licenses(documents(spark, [(1, altered * 500 + short + full)])).collect()
+    size = plain_scan(full)[0]
+    found = [(match.first_word, match.n_words) for match in row.matches]
+    assert found == [(500 * size, size - 4), (501 * size - 4, size)]
