@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.llm.arrays import as_list
-from factweave.llm.documents import unused_name, valid_text, whole_text, with_text
+from factweave.llm.documents import text_key, unused_name, valid_text, whole_text, with_text
 from factweave.llm.secret_candidates import (
     CREDENTIAL_NAME,
     HARMLESS_NAME,
@@ -27,6 +27,7 @@ from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
 
 _WORD_LENGTHS = range(4, 13)
+_WORD = f"[a-z]{{{_WORD_LENGTHS[0]},{_WORD_LENGTHS[-1]}}}+"
 _HASHED_FEATURES = {"neighbours": 32, "path_words": 16}
 _EVIDENCE = ("value", "before", "after", "path")
 _FALSE_ALARM = "false_alarm"
@@ -43,22 +44,30 @@ _TRANSITIONS = [(first, second) for first in range(4) for second in range(4)]
 class SecretModel:
     """A forest and the dictionary that its features rest on. Without a forest all are secrets."""
 
-    dictionary: frozenset[str]
+    dictionary: DataFrame | frozenset[str]
     forest: RandomForestClassificationModel | None
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add each candidate's ``probability`` of being a secret."""
         if self.forest is None:
             return candidates.withColumn("probability", F.lit(1.0))
-        scored = self.forest.transform(_with_features(candidates, self.dictionary))
+        scored = self.forest.transform(_with_features(_with_words(candidates, self.dictionary)))
         return scored.select(*candidates.columns, vector_to_array("votes")[1].alias("probability"))
 
 
-def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
-    """The ``size`` commonest words of 4 to 12 ASCII letters, counted over all texts."""
-    pattern = rf"\b[a-z]{{{_WORD_LENGTHS[0]},{_WORD_LENGTHS[-1]}}}+\b"
-    words = F.explode(F.regexp_extract_all(F.lower(whole_text()), F.lit(pattern), 0))
-    counts = materialize(docs.select(words.alias("word")).groupBy("word").count().toDF("word", "n"))
+def _words(docs: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(rf"\b{_WORD}\b"), 0)
+    return docs.select(F.explode(words).alias("word"))
+
+
+def corpus_words(docs: DataFrame) -> DataFrame:
+    """Every distinct ``word`` of 4 to 12 ASCII letters in the texts, however rare."""
+    return materialize(_words(docs).distinct())
+
+
+def corpus_dictionary(docs: DataFrame, size: int) -> frozenset[str]:
+    """The ``size`` commonest of ``corpus_words``, for a model that must not rest on a table."""
+    counts = materialize(_words(docs).groupBy("word").count().toDF("word", "n"))
     # Without a least count, every partition would hand in ``size`` words of its own.
     least, n_words = 0, 0
     for least, n_tied in counts.groupBy("n").count().orderBy(F.desc("n")).take(size):
@@ -70,7 +79,7 @@ def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
 
 def fit_model(
     findings: DataFrame,
-    dictionary: frozenset[str],
+    dictionary: DataFrame | frozenset[str],
     max_examples: int = 10_000,
     n_trees: int = 40,
     seed: int = 0,
@@ -79,7 +88,8 @@ def fit_model(
 
     At most ``max_examples`` distinct findings are used, chosen by hash. False alarms get half of
     that budget and of the weight. The kinds of secrets share the other half equally, so that a rare
-    format is not crowded out. Null labels are skipped, and null texts are empty.
+    format is not crowded out. Null labels are skipped, and null texts are empty. The
+    ``dictionary`` is a table with a ``word`` column, such as ``corpus_words``, or a set of words.
     """
     evidence = [valid_text(column).alias(column) for column in _EVIDENCE]
     labelled = findings.select(*evidence, F.col("is_secret").cast("double").alias("label")).dropna()
@@ -89,10 +99,11 @@ def fit_model(
     available = dict(distinct.groupBy("stratum").count().collect())
     if not available:
         return SecretModel(dictionary, None)
-    examples = _balanced_sample(distinct, available, max_examples, seed)
+    sample = materialize(_balanced_sample(distinct, available, max_examples, seed))
+    examples = _with_words(sample, dictionary)
     # One sorted partition makes the forest's random draws the same on any cluster.
     ordered = materialize(examples).coalesce(1).sortWithinPartitions("label", *_EVIDENCE)
-    rows = _with_features(ordered, dictionary).select("features", "label", "weight")
+    rows = _with_features(ordered).select("features", "label", "weight")
     rows = materialize(rows).coalesce(1)
     rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     learner = RandomForestClassifier(
@@ -193,7 +204,7 @@ def _findings(
 ) -> DataFrame:
     """``n_candidates`` and ``secrets`` for the ``key`` of each document with a candidate."""
     candidates = materialize(find_candidates(docs, path_column).distinct())
-    model = model or fit_model(label_plain_cases(candidates), corpus_dictionary(docs))
+    model = model or fit_model(label_plain_cases(candidates), corpus_words(docs))
     is_secret = F.col("probability") >= threshold
     secrets = F.collect_list(F.when(is_secret, F.struct("start", "end", _kind(), "probability")))
     return (
@@ -203,24 +214,46 @@ def _findings(
     )
 
 
-def _with_features(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+def _with_words(candidates: DataFrame, dictionary: DataFrame | frozenset[str]) -> DataFrame:
+    """Add ``known_words``: those of the dictionary that stand anywhere in the value, or null."""
+    if not isinstance(dictionary, DataFrame):
+        listed = [(word,) for word in dictionary]
+        dictionary = candidates.sparkSession.createDataFrame(listed, "word string")
+    keyed = candidates.withColumn("value_key", text_key(valid_text("value")))
+    longest = F.regexp_extract_all(F.lower(valid_text("value")), F.lit(f"(?=({_WORD}))"), 1)
+    pieces = (
+        keyed.select("value_key", "value")
+        .distinct()
+        .select("value_key", F.explode(F.array_distinct(longest)).alias("longest"))
+        .selectExpr("*", f"explode(sequence({_WORD_LENGTHS[0]}, length(longest))) AS size")
+        .selectExpr("value_key", "left(longest, size) AS word")
+    )
+    # Short words take many times their stored size in a hash table, so they are not broadcast.
+    known = lookup(pieces, dictionary.hint("merge"), "word", "left_semi").groupBy("value_key")
+    known = known.agg(F.collect_set("word").alias("known_words"))
+    return lookup(keyed, known, "value_key", "left").drop("value_key")
+
+
+def _with_features(candidates: DataFrame) -> DataFrame:
     """Add ``features``: the value's own measures, the words around it, and those of its path."""
 
-    def measure(values: pa.Array) -> pa.Array:
-        measures = [_measures(value, dictionary) for value in as_list(values)]
+    def measure(values: pa.Array, known_words: pa.Array) -> pa.Array:
+        rows = zip(as_list(values), known_words.to_pylist(), strict=True)
+        measures = [_measures(value, frozenset(words or ())) for value, words in rows]
         return pa.array(measures, pa.list_(pa.float64()))
 
     before, after, path = (
         F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}+"), 0) for column in _EVIDENCE[1:]
     )
     columns = {
-        "measures": array_to_vector(F.arrow_udf(measure, "array<double>")("value")),
+        "measures": array_to_vector(F.arrow_udf(measure, "array<double>")("value", "known_words")),
         "after_credential_name": follows(CREDENTIAL_NAME),
         "after_harmless_name": follows(HARMLESS_NAME),
     }
     neighbours = F.concat(F.slice(F.reverse(before), 1, 2), F.slice(after, 1, 1))
     rows = candidates.withColumns({**columns, "neighbours": neighbours, "path_words": path})
-    rows = rows.withMetadata("measures", {"ml_attr": {"num_attrs": len(_measures("", dictionary))}})
+    n_measures = len(_measures("", frozenset()))
+    rows = rows.withMetadata("measures", {"ml_attr": {"num_attrs": n_measures}})
     for words, size in _HASHED_FEATURES.items():
         hashing = HashingTF(numFeatures=size, inputCol=words, outputCol=f"hashed_{words}")
         rows = hashing.transform(rows)

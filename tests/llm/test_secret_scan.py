@@ -2,9 +2,11 @@
 
 import random
 import string
+from itertools import product
 
 from pyspark.sql import functions as F
 
+from factweave.llm import secret_scan
 from factweave.llm.secret_candidates import find_candidates
 from factweave.llm.secret_scan import corpus_dictionary, fit_model, redact_secrets, scan_secrets
 from tests.llm.corpora import documents, odd_rows, prose
@@ -97,3 +99,17 @@ def test_corpora_with_one_class_of_findings_or_none(spark):
 def test_dictionary_holds_the_commonest_words(spark):
     docs = documents(spark, [(1, "Ferry ferry to to to tulip pier"), (2, "tulip"), (3, None)])
     assert corpus_dictionary(docs, 2) == {"ferry", "tulip"}
+
+
+def test_rare_words_of_a_large_vocabulary_count_as_words(spark, monkeypatch):
+    rng = random.Random(0)
+    values = [drawn(rng, "nopqrstuvwxyz", 12) for _ in range(200)]
+    rare, unknown = values[:100], values[100:]
+    reviewed = [(value * 2, "", "", "", value in unknown) for value in rare[20:] + unknown[20:]]
+    findings = spark.createDataFrame(reviewed, FINDING)
+    monkeypatch.setattr(secret_scan, "label_plain_cases", lambda candidates: findings)
+    common = ["".join(letters) for letters in product("abcdefghi", repeat=5)]
+    texts = [value * 2 for value in rare[:20] + unknown[:20]] + [" ".join(common * 2 + rare)]
+    found = scan_secrets(documents(spark, list(enumerate(texts))))
+    counts = rows_of(found.select("doc_id", "n_candidates", "n_secrets"))
+    assert_same_rows(counts, [(n, 1, int(n >= 20)) for n in range(40)] + [(40, 0, 0)])
