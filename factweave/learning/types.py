@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factweave.analytics.links import stored_edges, typed_edges
+from factweave.functions.lists import ordered_list
 from factweave.functions.text import word_tokens
 from factweave.functions.times import is_before
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
+from factweave.plans.ordering import assign_ids
+from factweave.plans.parallelism import task_count
+
+CLUES_PER_TILE = 1 << 19
+LABELS_PER_TILE = 1 << 13
 
 _SMOOTHING = 0.1
-# Logarithms are summed as decimals, so that the sums do not depend on their order.
-_EXACT = "decimal(28, 12)"
+# Logarithms are summed as whole numbers at this scale, so that equally likely types tie exactly.
+_SCALE = 1e12
 
 _END_TYPES = ["from_type", "to_type"]
 # What is known about an edge, from the most to the least specific. A null stands for any type.
@@ -33,7 +42,7 @@ def predict_entity_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
     """A ``predicted_type`` for each entity not known to be older than ``cutoff``.
 
     Naive Bayes learns every type of the older entities from the words of their names and facts and
-    the types of their edges. The model is a table of counts, and is applied by a join. An entity is
+    the types of their edges. The model is a table of counts, and is applied in tiles. An entity is
     weighed against the types that it shares a clue with; sharing none, it gets the commonest.
     """
     label, is_known = F.lower(F.trim("entity_type")), _is_known(cutoff)
@@ -43,15 +52,9 @@ def predict_entity_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
     commonest, share = priors.selectExpr(
         "min_by(label, (-prior, label))", "max(prior) / sum(prior)"
     ).first()
-    scores = materialize(_log_likelihoods(clues, priors))
-    best = scores.groupBy("id").agg(
-        F.max("score").alias("best"), F.expr("min_by(label, (-score, label)) AS guess")
-    )
-    odds = F.sum(F.exp(F.col("score") - F.col("best")).cast(_EXACT)).cast("double")
-    guesses = lookup(scores, best, "id").groupBy("id", "guess").agg((1 / odds).alias("chance"))
     return (
         entities.where("NOT known")
-        .join(guesses, "id", "left")
+        .join(_guesses(clues, priors), "id", "left")
         .select(
             "name",
             F.col("label").alias("actual_type"),
@@ -61,25 +64,90 @@ def predict_entity_type(snapshot: Snapshot, cutoff: datetime) -> DataFrame:
     )
 
 
-def _log_likelihoods(clues: DataFrame, priors: DataFrame) -> DataFrame:
-    """The ``score`` of each ``label`` for each held-out ``id`` that shares a clue with it.
+def _guesses(clues: DataFrame, priors: DataFrame) -> DataFrame:
+    """For each held-out ``id`` that shares a clue with a label: the best ``guess``, its ``chance``.
 
-    Every clue first counts as one that the label never had. Only those that it did have need a row
-    of their own, to add what they ``gain`` over that.
+    Free-text types grow in number with the graph, and a common word ties an entity to most of them.
+    So the pairs of entity and label never become rows. A ``block`` of entities meets a ``shelf`` of
+    labels in one tile, which reports only each entity's best label and the odds of them all.
     """
     counts = materialize(clues.where("known").groupBy("label", "clue").count())
     vocabulary = materialize(counts.select("clue").distinct())
     unseen = F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * vocabulary.count()))
     labels = counts.groupBy("label").agg(unseen.alias("unseen")).join(priors, "label")
-    evidence = lookup(clues.where("NOT known").select("id", "clue"), vocabulary, "clue", "semi")
-    gain = F.log1p(F.col("count") / _SMOOTHING).cast(_EXACT)
-    gains = (
-        lookup(evidence, counts.withColumn("gain", gain), "clue")
-        .groupBy("id", "label")
-        .agg(F.sum("gain").alias("gain"))
+    labels = assign_ids(labels, ["label"], "number", start=0).selectExpr(
+        "*", f"number DIV {LABELS_PER_TILE} AS shelf", f"int(number % {LABELS_PER_TILE}) AS slot"
+    )
+    held_out = clues.where("NOT known").select("id", "clue")
+    evidence = materialize(lookup(held_out, vocabulary, "clue", "semi"))
+    odds = "aggregate(tiles, 0D, (sum, tile) -> sum + tile.odds * exp(tiles[0].loss - tile.loss))"
+    best = (
+        _weighed_tiles(evidence, counts, labels)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("loss", "number", "odds"))).alias("tiles"))
+        .selectExpr("id", "tiles[0].number AS number", f"1 / {odds} AS chance")
+    )
+    return lookup(best, labels.selectExpr("number", "label AS guess"), "number")
+
+
+def _weighed_tiles(evidence: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per ``id`` and shelf: the best label's ``number`` and ``loss``, and all labels' ``odds``.
+
+    A loss is a negative log likelihood, and the odds are relative to the best label. Every clue
+    first counts as one that the label never had; those that it did have add their gain over that.
+    """
+
+    def weigh(held: pa.Table, model: pa.Table) -> pa.Table:
+        [shelf] = model["labels"].drop_null()
+        numbers, priors, unseen = (field.to_numpy() for field in shelf.values.flatten())
+        model = model.drop_columns("labels").drop_null().sort_by("clue")
+        slots = pc.list_flatten(model["slots"]).to_numpy().astype(np.intp)
+        gains = np.rint(np.log1p(pc.list_flatten(model["counts"]).to_numpy() / _SMOOTHING) * _SCALE)
+        offsets = np.append(0, pc.list_value_length(model["slots"]).to_numpy().cumsum())
+        held = held.sort_by([("id", "ascending"), ("clue", "ascending")])
+        known, asked = model["clue"].to_numpy(), held["clue"].to_numpy()
+        starts, stops = (offsets[known.searchsorted(asked, side)] for side in ("left", "right"))
+        results = {"id": [], "number": [], "loss": [], "odds": []}
+        entities = np.unique(held["id"].to_numpy(), return_index=True, return_counts=True)
+        for entity, first, n_clues in zip(*entities):
+            own = slice(first, first + n_clues)
+            runs = list(map(slice, starts[own].tolist(), stops[own].tolist()))
+            gain = np.bincount(
+                np.concatenate([slots[run] for run in runs]),
+                np.concatenate([gains[run] for run in runs]),
+            )
+            shared = np.flatnonzero(gain)
+            if len(shared):
+                scores = priors[shared] + n_clues * unseen[shared] + gain[shared] / _SCALE
+                best = scores.argmax()
+                results["id"].append(entity)
+                results["number"].append(numbers[shared[best]])
+                results["loss"].append(-scores[best])
+                results["odds"].append(np.exp(scores - scores[best]).sum())
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+        return pa.table(results, pa.schema(zip(results, types)))
+
+    n_blocks = task_count(evidence.sparkSession, evidence.count(), CLUES_PER_TILE)
+    block = f"pmod(xxhash64(id), {n_blocks}) AS block"
+    last_shelf = max(labels.count() - 1, 0) // LABELS_PER_TILE
+    held = evidence.selectExpr("id", "clue", block, f"explode(sequence(0L, {last_shelf})) AS shelf")
+    uses = (
+        lookup(counts, labels, "label")
+        .groupBy("clue", "shelf")
+        .agg(F.collect_list(F.struct("slot", "count")).alias("uses"))
+        .selectExpr("clue", "shelf", "uses.slot AS slots", "uses.count AS counts")
+        .join(evidence.selectExpr("clue", block).distinct(), "clue")
+    )
+    shelves = (
+        labels.withColumn("label", F.struct("number", F.ln("prior").alias("prior"), "unseen"))
+        .groupBy("shelf")
+        .agg(ordered_list("slot", "label").alias("labels"))
+        .selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
+    )
+    tiles = held.groupBy("block", "shelf").cogroup(
+        union_all([uses, shelves]).groupBy("block", "shelf")
     )
-    sized = lookup(lookup(gains, evidence.groupBy("id").count(), "id"), labels, "label")
-    return sized.selectExpr("id", "label", "ln(prior) + count * unseen + gain AS score")
+    return tiles.applyInArrow(weigh, "id bigint, number bigint, loss double, odds double")
 
 
 def _entity_clues(snapshot: Snapshot) -> DataFrame:
