@@ -153,12 +153,17 @@ def export_json(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def export_answers_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str = "words"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer: str = "words",
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write the answers to all saved searches and open requests as JSON, and read them back."""
     data, path = Dataset(spark, data_dir), output_path(spark, output_dir)
     queries, names = data.table("saved_searches"), data.requests("open_nodes")
-    json_answers.export_answers(data.stored(), path, queries, names, data.analyzer(tokenizer))
+    analyzer = data.analyzer(tokenizer)
+    json_answers.export_answers(data.stored(), path, queries, names, analyzer, compression)
     return json_answers.read_answers(spark, path)
 
 

@@ -1,7 +1,9 @@
 """The answers to searches and open requests as JSON graphs, many answers to a folder.
 
-Each line is a document ``{"tool", "queryId", "seq", "entities", "relations"}``. An answer is its
-documents in the order of ``seq``, and a long fact list continues in further records.
+Each line is a document ``{"tool", "queryId", "seq", "before", "entities", "relations"}``. An answer
+is its documents in the order of ``seq``, and a long fact list continues in further records.
+``before`` counts what the answer's earlier documents hold: their ``entities``, their ``relations``,
+and their ``observations`` of this document's first entity.
 """
 
 from __future__ import annotations
@@ -13,15 +15,39 @@ from pyspark.sql import functions as F
 
 from factweave.functions.lexemes import Analyzer
 from factweave.model import GraphTables
-from factweave.operators.read import collect_observations, lookup_entities, subgraph
+from factweave.operators.read import FACTS_PER_PAGE, collect_observations, lookup_entities, subgraph
 from factweave.plans.joins import edges_within_groups, lookup, union_all
 from factweave.plans.lineage import materialize, scratch_scope
-from factweave.plans.ordering import number_within
+from factweave.plans.ordering import sum_before, with_running
 from factweave.search.matching import QueryTable
 from factweave.search.nodes import distinct_hits, hit_keys
-from factweave.sources.json_documents import EXPORT_SCHEMA, as_documents, numbered_records
+from factweave.sources.json_documents import (
+    EXPORT_SCHEMA,
+    RECORDS_PER_DOCUMENT,
+    as_documents,
+    numbered_records,
+    record_runs,
+)
 
-_ANSWER = ["tool", "queryId"]
+_BEFORE = "struct<entities: bigint, observations: bigint, relations: bigint>"
+
+# A document's records with their ``pos``. ``offset`` counts an entity's facts in earlier records.
+_PLACED_RECORDS = """concat(
+    transform(entities, (entity, index) -> struct(
+        'entity' AS kind, entity.name AS name, '' AS target,
+        before.entities + array_position(distinct_names, entity.name)
+            - least(before.observations, 1) AS pos,
+        if(entity.name = names[0], before.observations, 0) + aggregate(
+            slice(sizes, int(array_position(names, entity.name)),
+                  index + 1 - int(array_position(names, entity.name))),
+            0L, (sum, size) -> sum + size) AS offset,
+        array_prepend(coalesce(entity.observations, array()), entity.entityType) AS texts)),
+    transform(relations, (relation, index) -> struct(
+        'relation' AS kind, relation.from AS name, relation.to AS target,
+        before.relations + index + 1 AS pos, 0L AS offset, array(relation.relationType) AS texts)))
+"""
+_EMPTY_ANSWER = """array(struct(
+    'empty' AS kind, '' AS name, '' AS target, 0L AS pos, 0L AS offset, array('') AS texts))"""
 
 
 def export_answers(
@@ -30,11 +56,13 @@ def export_answers(
     queries: DataFrame | None = None,
     names: DataFrame | Iterable[str] | None = None,
     analyzer: Analyzer = Analyzer(),
+    compression: str | None = None,
 ) -> None:
     """Write to a new folder the whole answer to each query, and to one request to open ``names``.
 
     ``queries`` has ``query_id`` and ``query``; the open request gets the id 0. An answer without
-    entities is one document with two empty lists.
+    entities is one document with two empty lists. ``compression`` names a codec for the files, such
+    as ``gzip``; answers that overlap are written side by side and so compress very well.
     """
     if queries is None and names is None:
         raise ValueError("there is nothing to answer without queries or names")
@@ -51,46 +79,83 @@ def export_answers(
             found.append(lookup_entities(graph, names).selectExpr(answer, graph.KEY))
         members = materialize(union_all(found).select("answer", graph.KEY))
         answered = members.select("answer").distinct()
-        empty = union_all(asked).join(answered, "answer", "left_anti").withColumn("place", F.lit(0))
-        documents = as_documents(union_all([_records(graph, members), empty]), "answer")
-        documents.select("answer.*", "seq", "entities", "relations").write.json(path)
+        nothing = {"seq": F.lit(0), "before": F.expr(f"CAST((0, 0, 0) AS {_BEFORE})")}
+        empty = union_all(asked).join(answered, "answer", "left_anti").withColumns(nothing)
+        runs = union_all([_answer_runs(graph, members), empty])
+        runs = runs.withColumn("records", F.coalesce("records", F.array()))
+        as_documents(runs, "answer.*", "seq", "before").write.json(path, compression=compression)
+
 
+def _answer_runs(graph: GraphTables, members: DataFrame) -> DataFrame:
+    """The ``records`` of each ``answer``'s documents, with their ``seq`` and ``before``.
 
-def _records(graph: GraphTables, members: DataFrame) -> DataFrame:
-    """The records of each ``answer``, with their ``place`` in it. Facts are paged only once."""
+    All that was found is sorted and cut into runs once. An answer only notes which records of which
+    runs it holds, and their texts are attached last, so no text is shuffled once per answer.
+    """
     part = subgraph(graph, distinct_hits(graph, members))
-    named = lookup(members, part.entities, graph.KEY).select("answer", "name")
-    pages = collect_observations(part).join(named, "name")
-    edges = edges_within_groups(part.name_edges(part.relations), members, part.SOURCE, part.TARGET)
-    records = numbered_records(pages, edges, "answer")
-    starts = records.groupBy("answer").agg(F.min("place").alias("start"))
-    return lookup(records, starts, "answer").withColumn("place", F.expr("place - start"))
+    ends = (part.SOURCE, part.TARGET)
+    records = numbered_records(collect_observations(part), part.name_edges(part.relations), *ends)
+    keys = part.entities.select("name", F.col(part.KEY).alias("key"))
+    pages = lookup(records.where("page IS NOT NULL").select("name", "page", "place"), keys, "name")
+    edges = records.where("page IS NULL").select("place", *ends)
+    edges = edges_within_groups(edges, members, *ends)
+    outline = materialize(
+        union_all([pages.join(members.toDF("answer", "key"), "key"), edges])
+        .groupBy("answer", F.expr(f"place DIV {RECORDS_PER_DOCUMENT} AS run"))
+        .agg(
+            F.expr(f"sort_array(collect_list(int(place % {RECORDS_PER_DOCUMENT}))) AS held"),
+            F.expr("count_if(page = 0) AS n_entities"),
+            F.expr("count_if(page IS NULL) AS n_relations"),
+        )
+    )
+    placed = with_running(
+        outline,
+        ["answer"],
+        ["run"],
+        seq=sum_before("1"),
+        entities=sum_before("n_entities"),
+        relations=sum_before("n_relations"),
+    )
+    observations = F.expr(f"coalesce(records[0].page, 0L) * {FACTS_PER_PAGE} AS observations")
+    # A merge join leaves the documents that are cut from one run next to each other.
+    return (
+        placed.join(record_runs(records).hint("merge"), "run")
+        .withColumn("records", F.expr("transform(held, index -> records[index])"))
+        .withColumn("before", F.struct("entities", observations, "relations"))
+        .select("answer", "seq", "before", "records")
+    )
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
-    """The answers at ``path``, each in the rows of ``GraphView.numbered_rows``.
+    """The answers at ``path``, each in the rows of ``GraphView.numbered_rows``, from one scan.
 
     An answer without entities is one row of the kind ``empty``. A damaged document is an error.
     """
-    reader = spark.read.schema(f"tool string, queryId bigint, {EXPORT_SCHEMA}")
-    documents = materialize(reader.option("mode", "FAILFAST").json(path))
-    entities, relations = (
-        documents.select(*_ANSWER, "seq", F.posexplode(column)).selectExpr(
-            *_ANSWER, "struct(seq, pos) AS place", "col.*"
+    reader = spark.read.schema(f"tool string, queryId bigint, before {_BEFORE}, {EXPORT_SCHEMA}")
+    records = f"""CASE
+        WHEN before.entities + before.observations + before.relations IS NULL
+            OR entities IS NULL OR relations IS NULL
+            THEN raise_error('a document lacks its lists or its place in the answer')
+        WHEN size(entities) + size(relations) = 0 THEN {_EMPTY_ANSWER}
+        ELSE {_PLACED_RECORDS} END"""
+    # A record's first text is its type, and the others are its facts.
+    return (
+        reader.option("mode", "FAILFAST")
+        .json(path)
+        .selectExpr(
+            "*",
+            "entities.name AS names",
+            "array_distinct(entities.name) AS distinct_names",
+            "transform(entities, entity -> size(entity.observations)) AS sizes",
+        )
+        .selectExpr("tool", "queryId", f"inline_outer({records})")
+        .selectExpr("*", "posexplode_outer(texts) AS (nth, value)")
+        .where("nth > 0 OR offset = 0")
+        .selectExpr(
+            "tool",
+            "queryId AS query_id",
+            "if(nth = 0, kind, 'observation') AS kind",
+            *("name", "value", "target"),
+            "if(nth = 0, pos, offset + nth) AS pos",
         )
-        for column in ("entities", "relations")
-    )
-    heads = entities.groupBy(*_ANSWER, "name", "entityType").agg(F.min("place").alias("place"))
-    facts, target = "posexplode(observations) AS (list_ord, value)", "`to` AS target"
-    shapes = (
-        (heads, "'entity' AS kind", "name", "entityType AS value"),
-        (entities, "'observation' AS kind", "name", "name AS owner", facts),
-        (relations, "'relation' AS kind", "`from` AS name", "relationType AS value", target),
-    )
-    rows = union_all(part.selectExpr(*_ANSWER, "place", *shape) for part, *shape in shapes)
-    rows = materialize(rows.fillna("", ["owner", "target"]))
-    numbered = number_within(rows, [*_ANSWER, "kind", "owner"], ["place", "list_ord"], "pos")
-    empty = documents.where("size(entities) + size(relations) = 0").selectExpr(
-        *_ANSWER, "'empty' AS kind", "'' AS name", "'' AS value", "'' AS target", "0L AS pos"
     )
-    return numbered.select(*empty.columns).union(empty).withColumnRenamed("queryId", "query_id")

@@ -47,31 +47,34 @@ def to_wire(graph: GraphTables) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def numbered_records(pages: DataFrame, edges: DataFrame, *groups: str) -> DataFrame:
-    """Entity pages and edges as one table, with a ``place`` from 0 by group and public order."""
+def numbered_records(pages: DataFrame, edges: DataFrame, *edge_columns: str) -> DataFrame:
+    """Entity pages and edges as one table, with a ``place`` from 0 in public order."""
     entity, relation = ", ".join(_ENTITY_FIELDS), ", ".join(_RELATION_FIELDS)
     records = union_all(
         [
-            pages.selectExpr(*groups, f"struct({entity}) AS entity", "name", "page"),
-            edges.selectExpr(*groups, f"struct({relation}) AS relation", "from_name AS name"),
+            pages.selectExpr(f"struct({entity}) AS entity", "name", "page"),
+            edges.selectExpr(f"struct({relation}) AS relation", "from_name AS name", *edge_columns),
         ]
     )
-    order = [*groups, "entity IS NULL", "name", "page", "relation.to", "relation.relationType"]
+    order = ["entity IS NULL", "name", "page", "relation.to", "relation.relationType"]
     return assign_ids(records, order, "place", start=0)
 
 
-def as_documents(records: DataFrame, *groups: str) -> DataFrame:
-    """Each group's numbered records in documents of a bounded size, numbered by ``seq``."""
+def record_runs(records: DataFrame) -> DataFrame:
+    """Numbered records in ordered lists, one for each ``run`` that fits a document."""
     return (
-        records.withColumn("record", F.struct("entity", "relation"))
-        .groupBy(*groups, F.expr(f"place DIV {RECORDS_PER_DOCUMENT} AS seq"))
+        records.withColumn("record", F.struct("entity", "relation", "page"))
+        .groupBy(F.expr(f"place DIV {RECORDS_PER_DOCUMENT} AS run"))
         .agg(ordered_list("place", "record").alias("records"))
-        .selectExpr(
-            *groups,
-            "seq",
-            "array_compact(records.entity) AS entities",
-            "array_compact(records.relation) AS relations",
-        )
+    )
+
+
+def as_documents(runs: DataFrame, *columns: str) -> DataFrame:
+    """Each list of ``records`` as a document, with the SQL expressions ``columns`` first."""
+    return runs.selectExpr(
+        *columns,
+        "array_compact(records.entity) AS entities",
+        "array_compact(records.relation) AS relations",
     )
 
 
@@ -87,7 +90,7 @@ def export_json(graph: GraphTables, path: str) -> None:
     files.publish_text(_EXPORT_MARK, "Later records of a name continue its list of facts.\n")
     with scratch_scope(graph.spark):
         records = numbered_records(collect_observations(graph), graph.name_edges(graph.relations))
-        as_documents(records).write.mode("append").json(path)
+        as_documents(record_runs(records), "run AS seq").write.mode("append").json(path)
 
 
 def restore_json(spark: SparkSession, path: str) -> Graph:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from factweave.learning.types import predict_entity_type
+from factweave.operators.read import read_graph
 from factweave.session import configure
 from factweave.sources.dataset import Dataset
+from factweave.sources.json_answers import export_answers, read_answers
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.graphs import snapshot_of
-from tests.support.traffic import shuffled_rows
+from tests.support.graphs import frame, snapshot_of
+from tests.support.traffic import shuffled_bytes, shuffled_rows
 
 CUTOFF = datetime(2025, 1, 1)
 EARLY = "timestamp_ntz'2024-01-01 00:00:00'"
@@ -43,3 +45,21 @@ def test_predicted_types_do_not_depend_on_the_tiles(session, sample_dir, monkeyp
     monkeypatch.setattr("factweave.learning.types.CLUES_PER_TILE", 100)
     monkeypatch.setattr("factweave.learning.types.LABELS_PER_TILE", 3)
     assert_same_rows(rows_of(predict_entity_type(snapshot, CUTOFF)), whole)
+
+
+def test_a_text_is_not_shuffled_once_for_every_answer_that_holds_it(session, tmp_path):
+    n_answers, text, path = 30, "tide " * 100_000, str(tmp_path / "answers")
+    snapshot = snapshot_of(session, {"Pier": ("place", [text])})
+    queries = frame(session, enumerate(["pier"] * n_answers), "query_id bigint, query string")
+    assert shuffled_bytes(lambda: export_answers(snapshot, path, queries)) < 10 * len(text)
+    assert shuffled_rows(lambda: read_answers(session, path)) == 0
+    assert read_answers(session, path).count() == 2 * n_answers
+
+
+def test_a_fact_list_keeps_its_places_across_the_documents_of_an_answer(session, tmp_path):
+    entities = {f"pier {n:02}": ("place", ["tide"] * (n % 2)) for n in range(70)}
+    entities["pier 30"] = ("place", [f"wave {n}" for n in range(3_500)])
+    snapshot = snapshot_of(session, entities, [(name, "pier 30", "near") for name in entities])
+    export_answers(snapshot, str(tmp_path / "answers"), names=entities, compression="gzip")
+    answer = read_answers(session, str(tmp_path / "answers")).drop("tool", "query_id")
+    assert_same_rows(rows_of(answer), rows_of(read_graph(snapshot).numbered_rows()))
