@@ -15,13 +15,14 @@ from factweave.analytics.components import compose_labels
 from factweave.analytics.links import neighbor_links, relabel
 from factweave.functions.times import is_before
 from factweave.model import Snapshot
-from factweave.plans.joins import lookup, with_range
+from factweave.plans.joins import around_keys, lookup, narrowed
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import assign_ids, number_within, top_rows
 from factweave.plans.parallelism import concurrently
 
 # One early link in this many is set aside to choose how coarse the communities should be.
 _VALIDATION_SHARE = 10
+_PLACES_PER_PAGE = 32
 
 
 def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> DataFrame:
@@ -39,15 +40,26 @@ def predict_links(snapshot: Snapshot, cutoff: datetime, limit: int = 10) -> Data
     return named.select("name", "rank", "suggested_name", "score")
 
 
-def _suggestions(links: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """For each ``src``, the ``limit`` likeliest ``dst`` that it has no link to."""
+def _suggestions(
+    links: DataFrame, labels: DataFrame, limit: int, asking: DataFrame | None = None
+) -> DataFrame:
+    """For each ``src``, the ``limit`` likeliest ``dst`` that it has no link to.
+
+    ``asking`` holds all links of some sources, if only those are to get suggestions.
+    """
+    best_first = ["-degree", "id"]
+    ranked = assign_ids(_block_model(links, labels), best_first, "overall_place")
+    ranked = materialize(number_within(ranked, ["label"], best_first, "local_place"))
+    sources = ranked.selectExpr("id AS src", "degree", "label", "volume", "inward")
+    if asking is not None:
+        sources = materialize(lookup(sources, asking.select("src").distinct(), "src", "left_semi"))
+    taken = links if asking is None else asking
     chance = f"if(label = dst_label, inward / volume, 0) + (1 - inward) / {links.count() or 1}"
-    scored = (
-        _contenders(_block_model(links, labels), limit)
-        .selectExpr("src", "dst", f"dst_degree * ({chance}) AS score")
-        .join(links, ["src", "dst"], "left_anti")
+    scored = _contenders(sources, ranked, limit).selectExpr(
+        "src", "dst", f"dst_degree * ({chance}) AS score"
     )
-    return top_rows(scored, ["src"], [F.desc("score"), "dst"], limit)
+    unlinked = around_keys(scored, [taken], lambda rows: rows.join(taken, ["src", "dst"], "anti"))
+    return top_rows(unlinked, ["src"], [F.desc("score"), "dst"], limit)
 
 
 def _block_model(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -58,10 +70,13 @@ def _block_model(links: DataFrame, labels: DataFrame) -> DataFrame:
     degrees = links.groupBy("src").count().toDF("id", "degree")
     nodes = degrees.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     nodes = materialize(nodes)
+    # Links come in both directions, so one of the two counts for both.
+    inside = relabel(links.where("src < dst"), nodes.select("id", "label")).where("src = dst")
     communities = (
-        relabel(links, nodes.select("id", "label"))
-        .groupBy(F.col("src").alias("label"))
-        .agg(F.count("*").alias("volume"), F.expr("count_if(src = dst) / (count(*) + 1) AS inward"))
+        inside.selectExpr("src AS label", "0L AS degree", "2L AS inside")
+        .union(nodes.selectExpr("label", "degree", "0L"))
+        .groupBy("label")
+        .agg(F.sum("degree").alias("volume"), F.expr("sum(inside) / (sum(degree) + 1) AS inward"))
     )
     return lookup(nodes, communities, "label")
 
@@ -72,27 +87,37 @@ def _best_labels(links: DataFrame, limit: int) -> DataFrame:
     is_aside = F.pmod(pair, F.lit(_VALIDATION_SHARE)) == 0
     training, aside = links.where(~is_aside), links.where(is_aside)
     levels = louvain_levels(training)
+    asking = materialize(lookup(training, aside.select("src").distinct(), "src", "left_semi"))
 
     def judged(depth: int) -> tuple[int, DataFrame]:
         labels = compose_labels(levels[:depth])
-        return _suggestions(training, labels, limit).join(aside, ["src", "dst"]).count(), labels
+        suggested = narrowed(_suggestions(training, labels, limit, asking), aside)
+        return suggested.join(aside, ["src", "dst"]).count(), labels
 
     options = concurrently(*(partial(judged, depth + 1) for depth in range(len(levels))))
     return max(options, key=itemgetter(0))[1]
 
 
-def _contenders(nodes: DataFrame, limit: int) -> DataFrame:
+def _contenders(sources: DataFrame, ranked: DataFrame, limit: int) -> DataFrame:
     """Each node (``src``) with the best-connected others (``dst``), in its community and overall.
 
     The node and its neighbors can take up at most ``degree + 1`` of the leading places, so that
-    many more than ``limit`` are taken from each ranking.
+    many more than ``limit`` are taken from each ranking. A node asks for them by the page, so that
+    it is shuffled once for many places.
     """
-    best_first = ["-degree", "id"]
-    ranked = assign_ids(nodes, best_first, "overall_place")
-    ranked = materialize(number_within(ranked, ["label"], best_first, "local_place"))
-    slots = with_range(ranked.withColumnRenamed("id", "src"), "place", "1", f"degree + 1 + {limit}")
-    offered = ("id AS dst", "label AS dst_label", "degree AS dst_degree")
-    local = ranked.selectExpr("label", "local_place AS place", *offered)
-    overall = ranked.selectExpr("overall_place AS place", *offered)
-    insiders = lookup(slots, local, ["label", "place"]).where("src <> dst")
-    return insiders.unionByName(lookup(slots, overall, "place").where("label <> dst_label"))
+
+    def pages(nodes: DataFrame, place: str, *keys: str) -> DataFrame:
+        offer = f"struct({place} AS place, id AS dst, label AS dst_label, degree AS dst_degree)"
+        page = F.expr(f"({place} - 1) DIV {_PLACES_PER_PAGE} AS page")
+        return nodes.groupBy(*keys, page).agg(F.collect_list(F.expr(offer)).alias("offers"))
+
+    def leaders(ranking: DataFrame) -> DataFrame:
+        wanted = f"explode(sequence(0, (degree + {limit}) DIV {_PLACES_PER_PAGE})) AS page"
+        found = lookup(sources.selectExpr("*", wanted), ranking, ranking.drop("offers").columns)
+        return found.select(*sources.columns, F.inline("offers")).where(f"place <= {last_place}")
+
+    last_place = f"degree + 1 + {limit}"
+    furthest = ranked.selectExpr(f"max({last_place})").first()[0] or 0
+    overall = materialize(pages(ranked.where(F.col("overall_place") <= furthest), "overall_place"))
+    insiders = leaders(pages(ranked, "local_place", "label")).where("src <> dst")
+    return insiders.unionByName(leaders(overall).where("label <> dst_label"))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from factweave.plans.joins import UNFILTERED_BYTES_SETTING
 from factweave.plans.ordering import HOT_GROUP_ROWS_SETTING
 from factweave.search.matching import BROADCAST_BYTES_SETTING
 from factweave.session import configure, get_session
@@ -31,6 +32,7 @@ def large_scale_spark(spark):
     settings = {
         HOT_GROUP_ROWS_SETTING: "3",
         BROADCAST_BYTES_SETTING: "0",
+        UNFILTERED_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",

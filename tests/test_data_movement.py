@@ -6,8 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from factweave.learning.links import predict_links
 from factweave.learning.types import predict_entity_type
 from factweave.operators.read import read_graph
+from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed
 from factweave.session import configure
 from factweave.sources.dataset import Dataset
 from factweave.sources.json_answers import export_answers, read_answers
@@ -25,6 +27,7 @@ def session(spark):
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffling.conf.set("spark.sql.shuffle.partitions", "2")
     shuffling.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    shuffling.conf.set(UNFILTERED_BYTES_SETTING, "0")
     return shuffling
 
 
@@ -63,3 +66,23 @@ def test_a_fact_list_keeps_its_places_across_the_documents_of_an_answer(session,
     export_answers(snapshot, str(tmp_path / "answers"), names=entities, compression="gzip")
     answer = read_answers(session, str(tmp_path / "answers")).drop("tool", "query_id")
     assert_same_rows(rows_of(answer), rows_of(read_graph(snapshot).numbered_rows()))
+
+
+def test_key_filters_lose_no_row_whatever_the_type_of_the_keys(session):
+    rows = session.range(2_000).selectExpr("nullif(id DIV 2, 5) AS key")
+    keys = frame(session, [(3,), (3,), (700,), (None,)], "key int")
+    assert narrowed(rows, keys).count() < 200
+    assert narrowed(rows, keys).where("key IN (3, 700)").count() == 4
+    kept = around_keys(rows, [keys], lambda near: near.join(keys, "key", "anti"))
+    assert_same_rows(rows_of(kept), rows_of(rows.join(keys, "key", "anti")))
+
+
+def test_contenders_for_a_link_are_not_shuffled_one_by_one(session, monkeypatch):
+    n, limit = 300, 40
+    ring = [(str(node), str((node + 1) % n), "knows") for node in range(n)]
+    snapshot = snapshot_of(session, {str(node): ("t", []) for node in range(n)}, ring)
+    early = snapshot.relations.withColumn("created_at", F.expr(EARLY))
+    snapshot = replace(snapshot, relations=early)
+    thirds = snapshot.entities.selectExpr("id", "(id - 1) DIV 100 AS label")
+    monkeypatch.setattr("factweave.learning.links._best_labels", lambda *_: thirds)
+    assert shuffled_rows(lambda: predict_links(snapshot, CUTOFF, limit)) < 5 * n * limit
