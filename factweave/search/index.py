@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factweave.functions.lexemes import Analyzer
 from factweave.model import GraphTables
 from factweave.operators.read import lookup_entities, numbered_facts, subgraph
-from factweave.plans.joins import lookup, union_all, with_keys
+from factweave.plans.joins import lookup, narrowed, union_all, with_keys
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
 from factweave.search.matching import Query, QueryTable
@@ -85,15 +85,17 @@ class TextIndex:
             .groupBy("query_id", "query_lexemes")
             .agg(F.expr("min(struct(count, lexeme)).lexeme AS lexeme"))
         )
-        return (
-            postings.join(rarest, "lexeme")
-            .withColumn("lexeme", F.explode("query_lexemes"))
+        rarest = materialize(rarest)
+        by_one = postings.join(rarest.where("size(query_lexemes) = 1"), "lexeme")
+        by_several = (
+            postings.join(rarest.where("size(query_lexemes) > 1"), "lexeme")
+            .withColumn("lexeme", F.expr("explode(array_remove(query_lexemes, lexeme))"))
             .join(postings, ["lexeme", "text"], "left_semi")
             .groupBy("query_id", "text", F.size("query_lexemes").alias("n_wanted"))
             .count()
-            .where("count = n_wanted")
-            .select("query_id", "text.*")
+            .where("count + 1 = n_wanted")
         )
+        return union_all(hits.select("query_id", "text.*") for hits in (by_one, by_several))
 
     def find_texts(self, queries: DataFrame) -> DataFrame:
         """The hits of ``search_many`` with their ``text``, and ``pos``: a fact's place, else 0."""
@@ -102,6 +104,7 @@ class TextIndex:
         key = F.struct(*TEXT_KEY).alias("text_key")
         texts = indexed_texts(replace(part, observations=numbered_facts(part)), "pos")
         texts = texts.select(key, F.zeroifnull("pos").alias("pos"), "text")
+        texts = narrowed(texts, hits.select(key))
         return lookup(hits.select("query_id", "name", key), texts, "text_key").drop("text_key")
 
     def changes(self, versions: Iterable[int]) -> DataFrame:

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from factweave.learning.links import predict_links
 from factweave.learning.types import predict_entity_type
+from factweave.operators.delete import delete_entities
 from factweave.operators.read import read_graph
 from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed
+from factweave.plans.lineage import materialize
+from factweave.search.postings import build_postings, match_text_removals, text_removals
 from factweave.session import configure
 from factweave.sources.dataset import Dataset
 from factweave.sources.json_answers import export_answers, read_answers
+from factweave.sources.store import save_graph
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.graphs import frame, snapshot_of
+from tests.support.graphs import EDGES, ENTITIES, frame, requests, snapshot_of
 from tests.support.traffic import shuffled_bytes, shuffled_rows
 
 CUTOFF = datetime(2025, 1, 1)
 EARLY = "timestamp_ntz'2024-01-01 00:00:00'"
+N_BYSTANDERS = 3_000
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +36,15 @@ def session(spark):
     return shuffling
 
 
+@pytest.fixture(scope="module")
+def crowded(session, tmp_path_factory):
+    """The usual tiny graph among many entities, facts and edges that no call names."""
+    others = {f"other {n}": ("t", [f"note {n}"]) for n in range(N_BYSTANDERS)}
+    edges = [*EDGES, *((name, "other 0", "near") for name in others)]
+    graph = snapshot_of(session, ENTITIES | others, edges).named()
+    return save_graph(graph, str(tmp_path_factory.mktemp("crowded"))).load()
+
+
 def test_entities_are_not_paired_with_all_the_types_that_share_a_word(session):
     n = 300
     entities = {
@@ -86,3 +100,15 @@ def test_contenders_for_a_link_are_not_shuffled_one_by_one(session, monkeypatch)
     thirds = snapshot.entities.selectExpr("id", "(id - 1) DIV 100 AS label")
     monkeypatch.setattr("factweave.learning.links._best_labels", lambda *_: thirds)
     assert shuffled_rows(lambda: predict_links(snapshot, CUTOFF, limit)) < 5 * n * limit
+
+
+def test_a_deletion_reaches_the_index_without_shuffling_other_texts(session, crowded):
+    postings = build_postings(crowded).withColumn("batch", F.lit(0))
+    change = delete_entities(crowded, requests(session, "name string", [("Alice",)]))
+
+    def remaining():
+        removals = materialize(text_removals(crowded.removed_by(change), change.batch))
+        return match_text_removals(postings, removals, "anti")
+
+    assert shuffled_rows(remaining) < N_BYSTANDERS
+    assert_same_rows(rows_of(remaining()), rows_of(postings.where("name <> 'Alice'")))
