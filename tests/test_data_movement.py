@@ -12,6 +12,7 @@ from factweave.operators.delete import delete_entities
 from factweave.operators.read import read_graph
 from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed
 from factweave.plans.lineage import materialize
+from factweave.search.matching import BROADCAST_BYTES_SETTING, QueryTable
 from factweave.search.postings import build_postings, match_text_removals, text_removals
 from factweave.session import configure
 from factweave.sources.dataset import Dataset
@@ -112,3 +113,14 @@ def test_a_deletion_reaches_the_index_without_shuffling_other_texts(session, cro
 
     assert shuffled_rows(remaining) < N_BYSTANDERS
     assert_same_rows(rows_of(remaining()), rows_of(postings.where("name <> 'Alice'")))
+
+
+def test_short_queries_are_matched_in_place_even_among_many_long_ones(session):
+    tight, n_texts = configure(session.newSession()), 1_000
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tight.conf.set(BROADCAST_BYTES_SETTING, "300")
+    asked = ["tide"] * 10 + [f"high tide at pier {n:04}" for n in range(50)]
+    queries = QueryTable(frame(tight, enumerate(asked), "query_id bigint, query string"))
+    texts = tight.range(n_texts).selectExpr("id", "printf('high tide at pier %04d', id) AS text")
+    assert shuffled_rows(lambda: queries.all_matches(texts, F.lit(True))) < 10 * n_texts
+    assert queries.all_matches(texts, F.lit(True)).count() == 2 * (10 * n_texts + 50)
