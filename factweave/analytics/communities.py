@@ -10,9 +10,14 @@ from factweave.analytics.links import both_ways, neighbor_links, relabel, stored
 from factweave.model import Snapshot
 from factweave.plans.joins import lookup, union_all
 from factweave.plans.lineage import materialize
+from factweave.plans.parallelism import task_count
 
 # Modularity, which is at most 1, has converged once a step adds less than this.
 TOLERANCE = 0.001
+# A node's links are shared among tasks in shards of about this many.
+LINKS_PER_SHARD = 20_000
+
+_LINKS_PER_TASK = 1 << 20
 
 
 def louvain_levels(links: DataFrame, tolerance: float = TOLERANCE) -> list[DataFrame]:
@@ -39,53 +44,94 @@ def louvain_levels(links: DataFrame, tolerance: float = TOLERANCE) -> list[DataF
 def _converge(weighted: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
     """One level's labels, and what they add to modularity."""
     degrees = materialize(weighted.groupBy("src").agg(F.sum("weight").alias("degree")))
-    # A link of no weight to itself lets every node consider the community that it is in.
-    loops = degrees.selectExpr("src", "src AS dst", "0L AS weight", "degree")
-    links = materialize(lookup(weighted, degrees, "src").unionByName(loops))
-    best = degrees.selectExpr("src AS id", "degree", "src AS label")
-    choices, start = _best_moves(links, best, total)
-    # All nodes choose at once, so two that choose each other would merely trade places.
-    onward = choices.selectExpr("id AS label", "label AS onward")
-    nodes = lookup(choices, onward, "label").withColumn("label", F.least("label", "onward"))
-    reached = start
-    while True:
-        moved, modularity = _best_moves(links, nodes, total)
-        gain = modularity - reached
-        if gain > 0:
-            best, reached = nodes, modularity
-        if gain < tolerance:
-            return best.select("id", "label"), reached - start
-        nodes = moved
+    # Spark would shuffle a single partition again for every join.
+    n_tasks = max(2, task_count(weighted.sparkSession, weighted.count(), _LINKS_PER_TASK))
+    # Cached in this layout, the links stay where they are and each pass brings the labels to them.
+    links = _sharded(weighted, degrees).repartition(n_tasks, "dst", "shard").persist()
+    try:
+        links.count()
+        best = degrees.selectExpr("src AS id", "degree", "src AS label")
+        choices, start = _best_moves(links, best, total, n_tasks)
+        # All nodes choose at once, so two that choose each other would merely trade places.
+        onward = choices.selectExpr("id AS label", "label AS onward")
+        nodes = lookup(choices, onward, "label").withColumn("label", F.least("label", "onward"))
+        reached = start
+        while True:
+            moved, modularity = _best_moves(links, nodes, total, n_tasks)
+            gain = modularity - reached
+            if gain > 0:
+                best, reached = nodes, modularity
+            if gain < tolerance:
+                return best.select("id", "label"), reached - start
+            nodes = moved
+    finally:
+        links.unpersist()
+
+
+def _in_every_shard(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("shard", F.expr(f"explode(sequence(0, degree DIV {LINKS_PER_SHARD}))"))
+
+
+def _sharded(weighted: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Each link in a ``shard`` of its ``dst``, with the ``n_shards`` of a ``src`` that has several.
+
+    Every shard gains a link of no weight from the node to itself, which holds its ``degree`` and
+    lets it consider the community that it is in.
+    """
+    hubs = degrees.selectExpr("src", f"degree DIV {LINKS_PER_SHARD} + 1 AS n_shards")
+    hubs = F.broadcast(hubs.where("n_shards > 1"))
+    links = weighted.join(hubs.withColumnRenamed("src", "dst"), "dst", "left").selectExpr(
+        "src", "dst", "weight", "pmod(xxhash64(src), coalesce(n_shards, 1)) AS shard"
+    )
+    loops = _in_every_shard(degrees.selectExpr("src", "src AS dst", "0L AS weight", "degree"))
+    return union_all([links, loops]).join(hubs, "src", "left")
 
 
-def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> tuple[DataFrame, float]:
+def _best_moves(
+    links: DataFrame, nodes: DataFrame, total: int, n_tasks: int
+) -> tuple[DataFrame, float]:
     """Each node under the ``label``, its own or a neighbor's, that is best for modularity.
 
-    The same pass over the links gives the modularity that ``nodes`` had before these moves.
+    The same pass gives the modularity that ``nodes`` had before these moves. It shuffles the links
+    once, to tell each node its neighbors' labels.
     """
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    offers = _in_every_shard(lookup(nodes, volumes, "label"))
+    offers = offers.selectExpr("id AS dst", "shard", "label", "volume")
+    degrees = links.where("weight = 0").selectExpr("dst AS id", "shard", "degree")
     nearby = (
-        lookup(links, nodes.selectExpr("id AS dst", "label"), "dst")
-        .groupBy(F.col("src").alias("id"), "degree", "label")
+        links.join(offers.hint("shuffle_hash"), ["dst", "shard"])
+        .selectExpr(
+            "src AS id",
+            "pmod(xxhash64(label), coalesce(n_shards, 1)) AS shard",
+            *("weight", "src = dst AS is_loop", "label", "volume"),
+        )
+        .repartition(n_tasks, "id", "shard")
+        .groupBy("id", "shard", "label", "volume")
         .agg(
             F.sum("weight").alias("weight"),
-            F.expr("sum(if(src = dst, 0, weight)) AS to_others"),
-            F.expr("bool_or(src = dst) AS is_own"),
+            F.expr("sum(if(is_loop, 0, weight)) AS to_others"),
+            F.expr("bool_or(is_loop) AS is_own"),
         )
+        .join(degrees.hint("shuffle_hash"), ["id", "shard"])
     )
     gain = f"to_others - degree * ((volume - if(is_own, degree, 0)) / {total})"
+    is_hub = F.col("degree") >= LINKS_PER_SHARD
     moves = materialize(
-        lookup(nearby, volumes, "label")
-        .groupBy("id", "degree")
+        nearby.groupBy("id", "shard", "degree")
         .agg(
-            F.expr(f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"),
+            F.expr(f"max(struct({gain} AS gain, is_own, xxhash64(label) AS lot, label)) AS best"),
             F.expr("sum(if(is_own, weight, 0)) AS inside"),
             F.expr("sum(if(is_own, volume, 0)) AS own_volume"),
         )
+        .withColumns({"label": F.col("best.label"), "best": F.when(is_hub, F.col("best"))})
     )
-    sums = ("sum(inside)", "sum(CAST(degree AS decimal(18)) * own_volume)")
-    inside, squares = moves.selectExpr(*sums).first()
-    return moves.select("id", "degree", "label"), inside / total - int(squares) / total**2
+    sums = ("sum(inside)", "sum(CAST(degree AS decimal(18)) * own_volume)", "count(best)")
+    inside, squares, n_hub_shards = moves.selectExpr(*sums).first()
+    moved = moves.where(~is_hub).select("id", "degree", "label")
+    if n_hub_shards:
+        moved = moved.union(moves.where(is_hub).groupBy("id", "degree").agg(F.max("best")["label"]))
+    return moved, inside / total - int(squares) / total**2
 
 
 def entity_communities(snapshot: Snapshot) -> DataFrame:

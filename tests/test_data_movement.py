@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 from datetime import datetime
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from factweave.analytics import communities
+from factweave.analytics.links import neighbor_links
 from factweave.learning.links import predict_links
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
@@ -124,3 +127,29 @@ def test_short_queries_are_matched_in_place_even_among_many_long_ones(session):
     texts = tight.range(n_texts).selectExpr("id", "printf('high tide at pier %04d', id) AS text")
     assert shuffled_rows(lambda: queries.all_matches(texts, F.lit(True))) < 10 * n_texts
     assert queries.all_matches(texts, F.lit(True)).count() == 2 * (10 * n_texts + 50)
+
+
+def test_each_pass_of_community_moves_shuffles_the_links_once(session, monkeypatch):
+    cliques = [[f"{clique} {member}" for member in range(40)] for clique in range(4)]
+    edges = [(*pair, "knows") for clique in cliques for pair in combinations(clique, 2)]
+    snapshot = snapshot_of(session, {name: ("t", []) for name in sum(cliques, [])}, edges)
+    links, passes, best_moves = materialize(neighbor_links(snapshot)), [], communities._best_moves
+
+    def measured(*arguments):
+        passes.append(shuffled_rows(lambda: best_moves(*arguments)))
+        return best_moves(*arguments)
+
+    monkeypatch.setattr(communities, "_best_moves", measured)
+    communities.louvain_levels(links)
+    assert max(passes) < 1.5 * links.count()
+
+
+def test_communities_are_unchanged_when_hubs_are_sharded(session, monkeypatch):
+    cliques = [[f"{clique} {member}" for member in range(4 + clique)] for clique in range(3)]
+    members = sum(cliques, [])
+    edges = [(*pair, "knows") for clique in cliques for pair in combinations(clique, 2)]
+    edges += [("hub", name, "knows") for name in members]
+    snapshot = snapshot_of(session, {name: ("t", []) for name in [*members, "hub"]}, edges)
+    whole = rows_of(communities.entity_communities(snapshot))
+    monkeypatch.setattr(communities, "LINKS_PER_SHARD", 5)
+    assert_same_rows(rows_of(communities.entity_communities(snapshot)), whole)
