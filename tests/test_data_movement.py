@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factweave.analytics import communities
 from factweave.analytics.links import neighbor_links
+from factweave.changelog.journal import apply_log
 from factweave.learning.links import predict_links
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
@@ -22,7 +23,8 @@ from factweave.sources.dataset import Dataset
 from factweave.sources.json_answers import export_answers, read_answers
 from factweave.sources.store import save_graph
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.graphs import EDGES, ENTITIES, frame, requests, snapshot_of
+from tests.support.datasets import call_body
+from tests.support.graphs import EDGES, ENTITIES, add, create, frame, log_of, requests, snapshot_of
 from tests.support.traffic import shuffled_bytes, shuffled_rows
 
 CUTOFF = datetime(2025, 1, 1)
@@ -49,6 +51,25 @@ def crowded(session, tmp_path_factory):
     return save_graph(graph, str(tmp_path_factory.mktemp("crowded"))).load()
 
 
+@pytest.fixture(scope="module")
+def log(session):
+    """A few calls of every kind, none of which names a bystander."""
+    knows = {"from": "Alice", "to": "Bob", "relationType": "knows"}
+    running = {"entityName": "Alice", "observations": ["runs marathons"]}
+    bodies = [
+        create("Eve"),
+        add("Alice", "likes green tea"),
+        call_body("delete_observations", deletions=[running]),
+        add("Alice", "runs marathons"),
+        call_body("create_relations", relations=[knows, {**knows, "to": "Eve"}]),
+        call_body("delete_relations", relations=[knows]),
+        call_body("delete_entities", entityNames=["Running Club"]),
+        call_body("open_nodes", names=["Alice", "Bob"]),
+        call_body("read_graph"),
+    ]
+    return log_of(session, dict(enumerate(bodies, 1)))
+
+
 def test_entities_are_not_paired_with_all_the_types_that_share_a_word(session):
     n = 300
     entities = {
@@ -153,3 +174,10 @@ def test_communities_are_unchanged_when_hubs_are_sharded(session, monkeypatch):
     whole = rows_of(communities.entity_communities(snapshot))
     monkeypatch.setattr(communities, "LINKS_PER_SHARD", 5)
     assert_same_rows(rows_of(communities.entity_communities(snapshot)), whole)
+
+
+def test_a_batch_of_calls_does_not_shuffle_the_stored_graph(crowded, log, tmp_path):
+    store = save_graph(crowded, str(tmp_path))
+    assert shuffled_rows(lambda: apply_log(store, log)) < N_BYSTANDERS
+    facts = store.load().observations.where("entity_name = 'Alice'").select("content", "call_seq")
+    assert sorted(rows_of(facts)) == [("likes green tea", 0), ("runs marathons", 4)]
