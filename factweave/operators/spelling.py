@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factweave.functions.text import fold_name
 from factweave.model import Snapshot
-from factweave.plans.joins import lookup
+from factweave.plans.joins import lookup, narrowed
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
 
@@ -79,11 +79,14 @@ def similar_entity_names(entities: DataFrame, threshold: float = 0.8) -> DataFra
         .selectExpr("id", "name", f"{trigrams} AS trigrams")
         .withColumn("spelling", F.md5(F.array_join("trigrams", "")))
     )
-    spellings = materialize(names.select("spelling", "trigrams").distinct())
+    spellings = names.select("spelling", "trigrams").distinct()
+    # A spelling is shuffled once per band and per trigram, so it travels as a short number.
+    spellings = materialize(spellings.withColumn("number", F.monotonically_increasing_id()))
     alike = (
-        _candidate_pairs(spellings, threshold)
-        .join(spellings.toDF("left", "left_trigrams"), "left")
-        .join(spellings.toDF("right", "right_trigrams"), "right")
+        _candidate_pairs(spellings.selectExpr("number AS spelling", "trigrams"), threshold)
+        .toDF("left_number", "right_number")
+        .join(spellings.toDF("left", "left_trigrams", "left_number"), "left_number")
+        .join(spellings.toDF("right", "right_trigrams", "right_number"), "right_number")
         .selectExpr(
             "left",
             "right",
@@ -112,17 +115,18 @@ def _candidate_pairs(spellings: DataFrame, threshold: float) -> DataFrame:
     """
     hit_rate = min(threshold**_HASHES_PER_BAND, 1 - _MISS_RATE)
     n_bands = math.ceil(math.log(_MISS_RATE, 1 - hit_rate))
-    minima = (F.min(F.xxhash64("hash", "band", F.lit(index))) for index in range(_HASHES_PER_BAND))
+    minima = ", ".join(
+        f"array_min(transform(hashes, hash -> xxhash64(hash, band, {index})))"
+        for index in range(_HASHES_PER_BAND)
+    )
     buckets = materialize(
         spread(spellings, "spelling", bytes_per_task=_NAME_BYTES_PER_TASK)
-        .select("spelling", F.explode("trigrams").alias("trigram"))
-        .select("spelling", F.xxhash64("trigram").alias("hash"))
+        .selectExpr("spelling", "transform(trigrams, trigram -> xxhash64(trigram)) AS hashes")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("spelling", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .selectExpr("spelling", f"xxhash64({minima}) AS bucket")
     )
-    sized = lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    sized = materialize(lookup(narrowed(buckets, shared.select("bucket")), shared, "bucket"))
     split = (
         sized.where(F.col("count") > _CROWDED_BUCKET)
         .join(_rarest_trigrams(spellings, threshold), "spelling")
@@ -166,7 +170,7 @@ def _rarest_trigrams(spellings: DataFrame, threshold: float) -> DataFrame:
     # The small margin keeps floating-point error from rounding a whole number down.
     may_differ = F.floor(F.size("by_rarity") * (1 - threshold) + 1e-9).cast("int")
     return (
-        lookup(uses, uses.groupBy("trigram").count(), "trigram")
+        lookup(uses, materialize(uses.groupBy("trigram").count()), "trigram")
         .groupBy("spelling")
         .agg(by_rarity.alias("by_rarity"))
         .select("spelling", F.explode(F.slice("by_rarity", 1, may_differ + 1)).alias("trigram"))

@@ -14,6 +14,7 @@ from factweave.learning.links import predict_links
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
 from factweave.operators.read import read_graph
+from factweave.operators.spelling import similar_entity_names
 from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed
 from factweave.plans.lineage import materialize
 from factweave.search.matching import BROADCAST_BYTES_SETTING, QueryTable
@@ -181,3 +182,9 @@ def test_a_batch_of_calls_does_not_shuffle_the_stored_graph(crowded, log, tmp_pa
     assert shuffled_rows(lambda: apply_log(store, log)) < N_BYSTANDERS
     facts = store.load().observations.where("entity_name = 'Alice'").select("content", "call_seq")
     assert sorted(rows_of(facts)) == [("likes green tea", 0), ("runs marathons", 4)]
+
+
+def test_names_that_are_alone_in_their_buckets_are_shuffled_once_per_band(session):
+    n, n_bands = 2_000, 23
+    entities = session.range(n).selectExpr("id", "left(md5(string(id DIV 2 * id)), 8) AS name")
+    assert shuffled_rows(lambda: similar_entity_names(entities)) < 2 * n * n_bands
