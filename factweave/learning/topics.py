@@ -15,7 +15,10 @@ from factweave.model import Snapshot
 from factweave.plans.joins import lookup
 from factweave.plans.lineage import materialize
 from factweave.plans.ordering import top_rows
-from factweave.plans.parallelism import spread
+from factweave.plans.parallelism import spread, task_count
+
+# Counting words takes many times the memory of their text, so tasks are sized by the text.
+FACT_BYTES_PER_TASK = 8 << 20
 
 _DIMENSIONS = 1 << 13
 _TELLING_WORDS = 10
@@ -28,20 +31,22 @@ def cluster_entities(
 
     Returns each entity's ``topic``, and each topic's size and most telling words.
     """
+    size = snapshot.observations.agg(F.sum(F.octet_length("content"))).first()[0]
+    n_tasks = task_count(snapshot.spark, size or 0, FACT_BYTES_PER_TASK)
     counts = materialize(
         spread(stored_facts(snapshot))
         .select(F.col("entity_id").alias("id"), F.explode(analyzer.tokens("content")).alias("word"))
         .where(~F.col("word").isin(sorted(analyzer.stop_words)))
+        .repartition(n_tasks, "id", "word")
         .groupBy("id", "word")
         .count()
     )
     n_entities = counts.select("id").distinct().count()
     rarity = counts.groupBy("word").agg(F.log1p(n_entities / F.count("*")).alias("rarity"))
-    weights = lookup(counts, materialize(rarity), "word").selectExpr(
-        "*", "count * rarity AS weight"
-    )
+    rarity = materialize(rarity)
+    weights = lookup(counts, rarity, "word").selectExpr("*", "count * rarity AS weight")
 
-    vectors = materialize(_hashed_vectors(weights))
+    vectors = materialize(_hashed_vectors(weights, n_tasks))
     if n_entities > 1:
         k_means = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", seed=1)
         assigned = k_means.fit(vectors).transform(vectors)
@@ -49,13 +54,15 @@ def cluster_entities(
         assigned = vectors.withColumn("topic", F.lit(0))
     assigned = materialize(assigned.select("id", "n_words", "topic"))
     named = snapshot.with_names(assigned, name="id").select("name", "n_words", "topic")
-    return named, _describe_topics(assigned, weights)
+    return named, _describe_topics(assigned, counts, rarity)
 
 
-def _hashed_vectors(weights: DataFrame) -> DataFrame:
+def _hashed_vectors(weights: DataFrame, n_tasks: int) -> DataFrame:
     """Each entity's weights as a sparse vector. Hashing the words bounds it even for a hub."""
     entries = (
-        weights.groupBy("id", F.pmod(F.hash("word"), F.lit(_DIMENSIONS)).alias("index"))
+        weights.withColumn("index", F.pmod(F.hash("word"), F.lit(_DIMENSIONS)))
+        .repartition(n_tasks, "id")
+        .groupBy("id", "index")
         .agg(F.sum("weight").alias("value"), F.sum("count").alias("count"))
         .groupBy("id")
         .agg(
@@ -63,6 +70,8 @@ def _hashed_vectors(weights: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"),
         )
     )
+    # K-means draws its first centers by position, which must not follow the size of the tasks.
+    entries = entries.repartition("id").sortWithinPartitions("id")
     # No SQL function builds a sparse vector, but Spark reads one from its JSON form.
     sparse = f"""named_struct('vector', named_struct(
         'type', 0, 'size', {_DIMENSIONS}, 'indices', entries.index, 'values', entries.value))"""
@@ -70,12 +79,13 @@ def _hashed_vectors(weights: DataFrame) -> DataFrame:
     return entries.select("id", "n_words", parsed["vector"].alias("features"))
 
 
-def _describe_topics(assigned: DataFrame, weights: DataFrame) -> DataFrame:
-    usage = (
-        lookup(weights, assigned, "id")
+def _describe_topics(assigned: DataFrame, counts: DataFrame, rarity: DataFrame) -> DataFrame:
+    shares = (
+        lookup(counts, assigned, "id")
         .groupBy("topic", "word")
-        .agg(F.expr("sum(weight / n_words) AS weight"))
+        .agg(F.expr("sum(count / n_words) AS share"))
     )
+    usage = lookup(shares, rarity, "word").selectExpr("topic", "word", "share * rarity AS weight")
     telling = (
         top_rows(usage, ["topic"], [F.desc("weight"), "word"], _TELLING_WORDS)
         .groupBy("topic")

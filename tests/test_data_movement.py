@@ -11,6 +11,7 @@ from factweave.analytics import communities
 from factweave.analytics.links import neighbor_links
 from factweave.changelog.journal import apply_log
 from factweave.learning.links import predict_links
+from factweave.learning.topics import cluster_entities
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
 from factweave.operators.read import read_graph
@@ -26,7 +27,7 @@ from factweave.sources.store import save_graph
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import call_body
 from tests.support.graphs import EDGES, ENTITIES, add, create, frame, log_of, requests, snapshot_of
-from tests.support.traffic import shuffled_bytes, shuffled_rows
+from tests.support.traffic import shuffled_bytes, shuffled_rows, shuffles
 
 CUTOFF = datetime(2025, 1, 1)
 EARLY = "timestamp_ntz'2024-01-01 00:00:00'"
@@ -188,3 +189,11 @@ def test_names_that_are_alone_in_their_buckets_are_shuffled_once_per_band(sessio
     n, n_bands = 2_000, 23
     entities = session.range(n).selectExpr("id", "left(md5(string(id DIV 2 * id)), 8) AS name")
     assert shuffled_rows(lambda: similar_entity_names(entities)) < 2 * n * n_bands
+
+
+def test_words_are_counted_in_more_tasks_as_the_facts_grow(session, monkeypatch):
+    monkeypatch.setattr("factweave.learning.topics.FACT_BYTES_PER_TASK", 100, raising=False)
+    n = session.sparkContext.defaultParallelism + 5
+    entities = {f"pier {k}": ("t", [f"tide wave{k}".ljust(100)]) for k in range(n)}
+    found = shuffles(lambda: cluster_entities(snapshot_of(session, entities), n_topics=2))
+    assert [shuffle.rows for shuffle in found if shuffle.partitions == n] == [2 * n, 2 * n]
