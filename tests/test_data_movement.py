@@ -16,7 +16,7 @@ from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
 from factweave.operators.read import read_graph
 from factweave.operators.spelling import similar_entity_names
-from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed
+from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed, with_keys
 from factweave.plans.lineage import materialize
 from factweave.search.matching import BROADCAST_BYTES_SETTING, QueryTable
 from factweave.search.postings import build_postings, match_text_removals, text_removals
@@ -197,3 +197,10 @@ def test_words_are_counted_in_more_tasks_as_the_facts_grow(session, monkeypatch)
     entities = {f"pier {k}": ("t", [f"tide wave{k}".ljust(100)]) for k in range(n)}
     found = shuffles(lambda: cluster_entities(snapshot_of(session, entities), n_topics=2))
     assert [shuffle.rows for shuffle in found if shuffle.partitions == n] == [2 * n, 2 * n]
+
+
+def test_postings_of_a_common_lexeme_are_not_all_shuffled_for_one_name(session, crowded):
+    postings = build_postings(crowded)
+    keys = frame(session, [("note", "other 7")], "lexeme string, name string")
+    assert shuffled_rows(lambda: with_keys(postings, keys)) < N_BYSTANDERS / 10
+    assert with_keys(postings, keys).count() == 1
