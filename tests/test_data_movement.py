@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from factweave.analytics import communities
 from factweave.analytics.links import neighbor_links
+from factweave.changelog import history
+from factweave.changelog.calls import read_calls
 from factweave.changelog.journal import apply_log
 from factweave.learning.links import predict_links
 from factweave.learning.topics import cluster_entities
@@ -204,3 +206,11 @@ def test_postings_of_a_common_lexeme_are_not_all_shuffled_for_one_name(session,
     keys = frame(session, [("note", "other 7")], "lexeme string, name string")
     assert shuffled_rows(lambda: with_keys(postings, keys)) < N_BYSTANDERS / 10
     assert with_keys(postings, keys).count() == 1
+
+
+def test_history_shuffles_an_untouched_row_once(crowded, log, tmp_path):
+    calls, path = read_calls(log), str(tmp_path / "history")
+    moved = shuffled_rows(lambda: history.graph_history(crowded, calls).write.parquet(path))
+    assert moved < 4 * N_BYSTANDERS
+    spans = crowded.spark.read.parquet(path).where("value = 'runs marathons'")
+    assert sorted(rows_of(spans.select("span", *history.SPAN))) == [(1, None, 3), (2, 4, None)]
