@@ -214,3 +214,9 @@ def test_history_shuffles_an_untouched_row_once(crowded, log, tmp_path):
     assert moved < 4 * N_BYSTANDERS
     spans = crowded.spark.read.parquet(path).where("value = 'runs marathons'")
     assert sorted(rows_of(spans.select("span", *history.SPAN))) == [(1, None, 3), (2, 4, None)]
+
+
+def test_net_changes_shuffle_a_snapshots_facts_only_to_name_them_once(session, log):
+    archive = {"Archive": ("t", [f"note {n}" for n in range(N_BYSTANDERS)])}
+    graph, calls = snapshot_of(session, ENTITIES | archive, EDGES).named(), read_calls(log)
+    assert shuffled_rows(lambda: history.replay_net_changes(graph, calls)) < 1.5 * N_BYSTANDERS
