@@ -220,3 +220,8 @@ def test_net_changes_shuffle_a_snapshots_facts_only_to_name_them_once(session, l
     archive = {"Archive": ("t", [f"note {n}" for n in range(N_BYSTANDERS)])}
     graph, calls = snapshot_of(session, ENTITIES | archive, EDGES).named(), read_calls(log)
     assert shuffled_rows(lambda: history.replay_net_changes(graph, calls)) < 1.5 * N_BYSTANDERS
+
+
+def test_past_full_reads_are_counted_without_shuffling_the_graph(crowded, log):
+    calls = read_calls(log)
+    assert shuffled_rows(lambda: history.replay_read_answers(crowded, calls)) < N_BYSTANDERS
