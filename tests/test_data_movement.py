@@ -225,3 +225,8 @@ def test_net_changes_shuffle_a_snapshots_facts_only_to_name_them_once(session, l
 def test_past_full_reads_are_counted_without_shuffling_the_graph(crowded, log):
     calls = read_calls(log)
     assert shuffled_rows(lambda: history.replay_read_answers(crowded, calls)) < N_BYSTANDERS
+
+
+def test_past_open_calls_shuffle_only_what_they_name(crowded, log):
+    calls = read_calls(log)
+    assert shuffled_rows(lambda: history.replay_open_answers(crowded, calls)) < N_BYSTANDERS
