@@ -12,11 +12,12 @@ from factweave.analytics.links import neighbor_links
 from factweave.changelog import history
 from factweave.changelog.calls import read_calls
 from factweave.changelog.journal import apply_log
+from factweave.changelog.replay import replay_calls
 from factweave.learning.links import predict_links
 from factweave.learning.topics import cluster_entities
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
-from factweave.operators.read import read_graph
+from factweave.operators.read import read_graph, things
 from factweave.operators.spelling import similar_entity_names
 from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed, with_keys
 from factweave.plans.lineage import materialize
@@ -230,3 +231,9 @@ def test_past_full_reads_are_counted_without_shuffling_the_graph(crowded, log):
 def test_past_open_calls_shuffle_only_what_they_name(crowded, log):
     calls = read_calls(log)
     assert shuffled_rows(lambda: history.replay_open_answers(crowded, calls)) < N_BYSTANDERS
+
+
+def test_a_change_is_applied_without_shuffling_the_rows_that_it_leaves_alone(crowded, log):
+    change = replay_calls(crowded, read_calls(log)).materialized()
+    assert shuffled_rows(lambda: things(crowded.apply(change))) < N_BYSTANDERS
+    assert things(crowded.apply(change)).count() == 3 * N_BYSTANDERS + 13
