@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factweave.functions.text import word_tokens
 from factweave.model import Snapshot
-from factweave.plans.joins import lookup
+from factweave.plans.joins import lookup, narrowed
 from factweave.plans.lineage import materialize
 from factweave.plans.parallelism import spread
 
@@ -39,23 +39,27 @@ def phrase_occurrences(facts: DataFrame, phrases: DataFrame, *columns: str) -> D
     many names nor one very long name multiplies anything.
     """
     openings = phrases.groupBy("first_token").agg(F.collect_set("n_tokens").alias("lengths"))
-    tokenized = spread(facts).select("id", *columns, word_tokens("content").alias("tokens"))
+    tokens = word_tokens("content").alias("tokens")
+    tokenized = spread(facts).select("id", tokens)
     starts = tokenized.selectExpr(
         "id", "size(tokens) AS size", "posexplode_outer(tokens) AS (offset, first_token)"
     )
     places = (
-        lookup(starts, openings, "first_token")
+        lookup(narrowed(starts, phrases.select("first_token")), openings, "first_token")
         .withColumn("length", F.explode("lengths"))
         .where("offset + length <= size")
         .groupBy("id")
         .agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     )
+    # A text is far smaller than its list of tokens, so it is split again after the shuffle.
     stretches = (
-        tokenized.join(places, "id")
+        facts.join(places, "id")
+        .select("id", *columns, "places", tokens)
         .select("*", F.inline("places"))
         .selectExpr("id", *columns, "array_join(slice(tokens, offset + 1, length), ' ') AS phrase")
     )
-    return lookup(stretches, phrases.select("phrase").distinct(), "phrase", "left_semi").distinct()
+    known = phrases.select("phrase")
+    return lookup(narrowed(stretches, known), known.distinct(), "phrase", "left_semi").distinct()
 
 
 def entity_mentions(snapshot: Snapshot) -> DataFrame:

@@ -17,6 +17,7 @@ from factweave.learning.links import predict_links
 from factweave.learning.topics import cluster_entities
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
+from factweave.operators.mentions import entity_mentions
 from factweave.operators.read import read_graph, things
 from factweave.operators.spelling import similar_entity_names
 from factweave.plans.joins import UNFILTERED_BYTES_SETTING, around_keys, narrowed, with_keys
@@ -237,3 +238,11 @@ def test_a_change_is_applied_without_shuffling_the_rows_that_it_leaves_alone(cro
     change = replay_calls(crowded, read_calls(log)).materialized()
     assert shuffled_rows(lambda: things(crowded.apply(change))) < N_BYSTANDERS
     assert things(crowded.apply(change)).count() == 3 * N_BYSTANDERS + 13
+
+
+def test_words_that_begin_no_name_are_not_shuffled(session):
+    n_facts, n_words = 100, 50
+    facts = [" ".join(f"w{n}x{k}" for k in range(n_words)) + " Bob" for n in range(n_facts)]
+    snapshot = snapshot_of(session, {"Alice": ("t", facts), "Bob": ("t", [])})
+    assert shuffled_rows(lambda: entity_mentions(snapshot)) < n_facts * n_words / 2
+    assert rows_of(entity_mentions(snapshot)) == [("Alice", "Bob", n_facts, False)]
