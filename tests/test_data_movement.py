@@ -17,6 +17,7 @@ from factweave.learning.links import predict_links
 from factweave.learning.topics import cluster_entities
 from factweave.learning.types import predict_entity_type
 from factweave.operators.delete import delete_entities
+from factweave.operators.ingest import ingest_requests
 from factweave.operators.mentions import entity_mentions
 from factweave.operators.read import read_graph, things
 from factweave.operators.spelling import similar_entity_names
@@ -30,7 +31,18 @@ from factweave.sources.json_answers import export_answers, read_answers
 from factweave.sources.store import save_graph
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import call_body
-from tests.support.graphs import EDGES, ENTITIES, add, create, frame, log_of, requests, snapshot_of
+from tests.support.graphs import (
+    EDGE_ITEM,
+    EDGES,
+    ENTITIES,
+    FACT_ITEM,
+    add,
+    create,
+    frame,
+    log_of,
+    requests,
+    snapshot_of,
+)
 from tests.support.traffic import shuffled_bytes, shuffled_rows, shuffles
 
 CUTOFF = datetime(2025, 1, 1)
@@ -246,3 +258,13 @@ def test_words_that_begin_no_name_are_not_shuffled(session):
     snapshot = snapshot_of(session, {"Alice": ("t", facts), "Bob": ("t", [])})
     assert shuffled_rows(lambda: entity_mentions(snapshot)) < n_facts * n_words / 2
     assert rows_of(entity_mentions(snapshot)) == [("Alice", "Bob", n_facts, False)]
+
+
+def test_a_delivery_is_checked_against_the_store_without_shuffling_it(session, crowded, tmp_path):
+    store = save_graph(crowded, str(tmp_path))
+    delivery = {
+        "add_observations": requests(session, FACT_ITEM, [("Alice", ["runs marathons", "sails"])]),
+        "create_relations": requests(session, EDGE_ITEM, [EDGES[0], ("Bob", "Alice", "knows")]),
+    }
+    assert shuffled_rows(lambda: ingest_requests(store, delivery)) < N_BYSTANDERS
+    assert things(store.load()).count() == things(crowded).count() + 2
