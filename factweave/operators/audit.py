@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ RULES = (
 )
 
 
-def audit_graph(snapshot: Snapshot) -> DataFrame:
+def audit_graph(snapshot: Snapshot, rules: Sequence[str] = RULES) -> DataFrame:
     """The number of ``violations`` of each ``rule``, from one scan of the facts and the edges."""
     ids = snapshot.entities.select("id").distinct()
 
@@ -37,7 +39,9 @@ def audit_graph(snapshot: Snapshot) -> DataFrame:
         return lookup(rows, known, key, "left").withColumn(flag, unknown).drop("known")
 
     names = copies(snapshot.entities, "name", required="name, entity_type")
-    facts = copies(snapshot.observations, "entity_id", "content", required="content")
+    # Only the search for repeats needs the texts of the facts shuffled.
+    fact_key = ("entity_id", "content") if "repeated_fact" in rules else ("entity_id",)
+    facts = copies(snapshot.observations, *fact_key, required="content")
     facts = flag_unknown(facts, "entity_id", "no_owner")
     edges = copies(snapshot.relations, *ID_TRIPLE, required="relation_type")
     edges = flag_unknown(edges, "from_entity_id", "no_source")
@@ -62,5 +66,5 @@ def audit_graph(snapshot: Snapshot) -> DataFrame:
             ),
         ]
     )
-    totals = violations.selectExpr(*(f"coalesce(sum({rule}), 0) AS {rule}" for rule in RULES))
-    return totals.unpivot([], list(RULES), "rule", "violations")
+    totals = violations.selectExpr(*(f"coalesce(sum({rule}), 0) AS {rule}" for rule in rules))
+    return totals.unpivot([], list(rules), "rule", "violations")

@@ -28,6 +28,7 @@ from factweave.search.postings import build_postings, match_text_removals, text_
 from factweave.session import configure
 from factweave.sources.dataset import Dataset
 from factweave.sources.json_answers import export_answers, read_answers
+from factweave.sources.relational import export_relational
 from factweave.sources.store import save_graph
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import call_body
@@ -268,3 +269,10 @@ def test_a_delivery_is_checked_against_the_store_without_shuffling_it(session, c
     }
     assert shuffled_rows(lambda: ingest_requests(store, delivery)) < N_BYSTANDERS
     assert things(store.load()).count() == things(crowded).count() + 2
+
+
+def test_an_export_shuffles_names_once_and_audits_without_the_texts(session, tmp_path):
+    n, size = 200, 2_000
+    entities = {"n" * size: ("t", [str(k).ljust(size) for k in range(n)])}
+    graph = save_graph(snapshot_of(session, entities).named(), str(tmp_path / "store")).load()
+    assert shuffled_bytes(lambda: export_relational(graph, str(tmp_path / "out"))) < 3.5 * n * size
