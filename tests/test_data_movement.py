@@ -13,6 +13,7 @@ from factweave.changelog import history
 from factweave.changelog.calls import read_calls
 from factweave.changelog.journal import apply_log
 from factweave.changelog.replay import replay_calls
+from factweave.jobs.call_logs import replay_read_answers
 from factweave.learning.links import predict_links
 from factweave.learning.topics import cluster_entities
 from factweave.learning.types import predict_entity_type
@@ -242,6 +243,27 @@ def test_past_full_reads_are_counted_without_shuffling_the_graph(crowded, log):
     assert shuffled_rows(lambda: history.replay_read_answers(crowded, calls)) < N_BYSTANDERS
 
 
+def test_past_full_reads_are_counted_without_shuffling_a_snapshots_texts(session, log, tmp_path):
+    n, size = 200, 2_000
+    texts = [str(k).ljust(size) for k in range(n)]
+    edges = [*EDGES, *(("Archive", "Running Club", text) for text in texts)]
+    snapshot = snapshot_of(session, ENTITIES | {"Archive": ("t", texts)}, edges)
+    for name, rows in {**snapshot.tables(), "call_log": log}.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, path = str(tmp_path), str(tmp_path / "answers")
+    moved = shuffled_bytes(lambda: replay_read_answers(session, folder).write.parquet(path))
+    assert moved < n * size / 2
+    assert rows_of(session.read.parquet(path)) == [(9, 5, n + 4, 5)]
+
+
+def test_only_the_bodies_of_redelivered_calls_are_shuffled(session):
+    n, size = 100, 2_000
+    once = log_of(session, {k: add("Alice", str(k).ljust(size)) for k in range(n)})
+    delivered = materialize(once.union(once.where("call_seq < 3")))
+    assert shuffled_bytes(lambda: read_calls(delivered)) < n * size / 4
+    assert sorted(call.call_seq for call in read_calls(delivered).collect()) == list(range(n))
+
+
 def test_past_open_calls_shuffle_only_what_they_name(crowded, log):
     calls = read_calls(log)
     assert shuffled_rows(lambda: history.replay_open_answers(crowded, calls)) < N_BYSTANDERS
